@@ -1,0 +1,95 @@
+"""General DataFrame steps that the order operators share."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructType
+
+from tillbook.functions.columns import named
+
+
+def keep_where(rows: DataFrame, condition: str) -> DataFrame:
+    """Filter on costly derived columns without computing them again.
+
+    Catalyst pushes a plain filter below the projection that derives its columns, and repeats
+    their expressions for every mention. A generator of one row or none stays where it is put.
+    """
+    return rows.selectExpr("*", f"explode(if({condition}, array(true), NULL)) AS _kept").drop("_kept")
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. Lost parts are recomputed from lineage."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
+    """A few local rows as a table. Passed as Arrow, they become part of the plan and need no Python worker."""
+    fields = StructType.fromDDL(schema)
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all parts, with columns matched by name."""
+    return reduce(DataFrame.unionByName, parts)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join on ``keys`` in which null equals null. Each key appears once."""
+    twins = {key: f"_right_{key}" for key in keys}
+    matches = " AND ".join(f"{key} <=> {twin}" for key, twin in twins.items())
+    return left.join(right.withColumnsRenamed(twins), F.expr(matches), how).drop(*twins.values())
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
+) -> DataFrame:
+    """The first ``limit`` rows of each group, numbered from 1 in the column ``rank``.
+
+    Spark plans this as a group limit on both sides of the shuffle, so every input task sends at
+    most ``limit`` rows per group, however large the group is.
+    """
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, number).where(f"{rank} <= {limit}")
+
+
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each group, chosen before the shuffle as well as after it."""
+    return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+def fill_slots(rows: DataFrame, keys: Sequence[str], slot: str, all_slots: str) -> DataFrame:
+    """Give each group a row for every value of the list ``all_slots``, with 0 for figures it lacks.
+
+    ``rows`` holds at most one row per group and slot, so no group is larger than that list.
+    """
+    figures = [column for column in rows.columns if column not in (*keys, slot)]
+    by_slot = f"map_from_entries(collect_list(struct({slot}, struct({', '.join(figures)}))))"
+    return (
+        rows.groupBy(*keys)
+        .agg(*named(_by_slot=by_slot, _slots=all_slots))
+        .selectExpr("*", f"explode(_slots) AS {slot}")
+        .selectExpr(*keys, slot, f"try_element_at(_by_slot, {slot}) AS _found")
+        .select(*keys, slot, *named(**{figure: f"coalesce(_found.{figure}, 0)" for figure in figures}))
+    )
+
+
+def as_doubles(rows: DataFrame) -> DataFrame:
+    """Turn exact amounts into doubles. This is the last step of a query, after all arithmetic."""
+    return rows.selectExpr(
+        *(
+            f"CAST({field.name} AS DOUBLE) AS {field.name}" if isinstance(field.dataType, DecimalType) else field.name
+            for field in rows.schema
+        )
+    )

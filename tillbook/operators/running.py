@@ -1,0 +1,115 @@
+"""Running figures over ordered groups of any size.
+
+A window sends each group to one task. That is right where the calendar bounds the group, and wrong
+for a store's SKUs or an order's versions. Here a group that is too large for one task is cut into
+ordered slices, each slice runs its own window, and one summary row per slice carries the figure on.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillbook.sinks.scratch import materialize
+
+# Session setting: groups up to this many rows are never sliced.
+WHOLE_GROUP_ROWS = "spark.tillbook.wholeGroupRows"
+_DEFAULT_WHOLE_GROUP_ROWS = 100_000
+_BUCKETS_PER_TASK = 16
+
+
+class Running(NamedTuple):
+    """A figure folded over a group's rows, up to ``reach`` rows from the current one."""
+
+    value: str
+    fold: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+    reach: int
+
+
+def running_sum(value: str) -> Running:
+    """The sum of a non-null value up to and including this row. ``running_sum("1")`` numbers the rows."""
+    return Running(value, F.sum, lambda own, carried: F.coalesce(own + carried, own), 0)
+
+
+def highest_so_far(value: str) -> Running:
+    """The greatest non-null value up to and including this row."""
+    return Running(value, F.max, F.greatest, 0)
+
+
+def highest_before(value: str) -> Running:
+    """The greatest value on earlier rows. Of a struct that starts with the sort key, that is the previous row."""
+    return Running(value, F.max, F.greatest, -1)
+
+
+def lowest_before(value: str) -> Running:
+    """The least value on earlier rows."""
+    return Running(value, F.min, F.least, -1)
+
+
+def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **figures: Running) -> DataFrame:
+    """Add ``figures`` along each group of ``keys``; ``order`` must tell a group's rows apart.
+
+    ``rows`` is read more than once, so materialize it first if it is costly.
+    """
+    if _has_crowded_group(rows, keys):
+        return _over_slices(rows, keys, order, figures)
+    return _over_groups(rows, keys, order, figures)
+
+
+def _has_crowded_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a group may exceed both the configured size and an even share of a shuffle.
+
+    Rows are counted per hash bucket, which bounds every group in it and shuffles next to nothing.
+    """
+    conf = rows.sparkSession.conf
+    tasks = int(conf.get("spark.sql.shuffle.partitions"))
+    allowed = int(conf.get(WHOLE_GROUP_ROWS, str(_DEFAULT_WHOLE_GROUP_ROWS)))
+    buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))).count()
+    largest, total = buckets.agg(F.max("count"), F.sum("count")).first()
+    return total is not None and largest > max(allowed, total / tasks if allowed else 0)
+
+
+def _over_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], figures: Mapping[str, Running]
+) -> DataFrame:
+    along = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns(
+        {
+            name: figure.fold(F.expr(figure.value)).over(along.rowsBetween(Window.unboundedPreceding, figure.reach))
+            for name, figure in figures.items()
+        }
+    )
+
+
+def _over_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], figures: Mapping[str, Running]
+) -> DataFrame:
+    # Range bounds come from a sample, so the slices are written down before anything relies on them.
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    group = F.struct(*keys)
+    carried = _carried_in(sliced.withColumn("_group", group), figures)
+    own = _over_groups(sliced, [*keys, "_slice"], order, figures).withColumn("_group", group)
+    return own.join(F.broadcast(carried), ["_slice", "_group"], "left").select(
+        *rows.columns,
+        *(figure.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, figure in figures.items()),
+    )
+
+
+def _carried_in(sliced: DataFrame, figures: Mapping[str, Running]) -> DataFrame:
+    """What a group brings into a slice from earlier ones.
+
+    Only a slice's first and last group can reach beyond it, so there are at most two rows per
+    shuffle partition, which is what makes both broadcasts safe.
+    """
+    ends = sliced.groupBy("_slice").agg(F.explode(F.array(F.min("_group"), F.max("_group"))).alias("_group"))
+    summaries = (
+        sliced.join(F.broadcast(ends), ["_slice", "_group"], "left_semi")
+        .groupBy("_slice", "_group")
+        .agg(*(figure.fold(F.expr(figure.value)).alias(name) for name, figure in figures.items()))
+    )
+    earlier = {f"_carried_{name}": figure._replace(value=name, reach=-1) for name, figure in figures.items()}
+    return _over_groups(summaries, ["_group"], ["_slice"], earlier).drop(*figures)

@@ -1,0 +1,49 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The file system that holds ``root``, reached with the session's own credentials."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def names_in(self, folder: str) -> list[str]:
+        """The sorted names of a folder's entries; none if the folder is missing."""
+        if not self.exists(folder):
+            return []
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+
+    def read(self, path: str) -> bytes:
+        """The content of a small file."""
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def create(self, path: str, content: bytes) -> None:
+        """Write a new small file, which appears whole or not at all."""
+        folder, _, name = path.rpartition("/")
+        draft = self._path(f"{folder}/_{name}.draft")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        if self.exists(path) or not self._fs.rename(draft, self._path(path)):
+            raise FileExistsError(path)
+
+    def make_temporary_folder(self, path: str) -> None:
+        """Make a new folder that goes away with the application. An existing path is refused."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        self._fs.mkdirs(self._path(path))
+        self._fs.deleteOnExit(self._path(path))

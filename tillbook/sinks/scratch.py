@@ -1,0 +1,44 @@
+"""Working space on shared storage, so that intermediate results outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillbook.sinks.files import Files
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder below ``spark.checkpoint.dir`` that lasts as long as the application."""
+    root = _shared_folder(spark).rstrip("/")
+    folder = f"{root}/tillbook-{uuid.uuid4().hex}"
+    Files(spark, root).make_temporary_folder(folder)
+    return folder
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table and return it as read back. An existing path is refused."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage.
+
+    Unlike a cache, the written table survives lost executors, lets each reader prune columns,
+    and gives the planner a measured size to choose joins by.
+    """
+    return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")

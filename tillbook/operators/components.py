@@ -1,0 +1,53 @@
+"""Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020).
+
+In each pass every node merges into whichever of itself and its neighbours has the least hash. The
+graph shrinks by a constant factor on average, so even one long chain takes a logarithmic number of
+passes, and the total work is linear. No component is ever gathered in one place.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tillbook.functions.columns import named
+from tillbook.sinks.scratch import materialize
+
+
+def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each ``node`` that ``links`` (columns ``a`` and ``b``) join to another, with a ``root`` naming its component.
+
+    Nodes that differ in the non-null ``scope`` columns are different nodes.
+    """
+    merges = []
+    edges = materialize(links.where("a <> b").select(*scope, "a", "b"))
+    while not edges.isEmpty():
+        merged = materialize(_merge_targets(edges, scope, seed=len(merges)))
+        merges.append(merged)
+        edges = materialize(_contracted(edges, merged, scope))
+    roots = merges.pop() if merges else edges.toDF(*scope, "node", "root")
+    for merged in reversed(merges):
+        roots = merged.join(roots.toDF(*scope, "root", "final"), [*scope, "root"], "left").selectExpr(
+            *scope, "node", "coalesce(final, root) AS root"
+        )
+    return roots
+
+
+def _merge_targets(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
+    lesser = f"least(struct(xxhash64({seed}, a) AS hash, a AS node), struct(xxhash64({seed}, b) AS hash, b AS node))"
+    return (
+        edges.selectExpr(*scope, "explode(array(a, b)) AS node", f"{lesser} AS lesser")
+        .groupBy(*scope, "node")
+        .agg(*named(root="min(lesser).node"))
+    )
+
+
+def _contracted(edges: DataFrame, merged: DataFrame, scope: Sequence[str]) -> DataFrame:
+    for end in ("a", "b"):
+        edges = edges.join(merged.toDF(*scope, end, f"{end}_root"), [*scope, end])
+    return (
+        edges.where("a_root <> b_root")
+        .selectExpr(*scope, "least(a_root, b_root) AS a", "greatest(a_root, b_root) AS b")
+        .distinct()
+    )

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.downloads import pull_completeness
-from tillbook.operators.frames import union_all
+from tillbook.operators.frames import cached, union_all
 from tillbook.operators.quality import invalid_documents
-from tillbook.operators.reports import build_reports
+from tillbook.operators.reports import build_reports, reconcile
 from tillbook.period import DEFAULT_PERIOD, Period
 from tillbook.session import side_by_side
 from tillbook.sinks.report_folder import ReportFolder
@@ -79,7 +79,11 @@ def export_documents(
     run = folder.next_run()
     for wave in export.waves(pending):
         reports = build_reports(documents.where(F.col("store").isin(wave)), export.period)
-        folder.publish(reports, wave, run, export=identity, failed=failed)
+        # Only aggregates are cached. Each report reads its own few columns of the documents, which
+        # costs less than keeping all of them on the executors.
+        with cached(reports["weekly_summary"]) as summary, cached(reports["sku_weekly_detail"]) as detail:
+            reports["reconciliation"] = reconcile(summary, detail)
+            folder.publish(reports, wave, run, export=identity, failed=failed)
     if failed and not pending:
         folder.publish({}, [], run, export=identity, failed=failed)
     return Outcome(pending, sorted(finished), failed)

@@ -1,37 +1,39 @@
 """Collections of SKUs that tend to be bought together.
 
-Baskets and SKUs take turns joining the collection with which they have the most items in excess of
-chance. Each turn can only raise the modularity of the basket-SKU network (Barber, Physical Review E
-76, 2007), and subtracting chance keeps a best seller from swallowing its store. A turn costs work in
-proportion to the items; SKUs are never paired.
+Baskets and SKUs are both put into collections, so that as many purchases as possible stay inside
+one, in excess of what chance would give (bipartite modularity; Barber, Physical Review E 76, 2007).
+Subtracting chance keeps a best seller from swallowing its store.
+
+As in the Louvain method, single moves alternate with mergers of whole collections. Each step costs
+work in proportion to the purchases at most; SKUs are never paired.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillbook.functions.columns import named
+from tillbook.functions.columns import named, sums
 from tillbook.operators.baskets import BASKET, SKU, joint_items, sku_counts
 from tillbook.sinks.scratch import materialize
 
-_COLLECTION = ["store", "collection"]
+_COLLECTION = ["collection", "store"]
 
 
-def sku_communities(items: DataFrame, passes: int = 4) -> DataFrame:
+def sku_communities(items: DataFrame, merge_passes: int = 4) -> DataFrame:
     """Each SKU's collection, named after its best seller.
 
     ``loyalty`` is the share of the SKU's joint purchases that fall in baskets of its collection. A
     SKU that was only ever bought alone is a collection of its own, with no loyalty.
     """
     joint = joint_items(items)
-    totals = materialize(joint.groupBy("store").agg(*named(store_items="count(*)")))
+    totals = joint.groupBy("store").agg(*named(store_items="count(*)"))
     links = materialize(joint.join(sku_counts(joint), SKU).join(totals, "store"))
     # At first, a basket belongs to the most popular SKU in it.
-    baskets = links.groupBy(*BASKET).agg(*named(collection="max(struct(orders, sku)).sku", degree="count(*)"))
-    skus = _follow(links, materialize(baskets), BASKET, SKU, "orders")
-    for _ in range(passes - 1):
-        baskets = _follow(links, skus, SKU, BASKET, "basket_size")
-        skus = _follow(links, baskets, BASKET, SKU, "orders")
+    baskets = materialize(
+        links.groupBy(*BASKET).agg(*named(collection="max(struct(orders, sku)).sku", degree="count(*)"))
+    )
+    skus = _merged(links, baskets, _follow(links, baskets, BASKET, SKU, "orders"), merge_passes)
+    skus = _follow(links, _follow(links, skus, SKU, BASKET, "basket_size"), BASKET, SKU, "orders")
     members = materialize(
         sku_counts(items)
         .join(skus, SKU, "left")
@@ -40,7 +42,9 @@ def sku_communities(items: DataFrame, passes: int = 4) -> DataFrame:
     collections = members.groupBy(*_COLLECTION).agg(
         *named(community_sku="min(struct(-orders, sku)).sku", community_size="count(*)")
     )
-    return members.join(collections, _COLLECTION).select(*SKU, "community_sku", "community_size", "orders", "loyalty")
+    return members.join(collections, _COLLECTION).select(
+        "store", "sku", "community_sku", "community_size", "orders", "loyalty"
+    )
 
 
 def _follow(links: DataFrame, leaders: DataFrame, leader: list[str], follower: list[str], degree: str) -> DataFrame:
@@ -55,3 +59,46 @@ def _follow(links: DataFrame, leaders: DataFrame, leader: list[str], follower: l
         .agg(*named(best="max(struct(shared - degree * (volume / store_items) AS excess, collection, shared))"))
         .select(*follower, "degree", "best.collection", "best.shared")
     )
+
+
+def _merged(links: DataFrame, baskets: DataFrame, skus: DataFrame, passes: int) -> DataFrame:
+    """``skus`` after merging collections. The work is done on the shrinking table of flows between collections."""
+    flows = (
+        links.join(baskets.selectExpr(*BASKET, "collection AS buyer"), BASKET)
+        .join(skus.selectExpr(*SKU, "collection AS seller"), SKU)
+        .selectExpr("*", "1L AS shared")
+    )
+    for _ in range(passes):
+        flows = materialize(flows.groupBy("store", "store_items", "buyer", "seller").agg(*sums("shared")))
+        mergers = materialize(_mergers(flows))
+        flows = _relabelled(_relabelled(flows, "buyer", mergers), "seller", mergers)
+        skus = _relabelled(skus, "collection", mergers)
+    return materialize(skus)
+
+
+def _mergers(flows: DataFrame) -> DataFrame:
+    """Each collection whose best partner is larger and itself stays put, with that ``partner``."""
+    sides = flows.selectExpr(
+        *("store", "store_items", "shared"),
+        "stack(2, buyer, seller, true, seller, buyer, false) AS (collection, partner, buys)",
+    )
+    volumes = sides.groupBy(*_COLLECTION).agg(*named(bought="sum(if(buys, shared, 0))", sold="sum(if(buys, 0, shared))"))
+    gain = "shared - (bought * (partner_sold / store_items) + sold * (partner_bought / store_items))"
+    is_larger = "(partner_bought + partner_sold, partner) > (bought + sold, collection)"
+    wishes = materialize(
+        sides.where("collection <> partner")
+        .groupBy(*_COLLECTION, "partner", "store_items")
+        .agg(*sums("shared"))
+        .join(volumes.toDF("store", "partner", "partner_bought", "partner_sold"), ["store", "partner"])
+        .join(volumes, _COLLECTION)
+        .groupBy(*_COLLECTION)
+        .agg(*named(best=f"max(struct({gain} AS gain, partner, {is_larger} AS is_larger))"))
+        .where("best.gain > 0 AND best.is_larger")
+        .select(*_COLLECTION, "best.partner")
+    )
+    return wishes.join(wishes.selectExpr("store", "collection AS partner"), ["store", "partner"], "left_anti")
+
+
+def _relabelled(rows: DataFrame, column: str, mergers: DataFrame) -> DataFrame:
+    merged = rows.join(mergers.withColumnRenamed("collection", column), ["store", column], "left")
+    return merged.selectExpr(f"* EXCEPT ({column}, partner)", f"coalesce(partner, {column}) AS {column}")

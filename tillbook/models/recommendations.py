@@ -26,8 +26,9 @@ def _best_sellers_beside(counts: DataFrame, count: int) -> DataFrame:
 
 
 def _ranked(candidates: DataFrame, merit: str, count: int) -> DataFrame:
-    ranked = top_per_group(candidates, SKU, [F.expr(merit).desc(), "suggested_sku"], count, "suggestion_rank")
-    return ranked.select(*SKU, "suggestion_rank", "suggested_sku")
+    best_first = [F.expr(merit).desc(), "suggested_sku"]
+    ranked = top_per_group(candidates, ["store", "sku"], best_first, count, "suggestion_rank")
+    return ranked.select("store", "sku", "suggestion_rank", "suggested_sku")
 
 
 def suggest_best_sellers(items: DataFrame, count: int = 5) -> DataFrame:
@@ -41,7 +42,7 @@ def suggest(items: DataFrame, count: int = 5) -> DataFrame:
     companions = (
         repeated_pairs(items)
         .selectExpr("store", "stack(2, sku_a, sku_b, sku_b, sku_a) AS (sku, suggested_sku)", "pair_orders")
-        .join(counts.withColumnRenamed("sku", "suggested_sku"), ["store", "suggested_sku"])
+        .join(counts.withColumnRenamed("sku", "suggested_sku"), ["suggested_sku", "store"])
     )
     candidates = (
         union_all([companions, _best_sellers_beside(counts, count).selectExpr("*", "0L AS pair_orders")])

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import named, sums
-from tillbook.operators.frames import union_all
+from tillbook.operators.frames import finest_first, union_all
 from tillbook.sinks.scratch import materialize
 
-BASKET = ["store", "order_id"]
-SKU = ["store", "sku"]
+BASKET = finest_first(["store", "order_id"])
+SKU = finest_first(["store", "sku"])
 
 # A basket that has to be expanded is spread over one task per this many of its members.
 _TILE_SIZE = 256
@@ -49,7 +49,10 @@ def joint_items(items: DataFrame) -> DataFrame:
 
 
 def _homes(joint: DataFrame) -> DataFrame:
-    return joint.groupBy(*SKU).agg(*named(home="max(struct(basket_size, order_id))"))
+    """Each SKU's ``home``, its number of joint ``orders``, and the ``weight`` of all its companions in them."""
+    return joint.groupBy(*SKU).agg(
+        *named(home="max(struct(basket_size, order_id))", orders="count(*)", weight="sum(basket_size - 1)")
+    )
 
 
 def _meet_in_basket(visitors: DataFrame, members: DataFrame, member: str) -> DataFrame:
@@ -85,7 +88,7 @@ def pair_affinity(items: DataFrame) -> DataFrame:
     """The pairs that share at least two baskets, with confidence in both directions and lift."""
     pairs, counts = repeated_pairs(items), sku_counts(items)
     for side in "ab":
-        pairs = pairs.join(counts.toDF("store", f"sku_{side}", f"{side}_orders"), ["store", f"sku_{side}"])
+        pairs = pairs.join(counts.toDF("store", f"sku_{side}", f"{side}_orders"), [f"sku_{side}", "store"])
     return pairs.join(basket_counts(items), "store").select(
         *("store", "sku_a", "sku_b", "pair_orders", "a_orders", "b_orders"),
         *named(
@@ -146,46 +149,57 @@ def _extended_by_one(growing: DataFrame) -> DataFrame:
     )
 
 
-def neighbour_counts(joint: DataFrame) -> DataFrame:
-    """The exact number of other SKUs that share a basket with each SKU of ``joint_items``.
+def numbered_skus(joint: DataFrame) -> DataFrame:
+    """The SKUs of ``joint_items``, each with a unique ``number``. Those that share a home are numbered in a row."""
+    return materialize(_homes(joint).orderBy("store", "home").withColumn("number", F.monotonically_increasing_id()))
+
 
-    SKUs are numbered home by home, which packs a large basket into few 64-bit masks. A SKU's
-    neighbours are its home's members, plus the bits of its other baskets that the home lacks.
+def neighbour_counts(joint: DataFrame, skus: DataFrame) -> DataFrame:
+    """For each of ``numbered_skus``, the exact number of other SKUs that share a basket with it.
+
+    The numbering packs a large basket into few 64-bit masks. A SKU's neighbours are its home's
+    members, plus the bits of its other baskets that the home lacks.
     """
-    skus = materialize(_homes(joint).orderBy("store", "home").withColumn("number", F.monotonically_increasing_id()))
     numbered = joint.join(skus, SKU)
     masks = materialize(
         numbered.groupBy(*BASKET, "basket_size", *named(word="number DIV 64")).agg(
             *named(mask="bit_or(shiftleft(1L, int(number % 64)))")
         )
     )
-    away = numbered.where("order_id <> home.order_id").selectExpr(*joint.columns, "home.order_id AS home_id")
+    away = numbered.where("order_id <> home.order_id").selectExpr(
+        *BASKET, "basket_size", "number", "home.order_id AS home_id"
+    )
     home_masks = masks.selectExpr("store", "order_id AS home_id", "word", "mask AS home_mask")
     beyond_home = (
         _meet_in_basket(away, masks, "word")
-        .groupBy(*SKU, "home_id", "word")
+        .groupBy("store", "number", "home_id", "word")
         .agg(*named(mask="bit_or(mask)"))
         .join(home_masks, ["store", "home_id", "word"], "left")
-        .selectExpr(*SKU, "bigint(bit_count(mask & ~coalesce(home_mask, 0L))) AS neighbour_count")
+        .selectExpr("number", "bigint(bit_count(mask & ~coalesce(home_mask, 0L))) AS neighbour_count")
     )
-    at_home = skus.selectExpr(*SKU, "home.basket_size - 1 AS neighbour_count")
-    return union_all([at_home, beyond_home]).groupBy(*SKU).agg(*sums("neighbour_count"))
+    at_home = skus.selectExpr("number", "home.basket_size - 1 AS neighbour_count")
+    return union_all([at_home, beyond_home]).groupBy("number").agg(*sums("neighbour_count"))
 
 
 def copurchase_rank(items: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank in each store's network of joint purchases, with each SKU's number of neighbours.
 
-    The network's edges are never built. Each SKU pays into its baskets and then draws what the
-    others paid in, which gives the same scores for work in proportion to the items.
+    The network's edges are never built. Each SKU pays into a pool per basket and then draws each
+    pool's total, which gives the same scores for work in proportion to the items. A private pool,
+    drawn negatively, takes its own payments out again. Every iteration joins the same table of
+    ties on the same two keys, so Spark shuffles that table twice in all.
     """
     joint = joint_items(items)
-    skus = joint.groupBy(*SKU).agg(*named(weight="sum(basket_size - 1)"))
-    sizes = materialize(skus.groupBy("store").agg(*named(skus="count(*)")))
-    scores = skus.join(sizes, "store").select("*", *named(score="1 / skus"))
+    skus = numbered_skus(joint)
+    nodes = materialize(skus.join(skus.groupBy("store").agg(*named(even_share="1 / count(*)")), "store"))
+    tie = ("number", "even_share", "1 / weight AS pays")
+    shared = joint.join(nodes, SKU).selectExpr(*tie, "store", "order_id AS pool", "false AS is_private", "1L AS draws")
+    private = nodes.selectExpr(*tie, "store", "number AS pool", "true AS is_private", "-orders AS draws")
+    ties, pool = materialize(union_all([shared, private])), ["pool", "is_private", "store"]
+    scores = nodes.selectExpr("number", "even_share AS score")
     for _ in range(iterations):
-        scores = materialize(scores)
-        paid_in = joint.join(scores, SKU).groupBy(*BASKET).agg(*named(paid_in="sum(score / weight)"))
-        drawn = joint.join(paid_in, BASKET).groupBy(*SKU).agg(*named(drawn="sum(paid_in)", orders="count(*)"))
-        score = f"(1 - {damping}D) / skus + {damping}D * (drawn - orders * score / weight)"
-        scores = scores.join(drawn, SKU).select(*SKU, "weight", "skus", *named(score=score))
-    return neighbour_counts(joint).join(scores, SKU).select(*SKU, "neighbour_count", "score")
+        pools = ties.join(scores, "number").groupBy(*pool).agg(*named(total="sum(score * pays)"))
+        score = f"(1 - {damping}D) * max(even_share) + {damping}D * sum(draws * total)"
+        scores = ties.join(pools, pool).groupBy("number").agg(*named(score=score))
+    ranked = nodes.join(neighbour_counts(joint, skus), "number").join(scores, "number")
+    return ranked.select("store", "sku", "neighbour_count", "score")

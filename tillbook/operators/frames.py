@@ -45,9 +45,18 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def finest_first(keys: Sequence[str]) -> list[str]:
+    """Keys such as store and order id, turned round for a join or a window.
+
+    Spark sorts by a prefix of the first key and compares whole rows only on ties, so the sort is
+    much faster when the first key is the one that varies most.
+    """
+    return list(reversed(keys))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on ``keys`` in which null equals null. Each key appears once."""
-    twins = {key: f"_right_{key}" for key in keys}
+    twins = {key: f"_right_{key}" for key in finest_first(keys)}
     matches = " AND ".join(f"{key} <=> {twin}" for key, twin in twins.items())
     return left.join(right.withColumnsRenamed(twins), F.expr(matches), how).drop(*twins.values())
 
@@ -60,7 +69,7 @@ def top_per_group(
     Spark plans this as a group limit on both sides of the shuffle, so every input task sends at
     most ``limit`` rows per group, however large the group is.
     """
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    number = F.row_number().over(Window.partitionBy(*finest_first(keys)).orderBy(*order))
     return rows.withColumn(rank, number).where(f"{rank} <= {limit}")
 
 

@@ -134,6 +134,11 @@ def reconciliation(orders: DataFrame, note: str = RECONCILIATION_NOTE) -> DataFr
     return reconciliation_figures(orders).withColumn("explanation", F.lit(note))
 
 
+def reconcile(summary: DataFrame, lines: DataFrame, note: str = RECONCILIATION_NOTE) -> DataFrame:
+    """The same reconciliation, from a summary and from lines or a SKU detail that are at hand already."""
+    return with_difference(join_line_totals(summary, weekly_line_totals(lines))).withColumn("explanation", F.lit(note))
+
+
 def build_reports(documents: DataFrame, period: Period = DEFAULT_PERIOD) -> dict[str, DataFrame]:
     """The five reports of ``documents``, by name and in sheet order, as lazy plans."""
     orders = reported_orders(documents, period)

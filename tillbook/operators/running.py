@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.frames import finest_first
 from tillbook.sinks.scratch import materialize
 
 # Session setting: groups up to this many rows are never sliced.
@@ -76,7 +77,7 @@ def _has_crowded_group(rows: DataFrame, keys: Sequence[str]) -> bool:
 def _over_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], figures: Mapping[str, Running]
 ) -> DataFrame:
-    along = Window.partitionBy(*keys).orderBy(*order)
+    along = Window.partitionBy(*finest_first(keys)).orderBy(*order)
     return rows.withColumns(
         {
             name: figure.fold(F.expr(figure.value)).over(along.rowsBetween(Window.unboundedPreceding, figure.reach))
@@ -92,7 +93,7 @@ def _over_slices(
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     group = F.struct(*keys)
     carried = _carried_in(sliced.withColumn("_group", group), figures)
-    own = _over_groups(sliced, [*keys, "_slice"], order, figures).withColumn("_group", group)
+    own = _over_groups(sliced, ["_slice", *keys], order, figures).withColumn("_group", group)
     return own.join(F.broadcast(carried), ["_slice", "_group"], "left").select(
         *rows.columns,
         *(figure.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, figure in figures.items()),

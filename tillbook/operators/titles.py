@@ -21,6 +21,7 @@ from tillbook.sinks.scratch import materialize
 
 MAX_EDITS = 2
 _PIECES = MAX_EDITS + 1
+_BUCKET = ["bucket", "store"]
 
 
 def normalised_titles(lines: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def close_titles(titles: DataFrame, bucket_size: int = 64) -> DataFrame:
     shorter = members.where("surplus IS NULL").selectExpr("store", "bucket", "title AS one")
     longer = members.where("surplus IS NOT NULL").selectExpr("store", "bucket", "title AS other", "surplus")
     return (
-        shorter.join(longer, ["store", "bucket"])
+        shorter.join(longer, _BUCKET)
         .where(f"(surplus > 0 OR one < other) AND levenshtein(one, other, {MAX_EDITS}) > 0")
         .select("store", *named(title_a="least(one, other)", title_b="greatest(one, other)"))
         .distinct()
@@ -93,17 +94,16 @@ def _cut(rows: DataFrame) -> DataFrame:
 
 def _in_shared_buckets(rows: DataFrame, bucket_size: int) -> DataFrame:
     """Keep the buckets that can yield a pair, and mark those that are worth splitting again."""
-    buckets = rows.groupBy("store", "bucket").agg(
-        *named(
-            shorter="count_if(surplus IS NULL)",
-            longer="count(surplus)",
-            is_one_title="min(title) = max(title)",
-            shortest="min(length(rest))",
-        )
-    )
     is_crowded = f"least(shorter, longer) > {bucket_size} AND shortest >= {_PIECES}"
-    shared = buckets.where("shorter > 0 AND longer > 0 AND NOT is_one_title")
-    return rows.join(shared.select("store", "bucket", *named(is_crowded=is_crowded)), ["store", "bucket"])
+    shared = (
+        rows.groupBy(*_BUCKET)
+        .agg(*named(shorter="count_if(surplus IS NULL)", longer="count(surplus)", shortest="min(length(rest))"))
+        # A title always meets itself, so it takes a second longer one to make a pair.
+        .where("shorter > 0 AND longer > 1")
+        .select(*_BUCKET, *named(is_crowded=is_crowded))
+    )
+    # Spark's size estimates ignore how cutting multiplies rows, and would have it broadcast them.
+    return rows.join(shared.hint("merge"), _BUCKET)
 
 
 def similar_titles(lines: DataFrame) -> DataFrame:

@@ -1,5 +1,5 @@
 -- with: downloads, facts
-WITH kept AS (SELECT doc FROM reported WHERE store < 'm' OR local_ts >= '2026-03-01'),
+WITH kept AS (SELECT doc FROM reported SEMI JOIN stores USING (store) WHERE store < 'm' OR local_ts >= '2026-03-01'),
 kept_orders AS (SELECT * FROM reported SEMI JOIN kept USING (doc)),
 kept_lines AS (SELECT * FROM lines SEMI JOIN kept USING (doc))
 SELECT store, report, week, count(*) AS row_count

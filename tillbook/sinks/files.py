@@ -15,10 +15,12 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def names_in(self, folder: str) -> list[str]:
-        """The sorted names of a folder's entries; none if the folder is missing."""
+    def names_in(self, folder: str, missing_ok: bool = True) -> list[str]:
+        """The sorted names of a folder's entries."""
         if not self.exists(folder):
-            return []
+            if missing_ok:
+                return []
+            raise FileNotFoundError(folder)
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
     def read(self, path: str) -> bytes:

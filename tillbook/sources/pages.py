@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import named
-from tillbook.operators.frames import union_all
+from tillbook.operators.frames import small_table, union_all
 from tillbook.schemas import ORDER, list_of
+from tillbook.sinks.files import Files
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -84,6 +85,8 @@ def land_pages(pages: DataFrame, folder: str) -> None:
 
 def read_landed_pages(spark: SparkSession, folder: str, page_per_file: bool = False) -> DataFrame:
     """The pages in ``folder/store=<name>/``: one per line, or with ``page_per_file`` one per file."""
+    if not any(name.startswith("store=") for name in Files(spark, folder).names_in(folder, missing_ok=False)):
+        return small_table(spark, [], "store STRING, source_file STRING, body STRING")
     files = spark.read.schema("value STRING, store STRING").text(folder, wholetext=page_per_file)
     return files.select(*named(store="coalesce(store, '')", source_file="_metadata.file_path", body="value"))
 

@@ -32,6 +32,10 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def _multiset(table: pa.Table) -> Counter:
+    return Counter(tuple(repr(cell) if isinstance(cell, list | dict) else cell for cell in row) for row in rows_of(table))
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
@@ -48,7 +52,7 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     got = _plain(actual.toArrow())
     wanted = _plain(expected.toArrow() if isinstance(expected, DataFrame) else expected)
     assert [(field.name, field.type) for field in got.schema] == [(field.name, field.type) for field in wanted.schema]
-    got_rows, wanted_rows = Counter(rows_of(got)), Counter(rows_of(wanted))
+    got_rows, wanted_rows = _multiset(got), _multiset(wanted)
     surplus = sorted((got_rows - wanted_rows).elements(), key=_sort_key)
     missing = sorted((wanted_rows - got_rows).elements(), key=_sort_key)
     assert len(surplus) == len(missing), f"surplus {surplus[:3]}, missing {missing[:3]}"

@@ -9,6 +9,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tillbook.session import apply_defaults
+
 pytest.register_assert_rewrite("tests.comparing")
 
 
@@ -25,7 +27,7 @@ def spark() -> Iterator[SparkSession]:
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    yield apply_defaults(session)
     session.stop()
 
 
@@ -45,7 +47,7 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
         spark.conf.set(key, str(value))
 
     yield change
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(key)
         else:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.columns import named
 from tillbook.operators.frames import union_all
-from tillbook.operators.orders import latest_downloads, reported_orders
+from tillbook.operators.orders import latest_downloads, reported_documents, reported_orders
 from tillbook.operators.quality import invalid_documents, valid_documents
 from tillbook.operators.reports import WEEK_KEY
 from tillbook.period import DEFAULT_PERIOD, Period
@@ -38,7 +38,7 @@ def quarantine_invalid(documents: DataFrame, path: str) -> tuple[DataFrame, Data
 
 def deduplicate(documents: DataFrame, path: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Write the latest reported download of each order. Documents without an id cannot be matched and all stay."""
-    reported = reported_orders(documents, period).selectExpr(*documents.columns, "order_id")
+    reported = reported_documents(documents, period).selectExpr(*documents.columns, "order_id")
     retained = union_all([latest_downloads(reported), reported.where("order_id IS NULL")])
     return write_table(retained.drop("order_id"), path)
 

@@ -19,7 +19,7 @@ from tillbook.sinks.scratch import materialize
 _COLLECTION = ["collection", "store"]
 
 
-def sku_communities(items: DataFrame, merge_passes: int = 4) -> DataFrame:
+def sku_communities(items: DataFrame, max_merge_passes: int = 12) -> DataFrame:
     """Each SKU's collection, named after its best seller.
 
     ``loyalty`` is the share of the SKU's joint purchases that fall in baskets of its collection. A
@@ -32,7 +32,7 @@ def sku_communities(items: DataFrame, merge_passes: int = 4) -> DataFrame:
     baskets = materialize(
         links.groupBy(*BASKET).agg(*named(collection="max(struct(orders, sku)).sku", degree="count(*)"))
     )
-    skus = _merged(links, baskets, _follow(links, baskets, BASKET, SKU, "orders"), merge_passes)
+    skus = _merged(links, baskets, _follow(links, baskets, BASKET, SKU, "orders"), max_merge_passes)
     skus = _follow(links, _follow(links, skus, SKU, BASKET, "basket_size"), BASKET, SKU, "orders")
     members = materialize(
         sku_counts(items)
@@ -62,7 +62,7 @@ def _follow(links: DataFrame, leaders: DataFrame, leader: list[str], follower: l
 
 
 def _merged(links: DataFrame, baskets: DataFrame, skus: DataFrame, passes: int) -> DataFrame:
-    """``skus`` after merging collections. The work is done on the shrinking table of flows between collections."""
+    """``skus`` after merging collections while that gains anything, on the shrinking table of flows between them."""
     flows = (
         links.join(baskets.selectExpr(*BASKET, "collection AS buyer"), BASKET)
         .join(skus.selectExpr(*SKU, "collection AS seller"), SKU)
@@ -71,6 +71,8 @@ def _merged(links: DataFrame, baskets: DataFrame, skus: DataFrame, passes: int)
     for _ in range(passes):
         flows = materialize(flows.groupBy("store", "store_items", "buyer", "seller").agg(*sums("shared")))
         mergers = materialize(_mergers(flows))
+        if mergers.isEmpty():
+            break
         flows = _relabelled(_relabelled(flows, "buyer", mergers), "seller", mergers)
         skus = _relabelled(skus, "collection", mergers)
     return materialize(skus)
@@ -83,13 +85,14 @@ def _mergers(flows: DataFrame) -> DataFrame:
         "stack(2, buyer, seller, true, seller, buyer, false) AS (collection, partner, buys)",
     )
     volumes = sides.groupBy(*_COLLECTION).agg(*named(bought="sum(if(buys, shared, 0))", sold="sum(if(buys, 0, shared))"))
+    partners = volumes.withColumnsRenamed({"collection": "partner", "bought": "partner_bought", "sold": "partner_sold"})
     gain = "shared - (bought * (partner_sold / store_items) + sold * (partner_bought / store_items))"
     is_larger = "(partner_bought + partner_sold, partner) > (bought + sold, collection)"
     wishes = materialize(
         sides.where("collection <> partner")
         .groupBy(*_COLLECTION, "partner", "store_items")
         .agg(*sums("shared"))
-        .join(volumes.toDF("store", "partner", "partner_bought", "partner_sold"), ["store", "partner"])
+        .join(partners, ["partner", "store"])
         .join(volumes, _COLLECTION)
         .groupBy(*_COLLECTION)
         .agg(*named(best=f"max(struct({gain} AS gain, partner, {is_larger} AS is_larger))"))

@@ -74,16 +74,7 @@ def _reason_phrases(notes: DataFrame) -> DataFrame:
     total = notes.selectExpr("coalesce(sum(notes), 1)").first()[0]
     recurs = f"uses >= {max(_MIN_NOTES, _MIN_SHARE * total)}"
     phrases = materialize(_mentions(notes).groupBy("phrase").agg(*named(uses="sum(notes)")).where(recurs))
-    pairs = "zip_with(phrases, slice(phrases, 2, size(phrases)), (x, y) -> struct(least(x, y) AS a, greatest(x, y) AS b))"
-    links = (
-        notes.selectExpr("notes", f"inline(array_distinct({pairs}))")
-        .groupBy("a", "b")
-        .agg(*named(together="sum(notes)"))
-        .join(phrases.toDF("a", "a_uses"), "a")
-        .join(phrases.toDF("b", "b_uses"), "b")
-        .select("*", *named(chance=f"a_uses * (b_uses / {total})"))
-        .where(f"together >= greatest({_MIN_NOTES}, {_MIN_LIFT} * chance, chance + {_MIN_DEVIATIONS} * sqrt(chance))")
-    )
+    links = _links(notes, phrases, total)
     # A phrase with no links is still a reason if it often makes a note by itself.
     alone = _mentions(notes.where("size(phrases) = 1")).groupBy("phrase").agg(*named(uses="sum(notes)")).where(recurs)
     roots = union_all([connected_components(links), alone.selectExpr("phrase AS node", "NULL AS root")])
@@ -94,6 +85,31 @@ def _reason_phrases(notes: DataFrame) -> DataFrame:
     return members.join(names, "root").select("phrase", "uses", "reason")
 
 
+def _links(notes: DataFrame, phrases: DataFrame, total_notes: int) -> DataFrame:
+    """The recurring phrases ``a`` and ``b`` that are neighbours more often than chance explains.
+
+    They must beat two kinds of chance: that of sharing a note, and that of any phrase following any other.
+    """
+    successive = "zip_with(phrases, slice(phrases, 2, size(phrases)), (first, second) -> struct(first, second))"
+    steps = materialize(
+        notes.selectExpr("notes", f"inline(array_distinct({successive}))")
+        .groupBy("first", "second")
+        .agg(*named(together="sum(notes)"))
+        .join(phrases.toDF("first", "first_uses"), "first")
+        .join(phrases.toDF("second", "second_uses"), "second")
+    )
+    total_steps = steps.selectExpr("coalesce(sum(together), 1)").first()[0]
+    # The share threshold bounds the number of recurring phrases, and with it these windows.
+    leads, follows = (f"sum(together) OVER (PARTITION BY {side})" for side in ("first", "second"))
+    return (
+        steps.select("*", *named(by_position=f"{leads} * ({follows} / {total_steps})"))
+        .groupBy(*named(a="least(first, second)", b="greatest(first, second)"))
+        .agg(*sums("together", "by_position"), *named(by_note=f"max(first_uses * (second_uses / {total_notes}))"))
+        .where(f"together >= greatest({_MIN_NOTES}, {_MIN_LIFT} * by_note)")
+        .where(f"together >= by_position + {_MIN_DEVIATIONS} * sqrt(by_position)")
+    )
+
+
 def _classify(notes: DataFrame, reasons: DataFrame) -> DataFrame:
     """The ``reason`` of each wording: by its phrases if it has any that state one, or else by its words."""
     stated = materialize(_most_votes(_mentions(notes).join(reasons, "phrase")))

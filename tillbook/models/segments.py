@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,14 +11,15 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import named
 from tillbook.functions.sales import clamped_share
-from tillbook.operators.frames import small_table
+from tillbook.operators.frames import cached, small_table
 from tillbook.operators.orders import ORDER_KEY, latest_downloads
+from tillbook.session import side_by_side
 from tillbook.sinks.scratch import materialize, write_table
 
 FEATURES = ("ln(1 + gross_items)", "ln(1 + line_count)", "discount_share", "shipping_share")
 MODEL_SCHEMA = "segment INT, centre ARRAY<DOUBLE>, means ARRAY<DOUBLE>, deviations ARRAY<DOUBLE>"
 
-_POINTS_PER_TASK = 1_000_000
+_MIN_TASKS, _POINTS_PER_TASK = 4, 1_000_000
 # Sums of doubles vary in their last digits with the order of addition; rounding makes reruns agree.
 _PLACES = 9
 
@@ -35,26 +38,36 @@ def order_shapes(orders: DataFrame) -> DataFrame:
 
 
 def fit(shapes: DataFrame, segments: int = 6, restarts: int = 3) -> DataFrame:
-    """The model as a table: each segment's centre in standardised features, and the scaling behind them.
+    """The model as a table: each segment's centre in standardised features, and the scaling behind them."""
 
-    Equal orders are one weighted point. The points are laid out by their values alone, so the seeded
-    search does not depend on the order in which the orders were stored.
-    """
-    spark = shapes.sparkSession
-    moments = (", ".join(f"round({moment}({feature}), {_PLACES})" for feature in FEATURES) for moment in ("avg", "stddev_pop"))
-    means, deviations = shapes.selectExpr(*(f"array({moment})" for moment in moments)).first()
-    if None in means:
-        return small_table(spark, [], MODEL_SCHEMA)
+    def of_features(statistic: str) -> str:
+        return f"array({', '.join(f'round({statistic}({feature}), {_PLACES})' for feature in FEATURES)})"
+
+    means, deviations = shapes.selectExpr(of_features("avg"), of_features("stddev_pop")).first()
     points = materialize(shapes.groupBy(*named(point=f"array({', '.join(_standardised(means, deviations))})")).count())
+    centres = sorted(_centres(points, segments, restarts))
+    rows = [(segment, centre, means, deviations) for segment, centre in enumerate(centres)]
+    return small_table(shapes.sparkSession, rows, MODEL_SCHEMA)
+
+
+def _centres(points: DataFrame, segments: int, restarts: int) -> list[list[float]]:
+    """The best of several k-means fits to distinct, weighted points.
+
+    The points are laid out by their values alone, so the seeded search does not depend on how the orders were stored.
+    """
+    count = points.count()
+    if count <= segments:
+        return [row.point for row in points.collect()]
     laid_out = (
-        points.repartition(points.count() // _POINTS_PER_TASK + 1, "point")
+        points.repartition(_MIN_TASKS + count // _POINTS_PER_TASK, "point")
         .sortWithinPartitions("point")
         .select(array_to_vector(F.col("point")).alias("features"), "count")
     )
-    fits = [KMeans(k=segments, seed=seed, weightCol="count", initSteps=5).fit(laid_out) for seed in range(restarts)]
+    with cached(laid_out):
+        searches = (KMeans(k=segments, seed=seed, weightCol="count", initSteps=segments) for seed in range(restarts))
+        fits = side_by_side(points.sparkSession, [partial(search.fit, laid_out) for search in searches])
     best = min(fits, key=lambda model: round(model.summary.trainingCost, 3))
-    centres = sorted(centre.round(_PLACES).tolist() for centre in best.clusterCenters())
-    return small_table(spark, [(*numbered, means, deviations) for numbered in enumerate(centres)], MODEL_SCHEMA)
+    return [centre.round(_PLACES).tolist() for centre in best.clusterCenters()]
 
 
 def assign(shapes: DataFrame, model: DataFrame) -> DataFrame:

@@ -88,7 +88,8 @@ def pair_affinity(items: DataFrame) -> DataFrame:
     """The pairs that share at least two baskets, with confidence in both directions and lift."""
     pairs, counts = repeated_pairs(items), sku_counts(items)
     for side in "ab":
-        pairs = pairs.join(counts.toDF("store", f"sku_{side}", f"{side}_orders"), [f"sku_{side}", "store"])
+        side_counts = counts.withColumnsRenamed({"sku": f"sku_{side}", "orders": f"{side}_orders"})
+        pairs = pairs.join(side_counts, [f"sku_{side}", "store"])
     return pairs.join(basket_counts(items), "store").select(
         *("store", "sku_a", "sku_b", "pair_orders", "a_orders", "b_orders"),
         *named(

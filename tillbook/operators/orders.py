@@ -100,7 +100,7 @@ def parse_documents(documents: DataFrame, zone: str = DEFAULT_PERIOD.zone) -> Da
 
 
 def with_amounts(documents: DataFrame) -> DataFrame:
-    """Read the order's totals and its shipping as exact money."""
+    """Read the order's totals and its shipping as exact money, in place of any text of the same name."""
     fields = {**AMOUNT_FIELDS, "shipping_amount": "shipping_amount"}
     return documents.select("*", *named(shipping_amount=shop_money("total_shipping_price_set"))).withColumns(
         {amount: F.expr(money(field)) for amount, field in fields.items()}
@@ -133,10 +133,14 @@ def is_reported(period: Period) -> str:
     return f"(invalid_reason IS NULL AND local_ts BETWEEN {bounds})"
 
 
+def reported_documents(documents: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The parsed documents that reports count, repeats and null ids included. Their own fields are unchanged."""
+    return keep_where(parse_documents(_dated_near(documents, period), period.zone), is_reported(period))
+
+
 def reported_orders(documents: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """The facts of the documents that reports count, repeats and null ids included."""
-    parsed = parse_documents(_dated_near(documents, period), period.zone)
-    return with_flags(with_amounts(keep_where(parsed, is_reported(period))))
+    """The facts of the documents that reports count."""
+    return with_flags(with_amounts(reported_documents(documents, period)))
 
 
 def _dated_near(documents: DataFrame, period: Period) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -34,7 +36,7 @@ class Files:
     def create(self, path: str, content: bytes) -> None:
         """Write a new small file, which appears whole or not at all."""
         folder, _, name = path.rpartition("/")
-        draft = self._path(f"{folder}/_{name}.draft")
+        draft = self._path(f"{folder}/_{name}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
             stream.write(content)

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.session import apply_defaults
 from tillbook.sinks.batch_tables import AppendTable
+from tillbook.sinks.files import Files
 from tillbook.sinks.scratch import scratch_folder
 from tillbook.sources.batches import arrival_batches
 
@@ -51,7 +52,7 @@ class StreamJob(ABC):
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
-            .foreachBatch(self.store)
+            .foreachBatch(self._run_batch)
             .start()
         )
 
@@ -66,3 +67,12 @@ class StreamJob(ABC):
             landing.write.mode("append").parquet(inbox)
             self.start(stream).awaitTermination()
         return self.read()
+
+    def _run_batch(self, changes: DataFrame, batch: int) -> None:
+        files, marker = Files(self.spark, self.path), f"{self.path}/attempted/{batch}"
+        if files.exists(marker):
+            # The tables may skip a repeated batch unread, but Spark only saves the state of rows that are read.
+            changes.write.format("noop").mode("append").save()
+        else:
+            files.create(marker, b"")
+        self.store(changes, batch)

@@ -33,7 +33,8 @@ def test_refund_risk_ranks_and_calibrates_held_out_orders(spark, data_root, tmp_
 
 
 def test_refund_risk_uses_nothing_from_after_checkout(spark, tmp_path):
-    refunded = {"refunds": [{"transactions": [payment(10)]}], "financial_status": "refunded", "current_total_price": "0"}
+    refunds = [{"transactions": [payment(10)]}]
+    refunded = {"refunds": refunds, "financial_status": "refunded", "current_total_price": "0"}
     training = baskets([["tight jeans"]] * 40, **refunded) + baskets([["scarf"]] * 60, 100)
     later = [
         order(201, created_at=LATER, line_items=[line("tight jeans")]),
@@ -47,6 +48,8 @@ def test_refund_risk_uses_nothing_from_after_checkout(spark, tmp_path):
     risk = dict(rows_of(scored.select("order_id", "refund_probability")))
     assert scored.count() == len(risk) == 5
     assert risk[201] == risk[202] > risk[203]
+    again = refund_risk.backtest(orders_of(spark, later + training[::-1]), NEW_YEAR, f"{tmp_path}/again").rows
+    assert dict(rows_of(again.select("order_id", "refund_probability"))) == risk
     assert all(0 < probability < 1 for probability in risk.values())
 
 
@@ -72,6 +75,14 @@ def test_forecasts_never_see_the_weeks_that_they_predict(spark):
     assert [row[2:] for row in sorted(rows_of(rows))] == [(1, 1.0)] * 5 + [(0, 1.0)] * 3
 
 
+def test_the_store_forecast_follows_growth_and_ignores_a_flash_sale(spark):
+    counts = [5 + week + 200 * (week == 61) for week in range(64)]
+    made = [order(created_at=after(weeks=week - 22, days=3).isoformat()) for week in range(64)]
+    documents = [document for document, count in zip(made, counts) for _ in range(count)]
+    rows, _ = forecasts.forecast_store_orders(orders_of(spark, documents))
+    assert [row[3] for row in sorted(rows_of(rows))] == [5 + week for week in range(64, 72)]
+
+
 def test_suggestions_beat_the_best_sellers_on_held_out_baskets(spark, data_root):
     _, hits = recommendations.backtest(inputs.lines(spark, str(data_root / "sf0.1")), datetime(2026, 3, 1))
     assert hits["hits"] >= 1.05 * hits["best_seller_hits"]
@@ -86,7 +97,8 @@ def test_every_trained_sku_gets_a_full_list_that_later_baskets_do_not_affect(spa
     for _, sku, _, suggested in sorted(rows_of(rows)):
         lists[sku].append(suggested)
     assert (lists.pop("x"), lists.pop("y"), lists["lamp"]) == (["y"], ["x"], ["bulb", *"abcd"])
-    assert {sku: len(set(listed) - {sku}) for sku, listed in lists.items()} == dict.fromkeys(["lamp", "bulb", *"abcdef"], 5)
+    assert lists.keys() == {"lamp", "bulb", *"abcdef"}
+    assert all(len(set(listed) - {sku}) == len(listed) == 5 for sku, listed in lists.items())
     assert hits == {"hits": 2, "best_seller_hits": 0}
 
 
@@ -106,7 +118,8 @@ def test_segments_are_compact_and_do_not_depend_on_row_order(spark, data_root, t
 @pytest.mark.parametrize("sizes", [[], [1], [1, 2], [1, 1000, 1001, 1002, 1003, 1004]])
 def test_few_distinct_orders_get_a_segment_each(spark, tmp_path, sizes):
     made = [order(key, line_items=[line(quantity=size)]) for key, size in enumerate(sizes + sizes[:1] * 200)]
-    rows = rows_of(segments.segment_orders(orders_of(spark, made), f"{tmp_path}/model").select("gross_items", "segment"))
+    segmented = segments.segment_orders(orders_of(spark, made), f"{tmp_path}/model")
+    rows = rows_of(segmented.select("gross_items", "segment"))
     assert len(rows) == len(made)
     assert len(set(rows)) == len({segment for _, segment in rows}) == len(sizes)
 
@@ -132,13 +145,14 @@ def test_refund_reasons_are_found_behind_openers_and_account_for_all_money(spark
         100: ["parcel lost", "never delivered", "courier late"],
         10_000: ["seam torn", "zip broken", "Naht gerissen"],
     }
-    notes = [
-        (random.choice(["", "Buyer says: ", "By phone, "]) + "; ".join(random.sample(phrases, random.choice([1, 2]))), paid)
-        for paid, phrases in planted.items()
-        for _ in range(150)
-    ]
+
+    def written(phrases):
+        opener = random.choice(["", "Buyer says: ", "By phone, "])
+        return opener + "; ".join(random.sample(phrases, random.choice([1, 2])))
+
+    notes = [(written(phrases), paid) for paid, phrases in planted.items() for _ in range(150)]
     notes += [("la " * 5000 + "alas the ZIP is broken", 10_000), ("something else", 3), (None, 2), (" 123 ", 2)]
-    made = [order(key, refunds=[{"note": note, "transactions": [payment(paid)]}]) for key, (note, paid) in enumerate(notes)]
+    made = [order(refunds=[{"note": note, "transactions": [payment(paid)]}]) for note, paid in notes]
     found = refund_reasons.refund_reasons(orders_of(spark, made)).collect()
     phrases = {row.refund_amount: sorted((row.typical_phrases or row.reason).split("; ")) for row in found}
     assert phrases == {
@@ -149,3 +163,13 @@ def test_refund_reasons_are_found_behind_openers_and_account_for_all_money(spark
         4: [refund_reasons.NO_NOTE],
     }
     assert sum(row.refund_count for row in found) == len(notes)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_sample_notes_hold_five_reasons_that_cover_every_reported_refund(spark, data_root, scale):
+    orders = inputs.orders(spark, str(data_root / scale))
+    found = refund_reasons.refund_reasons(orders).collect()
+    described = {row.typical_phrases for row in found} - {None}
+    assert len(described) == 5
+    assert not any("buyer says" in phrases for phrases in described)
+    assert sum(row.refund_amount for row in found) == orders.selectExpr("sum(refund_amount)").first()[0]

@@ -84,7 +84,9 @@ def _mergers(flows: DataFrame) -> DataFrame:
         *("store", "store_items", "shared"),
         "stack(2, buyer, seller, true, seller, buyer, false) AS (collection, partner, buys)",
     )
-    volumes = sides.groupBy(*_COLLECTION).agg(*named(bought="sum(if(buys, shared, 0))", sold="sum(if(buys, 0, shared))"))
+    volumes = sides.groupBy(*_COLLECTION).agg(
+        *named(bought="sum(if(buys, shared, 0))", sold="sum(if(buys, 0, shared))")
+    )
     partners = volumes.withColumnsRenamed({"collection": "partner", "bought": "partner_bought", "sold": "partner_sold"})
     gain = "shared - (bought * (partner_sold / store_items) + sold * (partner_bought / store_items))"
     is_larger = "(partner_bought + partner_sold, partner) > (bought + sold, collection)"

@@ -1,104 +1,136 @@
-"""Weekly forecasts by exponential smoothing, for any number of series at once.
+"""Weekly forecasts for any number of series at once, each tested on the last weeks of the period.
 
-A smoothed level is a weighted sum in which empty weeks add nothing. So one aggregation over the
-weeks that have sales fits every series at every candidate rate, with no dense calendar and no loop.
-The rate is the one that would best have forecast the last weeks of the training data.
+Weeks are counted in steps: step 0 is the first week to forecast, and only negative steps are learned from.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Mapping
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
 from tillbook.functions import dates
 from tillbook.functions.columns import named
+from tillbook.functions.lists import list_sum
 from tillbook.models.outcome import Scored
+from tillbook.operators.frames import fill_slots
 from tillbook.operators.trends import weekly_net_orders
 from tillbook.period import DEFAULT_PERIOD, Period
 from tillbook.sinks.scratch import materialize
 
-# The weight that a week keeps with each week of age. The first is used where a backtest cannot tell.
-DECAYS = (0.85, 0.7, 0.78, 0.9, 0.95)
-
-_ABSOLUTE, _SQUARED = 1, 2
+# A store's level is the mean of the middle half of this many recent weeks.
+LEVEL_WEEKS = 12
+# Candidates for the weight that a SKU's week keeps with each week of age. The first wins a tie.
+DECAYS = (0.85, 0.7, 0.9, 0.95, 0.98)
 
 
 def forecast_store_orders(orders: DataFrame, period: Period = DEFAULT_PERIOD, weeks: int = 8) -> Scored:
-    """Forecast each store's net orders for the period's last ``weeks`` from the earlier ones.
+    """Forecast each store's net orders as a straight line that flash sales and holiday peaks cannot bend.
 
-    The metrics are the total absolute errors of the forecast and of two naive ones.
+    The slope is the median change over half of the history (Theil, 1950). The metrics are the total
+    absolute errors of the forecast and of two naive ones.
     """
-    series = weekly_net_orders(orders).withColumnRenamed("net_orders", "value")
-    rows, errors = _forecast(series, ["store"], period, weeks, _ABSOLUTE, ("last_week", "mean_of_eight"))
-    return Scored(rows.toDF("store", "week", "actual_orders", "forecast_orders"), errors)
+    origin, history = _split(period, weeks)
+    lag, quarter = history // 2, LEVEL_WEEKS // 4
+    series = weekly_net_orders(orders).select("store", *named(step=_step(origin), value="net_orders", occurs="1"))
+    detrended = "sort_array(transform(recent, point -> point.value - slope * point.step))"
+    middle = f"slice({detrended}, {quarter + 1}, {LEVEL_WEEKS - 2 * quarter})"
+    fitted = (
+        fill_slots(series, ["store"], "step", f"sequence({-history}, {weeks - 1})")
+        .select("*", *named(change=f"value - lag(value, {lag}) OVER (PARTITION BY store ORDER BY step)"))
+        .groupBy("store")
+        .agg(
+            *named(
+                first_step="min(step) FILTER (WHERE occurs = 1)",
+                slope=f"median(change / {lag}) FILTER (WHERE step < 0)",
+                recent=f"collect_list(struct(step, value)) FILTER (WHERE step BETWEEN {-LEVEL_WEEKS} AND -1)",
+                actuals=_values(0, weeks),
+                last_week=_value(-1),
+                mean_of_eight="avg(value) FILTER (WHERE step BETWEEN -8 AND -1)",
+            )
+        )
+        .where("first_step < 0")
+        .select("*", *named(level=f"{list_sum(middle, sql_type='DOUBLE')} / {LEVEL_WEEKS - 2 * quarter}"))
+    )
+    rows = _by_week(materialize(fitted), origin, "greatest(level + slope * step, 0)")
+    errors = _total_errors(rows, {name: f"abs(actual - {name})" for name in ("forecast", "last_week", "mean_of_eight")})
+    return Scored(rows.selectExpr("store", "week", "actual AS actual_orders", "forecast AS forecast_orders"), errors)
 
 
 def forecast_sku_demand(lines: DataFrame, period: Period = DEFAULT_PERIOD, weeks: int = 4) -> Scored:
-    """Forecast each SKU's net units for the period's last ``weeks`` from the earlier ones.
+    """Forecast each SKU's net units by exponential smoothing, which suits series that rarely sell.
 
-    The metrics are the total squared errors of the forecast and of two naive ones.
+    A smoothed level is a weighted sum to which empty weeks add nothing. So one aggregation over the
+    weeks with sales fits every series at every candidate decay, with no dense calendar. The decay
+    that best forecasts the last weeks of the training data is used. The metrics are the total
+    squared errors of the forecast and of two naive ones.
     """
-    series = lines.where("sku <> ''").groupBy("store", "sku", "week").agg(*named(value="sum(net_quantity)"))
-    rows, errors = _forecast(series, ["store", "sku"], period, weeks, _SQUARED, ("last_week", "zero"))
-    return Scored(rows.toDF("store", "sku", "week", "actual_units", "forecast_units"), errors)
-
-
-def _forecast(
-    series: DataFrame, keys: Sequence[str], period: Period, weeks: int, power: int, baselines: Sequence[str]
-) -> Scored:
-    origin = period.last_week - timedelta(weeks=weeks - 1)
-    history = (origin - period.first_week).days // 7
-    if history <= weeks:
-        raise ValueError(f"forecasting {weeks} weeks takes a period of more than {2 * weeks}")
+    origin, history = _split(period, weeks)
     fitted = materialize(
-        series.select("*", *named(step=dates.weeks_between(dates.day(origin), "week")))
-        .groupBy(*keys)
+        lines.where("sku <> ''")
+        .groupBy("store", "sku", *named(step=_step(origin)))
+        .agg(*named(value="sum(net_quantity)"))
+        .groupBy("store", "sku")
         .agg(
             *named(
                 first_step="min(step)",
-                trial_levels=_levels(-weeks, history - weeks),
-                trial_actuals=_actuals(-weeks, weeks),
-                levels=_levels(0, history),
-                actuals=_actuals(0, weeks),
-                last_week="sum(if(step = -1, value, 0))",
-                mean_of_eight="sum(if(step BETWEEN -8 AND -1, value, 0)) / 8",
+                trial_levels=_smoothed(-weeks, history - weeks),
+                trial_actuals=_values(-weeks, weeks),
+                levels=_smoothed(0, history),
+                actuals=_values(0, weeks),
+                last_week=_value(-1),
                 zero="0",
             )
         )
         .where("first_step < 0")
     )
+    trial = fitted.selectExpr("trial_levels", "explode(trial_actuals) AS actual")
+    misses = {str(decay): f"power(actual - trial_levels[{place}], 2)" for place, decay in enumerate(DECAYS)}
+    trial_errors = list(_total_errors(trial, misses).values())
+    best = trial_errors.index(min(trial_errors))
+    rows = _by_week(fitted, origin, f"levels[{best}]")
+    errors = _total_errors(rows, {name: f"power(actual - {name}, 2)" for name in ("forecast", "last_week", "zero")})
+    shown = rows.selectExpr("store", "sku", "week", "actual AS actual_units", "forecast AS forecast_units")
+    return Scored(shown, {"decay": DECAYS[best], **errors})
 
-    def total_error(forecast: str, actuals: str) -> str:
-        misses = " + ".join(f"power(abs({actuals}[{step}] - {forecast}), {power})" for step in range(weeks))
-        return f"round(coalesce(sum({misses}), 0), 4)"
 
-    def per_decay(levels: str, actuals: str) -> str:
-        return f"array({', '.join(total_error(f'{levels}[{place}]', actuals) for place in range(len(DECAYS)))})"
+def _split(period: Period, weeks: int) -> tuple[date, int]:
+    """The first week to forecast, and the number of weeks before it."""
+    origin = period.last_week - timedelta(weeks=weeks - 1)
+    history, needed = (origin - period.first_week).days // 7, max(LEVEL_WEEKS, weeks + 1)
+    if history < needed:
+        raise ValueError(f"forecasting {weeks} weeks takes {needed} earlier ones, and the period has {history}")
+    return origin, history
+
+
+def _step(origin: date) -> str:
+    return dates.weeks_between(dates.day(origin), "week")
 
-    trial_errors, errors, *naive_errors = fitted.selectExpr(
-        per_decay("trial_levels", "trial_actuals"),
-        per_decay("levels", "actuals"),
-        *(total_error(baseline, "actuals") for baseline in baselines),
-    ).first()
-    best = trial_errors.index(min(trial_errors))
-    rows = fitted.selectExpr("*", "posexplode(actuals) AS (ahead, actual)").selectExpr(
-        *keys, f"date_add({dates.day(origin)}, 7 * ahead) AS week", "actual", f"levels[{best}] AS forecast"
-    )
-    naive = {f"{baseline}_error": error for baseline, error in zip(baselines, naive_errors)}
-    return Scored(rows, {"decay": DECAYS[best], "forecast_error": errors[best], **naive})
 
+def _value(step: int) -> str:
+    return f"sum(if(step = {step}, value, 0))"
 
-def _levels(origin: int, history: int) -> str:
-    """For each decay, the weighted mean of the ``history`` weeks before step ``origin``."""
+
+def _values(first_step: int, weeks: int) -> str:
+    return f"array({', '.join(map(_value, range(first_step, first_step + weeks)))})"
+
+
+def _smoothed(before_step: int, history: int) -> str:
+    """For each decay, the weighted mean of the ``history`` weeks before a step, rounded so that reruns agree."""
     means = (
-        f"round(sum(if(step < {origin}, value * power({decay}D, {origin} - 1 - step), 0))"
+        f"round(sum(if(step < {before_step}, value * power({decay}D, {before_step} - 1 - step), 0))"
         f" * {(1 - decay) / (1 - decay**history)}D, 6)"
         for decay in DECAYS
     )
     return f"array({', '.join(means)})"
 
 
-def _actuals(origin: int, weeks: int) -> str:
-    return f"array({', '.join(f'sum(if(step = {origin + ahead}, value, 0))' for ahead in range(weeks))})"
+def _by_week(fitted: DataFrame, origin: date, forecast: str) -> DataFrame:
+    steps = fitted.selectExpr("*", "posexplode(actuals) AS (step, actual)")
+    return steps.select("*", *named(week=f"date_add({dates.day(origin)}, 7 * step)", forecast=forecast))
+
+
+def _total_errors(rows: DataFrame, errors: Mapping[str, str]) -> dict[str, float]:
+    totals = {f"{name}_error": f"round(coalesce(sum(double({error})), 0), 4)" for name, error in errors.items()}
+    return rows.agg(*named(**totals)).first().asDict()

@@ -1,9 +1,9 @@
 """The recurring reasons in free-text refund notes, found without a word list in any language.
 
-Staff reuse phrases. Phrases that stand next to each other far more often than chance allows are one
-reason. Openers such as "customer says" go with everything, so they join none. Each reason then
-learns the words that are telling for it, and every note, however it is phrased, goes to the reason
-that its words point to most.
+Staff reuse phrases. Those that stand next to each other far more often than chance allows are one
+reason. Openers such as "customer says" never end a note, and are passed over. A note goes to the
+reason that most of its phrases state. If it is worded in a new way, it goes to the reason for which
+most of its words are telling.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ NO_NOTE, NO_REASON = "(no note)", "(other)"
 
 # A phrase recurs if this share of the notes, and at least this many, contain it.
 _MIN_SHARE, _MIN_NOTES = 0.002, 3
+# A phrase that ends less than this share of its notes only leads up to the reason.
+_MIN_ENDING_SHARE = 0.05
 # Neighbours are linked if they exceed chance by this factor and by this many standard deviations.
 _MIN_LIFT, _MIN_DEVIATIONS = 1.4, 3
 # A word is telling if this share of the classified notes that contain it have one reason.
@@ -66,15 +68,21 @@ def _phrases(note: str) -> str:
 
 
 def _mentions(notes: DataFrame) -> DataFrame:
-    return notes.selectExpr("wording", "notes", "explode(array_distinct(phrases)) AS phrase")
+    ended = notes.selectExpr("*", "element_at(phrases, -1) AS last_phrase")
+    return ended.selectExpr("wording", "notes", "last_phrase", "explode(array_distinct(phrases)) AS phrase")
 
 
 def _reason_phrases(notes: DataFrame) -> DataFrame:
     """Each phrase that states a reason, with its ``uses`` and the ``reason``'s most common phrase."""
     total = notes.selectExpr("coalesce(sum(notes), 1)").first()[0]
     recurs = f"uses >= {max(_MIN_NOTES, _MIN_SHARE * total)}"
-    phrases = materialize(_mentions(notes).groupBy("phrase").agg(*named(uses="sum(notes)")).where(recurs))
-    links = _links(notes, phrases, total)
+    phrases = materialize(
+        _mentions(notes)
+        .groupBy("phrase")
+        .agg(*named(uses="sum(notes)", endings="sum(if(phrase = last_phrase, notes, 0))"))
+        .where(f"{recurs} AND endings >= {_MIN_ENDING_SHARE} * uses")
+    )
+    links = _links(notes, phrases)
     # A phrase with no links is still a reason if it often makes a note by itself.
     alone = _mentions(notes.where("size(phrases) = 1")).groupBy("phrase").agg(*named(uses="sum(notes)")).where(recurs)
     roots = union_all([connected_components(links), alone.selectExpr("phrase AS node", "NULL AS root")])
@@ -85,35 +93,32 @@ def _reason_phrases(notes: DataFrame) -> DataFrame:
     return members.join(names, "root").select("phrase", "uses", "reason")
 
 
-def _links(notes: DataFrame, phrases: DataFrame, total_notes: int) -> DataFrame:
-    """The recurring phrases ``a`` and ``b`` that are neighbours more often than chance explains.
-
-    They must beat two kinds of chance: that of sharing a note, and that of any phrase following any other.
-    """
+def _links(notes: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The phrases ``a`` and ``b`` that are neighbours far more often than if any phrase could follow any other."""
     successive = "zip_with(phrases, slice(phrases, 2, size(phrases)), (first, second) -> struct(first, second))"
     steps = materialize(
         notes.selectExpr("notes", f"inline(array_distinct({successive}))")
+        .join(phrases.selectExpr("phrase AS first"), "first")
+        .join(phrases.selectExpr("phrase AS second"), "second")
         .groupBy("first", "second")
         .agg(*named(together="sum(notes)"))
-        .join(phrases.toDF("first", "first_uses"), "first")
-        .join(phrases.toDF("second", "second_uses"), "second")
     )
-    total_steps = steps.selectExpr("coalesce(sum(together), 1)").first()[0]
+    total = steps.selectExpr("coalesce(sum(together), 1)").first()[0]
     # The share threshold bounds the number of recurring phrases, and with it these windows.
     leads, follows = (f"sum(together) OVER (PARTITION BY {side})" for side in ("first", "second"))
     return (
-        steps.select("*", *named(by_position=f"{leads} * ({follows} / {total_steps})"))
+        steps.select("*", *named(chance=f"{leads} * ({follows} / {total})"))
         .groupBy(*named(a="least(first, second)", b="greatest(first, second)"))
-        .agg(*sums("together", "by_position"), *named(by_note=f"max(first_uses * (second_uses / {total_notes}))"))
-        .where(f"together >= greatest({_MIN_NOTES}, {_MIN_LIFT} * by_note)")
-        .where(f"together >= by_position + {_MIN_DEVIATIONS} * sqrt(by_position)")
+        .agg(*sums("together", "chance"))
+        .where(f"together >= greatest({_MIN_NOTES}, {_MIN_LIFT} * chance, chance + {_MIN_DEVIATIONS} * sqrt(chance))")
     )
 
 
 def _classify(notes: DataFrame, reasons: DataFrame) -> DataFrame:
     """The ``reason`` of each wording: by its phrases if it has any that state one, or else by its words."""
     stated = materialize(_most_votes(_mentions(notes).join(reasons, "phrase")))
-    words = notes.selectExpr("wording", "notes", "explode(array_distinct(split(array_join(phrases, ' '), ' '))) AS word")
+    distinct_words = "array_distinct(split(array_join(phrases, ' '), ' '))"
+    words = notes.selectExpr("wording", "notes", f"explode({distinct_words}) AS word")
     telling = (
         words.join(stated, "wording")
         .groupBy("word", "reason")

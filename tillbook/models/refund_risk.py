@@ -1,14 +1,16 @@
-"""The chance that an order gets money back, from what is known at checkout."""
+"""The chance that an order gets money back, from what is known at checkout.
+
+The model is a logistic regression. It is kept as a table of ``feature`` and ``weight``, which an
+analyst can read and any engine can score with.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,9 @@ from tillbook.functions.columns import named
 from tillbook.functions.lists import or_empty
 from tillbook.functions.sales import clamped_share
 from tillbook.models.outcome import Scored
+from tillbook.operators.frames import small_table
 from tillbook.operators.orders import ORDER_KEY, latest_downloads
-from tillbook.sinks.scratch import materialize
+from tillbook.sinks.scratch import materialize, write_table
 
 # Shares and logarithms, so that no measure depends on the currency and all are of about one size.
 _MEASURES = {
@@ -27,8 +30,9 @@ _MEASURES = {
     "discount_depth": f"4 * {clamped_share('total_discounts', 'subtotal_price + total_discounts')}",
     "shipping_burden": clamped_share("shipping_amount", "gross_total"),
 }
-# Words are hashed into a fixed number of slots, so the model does not grow with the catalogue.
-_WORD_SLOTS = 2**13
+_INTERCEPT = "intercept"
+# The model knows this many of the commonest tokens, so it does not grow with the catalogue.
+_VOCABULARY_SIZE = 20_000
 # The ridge penalty for the whole training set. It fades as orders accumulate.
 _PRIOR_STRENGTH = 20.0
 
@@ -53,34 +57,47 @@ def checkout_features(orders: DataFrame) -> DataFrame:
     return latest_downloads(features).where("NOT is_cancelled").drop("fetched_at", "is_cancelled")
 
 
-def train(examples: DataFrame) -> PipelineModel:
-    """Fit a logistic regression to ``checkout_features``."""
-    labelled = examples.selectExpr("double(was_refunded) AS label", "tokens", *_MEASURES)
+def train(examples: DataFrame) -> DataFrame:
+    """The weights that fit ``checkout_features``, rounded so that the order of addition cannot show in them."""
+    spark = examples.sparkSession
     # One blank order of either outcome keeps the fit defined when the data has one outcome or none.
-    blanks = examples.sparkSession.range(2, numPartitions=1).select(
-        *named(label="double(id)", tokens="CAST(array() AS ARRAY<STRING>)", **dict.fromkeys(_MEASURES, "0D"))
+    blanks = spark.range(2, numPartitions=1).select(
+        *named(label="double(id)", tokens="array('blank')", **dict.fromkeys(_MEASURES, "0D"))
+    )
+    training = examples.selectExpr("double(was_refunded) AS label", "tokens", *_MEASURES).unionByName(blanks)
+    uses = training.selectExpr("explode(tokens) AS token").groupBy("token").count()
+    vocabulary = [row.token for row in uses.orderBy(F.desc("count"), "token").take(_VOCABULARY_SIZE)]
+    encoded = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "words").transform(training)
+    assembled = VectorAssembler(inputCols=["words", *_MEASURES], outputCol="features").transform(encoded)
+    regression = LogisticRegression(regParam=_PRIOR_STRENGTH / training.count(), standardization=False, maxIter=40)
+    fitted = regression.fit(assembled)
+    weights = zip([*vocabulary, *_MEASURES, _INTERCEPT], [*fitted.coefficients.toArray(), fitted.intercept])
+    rows = [(feature, round(float(weight), 4)) for feature, weight in weights]
+    return small_table(spark, rows, "feature STRING, weight DOUBLE")
+
+
+def score(model: DataFrame, examples: DataFrame) -> DataFrame:
+    """The ``refund_probability`` of each row of ``checkout_features``. Tokens that the model lacks weigh nothing."""
+    measures = ", ".join(
+        f"named_struct('feature', '{name}', 'value', {value})"
+        for name, value in [(_INTERCEPT, "1D"), *zip(_MEASURES, _MEASURES)]
+    )
+    features = f"concat(array({measures}), transform(tokens, token -> named_struct('feature', token, 'value', 1D)))"
+    # The vocabulary size bounds the model, and a decimal sum is the same in any order.
+    return (
+        examples.selectExpr(*ORDER_KEY, "was_refunded", f"inline({features})")
+        .join(F.broadcast(model), "feature")
+        .groupBy(*ORDER_KEY, "was_refunded")
+        .agg(*named(refund_probability="1 / (1 + exp(-sum(CAST(value * weight AS DECIMAL(14, 8)))))"))
     )
-    training = labelled.unionByName(blanks)
-    stages = [
-        HashingTF(inputCol="tokens", outputCol="words", numFeatures=_WORD_SLOTS, binary=True),
-        VectorAssembler(inputCols=["words", *_MEASURES], outputCol="features"),
-        LogisticRegression(regParam=_PRIOR_STRENGTH / training.count(), standardization=False, maxIter=40),
-    ]
-    return Pipeline(stages=stages).fit(training)
-
-
-def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    """The ``refund_probability`` of each row of ``checkout_features``."""
-    probability = F.round(vector_to_array("probability")[1], 5)
-    return model.transform(examples).select(*ORDER_KEY, "was_refunded", probability.alias("refund_probability"))
 
 
 def backtest(orders: DataFrame, train_before: datetime, model_path: str) -> Scored:
-    """Learn from the orders before a local time, save the model to a new path, and score the rest with the saved one."""
+    """Learn from the orders before a local time, save the model to a new path, and score the rest with it reloaded."""
     examples = materialize(checkout_features(orders))
     is_earlier = f"local_ts < {dates.wall_clock(train_before)}"
-    train(examples.where(is_earlier)).save(model_path)
-    scored = materialize(score(PipelineModel.load(model_path), examples.where(f"NOT {is_earlier}")))
+    model = write_table(train(examples.where(is_earlier)), model_path)
+    scored = materialize(score(model, examples.where(f"NOT {is_earlier}")))
     labelled = scored.selectExpr("double(was_refunded) AS label", "refund_probability")
     metrics = labelled.agg(
         *named(orders="count(*)", refunded_share="avg(label)", mean_probability="avg(refund_probability)")

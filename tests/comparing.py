@@ -1,4 +1,4 @@
-"""Comparing a Spark result with DuckDB's."""
+"""Looking at Spark results, and comparing them with each other or with DuckDB's."""
 
 from __future__ import annotations
 
@@ -20,6 +20,10 @@ def duckdb_result(data_dir: Path | str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _plain(table: pa.Table) -> pa.Table:
     """Instants as zone-less UTC, and every column nullable."""
     types = (pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type for field in table.schema)
@@ -33,7 +37,10 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def _multiset(table: pa.Table) -> Counter:
-    return Counter(tuple(repr(cell) if isinstance(cell, list | dict) else cell for cell in row) for row in rows_of(table))
+    def hashable(cell: object) -> object:
+        return repr(cell) if isinstance(cell, list | dict) else cell
+
+    return Counter(tuple(map(hashable, row)) for row in rows_of(table))
 
 
 def _sort_key(row: tuple) -> tuple:

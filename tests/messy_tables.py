@@ -15,7 +15,8 @@ STORES = ["north", "south", "a/b=c %41*{x}", "007", "zoë's [shop]", ""]
 UNLISTED = "unlisted"
 
 MONEY = ["19.99", "19.99", "5", "25.00", "0.70", "0.10", "0.80", "100.005", "33.3333", "7.5"]
-ODD_MONEY = [None, "", " ", " 4.50 ", "-3.10", "0", "1e2", "2.5E-1", ".5", "+5.", "0.00005", "12,50", "1e14", "\t7", "٣"]
+UNREADABLE_MONEY = [" ", "12,50", "1e14", "\t7", "٣"]
+ODD_MONEY = [None, "", " 4.50 ", "-3.10", "0", "1e2", "2.5E-1", ".5", "+5.", "0.00005", *UNREADABLE_MONEY]
 ODD_QUANTITIES = [None, "", "0", "-1", "2.9", "-0.5", " 3 ", "1e1", "7", "+2"]
 UNREADABLE_QUANTITIES = ["many", " ", "2147483648"]
 EDGE_TIMES = [
@@ -88,6 +89,7 @@ class _Inventor(Random):
 
     def document(self, order_id: int | None) -> Record:
         shipping = [None, "waived", "[]", "6.50", '{"shop_money":null}', '{"shop_money":{"amount":6.5}}']
+        shipping += ["{'shop_money':{'amount':'1'}}", '{"shop_money":{"amount":"1"}} x', '{"shop_money":{"amount":"1"}']
         odd_names = [None, "draft", "#7 ", "X-0012", "#5\n", "#" + "9" * 18, "#" + "1" * 19, "#65535", "#65536"]
         return {
             "id": order_id,
@@ -120,7 +122,8 @@ class _Inventor(Random):
     def messages(self) -> list[Record]:
         numbers, rows = self.sample(range(-50, 5000), 2000), []
         for order_id in range(1, 130):
-            name, document, begins = self.choice([*STORES[:3], UNLISTED]), self.document(order_id), self.choice([0, 680])
+            name, begins = self.choice([*STORES[:3], UNLISTED]), self.choice([0, 680])
+            document = self.document(order_id)
             for _ in range(self.mostly([1, 2, 4, 6], [40], 0.03)):
                 topic = self.choice(["created", "created", "cancelled", "paid", "edited", "refunded", "deleted"])
                 document = self.mostly([document], [self.document(order_id)], 0.6)
@@ -169,7 +172,7 @@ def messy_tables(seed: int) -> dict[str, list[Record]]:
         "order_pages": inventor.responses(),
         "stores": [*map(store, STORES, zones), store("without orders")],
         "export_specs": [
-            {"export_id": number, "store": STORES[number % 2], "time_zone": zone, "start_local": start, "end_local": end}
-            for number, (zone, start, end) in enumerate(specs)
+            {"export_id": n, "store": STORES[n % 2], "time_zone": zone, "start_local": start, "end_local": end}
+            for n, (zone, start, end) in enumerate(specs)
         ],
     }

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from tests.building import after, line, message, order, table
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.messy_tables import messy_tables
 from tillbook.jobs.upkeep import CurrentLines, CurrentOrders, CurrentSkuDetail, CurrentSummary, OrderHistory
 from tillbook.operators.frames import small_table
@@ -44,7 +44,8 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_compactions(spark, tmp_
     stored, model, random = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2), {}, Random(3)
     for batch in range(8):
         earlier = sorted(sum(model.values(), []), key=repr)
-        changes = {key: [(key, random.randrange(99)) for _ in range(random.randrange(3))] for key in random.sample([None, *"abcd"], 2)}
+        keys = random.sample([None, *"abcd"], 2)
+        changes = {key: [(key, random.randrange(99)) for _ in range(random.randrange(3))] for key in keys}
         rows = [row for key, new in changes.items() for row in new or [(key, None)]]
         stored.replace(batch, pairs(spark, *rows), delete_where="value IS NULL")
         model |= changes
@@ -55,10 +56,21 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_compactions(spark, tmp_
     assert not any(folder in file for folder in stored.superseded() for file in stored.read().inputFiles())
 
 
+def test_a_lookup_reads_only_the_range_of_its_keys(spark, setting, tmp_path):
+    setting("spark.sql.maxMetadataStringLength", 5000)
+    stored = KeyedTable(spark, str(tmp_path), ["id"], sorted_by="id")
+    stored.replace(0, spark.range(1000))
+    found = stored.lookup(1, spark.range(990, 1010, 5))
+    assert sorted(rows_of(found)) == [(990,), (995,)]
+    assert "GreaterThanOrEqual(id,990)" in plan_of(found)
+    assert stored.lookup(1, spark.range(0)).isEmpty()
+
+
 def test_older_versions_neither_overwrite_nor_revive_and_a_replay_writes_nothing(spark, tmp_path):
     orders = CurrentOrders(spark, str(tmp_path))
     orders.load(0, table(spark, "order_docs", [order(key, fetched_at=after(hours=5)) for key in (1, 2, 3, None)]))
-    newer = feed(spark, message(1, "edited", 5, 1, name="tie"), message(2, "deleted", 9, 2), message(3, "created", 1, 4))
+    tie, deletion = message(1, "edited", 5, 1, name="tie"), message(2, "deleted", 9, 2)
+    newer = feed(spark, tie, deletion, message(3, "created", 1, 4))
     orders.apply(1, newer)
     orders.apply(2, feed(spark, message(4, "paid", 8, 2), message(5, "edited", 4, 3, name="stale")))
     orders.apply(3, newer)
@@ -86,7 +98,7 @@ def test_the_summary_rewrites_only_affected_weeks_and_survives_a_crash_between_i
         summary.apply(1, moved)
     for _ in range(2):
         CurrentSummary(spark, str(tmp_path)).apply(1, moved)
-    assert sorted(rows_of(summary.read().select("week", "gross_orders"))) == [(weeks[0].date(), 1), (weeks[2].date(), 1)]
+    assert dict(rows_of(summary.read().select("week", "gross_orders"))) == {weeks[0].date(): 1, weeks[2].date(): 1}
     assert rows_of(summary.table.written(1).select("week")) == [(weeks[2].date(),)]
 
 

@@ -20,7 +20,8 @@ def data_dir(spark, tmp_path):
 
 def test_export_reports_a_refused_store_and_locate_finds_the_others(spark, data_dir, tmp_path, capsys):
     output = ["--output", f"{tmp_path}/reports", "--format", "csv"]
-    assert main(["export", "--input", data_dir, "--start", "2025-06-02", "--end", "2025-06-02", "--zone", "UTC", *output]) == 1
+    one_day = ["--start", "2025-06-02", "--end", "2025-06-02", "--zone", "UTC"]
+    assert main(["export", "--input", data_dir, *one_day, *output]) == 1
     outcome = json.loads(capsys.readouterr().out)
     assert (outcome["written"], outcome["failed"]) == (["north"], {"south": {"corrupt_page": 1}})
     assert main(["locate", *output]) == 0
@@ -40,7 +41,11 @@ def test_list_describes_every_query(capsys):
 
 @pytest.mark.parametrize(
     "arguments",
-    [["run", "no_such_query"], ["export", "--zone", "Mars/Olympus"], ["export", "--source", "order_docs", "--quarantine"]],
+    [
+        ["run", "no_such_query"],
+        ["export", "--zone", "Mars/Olympus"],
+        ["export", "--source", "order_docs", "--quarantine"],
+    ],
 )
 def test_bad_arguments_are_refused_before_any_work(arguments):
     with pytest.raises(SystemExit, match="2"):

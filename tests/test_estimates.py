@@ -103,6 +103,7 @@ def test_the_audit_sample_is_even_repeatable_and_weighs_up_to_its_strata(spark):
     assert_same_rows(audits.stratified_sample(reported_orders(table(spark, "order_docs", small + made[::-1]))), sample)
     assert rows_of(sample.where("store = 'north'")) == [("north", None, True, 1, 1, 3, 1, 1.0)]
     drawn = sample.where("store <> 'north'").collect()
-    assert len({(row.store, row.order_id) for row in drawn}) == len({(row.store, row.draw_number) for row in drawn}) == 600
+    assert len({(row.store, row.order_id) for row in drawn}) == 600
+    assert len({(row.store, row.draw_number) for row in drawn}) == 600
     assert {(row.stratum_size, row.weight) for row in drawn} == {(100, 5.0)}
     assert abs(sum((row.order_id + 0.5) / 100 for row in drawn) / 600 - 0.5) <= 1.5 / sqrt(600)

@@ -36,12 +36,13 @@ def test_a_faulty_store_is_refused_with_its_causes_and_keeps_its_earlier_output(
     stores = ["corrupt", "cut", "fine", "invalid"]
     folder = ReportFolder(spark, str(tmp_path))
     export_documents(table(spark, "order_docs", [order(1, store=store) for store in stores]), folder, Export(stores))
+    invalid = order(3, line_items=[line(quantity="?")])
     download = [
         response(1, "<html>", store="corrupt"),
         response(2, page_body(order(2)), store="cut", next_token="lost"),
         response(3, "slow down", store="fine", http_status=429),
         response(4, page_body(order(2)), store="fine", attempt=2),
-        response(5, page_body(order(2), order(3, created_at="1999-01-01", line_items=[line(quantity="?")])), store="invalid"),
+        response(5, page_body(order(2), {**invalid, "created_at": "1999-01-01"}), store="invalid"),
         response(6, page_body(order(2)), store="unlisted"),
     ]
     outcome = export_download(table(spark, "order_pages", download), folder, Export(stores))
@@ -55,7 +56,8 @@ def test_quarantine_keeps_the_raw_page_and_the_whole_document(spark, tmp_path):
     download = [response(1, '{"orders": [{"id": 9}'), response(2, page_body(order(1), order(2, created_at="soon")))]
     folder = ReportFolder(spark, str(tmp_path))
     outcome = export_with_quarantine(table(spark, "order_pages", download), folder, Export(["north"]))
-    pages, documents = (spark.read.parquet(f"{outcome.quarantine}/{name}") for name in ("corrupt_pages", "invalid_documents"))
+    pages = spark.read.parquet(f"{outcome.quarantine}/corrupt_pages")
+    documents = spark.read.parquet(f"{outcome.quarantine}/invalid_documents")
     assert rows_of(pages.select("response_id", "raw_text")) == [(1, download[0]["body"])]
     assert rows_of(documents.select("id", "reason", "line_items.sku")) == [(2, "bad_created_at", ["TEE"])]
     assert published_orders(folder) == [("north", 1)]
@@ -139,7 +141,8 @@ def test_csv_keeps_awkward_text_headers_and_report_order(spark, setting, tmp_pat
 
 
 def test_unusable_specs_are_reported_and_the_others_get_a_dataset_each(spark, tmp_path, caplog):
-    whole = {"store": "north", "time_zone": "UTC", "start_local": datetime(2025, 1, 1), "end_local": datetime(2026, 1, 1)}
+    year = {"start_local": datetime(2025, 1, 1), "end_local": datetime(2026, 1, 1)}
+    whole = {"store": "north", "time_zone": "UTC", **year}
     changes = [{}, {"time_zone": "Asia/Tokyo"}, {"time_zone": "Mars/Olympus"}, {"end_local": datetime(2024, 1, 1)}]
     specs = table(spark, "export_specs", [{**whole, **change, "export_id": n} for n, change in enumerate(changes)])
     export_by_spec(table(spark, "order_docs", [order()]), specs, str(tmp_path))

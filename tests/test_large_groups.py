@@ -21,10 +21,8 @@ def test_running_figures_are_the_same_whole_or_sliced(spark, setting, monkeypatc
     written, materialize = [], running.materialize
     monkeypatch.setattr(running, "materialize", lambda rows: written.append(materialize(rows)) or written[-1])
     random = Random(1)
-    rows = [
-        (random.choice(["hot", "hot", None, f"key {random.randrange(99)}"]), place, random.choice([None] * 200 + [place]))
-        for place in range(3000)
-    ]
+    keys = [random.choice(["hot", "hot", None, f"key {random.randrange(99)}"]) for _ in range(3000)]
+    rows = [(key, place, place if random.random() < 0.005 else None) for place, key in enumerate(keys)]
     expected, seen = set(), defaultdict(list)
     for key, place, value in rows:
         before = [earlier for earlier in seen[key] if earlier is not None]
@@ -108,7 +106,8 @@ def together(shopping, size):
 
 def test_repeated_pairs_count_wholesale_baskets_exactly(spark, shopping):
     found = rows_of(baskets.repeated_pairs(items_of(spark, shopping)))
-    assert sorted(found) == sorted(("north", *pair, count) for pair, count in together(shopping, 2).items() if count >= 2)
+    expected = [("north", *pair, count) for pair, count in together(shopping, 2).items() if count >= 2]
+    assert sorted(found) == sorted(expected)
 
 
 def test_frequent_bundles_count_wholesale_baskets_exactly(spark, shopping):

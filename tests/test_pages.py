@@ -52,7 +52,8 @@ def test_only_one_well_formed_object_that_fits_the_schema_is_sound(spark):
 def test_corrupt_pages_keep_their_text_and_give_no_document(spark):
     content = pages.page_content(pages.unpack_pages(page_table(spark, SOUND + CORRUPT)))
     assert Counter(text for _, text in rows_of(content.corrupt_pages)) == Counter(CORRUPT)
-    assert Counter(rows_of(content.documents.select("id", "total_price"))) == Counter([(None, None), (1, "5.5"), (1, "10")])
+    documents = content.documents.select("id", "total_price")
+    assert Counter(rows_of(documents)) == Counter([(None, None), (1, "5.5"), (1, "10")])
 
 
 @pytest.mark.parametrize("store", ["north", "007", "a/b=c %41", ""])
@@ -60,7 +61,8 @@ def test_landing_changes_neither_store_nor_content(spark, tmp_path, store):
     original = page_table(spark, SOUND + CORRUPT, store)
     pages.land_pages(original, f"{tmp_path}/landed")
     landed = pages.read_landed_pages(spark, f"{tmp_path}/landed")
-    before, after = (pages.parse_pages(rows).selectExpr("store", "is_corrupt", "to_json(orders)") for rows in (original, landed))
+    content = ("store", "is_corrupt", "to_json(orders)")
+    before, after = (pages.parse_pages(rows).selectExpr(*content) for rows in (original, landed))
     assert Counter(rows_of(after)) == Counter(rows_of(before))
 
 
@@ -73,7 +75,8 @@ def test_pages_that_span_lines_in_files_of_their_own(spark, tmp_path):
         pages.read_landed_pages(spark, str(tmp_path), page_per_file=True),
         pages.read_store_folders(spark, named_folders, page_per_file=True),
     ):
-        assert sorted(rows_of(pages.unpack_pages(found).select("store", "id"))) == [("north", 1), ("north", 2), ("south", 1)]
+        documents = pages.unpack_pages(found).select("store", "id")
+        assert sorted(rows_of(documents)) == [("north", 1), ("north", 2), ("south", 1)]
 
 
 def test_an_empty_landing_folder_has_no_pages_and_a_missing_one_is_an_error(spark, tmp_path):
@@ -86,8 +89,8 @@ def test_long_broken_and_looping_chains_are_numbered(spark):
     def chain(pull_id, length, last_cursor=None):
         tokens = [None, *map(str, range(1, length)), last_cursor]
         return [
-            response(1000 * pull_id + place, "{}", pull_id=pull_id, page_token=tokens[place], next_token=tokens[place + 1])
-            for place in range(length)
+            response(1000 * pull_id + place, "{}", pull_id=pull_id, page_token=token, next_token=following)
+            for place, (token, following) in enumerate(zip(tokens, tokens[1:]))
         ]
 
     whole, looping, broken = chain(1, 129), chain(2, 5, last_cursor="2"), chain(3, 6)

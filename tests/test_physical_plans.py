@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tests.comparing import plan_of
 from tillbook.operators import reports
 from tillbook.operators.orders import latest_downloads
 from tillbook.plans import finance, inputs, trends
@@ -21,10 +22,6 @@ def sample(spark, setting, data_root):
     return spark, str(data_root / "sf0.001")
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize(
     ("report", "shuffles"),
     [("order_audit", 0), ("line_audit", 0), ("weekly_summary", 1), ("reconciliation", 1), ("sku_weekly_detail", 2)],

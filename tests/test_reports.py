@@ -19,7 +19,8 @@ from tillbook.schemas import REPORTS
 from tillbook.sinks.scratch import materialize
 from tillbook.sources.pages import page_content, unpack_pages
 
-TEN_ORDERS = {entry["id"]: entry for entry in json.loads(Path(__file__).with_name("ten_orders.json").read_text())["orders"]}
+PAGE = json.loads(Path(__file__).with_name("ten_orders.json").read_text())
+TEN_ORDERS = {entry["id"]: entry for entry in PAGE["orders"]}
 
 
 def reports_of(spark, orders, stores=("north",)):
@@ -98,7 +99,8 @@ def test_sku_weekly_detail(built):
 
 def test_reconciliation(built):
     in_order = reports.in_report_order(built["reconciliation"], "reconciliation")
-    assert printed(in_order.select("week", "currency", "current_net_sales", *list(REPORTS["reconciliation"])[-4:-1])) == [
+    line_figures = [column for column in in_order.columns if "sku" in column]
+    assert printed(in_order.select("week", "currency", "current_net_sales", *line_figures)) == [
         "2024-12-30|EUR|76.66|65.666667|85|10.993333",
         "2025-01-06|EUR|40|40|80|0",
         "2025-03-24|None|0|7.5|15|-7.5",
@@ -162,6 +164,15 @@ def test_the_largest_readable_values_stay_exact(spark):
     assert (week.gross_items, week.sku_estimated_net_line_sales) == (2 * units, 2 * (units - 1) * price)
 
 
+def test_a_wholesale_order_finds_the_refunds_of_each_of_its_many_lines(spark):
+    ids = [None, *range(30_000)]
+    returned = [{"line_item_id": line_id, "quantity": "1"} for line_id in ids[::2] + ids[::3]]
+    document = order(line_items=[line(id=line_id) for line_id in ids], refunds=[{"refund_line_items": returned}])
+    audit = build_reports(materialize(table(spark, "order_docs", [document])))["line_audit"]
+    expected = {line_id: (place % 2 == 0) + (place % 3 == 0) for place, line_id in enumerate(ids)}
+    assert dict(rows_of(audit.select("line_item_id", "refunded_quantity"))) == expected
+
+
 def test_invalid_documents_are_named_in_the_log(spark, caplog):
     faulty = [order(1, created_at=None), order(2, line_items=[line(quantity="many")], store="south"), order(3)]
     log_invalid_documents(table(spark, "order_docs", faulty))

@@ -42,7 +42,8 @@ def test_money(spark, setting, ansi):
 def test_quantity(spark, setting, ansi):
     setting("spark.sql.ansi.enabled", ansi)
     expected = {None: 0, "": 0, "3": 3, " 3 ": 3, "2.9": 2, "-2.9": -2, "1e1": 10, "0.99999999999999999999": 0}
-    expected |= {"2147483647.9": 2147483647} | dict.fromkeys([" ", "many", "6 pcs", "2147483648", "-2147483648", "1e30"])
+    expected["2147483647.9"] = 2147483647
+    expected |= dict.fromkeys([" ", "many", "6 pcs", "2147483648", "-2147483648", "1e30"])
     assert evaluate(spark, values.quantity("text"), expected) == expected
 
 
@@ -81,7 +82,8 @@ def test_wall_clock_and_week_follow_clock_changes(spark, zone):
 
 
 def test_zone_names_are_checked_without_raising(spark):
-    expected = {"UTC": True, "Etc/GMT+1": True, "Mars/Olympus": False, "europe/paris": False, " UTC": False, "": False}
+    expected = dict.fromkeys(["UTC", "Etc/GMT+1", "America/Argentina/Buenos_Aires"], True)
+    expected |= dict.fromkeys(["Mars/Olympus", "europe/paris", " UTC", "", "PST", "UTC+2"], False)
     assert evaluate(spark, dates.is_known_zone("text"), expected) == expected
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from zoneinfo import available_timezones
 
 from tillbook.period import Period
 
@@ -36,9 +37,10 @@ def to_the_second(local: str) -> str:
 
 
 def is_known_zone(zone: str) -> str:
-    """Whether this is the name of a zone that Spark can convert times to."""
+    """Whether this is an IANA zone that Spark can convert times to. Spark alone would also take ``PST``."""
+    without_area = tuple(sorted(name for name in available_timezones() if "/" not in name))
     probe = f"try_cast(concat('2000-01-01 00:00:00 ', {zone}) AS TIMESTAMP)"
-    return rf"({zone} RLIKE r'^[A-Za-z][\w/+-]*\z' AND {probe} IS NOT NULL)"
+    return rf"(({zone} RLIKE r'^\w+/[\w/+-]+\z' OR {zone} IN {without_area}) AND {probe} IS NOT NULL)"
 
 
 def micros_between(earlier: str, later: str) -> str:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from tillbook.functions.lists import list_sum
 from tillbook.functions.values import PRORATED_MONEY, WIDE_MONEY, money
 
+_SHORT_LIST = 16
+
 
 def is_refund_payment(transaction: str) -> str:
     """Whether a transaction paid money back. Case is ignored, white space is not, and null never matches."""
@@ -16,9 +18,22 @@ def paid_back(transactions: str) -> str:
     return list_sum(transactions, f"if({is_refund_payment('item')}, {money('item.amount')}, 0)", WIDE_MONEY)
 
 
-def units_of_line(entries: str, line_id: str) -> str:
-    """The units in a list of ``(line_item_id, quantity)`` that name one line. Null ids match each other."""
-    return list_sum(entries, f"if(item.line_item_id <=> {line_id}, item.quantity, 0)")
+def units_by_line(entries: str, line_ids: str) -> str:
+    """For each of ``line_ids``, the units that name it in a list of ``(line_item_id, quantity)``.
+
+    Null ids match each other. A long list is first hashed into buckets, so that a wholesale order
+    does not compare each of its lines with each entry.
+    """
+
+    def lookups(candidates: str) -> str:
+        units = list_sum(candidates, "if(item.line_item_id <=> line_id, item.quantity, 0)")
+        return f"transform({line_ids}, line_id -> {units})"
+
+    bucket_count = f"int(sqrt(size({entries})))"
+    buckets = f"""transform(sequence(0, {bucket_count} - 1),
+        bucket -> filter({entries}, entry -> pmod(hash(entry.line_item_id), {bucket_count}) = bucket))"""
+    hashed = f"transform(array({buckets}), buckets -> {lookups('buckets[pmod(hash(line_id), size(buckets))]')})[0]"
+    return f"if(array_size({entries}) > {_SHORT_LIST}, {hashed}, {lookups(entries)})"
 
 
 def net_units(ordered: str, refunded: str) -> str:

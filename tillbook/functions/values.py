@@ -43,7 +43,10 @@ def money(text: str) -> str:
 
 def shop_money(money_set: str) -> str:
     """The text of the amount in the store's currency within a JSON money set; null if it holds none."""
-    return f"get_json_object({money_set}, '$.shop_money.amount')"
+    # Inside brackets, junk behind the object is a syntax error instead of going unnoticed.
+    schema = "ARRAY<STRUCT<shop_money STRUCT<amount STRING>>>"
+    parsed = f"from_json(concat('[', {money_set}, ']'), '{schema}', map('allowSingleQuotes', 'false'))"
+    return f"get({parsed}, 0).shop_money.amount"
 
 
 def quantity(text: str) -> str:

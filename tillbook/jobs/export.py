@@ -44,6 +44,17 @@ class Export:
     name: str | None = None
     wave_starts: Sequence[str] = ()
 
+    @property
+    def identity(self) -> dict[str, str | None]:
+        """What is recorded with each commit, and recognised when the export resumes."""
+        return {"name": self.name, "period": str(self.period)}
+
+    def unfinished(self, folder: ReportFolder) -> list[str]:
+        """The stores that ``folder`` does not yet hold from this export."""
+        published = folder.published() if self.name else {}
+        finished = {store for store, commit in published.items() if commit.record["export"] == self.identity}
+        return sorted(set(self.stores) - finished)
+
     def waves(self, stores: Sequence[str]) -> list[list[str]]:
         """``stores``, divided at ``wave_starts``."""
         waves: dict[int, list[str]] = {}
@@ -66,16 +77,11 @@ def export_documents(
     documents: DataFrame, folder: ReportFolder, export: Export, faults: Faults | None = None
 ) -> Outcome:
     """Publish the reports of the valid documents. Stores in ``faults`` keep their earlier output."""
-    identity = {"name": export.name, "period": str(export.period)}
-    finished = {
-        store
-        for store, commit in folder.published().items()
-        if export.name and store in export.stores and commit.record["export"] == identity
-    }
-    failed = {store: causes for store, causes in sorted((faults or {}).items()) if store not in finished}
+    unfinished = export.unfinished(folder)
+    failed = {store: faults[store] for store in unfinished if faults and store in faults}
     for store, causes in failed.items():
         logger.warning("%s is not exported: %s", store, dict(causes))
-    pending = sorted(set(export.stores) - finished - set(failed))
+    pending = [store for store in unfinished if store not in failed]
     run = folder.next_run()
     for wave in export.waves(pending):
         reports = build_reports(documents.where(F.col("store").isin(wave)), export.period)
@@ -83,10 +89,10 @@ def export_documents(
         # costs less than keeping all of them on the executors.
         with cached(reports["weekly_summary"]) as summary, cached(reports["sku_weekly_detail"]) as detail:
             reports["reconciliation"] = reconcile(summary, detail)
-            folder.publish(reports, wave, run, export=identity, failed=failed)
+            folder.publish(reports, wave, run, export=export.identity, failed=failed)
     if failed and not pending:
-        folder.publish({}, [], run, export=identity, failed=failed)
-    return Outcome(pending, sorted(finished), failed)
+        folder.publish({}, [], run, export=export.identity, failed=failed)
+    return Outcome(pending, sorted(set(export.stores) - set(unfinished)), failed)
 
 
 def export_download(download: DataFrame, folder: ReportFolder, export: Export) -> Outcome:
@@ -95,7 +101,7 @@ def export_download(download: DataFrame, folder: ReportFolder, export: Export) -
     One corrupt page, incomplete pull or invalid document of any date fails its store. ``download``
     holds raw responses, or landed pages, which have no cursors to check.
     """
-    download = download.where(F.col("store").isin(list(export.stores)))
+    download = download.where(F.col("store").isin(export.unfinished(folder)))
     content = _read_once(download)
     faults = [
         content.corrupt_pages.selectExpr("store", "'corrupt_page' AS cause"),
@@ -113,7 +119,7 @@ def export_download(download: DataFrame, folder: ReportFolder, export: Export) -
 def export_with_quarantine(download: DataFrame, folder: ReportFolder, export: Export) -> Outcome:
     """Set corrupt pages and invalid documents aside in a new quarantine folder, and publish all the rest."""
     quarantine = f"{folder.path}/quarantine/run-{folder.next_run()}-{uuid.uuid4().hex[:8]}"
-    content = _read_once(download.where(F.col("store").isin(list(export.stores))))
+    content = _read_once(download.where(F.col("store").isin(export.unfinished(folder))))
     set_aside = {"corrupt_pages": content.corrupt_pages, "invalid_documents": invalid_documents(content.documents)}
     writes = [partial(rows.write.parquet, f"{quarantine}/{name}") for name, rows in set_aside.items()]
     side_by_side(download.sparkSession, writes)

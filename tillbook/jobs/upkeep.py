@@ -15,14 +15,14 @@ from tillbook.operators.orders import ORDER_KEY
 from tillbook.operators.versions import download_versions, version_facts
 from tillbook.period import DEFAULT_PERIOD, Period
 from tillbook.schemas import REPORTS
-from tillbook.sinks.batch_tables import AppendTable, KeyedTable
+from tillbook.sinks.batch_tables import COMPACT_AFTER, AppendTable, KeyedTable, having_keys
 
 
 class CurrentOrders:
     """The newest whole document of every order. Deleted orders stay as markers that readers never see."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, f"{path}/documents", ["store", "id"])
+        self.table = KeyedTable(spark, f"{path}/documents", ["store", "id"], sorted_by="id")
         self.without_id = AppendTable(spark, f"{path}/without_id")
 
     def load(self, batch: int, documents: DataFrame) -> None:
@@ -45,7 +45,7 @@ class CurrentLines:
     """
 
     def __init__(self, spark: SparkSession, path: str, period: Period = DEFAULT_PERIOD) -> None:
-        self.table = KeyedTable(spark, f"{path}/lines", ORDER_KEY)
+        self.table = KeyedTable(spark, f"{path}/lines", ORDER_KEY, sorted_by="order_id")
         self.period = period
 
     def apply(self, batch: int, versions: DataFrame) -> None:
@@ -78,7 +78,7 @@ class CurrentSkuDetail:
 
     def __init__(self, spark: SparkSession, path: str, period: Period = DEFAULT_PERIOD) -> None:
         self.lines = CurrentLines(spark, path, period)
-        self.table = KeyedTable(spark, f"{path}/sku_weekly_detail", reports.SKU_WEEK_KEY)
+        self.table = KeyedTable(spark, f"{path}/sku_weekly_detail", reports.SKU_WEEK_KEY, sorted_by="week")
 
     def apply(self, batch: int, versions: DataFrame) -> None:
         self.lines.apply(batch, versions)
@@ -99,8 +99,8 @@ class CurrentSummary:
     )
 
     def __init__(self, spark: SparkSession, path: str, period: Period = DEFAULT_PERIOD) -> None:
-        self.orders = KeyedTable(spark, f"{path}/order_figures", ORDER_KEY)
-        self.table = KeyedTable(spark, f"{path}/weekly_summary", reports.WEEK_KEY)
+        self.orders = KeyedTable(spark, f"{path}/order_figures", ORDER_KEY, sorted_by="order_id")
+        self.table = KeyedTable(spark, f"{path}/weekly_summary", reports.WEEK_KEY, sorted_by="week")
         self.period = period
 
     def apply(self, batch: int, versions: DataFrame) -> None:
@@ -124,16 +124,15 @@ class OrderHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.states = AppendTable(spark, f"{path}/states")
+        self.states = AppendTable(spark, f"{path}/states", sorted_by="order_id", compact_after=COMPACT_AFTER)
         self.table = KeyedTable(spark, f"{path}/periods", ORDER_KEY)
 
     def apply(self, batch: int, updates: DataFrame) -> None:
         """Take in change messages."""
         if self.table.has(batch):
             return
-        states = feed.version_states(updates)
-        self.states.append(batch, states)
-        touched = self.states.read().join(states.select(*ORDER_KEY), list(ORDER_KEY), "left_semi")
+        self.states.append(batch, feed.version_states(updates))
+        touched = having_keys(self.states.read(), self.states.written(batch), ORDER_KEY, "order_id")
         self.table.replace(batch, feed.state_periods(touched))
 
     def read(self) -> DataFrame:

@@ -75,7 +75,8 @@ def repeated_pairs(items: DataFrame) -> DataFrame:
     return (
         _meet_in_basket(left, right, "sku_b")
         .where("sku_a < sku_b")
-        .groupBy("store", "sku_a", "sku_b", *named(home_id="least(home_a, home_b).order_id", is_a_home="home_a < home_b"))
+        .select("*", *named(home_id="least(home_a, home_b).order_id", is_a_home="home_a < home_b"))
+        .groupBy("store", "sku_a", "sku_b", "home_id", "is_a_home")
         .agg(*named(met_away="count(*)"))
         .selectExpr("*", "home_id AS order_id", "if(is_a_home, sku_b, sku_a) AS sku")
         .join(joint, [*BASKET, "sku"], "left")
@@ -136,7 +137,9 @@ def frequent_bundles(
     return (
         union_all(found)
         .select("*", *named(members="array_append(bundle, sku)"))
-        .select("store", *named(**members, bundle_size="size(members)", order_count="orders", support="orders / baskets"))
+        .select(
+            "store", *named(**members, bundle_size="size(members)", order_count="orders", support="orders / baskets")
+        )
     )
 
 

@@ -97,6 +97,9 @@ def proposed_skus(lines: DataFrame) -> DataFrame:
         .join(donors, moment, "left")
         .select(
             *("store", "order_id", "line_item_id", "product_title", "variant_title"),
-            *named(proposed_sku="donor.code", donor_age_seconds=dates.seconds_between("donor.created_ts", "created_ts")),
+            *named(
+                proposed_sku="donor.code",
+                donor_age_seconds=dates.seconds_between("donor.created_ts", "created_ts"),
+            ),
         )
     )

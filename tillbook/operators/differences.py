@@ -1,6 +1,6 @@
 """Why order-level and line-level figures disagree, and how to make them tie out.
 
-Every comparison is made inside the order's own row, so each report is one pass with at most one shuffle.
+Orders never have to be joined to their lines, so each report is one pass with at most one shuffle.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from tillbook.functions.columns import named
 from tillbook.functions.lists import list_sum, or_empty
 from tillbook.functions.values import MONEY, label
 from tillbook.operators.frames import keep_where
-from tillbook.operators.lines import with_line_totals, with_priced_lines
+from tillbook.operators.lines import once_per_order, order_lines, with_line_totals, with_priced_lines
 from tillbook.operators.reports import SUMMARY_MEASURES, WEEK_KEY
 
 _WHOLE = "DECIMAL(38,0)"
@@ -34,25 +34,29 @@ def order_differences(orders: DataFrame) -> DataFrame:
 
 def difference_breakdown(orders: DataFrame) -> DataFrame:
     """Each week's reconciliation difference, split into four causes and a remainder."""
+
+    def of_orders(amount: str) -> str:
+        return once_per_order(f"sum({amount})")
+
     causes = {
-        "from_shipping": "sum(shipping_amount)",
-        "from_tax": "sum(current_total_tax)",
-        "from_order_discounts": "sum(line_discount_total - total_discounts)",
-        "from_unallocated_refunds": (
-            "sum((line_discounted_sales - line_net_sales) - (subtotal_price - current_subtotal_price))"
-        ),
+        "from_shipping": of_orders("shipping_amount"),
+        "from_tax": of_orders("current_total_tax"),
+        "from_order_discounts": f"sum(line_discount) - {of_orders('total_discounts')}",
+        "from_unallocated_refunds": "coalesce(sum(discounted_line_sales - estimated_net_line_sales), 0)"
+        f" - {of_orders('subtotal_price - current_subtotal_price')}",
     }
+    difference = f"{of_orders('current_total')} - coalesce(sum(estimated_net_line_sales), 0)"
     return (
-        with_line_totals(orders)
+        order_lines(orders, keep_empty=True)
         .groupBy(*WEEK_KEY)
-        .agg(*named(difference="sum(current_total - line_net_sales)", **causes))
+        .agg(*named(difference=difference, **causes))
         .select("*", *named(from_other=" - ".join(["difference", *causes])))
     )
 
 
 def unit_differences(orders: DataFrame) -> DataFrame:
     """Weekly net units counted per order and per line, with the two things that set them apart."""
-    is_matched = "exists(line_ids, line_id -> line_id <=> item.line_item_id)"
+    matched_units = list_sum(sales.units_by_line("refund_lines", "array_distinct(line_ids)"))
     return (
         orders.select("*", *named(left_over="zip_with(line_quantities, line_refunds, (sold, back) -> sold - back)"))
         .select(
@@ -61,7 +65,7 @@ def unit_differences(orders: DataFrame) -> DataFrame:
             *named(
                 line_units=list_sum("left_over", sales.net_units("item", "0")),
                 excess_units=list_sum("left_over", sales.net_units("0", "item")),
-                unmatched_units=list_sum("refund_lines", f"if({is_matched}, 0, item.quantity)"),
+                unmatched_units=f"refunded_items - {matched_units}",
             ),
         )
         .groupBy(*WEEK_KEY)
@@ -114,7 +118,8 @@ def allocate_totals(orders: DataFrame) -> DataFrame:
         'ticks', ticks * entry.weight DIV total_weight)))"""
     shares = """if(size(floored) = 0,
         array(named_struct('sku', CAST(NULL AS STRING), 'ticks', ticks)),
-        transform(floored, (entry, place) -> named_struct('sku', entry.sku, 'ticks', entry.ticks + int(place < spare))))"""
+        transform(floored, (entry, place) -> named_struct(
+            'sku', entry.sku, 'ticks', entry.ticks + int(place < spare))))"""
     return (
         _with_sku_weights(orders)
         .select("*", *named(ticks="bigint(abs(current_total) * 10000)"))
@@ -129,8 +134,8 @@ def allocate_totals(orders: DataFrame) -> DataFrame:
 
 def _with_sku_weights(orders: DataFrame) -> DataFrame:
     """Add ``weights``: the order's SKUs that have positive net sales, with those sales in millionths."""
-    by_sku = f"""zip_with(line_skus, priced_lines, (sku, line) -> named_struct(
-        'sku', {label("sku")}, 'weight', CAST(line.estimated_net_line_sales * 1000000 AS {_WHOLE})))"""
+    by_sku = f"""zip_with(line_skus, line_net_amounts, (sku, amount) -> named_struct(
+        'sku', {label("sku")}, 'weight', CAST(amount * 1000000 AS {_WHOLE})))"""
     starts = "array_compact(transform(by_sku, (entry, i) -> if(entry.sku <=> get(by_sku, i - 1).sku, NULL, i)))"
     run = "slice(by_sku, start + 1, coalesce(get(starts, i + 1), size(by_sku)) - start)"
     weights = f"""transform(starts, (start, i) -> named_struct(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import dates
 from tillbook.functions.columns import named, sums
-from tillbook.operators.frames import first_per_group
+from tillbook.operators.frames import finest_first, first_per_group
 from tillbook.operators.orders import ORDER_KEY, is_reported, latest_downloads, order_facts, valid_orders
 from tillbook.operators.running import highest_before, lowest_before, running_sum, with_running
 from tillbook.period import DEFAULT_PERIOD, Period
@@ -103,9 +103,7 @@ def month_end_sales(updates: DataFrame, period: Period = DEFAULT_PERIOD) -> Data
 def snapshot_agreement(documents: DataFrame, updates: DataFrame) -> DataFrame:
     """For each order in the feed, whether its latest download matches what the feed said at that moment."""
     downloads = latest_downloads(
-        order_facts(documents.join(updates.select("store", "id"), ["store", "id"], "left_semi")).select(
-            *ORDER_KEY, "fetched_at", *named(downloaded=FINANCIAL_STATE)
-        )
+        order_facts(documents).select(*ORDER_KEY, "fetched_at", *named(downloaded=FINANCIAL_STATE))
     )
     said = "max(struct(updated_at, update_id, state <=> downloaded AS agrees, state IS NULL AS is_deleted))"
     verdict = """CASE
@@ -117,7 +115,7 @@ def snapshot_agreement(documents: DataFrame, updates: DataFrame) -> DataFrame:
     END"""
     return (
         version_states(updates)
-        .join(downloads, list(ORDER_KEY), "left")
+        .join(downloads, finest_first(ORDER_KEY), "left")
         .groupBy(*ORDER_KEY, "fetched_at")
         .agg(*named(said=f"{said} FILTER (WHERE updated_at <= fetched_at)"))
         .select(*ORDER_KEY, *named(verdict=verdict), "fetched_at", "said.update_id")
@@ -131,7 +129,8 @@ def status_transitions(updates: DataFrame) -> DataFrame:
         .selectExpr("store", "id AS order_id", *VERSION_ORDER, "financial_status")
         .distinct()
     )
-    run_starts = _with_previous(statuses, "financial_status").where("NOT (financial_status <=> previous.financial_status)")
+    is_change = "NOT (financial_status <=> previous.financial_status)"
+    run_starts = _with_previous(statuses, "financial_status").where(is_change)
     moves = materialize(
         _with_previous(run_starts.drop("previous"), "financial_status")
         .where("previous IS NOT NULL")
@@ -172,7 +171,7 @@ def line_changes(updates: DataFrame) -> DataFrame:
         .select(*ORDER_KEY, *VERSION_ORDER, "line_ids", "line_quantities")
         .distinct()
     )
-    message = "struct(updated_at, update_id)"
+    message, edited_line = "struct(updated_at, update_id)", (*ORDER_KEY, "update_id", "updated_at", "line_item_id")
     linked = with_running(versions, ORDER_KEY, VERSION_ORDER, earlier=highest_before(message))
     linked = with_running(linked, ORDER_KEY, newest_first(), later=lowest_before(message))
     change_kind = """CASE
@@ -183,12 +182,13 @@ def line_changes(updates: DataFrame) -> DataFrame:
     return (
         linked.selectExpr("*", f"stack(2, true, if(earlier IS NULL, NULL, {message}), false, later) AS (is_new, edit)")
         .where("edit IS NOT NULL")
-        .selectExpr(*ORDER_KEY, "edit.*", "is_new", "inline(arrays_zip(line_ids, line_quantities)) AS (line_item_id, units)")
+        .drop(*VERSION_ORDER)
+        .selectExpr("*", "edit.*", "inline(arrays_zip(line_ids, line_quantities)) AS (line_item_id, units)")
         .where("line_item_id IS NOT NULL")
-        .groupBy(*ORDER_KEY, "update_id", "updated_at", "line_item_id")
-        .agg(*named(old_quantity="sum(units) FILTER (WHERE NOT is_new)", new_quantity="sum(units) FILTER (WHERE is_new)"))
+        .groupBy(*edited_line)
+        .agg(*named(old_quantity="sum(if(is_new, NULL, units))", new_quantity="sum(if(is_new, units, NULL))"))
         .where("NOT (old_quantity <=> new_quantity)")
-        .selectExpr("* EXCEPT (old_quantity, new_quantity)", f"{change_kind} AS change_kind", "old_quantity", "new_quantity")
+        .select(*edited_line, *named(change_kind=change_kind), "old_quantity", "new_quantity")
     )
 
 

@@ -46,20 +46,22 @@ def order_lines(orders: DataFrame, keep_empty: bool = False) -> DataFrame:
     )
 
 
+def once_per_order(aggregate: str) -> str:
+    """An aggregate of order facts over ``order_lines(..., keep_empty=True)`` that counts each document once."""
+    return f"{aggregate} FILTER (WHERE coalesce(line_number, 1) = 1)"
+
+
 def with_priced_lines(orders: DataFrame) -> DataFrame:
-    """Add ``priced_lines``: the figures of ``order_lines`` as a list within each order."""
-    read = f"""transform(line_quantities, (units, i) -> named_struct(
-        'gross_quantity', units,
-        'net_quantity', {sales.net_units("units", "line_refunds[i]")},
-        'gross_line_sales', {sales.gross_sales("units", money("line_prices[i]"))},
-        'line_discount', {money("line_discounts[i]")}))"""
-    discounted = sales.discounted_sales("line.gross_line_sales", "line.line_discount")
-    priced = f"""transform({read}, line -> named_struct(
-        'gross_line_sales', line.gross_line_sales,
-        'line_discount', line.line_discount,
-        'discounted_line_sales', {discounted},
-        'estimated_net_line_sales', {sales.prorated(discounted, "line.net_quantity", "line.gross_quantity")}))"""
-    return orders.select("*", *named(priced_lines=priced))
+    """Add ``gross_line_sales`` and ``estimated_net_line_sales`` of ``order_lines`` as two lists within each order."""
+    gross = sales.gross_sales("units", money("price"))
+    discounted = sales.discounted_sales("line_gross_amounts[i]", money("discount"))
+    kept = sales.net_units("line_quantities[i]", "line_refunds[i]")
+    net = f"""transform(
+        transform(line_discounts, (discount, i) -> {discounted}),
+        (amount, i) -> {sales.prorated("amount", kept, "line_quantities[i]")})"""
+    return orders.select(
+        "*", *named(line_gross_amounts=f"zip_with(line_quantities, line_prices, (units, price) -> {gross})")
+    ).select("*", *named(line_net_amounts=net))
 
 
 def with_line_totals(orders: DataFrame) -> DataFrame:
@@ -67,9 +69,7 @@ def with_line_totals(orders: DataFrame) -> DataFrame:
     return with_priced_lines(orders).select(
         "*",
         *named(
-            line_gross_sales=list_sum("priced_lines", "item.gross_line_sales", WIDE_MONEY),
-            line_discount_total=list_sum("priced_lines", "item.line_discount", WIDE_MONEY),
-            line_discounted_sales=list_sum("priced_lines", "item.discounted_line_sales", WIDE_MONEY),
-            line_net_sales=list_sum("priced_lines", "item.estimated_net_line_sales", PRORATED_MONEY),
+            line_gross_sales=list_sum("line_gross_amounts", sql_type=WIDE_MONEY),
+            line_net_sales=list_sum("line_net_amounts", sql_type=PRORATED_MONEY),
         ),
     )

@@ -76,7 +76,7 @@ def with_units_and_refunds(documents: DataFrame) -> DataFrame:
         "*",
         *named(
             line_count=list_size("line_quantities"),
-            line_refunds=f"transform(line_ids, line_id -> {sales.units_of_line('refund_lines', 'line_id')})",
+            line_refunds=sales.units_by_line("refund_lines", "line_ids"),
             gross_items=list_sum("line_quantities"),
             refunded_items=list_sum("refund_lines", "item.quantity"),
             refund_amount=sales.paid_back(joined_lists("refund_transactions")),

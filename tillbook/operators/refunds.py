@@ -9,7 +9,7 @@ from tillbook.functions import dates, sales
 from tillbook.functions.columns import named
 from tillbook.functions.lists import list_sum, or_empty
 from tillbook.functions.values import WIDE_MONEY, instant, money, quantity
-from tillbook.operators.frames import fill_slots
+from tillbook.operators.frames import fill_slots, keep_where
 from tillbook.operators.orders import ORDER_KEY, ORDER_LISTS, latest_downloads
 from tillbook.operators.reports import WEEK_KEY
 from tillbook.period import DEFAULT_PERIOD, Period
@@ -48,18 +48,24 @@ def refund_payments(orders: DataFrame) -> DataFrame:
 
 def refunded_quantity_by_line(orders: DataFrame) -> DataFrame:
     """Per document and refunded line id: the units taken back, set against the lines with that id."""
-    ordered = "zip_with(line_ids, line_quantities, (line_item_id, quantity) -> struct(line_item_id, quantity))"
-    by_line = f"""transform(array_distinct(refund_lines.line_item_id), line_id -> named_struct(
-        'line_item_id', line_id,
-        'refunded_quantity', {sales.units_of_line("refund_lines", "line_id")},
-        'matching_lines', {list_sum("line_ids", "int(item <=> line_id)")},
-        'ordered_quantity', {sales.units_of_line(ordered, "line_id")}))"""
+    lists = named(
+        refunded_ids="array_distinct(refund_lines.line_item_id)",
+        sold="zip_with(line_ids, line_quantities, (line_item_id, quantity) -> struct(line_item_id, quantity))",
+        counted="transform(line_ids, line_item_id -> struct(line_item_id, 1L AS quantity))",
+    )
+    sources = {"refunded_quantity": "refund_lines", "matching_lines": "counted", "ordered_quantity": "sold"}
+    figures = ", ".join(sales.units_by_line(entries, "refunded_ids") for entries in sources.values())
     verdict = """CASE
         WHEN matching_lines = 0 THEN 'unmatched'
         WHEN refunded_quantity > ordered_quantity THEN 'over_refunded'
         ELSE 'ok'
     END"""
-    return orders.selectExpr(*ORDER_KEY, f"inline({by_line})").select("*", *named(verdict=verdict))
+    return (
+        keep_where(orders, "array_size(refund_lines) > 0")
+        .select("*", *lists)
+        .selectExpr(*ORDER_KEY, f"inline(arrays_zip(refunded_ids, {figures})) AS (line_item_id, {', '.join(sources)})")
+        .select("*", *named(verdict=verdict))
+    )
 
 
 def money_unit_mismatch(orders: DataFrame) -> DataFrame:

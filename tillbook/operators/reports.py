@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import named, sums
 from tillbook.operators.frames import join_null_safe, union_all
-from tillbook.operators.lines import LABELS, order_lines, with_line_totals
+from tillbook.operators.lines import LABELS, once_per_order, order_lines
 from tillbook.operators.orders import reported_orders
-from tillbook.operators.running import running_sum, with_running
+from tillbook.operators.running import with_row_numbers
 from tillbook.period import DEFAULT_PERIOD, Period
 from tillbook.schemas import REPORTS
-from tillbook.sinks.scratch import materialize
 
 WEEK_KEY = ("store", "week", "currency")
 SKU_WEEK_KEY = (*WEEK_KEY, *LABELS)
@@ -36,6 +35,10 @@ SUMMARY_MEASURES = {
     "refunded_items": "sum(refunded_items)",
     "net_items": "sum(net_items)",
 }
+LINE_TOTALS = {
+    "sku_estimated_net_line_sales": "sum(estimated_net_line_sales)",
+    "sku_discounted_line_sales": "sum(discounted_line_sales)",
+}
 SKU_SUMS = (
     "gross_quantity",
     "refunded_quantity",
@@ -94,12 +97,7 @@ def sku_weekly_detail(lines: DataFrame) -> DataFrame:
 
 def weekly_line_totals(lines: DataFrame) -> DataFrame:
     """Line-level sales per store, week and currency, from lines or from the SKU detail."""
-    return lines.groupBy(*WEEK_KEY).agg(
-        *named(
-            sku_estimated_net_line_sales="sum(estimated_net_line_sales)",
-            sku_discounted_line_sales="sum(discounted_line_sales)",
-        )
-    )
+    return lines.groupBy(*WEEK_KEY).agg(*named(**LINE_TOTALS))
 
 
 def join_line_totals(weeks: DataFrame, line_totals: DataFrame) -> DataFrame:
@@ -118,15 +116,14 @@ def with_difference(weeks: DataFrame) -> DataFrame:
 def reconciliation_figures(orders: DataFrame) -> DataFrame:
     """The weekly summary with line-level sales and the difference beside it.
 
-    Lines are summed inside their order, so this is one scan and one small shuffle with no join,
-    and it runs unchanged on a stream.
+    Both levels are summed from the same rows, so this is one scan and one small shuffle with no
+    join, and it runs unchanged on a stream.
     """
     measures = named(
-        **SUMMARY_MEASURES,
-        sku_estimated_net_line_sales="sum(line_net_sales)",
-        sku_discounted_line_sales="sum(line_discounted_sales)",
+        **{name: once_per_order(measure) for name, measure in SUMMARY_MEASURES.items()},
+        **{name: f"coalesce({total}, 0)" for name, total in LINE_TOTALS.items()},
     )
-    return with_difference(with_line_totals(orders).groupBy(*WEEK_KEY).agg(*measures))
+    return with_difference(order_lines(orders, keep_empty=True).groupBy(*WEEK_KEY).agg(*measures))
 
 
 def reconciliation(orders: DataFrame, note: str = RECONCILIATION_NOTE) -> DataFrame:
@@ -172,8 +169,8 @@ def _order_of(report: str) -> list[Column]:
 
 
 def in_report_order(rows: DataFrame, report: str, store: str = "store") -> DataFrame:
-    """Sort a report by store and then in its own order, over as many tasks as it takes."""
-    return rows.orderBy(store, *_order_of(report)) if report in REPORT_ORDER else rows
+    """Sort a report of ``REPORT_ORDER`` by store and then in its own order, over as many tasks as it takes."""
+    return rows.orderBy(store, *_order_of(report))
 
 
 def number_weeks(weeks: DataFrame) -> DataFrame:
@@ -184,4 +181,4 @@ def number_weeks(weeks: DataFrame) -> DataFrame:
 
 def number_sku_weeks(detail: DataFrame) -> DataFrame:
     """Add ``sort_position`` to the SKU detail, where a store's rows grow with its catalogue."""
-    return with_running(materialize(detail), ["store"], _order_of("sku_weekly_detail"), sort_position=running_sum("1"))
+    return with_row_numbers(detail, ["store"], _order_of("sku_weekly_detail"), "sort_position")

@@ -13,10 +13,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.frames import finest_first
+from tillbook.functions.columns import named
+from tillbook.operators.frames import finest_first, join_null_safe
 from tillbook.sinks.scratch import materialize
 
-# Session setting: groups up to this many rows are never sliced.
+# Session setting: groups up to this many rows are never sliced. With 0, all groups are.
 WHOLE_GROUP_ROWS = "spark.tillbook.wholeGroupRows"
 _DEFAULT_WHOLE_GROUP_ROWS = 100_000
 _BUCKETS_PER_TASK = 16
@@ -61,6 +62,19 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return _over_groups(rows, keys, order, figures)
 
 
+def with_row_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number the rows of a few large groups, such as stores, from 1 with a single range sort.
+
+    Ids run on without gaps within a sorted slice, so one offset per group and slice turns them into
+    positions. The offsets are written down, and Spark broadcasts them if their size allows.
+    """
+    places = named(_slice="spark_partition_id()", _id="monotonically_increasing_id()")
+    sliced = materialize(rows.orderBy(*keys, *order).select("*", *places))
+    offset = f"sum(count(*)) OVER (PARTITION BY {', '.join(keys)} ORDER BY _slice) - max(_id)"
+    offsets = materialize(sliced.groupBy(*keys, "_slice").agg(*named(_offset=offset)))
+    return join_null_safe(sliced, offsets, [*keys, "_slice"]).select(*rows.columns, *named(**{name: "_id + _offset"}))
+
+
 def _has_crowded_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether a group may exceed both the configured size and an even share of a shuffle.
 

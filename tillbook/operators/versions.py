@@ -41,7 +41,8 @@ def weekly_restatements(documents: DataFrame, updates: DataFrame, period: Period
     """
     figures = (*WEEK_KEY, "is_net_order", "current_total", "refund_amount")
     versions = version_facts(union_all([download_versions(documents), feed_versions(updates)]), period)
-    current = first_per_group(versions.select("order_id", "version", "counts", *figures), ORDER_KEY, [F.desc("version")])
+    narrow = versions.select("order_id", "version", "counts", *figures)
+    current = first_per_group(narrow, ORDER_KEY, [F.desc("version")])
     sides = {"published": reported_orders(documents, period), "restated": current.where("counts")}
     values = {"net_orders": "int(is_net_order)", "net_sales": "current_total", "refunds": "refund_amount"}
     measures = {f"{side}_{name}": f"sum(if(side = '{side}', {values[name]}, 0))" for name in values for side in sides}

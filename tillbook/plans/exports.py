@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import named, sums
+from tillbook.functions.columns import named
 from tillbook.jobs import export, spec_export
 from tillbook.operators.frames import as_doubles, union_all
 from tillbook.operators.reports import control_totals
@@ -81,10 +81,12 @@ def rerun_replace_reports(
     """
     documents, stores = inputs.documents(spark, data_dir), store_names(inputs.stores(spark, data_dir))
     folder = ReportFolder(spark, output or scratch_folder(spark))
-    rerun = export.Export([store for store in stores if store >= from_store], replace(DEFAULT_PERIOD, start=rerun_start))
+    rerun_stores = [store for store in stores if store >= from_store]
+    rerun = export.Export(rerun_stores, replace(DEFAULT_PERIOD, start=rerun_start))
     export.export_documents(documents, folder, export.Export(stores))
     export.export_documents(documents, folder, rerun)
-    weeks = union_all(rows.selectExpr("store", f"'{name}' AS report", "week") for name, rows in folder.read_all().items())
+    published = folder.read_all()
+    weeks = union_all(rows.selectExpr("store", f"'{name}' AS report", "week") for name, rows in published.items())
     return weeks.groupBy(*weeks.columns).agg(*named(row_count="count(*)"))
 
 
@@ -119,6 +121,6 @@ def resume_store_exports(
         export.export_documents(documents, _FolderWithOutage(spark, output, from_store), drill)
     folder = ReportFolder(spark, output)
     export.export_documents(documents, folder, drill)
-    sizes = {column: f"if(report = '{report}', row_count, 0)" for column, report in _ROW_COUNTS.items()}
-    counted = control_totals(folder.read_all(), stores).select("store", *named(**sizes)).groupBy("store").agg(*sums(*sizes))
+    sizes = {column: f"sum(if(report = '{report}', row_count, 0))" for column, report in _ROW_COUNTS.items()}
+    counted = control_totals(folder.read_all(), stores).groupBy("store").agg(*named(**sizes))
     return folder.status().selectExpr("store", "run AS finished_in_run").join(counted, "store")

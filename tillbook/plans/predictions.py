@@ -31,7 +31,8 @@ def refund_risk_model(
 ) -> DataFrame:
     """Each later order's chance of a refund, from what was known at checkout, beside what really happened."""
     model_path = f"{output or scratch_folder(spark)}/model"
-    return _reported("refund risk", refund_risk.backtest(inputs.orders(spark, data_dir), train_before, model_path), output)
+    scored = refund_risk.backtest(inputs.orders(spark, data_dir), train_before, model_path)
+    return _reported("refund risk", scored, output)
 
 
 def store_order_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

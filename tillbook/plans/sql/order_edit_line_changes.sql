@@ -7,7 +7,8 @@ WITH edits AS (
     QUALIFY earlier IS NOT NULL
 ),
 units AS (
-    SELECT doc, line_item_id, sum(gross_quantity)::BIGINT AS units FROM ordered WHERE line_item_id IS NOT NULL GROUP BY ALL
+    SELECT doc, line_item_id, sum(gross_quantity)::BIGINT AS units
+    FROM ordered WHERE line_item_id IS NOT NULL GROUP BY ALL
 ),
 older AS (SELECT update_id, line_item_id, units AS old_quantity FROM edits JOIN units ON doc = earlier),
 newer AS (SELECT update_id, line_item_id, units AS new_quantity FROM edits JOIN units ON doc = update_id)

@@ -7,7 +7,8 @@ starts AS (
     QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY store, order_id ORDER BY updated_at, update_id)
 ),
 runs AS (
-    SELECT *, lead(updated_at) OVER (PARTITION BY store, order_id ORDER BY updated_at, update_id) AS valid_to FROM starts
+    SELECT *, lead(updated_at) OVER (PARTITION BY store, order_id ORDER BY updated_at, update_id) AS valid_to
+    FROM starts
 )
 SELECT store, order_id,
     row_number() OVER (PARTITION BY store, order_id ORDER BY updated_at, update_id)::INT AS period_number,

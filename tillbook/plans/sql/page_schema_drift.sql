@@ -6,7 +6,8 @@ objects AS (
     UNION ALL SELECT store, fetched_at, 'refund', unnest(page -> '$.orders[*].refunds[*]') FROM sound
     UNION ALL SELECT store, fetched_at, 'transaction', unnest(page -> '$.orders[*].refunds[*].transactions[*]')
     FROM sound
-    UNION ALL SELECT store, fetched_at, 'refund_line_item', unnest(page -> '$.orders[*].refunds[*].refund_line_items[*]')
+    UNION ALL SELECT store, fetched_at, 'refund_line_item',
+        unnest(page -> '$.orders[*].refunds[*].refund_line_items[*]')
     FROM sound
 ),
 declared(object_level, names) AS (

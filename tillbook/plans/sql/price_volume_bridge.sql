@@ -8,7 +8,8 @@ paired AS (
     SELECT *, sign(old_sales) * ((2 * abs(old_sales) * units + old_units) // (2 * old_units)) AS expected
     FROM months
     FULL JOIN (
-        SELECT market, sku, (month_start + INTERVAL 1 MONTH)::DATE AS month_start, units AS old_units, sales AS old_sales
+        SELECT market, sku, (month_start + INTERVAL 1 MONTH)::DATE AS month_start,
+            units AS old_units, sales AS old_sales
         FROM months
     ) USING (market, sku, month_start)
 ),

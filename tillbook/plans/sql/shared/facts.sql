@@ -109,7 +109,9 @@ facts AS MATERIALIZED (
     LEFT JOIN (
         SELECT doc, sum(gross_quantity) AS units, count(*) - count(gross_quantity) AS bad FROM ordered GROUP BY doc
     ) sold USING (doc)
-    LEFT JOIN (SELECT doc, sum(units) AS units, count(*) - count(units) AS bad FROM returned GROUP BY doc) back USING (doc)
+    LEFT JOIN (
+        SELECT doc, sum(units) AS units, count(*) - count(units) AS bad FROM returned GROUP BY doc
+    ) back USING (doc)
 ),
 reported AS (SELECT * FROM facts WHERE is_reported),
 -- One row per line of a reported document. DuckDB divides decimals as doubles, so prorate in whole millionths.

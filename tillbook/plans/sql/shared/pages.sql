@@ -29,7 +29,9 @@ checked_pages AS MATERIALIZED (
 incomplete AS (
     SELECT DISTINCT store, pull_id
     FROM (
-        (SELECT store, pull_id, NULL AS token FROM order_pages UNION SELECT store, pull_id, next_token FROM checked_pages)
+        SELECT store, pull_id, NULL AS token FROM order_pages
+        UNION
+        SELECT store, pull_id, next_token FROM checked_pages
         EXCEPT
         SELECT store, pull_id, page_token FROM checked_pages
     )

@@ -1,5 +1,6 @@
 -- with: downloads, facts
-SELECT store, sku, product_title, variant_title, count(*) AS line_count, min(week) AS first_week, max(week) AS last_week,
+SELECT store, sku, product_title, variant_title,
+    count(*) AS line_count, min(week) AS first_week, max(week) AS last_week,
     row_number() OVER (PARTITION BY store, sku ORDER BY max(created_ts) DESC, product_title, variant_title) = 1
         AS is_current
 FROM lines

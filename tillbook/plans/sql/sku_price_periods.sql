@@ -1,6 +1,7 @@
 -- with: downloads, facts
 WITH weekly AS (
-    SELECT store, currency, sku, week, first(unit_price ORDER BY line_count DESC, unit_price) AS price, sum(units) AS units
+    SELECT store, currency, sku, week,
+        first(unit_price ORDER BY line_count DESC, unit_price) AS price, sum(units) AS units
     FROM (
         SELECT store, currency, sku, week, unit_price, count(*) AS line_count, sum(gross_quantity) AS units
         FROM lines WHERE sku <> '' AND unit_price > 0 GROUP BY ALL

@@ -1,7 +1,7 @@
 -- with: feed
 WITH spaced AS (
     SELECT store, received_at, update_id,
-        epoch_us(received_at) - epoch_us(lag(received_at) OVER (PARTITION BY store ORDER BY received_at, update_id)) AS pause
+        epoch_us(received_at - lag(received_at) OVER (PARTITION BY store ORDER BY received_at, update_id)) AS pause
     FROM docs
 ),
 numbered AS (

@@ -10,7 +10,8 @@ SELECT
     (sales - lag(sales) OVER along)::DOUBLE AS weekly_change,
     CASE WHEN lag(sales) OVER along > 0 THEN weekly_change / (lag(sales) OVER along)::DOUBLE END AS weekly_growth,
     (lag(sales, 52) OVER along)::DOUBLE AS year_ago_sales,
-    (sales + lag(sales, 1) OVER along + lag(sales, 2) OVER along + lag(sales, 3) OVER along)::DOUBLE / 4 AS moving_average,
+    (sales + lag(sales, 1) OVER along + lag(sales, 2) OVER along + lag(sales, 3) OVER along)::DOUBLE / 4
+        AS moving_average,
     (sum(sales) OVER along)::DOUBLE AS running_sales
 FROM series
 WINDOW along AS (PARTITION BY store, currency ORDER BY week)

@@ -21,8 +21,6 @@ from tillbook.sinks.scratch import scratch_folder
 from tillbook.sources.pages import land_pages, pages_of, parse_pages, read_landed_pages
 from tillbook.sources.tables import store_names
 
-_LINE_TOTALS = ("sku_estimated_net_line_sales", "sku_discounted_line_sales")
-
 
 def _of_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return as_doubles(order_facts(inputs.documents(spark, data_dir)).selectExpr(*ORDER_KEY, *columns))
@@ -134,7 +132,8 @@ def order_net_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's quantity as sent and as whole units; null if it is unreadable."""
-    return _of_documents(spark, data_dir, "inline(arrays_zip(line_items.quantity, line_quantities)) AS (quantity, units)")
+    as_sent_and_read = "inline(arrays_zip(line_items.quantity, line_quantities)) AS (quantity, units)"
+    return _of_documents(spark, data_dir, as_sent_and_read)
 
 
 def explode_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +197,7 @@ def join_weekly_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_missing_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line-level sales for every row of the summary, with 0 for weeks without lines."""
-    return _of_weeks(spark, data_dir, *_LINE_TOTALS)
+    return _of_weeks(spark, data_dir, *reports.LINE_TOTALS)
 
 
 def reconciliation_difference(spark: SparkSession, data_dir: str) -> DataFrame:

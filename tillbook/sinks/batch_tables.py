@@ -19,14 +19,35 @@ from tillbook.functions.columns import named
 from tillbook.operators.frames import cached, first_per_group, join_null_safe, union_all
 from tillbook.sinks.commits import Commit, Commits
 
+COMPACT_AFTER = 32
+
 _BATCH, _SNAPSHOT = "batch", "snapshot"
 
 
+def having_keys(stored: DataFrame, wanted: DataFrame, keys: Sequence[str], sorted_by: str | None) -> DataFrame:
+    """The stored rows with the keys of ``wanted``.
+
+    ``sorted_by`` is a non-null key that rises with time, such as the order id or the week. The range
+    that ``wanted`` spans in it is pushed down, so the reader skips the older part of the table.
+    """
+    if sorted_by:
+        low, high = wanted.selectExpr(f"min({sorted_by})", f"max({sorted_by})").first()
+        stored = stored.where(F.col(sorted_by).between(low, high))
+    return join_null_safe(stored, wanted.select(*keys).distinct(), keys, "left_semi")
+
+
 class AppendTable:
-    """A table to which each batch adds rows exactly once."""
+    """A table to which each batch adds rows exactly once.
+
+    If more than ``compact_after`` folders have piled up, the table is first rewritten as one.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, sorted_by: str | None = None, compact_after: int | None = None
+    ) -> None:
         self.spark = spark
+        self.sorted_by = sorted_by
+        self.compact_after = compact_after
         self._commits = Commits(spark, path)
 
     def has(self, batch: int) -> bool:
@@ -36,12 +57,16 @@ class AppendTable:
 
     def append(self, batch: int, rows: DataFrame, **notes: Any) -> None:
         """Add a batch's rows, and keep ``notes`` with them."""
-        if not self.has(batch):
-            self._commit(batch, _BATCH, rows, notes)
+        if self.has(batch):
+            return
+        if self.compact_after and len(live := self._live(batch)) > self.compact_after:
+            self._commit(live[0].number, _SNAPSHOT, self._current(live, self._scan(live)), live[0].record["notes"])
+        self._commit(batch, _BATCH, rows, notes)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it stood before a batch."""
-        return self._scan(self._live(before))
+        live = self._live(before)
+        return self._current(live, self._scan(live))
 
     def written(self, batch: int) -> DataFrame:
         """The rows that one batch put in."""
@@ -53,12 +78,17 @@ class AppendTable:
         earlier = (commit.record["notes"] for commit in self._commits.newest_first() if commit.number < before)
         return next(earlier, {})
 
+    def superseded(self) -> list[str]:
+        """Folders that the table no longer reads. While no batch runs, a retention job may remove them."""
+        return self._commits.other_than({commit.path for commit in self._live(None)})
+
     def _commit(self, batch: int, kind: str, rows: DataFrame, notes: dict[str, Any]) -> None:
         draft = self._commits.draft(batch, kind)
-        rows.write.parquet(draft)
+        (rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows).write.parquet(draft)
         self._commits.seal(draft, {"notes": notes, "schema": rows.schema.jsonValue()})
 
     def _live(self, before: int | None) -> list[Commit]:
+        """The commits that make up the table, newest first."""
         live = []
         for commit in self._commits.newest_first():
             if before is None or commit.number < before:
@@ -73,38 +103,44 @@ class AppendTable:
         schema = StructType.fromJson(commits[0].record["schema"])
         return self.spark.read.schema(schema).parquet(*(commit.path for commit in commits))
 
+    def _current(self, live: Sequence[Commit], rows: DataFrame) -> DataFrame:
+        """Those of ``rows``, which come from ``live``, that still count."""
+        return rows
+
 
 class KeyedTable(AppendTable):
     """A table in which a batch replaces or deletes all rows of the keys that it names.
 
-    Reading drops the rows that later batches have replaced. Once more than ``compact_after``
-    folders have piled up, the table is rewritten as one, which keeps that work bounded.
+    Reading drops the rows that later batches have replaced, and compaction keeps that work bounded.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 32) -> None:
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        sorted_by: str | None = None,
+        compact_after: int = COMPACT_AFTER,
+    ) -> None:
+        super().__init__(spark, path, sorted_by, compact_after)
         self.keys = list(keys)
-        self.compact_after = compact_after
 
     def replace(self, batch: int, rows: DataFrame, delete_where: str = "false", **notes: Any) -> None:
         """Let ``rows`` take the place of their keys' rows. A row that meets ``delete_where`` only removes them."""
-        if self.has(batch):
-            return
-        live = self._live(batch)
-        if len(live) > self.compact_after:
-            self._commit(live[0].number, _SNAPSHOT, self._resolve(live), live[0].record["notes"])
         self.append(batch, rows.select("*", *named(_batch=f"{batch}L", _deleted=f"({delete_where})")), **notes)
 
     def read(self, before: int | None = None) -> DataFrame:
-        return _visible(self._resolve(self._live(before)))
+        return _visible(super().read(before))
+
+    def written(self, batch: int) -> DataFrame:
+        return _visible(super().written(batch).where("NOT _deleted"))
 
     def lookup(self, batch: int, rows: DataFrame) -> DataFrame:
         """What the table held before ``batch`` for the keys of ``rows``, which has the table's columns."""
         live = self._live(batch)
-        return _visible(self._resolve(live, rows.select(*self.keys))) if live else rows.limit(0)
-
-    def written(self, batch: int) -> DataFrame:
-        return _visible(super().written(batch).where("NOT _deleted"))
+        if not live:
+            return rows.limit(0)
+        return _visible(self._current(live, having_keys(self._scan(live), rows, self.keys, self.sorted_by)))
 
     def newer(self, batch: int, rows: DataFrame) -> DataFrame:
         """Per key, the row with the greatest ``version``, provided that it beats every stored version."""
@@ -112,12 +148,9 @@ class KeyedTable(AppendTable):
         live = self._live(batch)
         if not live:
             return winners
-        stored = (
-            join_null_safe(self._scan(live), rows.select(*self.keys), self.keys, "left_semi")
-            .groupBy(*self.keys)
-            .agg(*named(_stored="max(version)"))
-        )
-        compared = join_null_safe(winners, stored, self.keys, "left")
+        stored = having_keys(self._scan(live), rows, self.keys, self.sorted_by)
+        versions = stored.groupBy(*self.keys).agg(*named(_stored="max(version)"))
+        compared = join_null_safe(winners, versions, self.keys, "left")
         return compared.where("_stored IS NULL OR version > _stored").drop("_stored")
 
     def adjust(self, batch: int, plus: DataFrame, minus: DataFrame, support: str) -> None:
@@ -134,14 +167,8 @@ class KeyedTable(AppendTable):
             adjusted = union_all([changes, self.lookup(batch, changes)]).groupBy(*self.keys).agg(*totals)
             self.replace(batch, adjusted, delete_where=f"{support} = 0")
 
-    def superseded(self) -> list[str]:
-        """Folders that the table no longer reads. While no batch runs, a retention job may remove them."""
-        return self._commits.other_than({commit.path for commit in self._live(None)})
-
-    def _resolve(self, live: Sequence[Commit], wanted: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(live).where("NOT _deleted")
-        if wanted is not None:
-            rows = join_null_safe(rows, wanted, self.keys, "left_semi")
+    def _current(self, live: Sequence[Commit], rows: DataFrame) -> DataFrame:
+        rows = rows.where("NOT _deleted")
         if len(live) == 1:
             return rows
         # The oldest folder, by far the largest, replaces nothing and stays out of this aggregation.

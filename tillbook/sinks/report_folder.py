@@ -21,7 +21,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillbook.operators.frames import small_table
-from tillbook.operators.reports import in_report_order
+from tillbook.operators.reports import REPORT_ORDER, in_report_order
 from tillbook.schemas import REPORTS, ddl
 from tillbook.session import side_by_side
 from tillbook.sinks.commits import Commit, Commits
@@ -85,7 +85,12 @@ class ReportFolder:
         """Write one report of an unpublished commit. A store without rows gets a file with the columns only."""
         keyed = rows.selectExpr(*REPORTS[report], f"store AS {_FOLDER_KEY}")
         dataset = f"{draft}/{report}"
-        self._writer(in_report_order(keyed, report, _FOLDER_KEY)).partitionBy(_FOLDER_KEY).save(dataset)
+        # Either way a large store is split over tasks, and no task writes a sliver of every store.
+        if report in REPORT_ORDER:
+            arranged = in_report_order(keyed, report, _FOLDER_KEY)
+        else:
+            arranged = keyed.hint("rebalance", _FOLDER_KEY)
+        self._writer(arranged).partitionBy(_FOLDER_KEY).save(dataset)
         without_rows = set(stores) - set(self._store_folders(dataset))
         if without_rows:
             name, content = self._empty_file(report)

@@ -9,7 +9,7 @@ from tillbook.functions.columns import named
 from tillbook.operators.feed import VERSION_ORDER, newest_first
 from tillbook.operators.frames import cached, first_per_group, union_all
 from tillbook.operators.orders import ORDER_KEY, order_facts
-from tillbook.sinks.batch_tables import AppendTable, KeyedTable
+from tillbook.sinks.batch_tables import COMPACT_AFTER, AppendTable, KeyedTable, having_keys
 from tillbook.streaming.job import StreamJob
 
 AWAITING_PAYMENT = ("pending", "authorized", "partially_paid")
@@ -63,7 +63,7 @@ class UnpaidOrders(StreamJob):
     def __init__(self, spark: SparkSession, path: str, after_hours: int = 72) -> None:
         super().__init__(spark, path)
         self.after_hours = after_hours
-        self.versions = AppendTable(spark, f"{path}/versions")
+        self.versions = AppendTable(spark, f"{path}/versions", sorted_by="order_id", compact_after=COMPACT_AFTER)
         self.watch = KeyedTable(spark, f"{path}/watch", ORDER_KEY)
         self.alerts = KeyedTable(spark, f"{path}/alerts", ORDER_KEY)
 
@@ -78,13 +78,12 @@ class UnpaidOrders(StreamJob):
         arrived = self.versions.written(batch)
         earlier = self.alerts.notes(batch).get("feed_time", -(2**63))
         now = arrived.selectExpr(f"greatest(unix_micros(max(updated_at)), {earlier}L)").first()[0]
-        touched = arrived.select(*ORDER_KEY)
-        with cached(self._at_deadline(self.versions.read().join(touched, list(ORDER_KEY), "left_semi"))) as states:
+        with cached(self._at_deadline(having_keys(self.versions.read(), arrived, ORDER_KEY, "order_id"))) as states:
             self.watch.replace(batch, states, delete_where="NOT is_unpaid")
             fallen_due = (
                 self.watch.read()
                 .where(f"unix_micros(deadline) > {earlier}L AND unix_micros(deadline) <= {now}L")
-                .join(touched, list(ORDER_KEY), "left_anti")
+                .join(states, list(ORDER_KEY), "left_anti")
             )
             no_alert = f"NOT is_unpaid OR unix_micros(deadline) > {now}L"
             self.alerts.replace(batch, union_all([states, fallen_due]), no_alert, feed_time=now)

@@ -54,7 +54,8 @@ class RefundLedger(StreamJob):
         mention = "update_id, refund_index, transaction_index"
         return (
             refund_payments(order_facts(stream))
-            .groupBy(*ORDER_KEY, "transaction_id", *named(mention=f"if(transaction_id IS NULL, struct({mention}), NULL)"))
+            .select("*", *named(mention=f"if(transaction_id IS NULL, struct({mention}), NULL)"))
+            .groupBy(*ORDER_KEY, "transaction_id", "mention")
             .agg(*named(oldest=f"min(struct(updated_at AS booked_at, {mention}, refund_id, currency, amount))"))
             .select(*ORDER_KEY, "transaction_id", "oldest.*")
         )

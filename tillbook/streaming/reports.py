@@ -47,7 +47,9 @@ class PageIngest(StreamJob):
 
     def read(self) -> DataFrame:
         """Control totals of both audit tables per store, week and currency."""
-        order_totals = named(order_rows="count(*)", current_net_sales="sum(current_total)", refunds="sum(refund_amount)")
+        order_totals = named(
+            order_rows="count(*)", current_net_sales="sum(current_total)", refunds="sum(refund_amount)"
+        )
         line_totals = [*named(line_rows="count(*)"), *sums("estimated_net_line_sales")]
         return reports.join_line_totals(
             self.orders.read().groupBy(*reports.WEEK_KEY).agg(*order_totals),

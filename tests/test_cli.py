@@ -7,7 +7,7 @@ import json
 import pytest
 
 from tests.building import order, page_body, response, store, write_tables
-from tillbook.cli import main
+from tillbook.cli import SOME_STORES_REFUSED, main
 from tillbook.plans.catalog import all_queries
 
 
@@ -19,9 +19,9 @@ def data_dir(spark, tmp_path):
 
 
 def test_export_reports_a_refused_store_and_locate_finds_the_others(spark, data_dir, tmp_path, capsys):
-    output = ["--output", f"{tmp_path}/reports", "--format", "csv"]
+    output = ["--output", f"{tmp_path}/reports"]
     one_day = ["--start", "2025-06-02", "--end", "2025-06-02", "--zone", "UTC"]
-    assert main(["export", "--input", data_dir, *one_day, *output]) == 1
+    assert main(["export", "--input", data_dir, *one_day, *output, "--format", "csv"]) == SOME_STORES_REFUSED
     outcome = json.loads(capsys.readouterr().out)
     assert (outcome["written"], outcome["failed"]) == (["north"], {"south": {"corrupt_page": 1}})
     assert main(["locate", *output]) == 0
@@ -34,6 +34,12 @@ def test_run_stores_the_result_beside_the_tables_of_the_query(spark, data_dir, t
     assert [spark.read.parquet(f"{tmp_path}/out/{name}").count() for name in ("result", "retained")] == [1, 1]
 
 
+def test_a_used_folder_and_an_unpublished_one_are_refused(data_dir):
+    for arguments in (["run", "weekly_summary", "--input", data_dir], ["locate"]):
+        with pytest.raises(SystemExit, match="2"):
+            main([*arguments, "--output", data_dir])
+
+
 def test_list_describes_every_query(capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())

@@ -62,6 +62,14 @@ def test_a_response_is_ingested_once_and_its_faults_are_set_aside(spark, tmp_pat
     assert rows_of(job.invalid_documents.read().select("id", "reason")) == [(2, "missing_created_at")]
 
 
+def test_a_replayed_job_carries_on_from_its_inbox_and_is_not_replayed_twice(spark, tmp_path, deliver):
+    job, history = LiveOrders(spark, str(tmp_path)), table(spark, "order_updates", [message(2, "paid", 1)])
+    job.replay(history, "received_at", batches=2)
+    assert deliver(job, [message(1, "created", 0), message(3, "created", 2, 2)], "update_id") == [(2,), (3,)]
+    with pytest.raises(FileExistsError):
+        job.replay(history, "received_at")
+
+
 def test_a_late_older_message_does_not_revive_a_deleted_order(spark, tmp_path, deliver):
     job = LiveOrders(spark, f"{tmp_path}/job")
     assert deliver(job, [message(1, "created", 0)], "update_id") == [(1,)]

@@ -17,10 +17,14 @@ from tillbook.operators.quality import log_invalid_documents
 from tillbook.period import DEFAULT_PERIOD, Period
 from tillbook.plans.catalog import all_queries
 from tillbook.schemas import REPORTS
+from tillbook.sinks.files import Files
 from tillbook.sinks.report_folder import FORMAT_OPTIONS, ReportFolder
 from tillbook.sources.pages import read_landed_pages
 from tillbook.sources.tables import read_table, store_names
 
+# Apart from 1, which Python gives for a crash, and 2, which argparse gives for bad arguments.
+SOME_STORES_REFUSED = 3
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -56,7 +60,6 @@ def _end_time(text: str) -> datetime:
 
 def _describe_folder(options: argparse.ArgumentParser) -> None:
     options.add_argument("--output", required=True, help="the folder of the published reports")
-    options.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
 
 
 def _describe_export(options: argparse.ArgumentParser) -> None:
@@ -68,6 +71,7 @@ def _describe_export(options: argparse.ArgumentParser) -> None:
         help="an input table, or landed JSON with one page per line or per file (default: %(default)s)",
     )
     _describe_folder(options)
+    options.add_argument("--format", choices=FORMAT_OPTIONS, help="default: that of earlier exports, or parquet")
     options.add_argument("--stores", nargs="+", help="default: the stores table, or all stores with landed pages")
     options.add_argument("--start", type=datetime.fromisoformat, default=DEFAULT_PERIOD.start, help="local, inclusive")
     options.add_argument("--end", type=_end_time, default=DEFAULT_PERIOD.end, help="local, inclusive")
@@ -78,7 +82,7 @@ def _describe_export(options: argparse.ArgumentParser) -> None:
 
 
 def _export(arguments: argparse.Namespace) -> int:
-    """Publish five reports per store. The exit status is 1 if a store was refused."""
+    """Publish five reports per store. The exit status is 3 if a store was refused."""
     if arguments.quarantine and arguments.source == "order_docs":
         arguments.refuse("--quarantine applies to pages; invalid order_docs are logged and left out")
     try:
@@ -97,7 +101,7 @@ def _export(arguments: argparse.Namespace) -> int:
     else:
         outcome = export.export_download(rows, folder, job)
     print(json.dumps(asdict(outcome)))
-    return 1 if outcome.failed else 0
+    return SOME_STORES_REFUSED if outcome.failed else 0
 
 
 def _export_input(spark: SparkSession, arguments: argparse.Namespace) -> tuple[DataFrame, list[str]]:
@@ -110,7 +114,9 @@ def _export_input(spark: SparkSession, arguments: argparse.Namespace) -> tuple[D
 
 def _locate(arguments: argparse.Namespace) -> int:
     """Print the folder that holds each store's current files of each report."""
-    folder = ReportFolder(_session(), arguments.output, arguments.format)
+    folder = ReportFolder(_session(), arguments.output)
+    if not folder.newest_commit():
+        arguments.refuse(f"nothing has been published to {arguments.output}")
     for report in REPORTS:
         for store, location in folder.locations(report).items():
             print(store, report, location, sep="\t")
@@ -127,7 +133,10 @@ def _run(arguments: argparse.Namespace) -> int:
     """Run a ready-made query, and store its result or show its first rows."""
     query = all_queries().get(arguments.query) or arguments.refuse(f"no query is named {arguments.query!r}")
     keeps_tables = "output" in inspect.signature(query).parameters
-    result = query(_session(), arguments.input, **({"output": arguments.output} if keeps_tables else {}))
+    spark = _session()
+    if arguments.output and Files(spark, arguments.output).names_in(arguments.output):
+        arguments.refuse(f"{arguments.output} is not empty")
+    result = query(spark, arguments.input, **({"output": arguments.output} if keeps_tables else {}))
     if arguments.output:
         result.write.parquet(f"{arguments.output}/result")
     else:

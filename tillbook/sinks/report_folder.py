@@ -48,18 +48,18 @@ _EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ReportFolder:
-    """Publishes and reads the reports below ``path`` in one of ``FORMAT_OPTIONS``."""
+    """Publishes and reads the reports below ``path``. A folder keeps the format of its first export."""
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
-        if file_format not in FORMAT_OPTIONS:
-            raise ValueError(f"unknown report format {file_format!r}")
+    def __init__(self, spark: SparkSession, path: str, file_format: str | None = None) -> None:
         self.spark = spark
         self.path = path
-        self.file_format = file_format
         self._commits = Commits(spark, path)
         newest = self.newest_commit()
-        if newest and newest.record["format"] != file_format:
-            raise ValueError(f"{path} holds {newest.record['format']} reports, not {file_format}")
+        self.file_format = newest.record["format"] if newest else file_format or "parquet"
+        if file_format not in (None, self.file_format):
+            raise ValueError(f"{path} holds {self.file_format} reports, not {file_format}")
+        if self.file_format not in FORMAT_OPTIONS:
+            raise ValueError(f"unknown report format {file_format!r}")
 
     def newest_commit(self) -> Commit | None:
         return next(self._commits.newest_first(), None)

@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.session import apply_defaults
 from tillbook.sinks.batch_tables import AppendTable
 from tillbook.sinks.files import Files
-from tillbook.sinks.scratch import scratch_folder
 from tillbook.sources.batches import arrival_batches
 
 
@@ -60,8 +59,11 @@ class StreamJob(ABC):
         """Feed a stored table to a new job as files that land in arrival order, and return the result.
 
         The stream stops after each landing and resumes from its checkpoint, as a scheduled job does.
+        It can go on afterwards with whatever else lands in ``<path>/inbox``.
         """
-        inbox = scratch_folder(self.spark)
+        inbox = f"{self.path}/inbox"
+        if Files(self.spark, self.path).names_in(self.path):
+            raise FileExistsError(f"a replay needs a new folder, and {self.path} is in use")
         stream = self.spark.readStream.schema(rows.schema).parquet(inbox)
         for landing in arrival_batches(rows, arrived_at, batches):
             landing.write.mode("append").parquet(inbox)

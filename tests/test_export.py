@@ -16,6 +16,7 @@ from tillbook import DEFAULT_PERIOD, build_reports
 from tillbook.jobs import cleaning
 from tillbook.jobs.export import Export, export_documents, export_download, export_with_quarantine
 from tillbook.jobs.spec_export import export_by_spec
+from tillbook.operators.reports import control_totals
 from tillbook.schemas import REPORTS
 from tillbook.sinks.report_folder import ReportFolder
 
@@ -136,8 +137,17 @@ def test_csv_keeps_awkward_text_headers_and_report_order(spark, setting, tmp_pat
     assert in_files == sorted(in_files)
     assert {sku for _, sku in in_files} == set(labels)
     assert records("idle") == [[]]
+    assert ReportFolder(spark, str(tmp_path)).file_format == "csv"
     with pytest.raises(ValueError, match="holds csv reports"):
-        ReportFolder(spark, str(tmp_path))
+        ReportFolder(spark, str(tmp_path), "parquet")
+
+
+def test_reports_written_side_by_side_from_in_memory_documents_do_not_disturb_each_other(spark, tmp_path):
+    documents = table(spark, "order_docs", [order(key, line_items=[line(quantity=key)] * 500) for key in range(300)])
+    folder = ReportFolder(spark, str(tmp_path))
+    folder.publish(build_reports(documents), ["north"], run=1)
+    totals = control_totals(folder.read_all(), folder.status())
+    assert rows_of(totals.select("net_units")) == [(500 * sum(range(300)),)] * 5
 
 
 def test_unusable_specs_are_reported_and_the_others_get_a_dataset_each(spark, tmp_path, caplog):

@@ -7,6 +7,7 @@ Currencies are never converted or added together, and a null currency is a group
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -138,14 +139,15 @@ def reconcile(summary: DataFrame, lines: DataFrame, note: str = RECONCILIATION_N
 
 def build_reports(documents: DataFrame, period: Period = DEFAULT_PERIOD) -> dict[str, DataFrame]:
     """The five reports of ``documents``, by name and in sheet order, as lazy plans."""
-    orders = reported_orders(documents, period)
-    lines = order_lines(orders)
+    # Each plan gets expressions of its own. Over in-memory rows Spark runs array lambdas while it
+    # plans, and plans that shared one would overwrite its variables when written from several threads.
+    orders = partial(reported_orders, documents, period)
     return {
-        "weekly_summary": weekly_summary(orders),
-        "sku_weekly_detail": sku_weekly_detail(lines),
-        "reconciliation": reconciliation(orders),
-        "order_audit": order_audit(orders),
-        "line_audit": line_audit(lines),
+        "weekly_summary": weekly_summary(orders()),
+        "sku_weekly_detail": sku_weekly_detail(order_lines(orders())),
+        "reconciliation": reconciliation(orders()),
+        "order_audit": order_audit(orders()),
+        "line_audit": line_audit(order_lines(orders())),
     }
 
 

@@ -64,10 +64,9 @@ class StreamJob(ABC):
         inbox = f"{self.path}/inbox"
         if Files(self.spark, self.path).names_in(self.path):
             raise FileExistsError(f"a replay needs a new folder, and {self.path} is in use")
-        stream = self.spark.readStream.schema(rows.schema).parquet(inbox)
         for landing in arrival_batches(rows, arrived_at, batches):
             landing.write.mode("append").parquet(inbox)
-            self.start(stream).awaitTermination()
+            self.start(self.spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
         return self.read()
 
     def _run_batch(self, changes: DataFrame, batch: int) -> None:

@@ -8,17 +8,21 @@ from random import Random
 
 import pytest
 
+from tests.building import line, order, table
 from tests.comparing import rows_of
-from tillbook.operators import baskets, running, titles
+from tillbook.operators import baskets, differences, running, titles
 from tillbook.operators.components import connected_components
 from tillbook.operators.frames import small_table
+from tillbook.operators.orders import reported_orders
+from tillbook.operators.refunds import refunded_quantity_by_line
+from tillbook.sinks.scratch import materialize
 
 
 @pytest.mark.parametrize("whole_group_rows", [10, 10_000])
 def test_running_figures_are_the_same_whole_or_sliced(spark, setting, monkeypatch, whole_group_rows):
     setting(running.WHOLE_GROUP_ROWS, whole_group_rows)
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    written, materialize = [], running.materialize
+    written = []
     monkeypatch.setattr(running, "materialize", lambda rows: written.append(materialize(rows)) or written[-1])
     random = Random(1)
     keys = [random.choice(["hot", "hot", None, f"key {random.randrange(99)}"]) for _ in range(3000)]
@@ -140,3 +144,18 @@ def test_a_basket_with_twenty_billion_pairs_is_never_expanded(spark):
     joint = baskets.joint_items(items)
     counts = baskets.neighbour_counts(joint, baskets.numbered_skus(joint)).groupBy("neighbour_count").count()
     assert sorted(rows_of(counts)) == [(2, 1), (199_999, 199_998), (200_000, 2)]
+
+
+def test_the_work_within_a_wholesale_order_is_not_quadratic(spark):
+    count = 30_000
+    returned = [{"line_item_id": number, "quantity": "1"} for number in range(count // 2)]
+    wholesale = order(
+        current_total_price="100",
+        line_items=[line(f"sku {number}", 1, 1, id=number) for number in range(count)],
+        refunds=[{"refund_line_items": returned}],
+    )
+    orders = reported_orders(materialize(table(spark, "order_docs", [wholesale])))
+    assert differences.order_differences(orders).first().line_net_sales == count // 2
+    assert differences.unit_differences(orders).first().line_net_units == count // 2
+    assert refunded_quantity_by_line(orders).where("verdict = 'ok'").count() == count // 2
+    assert sum(row.allocated_sales for row in differences.allocate_totals(orders).collect()) == 100

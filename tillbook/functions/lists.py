@@ -1,4 +1,8 @@
-"""Lists within a document, where a null list counts as an empty one."""
+"""Lists within a document, where a null list counts as an empty one.
+
+Pass derived lists to a lambda as arguments, with ``zip_with``. Catalyst moves a derived column that
+is mentioned only once into the lambda's body, where it is computed again for every element.
+"""
 
 from __future__ import annotations
 

@@ -116,19 +116,16 @@ def allocate_totals(orders: DataFrame) -> DataFrame:
         'minus_remainder', -(ticks * entry.weight % total_weight),
         'sku', entry.sku,
         'ticks', ticks * entry.weight DIV total_weight)))"""
-    shares = """if(size(floored) = 0,
-        array(named_struct('sku', CAST(NULL AS STRING), 'ticks', ticks)),
-        transform(floored, (entry, place) -> named_struct(
-            'sku', entry.sku, 'ticks', entry.ticks + int(place < spare))))"""
+    one_share = "if(entry IS NULL, ticks, entry.ticks + int(place < spare)) * if(current_total < 0, -0.0001, 0.0001)"
     return (
         _with_sku_weights(orders)
         .select("*", *named(ticks="bigint(abs(current_total) * 10000)"))
         .select("*", *named(total_weight=list_sum("weights", "item.weight", _WHOLE)))
         .select("*", *named(floored=floored))
         .select("*", *named(spare=f"ticks - {list_sum('floored', 'item.ticks')}"))
-        .selectExpr(*WEEK_KEY, "if(current_total < 0, -0.0001, 0.0001) AS tick", f"inline({shares})")
-        .groupBy(*WEEK_KEY, "sku")
-        .agg(*named(allocated_sales=f"sum(CAST(ticks * tick AS {MONEY}))"))
+        .selectExpr("*", "posexplode_outer(floored) AS (place, entry)")
+        .groupBy(*WEEK_KEY, *named(sku="entry.sku"))
+        .agg(*named(allocated_sales=f"sum(CAST({one_share} AS {MONEY}))"))
     )
 
 

@@ -54,11 +54,12 @@ def once_per_order(aggregate: str) -> str:
 def with_priced_lines(orders: DataFrame) -> DataFrame:
     """Add ``gross_line_sales`` and ``estimated_net_line_sales`` of ``order_lines`` as two lists within each order."""
     gross = sales.gross_sales("units", money("price"))
-    discounted = sales.discounted_sales("line_gross_amounts[i]", money("discount"))
-    kept = sales.net_units("line_quantities[i]", "line_refunds[i]")
-    net = f"""transform(
-        transform(line_discounts, (discount, i) -> {discounted}),
-        (amount, i) -> {sales.prorated("amount", kept, "line_quantities[i]")})"""
+    discounted = sales.discounted_sales("gross", money("discount"))
+    kept = sales.net_units("sold", "back")
+    net = f"""zip_with(
+        zip_with(line_gross_amounts, line_discounts, (gross, discount) -> {discounted}),
+        zip_with(line_quantities, line_refunds, (sold, back) -> struct(sold, {kept} AS kept)),
+        (amount, units) -> {sales.prorated("amount", "units.kept", "units.sold")})"""
     return orders.select(
         "*", *named(line_gross_amounts=f"zip_with(line_quantities, line_prices, (units, price) -> {gross})")
     ).select("*", *named(line_net_amounts=net))

@@ -5,8 +5,9 @@ title holds that third in nearly the same place (Pass-Join; Li, Deng, Wang and F
 titles only meet in buckets that share a third.
 
 Catalogues repeat themselves, and a third such as "cotton shirt" can crowd a bucket. What is left of
-two close titles without their shared third is still within two edits, so a crowded bucket is split
-again in the same way, until every bucket is small. No pair is lost and nothing is capped.
+two close titles without their shared third is still within two edits, so a crowded bucket sheds
+the text that all its titles share and is split again in the same way, until every bucket is small.
+No pair is lost and nothing is capped.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import named, sums
-from tillbook.operators.frames import union_all
+from tillbook.operators.frames import keep_where, union_all
 from tillbook.sinks.scratch import materialize
 
 MAX_EDITS = 2
@@ -54,21 +55,37 @@ def close_titles(titles: DataFrame, bucket_size: int = 64) -> DataFrame:
     while True:
         level = materialize(_in_shared_buckets(_cut(open_rows), bucket_size))
         settled.append(level.where("NOT is_crowded"))
-        open_rows = level.where("is_crowded")
-        if open_rows.isEmpty():
+        crowded = level.where("is_crowded")
+        if crowded.isEmpty():
             break
+        open_rows = _without_boilerplate(crowded)
     members = union_all(settled)
-    shorter = members.where("surplus IS NULL").selectExpr("store", "bucket", "title AS one")
-    longer = members.where("surplus IS NOT NULL").selectExpr("store", "bucket", "title AS other", "surplus")
+    shorter = members.where("surplus IS NULL").selectExpr(*_BUCKET, "title AS short_title", "rest AS short_rest")
     return (
-        shorter.join(longer, _BUCKET)
-        .where(f"(surplus > 0 OR one < other) AND levenshtein(one, other, {MAX_EDITS}) > 0")
-        .select("store", *named(title_a="least(one, other)", title_b="greatest(one, other)"))
+        shorter.join(members.where("surplus IS NOT NULL"), _BUCKET)
+        .where(f"(surplus > 0 OR short_title < title) AND levenshtein(short_rest, rest, {MAX_EDITS}) >= 0")
+        .select("store", *named(title_a="least(short_title, title)", title_b="greatest(short_title, title)"))
         .distinct()
         .select("*", *named(distance=f"levenshtein(title_a, title_b, {MAX_EDITS})"))
+        .transform(keep_where, "distance > 0")
     )
 
 
+def _without_boilerplate(rows: DataFrame) -> DataFrame:
+    """Strip the beginning and the end that a whole bucket has in common, which changes no distance."""
+
+    def common_start(text: str) -> str:
+        # What the least and the greatest text share, all those between them share too.
+        differences = f"zip_with(split(min({text}), ''), split(max({text}), ''), (low, high) -> NOT (low <=> high))"
+        return f"int(array_position(array_append({differences}, true), true)) - 1"
+
+    margins = rows.groupBy(*_BUCKET).agg(
+        *named(head=common_start("rest"), tail=common_start("reverse(rest)"), shortest="min(length(rest))")
+    )
+    middle = "substr(rest, head + 1, length(rest) - least(head + tail, shortest))"
+    return rows.join(margins, _BUCKET).withColumn("rest", F.expr(middle))
+
+
 def _cut(rows: DataFrame) -> DataFrame:
     """Move each title to one sub-bucket per piece of its ``rest`` that a close title could share."""
     # Some untouched piece i has at most i edits before it and at most MAX_EDITS - i after it.

@@ -10,7 +10,7 @@ from tests.comparing import plan_of
 from tillbook.operators import reports
 from tillbook.operators.orders import latest_downloads
 from tillbook.plans import finance, inputs, trends
-from tillbook.sinks.scratch import materialize, scratch_folder
+from tillbook.sinks.scratch import materialize, scratch_folder, scratch_scope
 from tillbook.sources.pages import pages_of, unpack_pages
 
 
@@ -81,6 +81,19 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark, setting, tmp
     assert all(str(tmp_path) in file for file in materialize(spark.range(5)).inputFiles())
 
 
+def test_a_scratch_scope_removes_what_it_made_and_nothing_else(spark, setting, tmp_path):
+    setting("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    setting("spark.checkpoint.dir", tmp_path)
+    (tmp_path / "tillbook-of-another-run").mkdir()
+    outside = materialize(spark.range(5))
+    before = set(tmp_path.iterdir())
+    with scratch_scope():
+        assert materialize(outside).count() == 5
+        assert set(tmp_path.iterdir()) > before
+    assert set(tmp_path.iterdir()) == before
+    assert outside.count() == 5
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -20,6 +20,11 @@ def wall_clock(moment: datetime) -> str:
     return f"TIMESTAMP_NTZ'{moment.isoformat(sep=' ')}'"
 
 
+def zone_name(zone: str) -> str:
+    """A zone's name as a literal."""
+    return f"'{zone}'"
+
+
 def local_time(instant: str, zone: str) -> str:
     """What clocks show at ``instant`` in the zone that the expression ``zone`` names."""
     micros = f"unix_micros(from_utc_timestamp({instant}, {zone}))"

@@ -14,7 +14,7 @@ from tillbook.operators.reports import WEEK_KEY
 from tillbook.period import DEFAULT_PERIOD, Period
 from tillbook.schemas import ORDER
 from tillbook.session import side_by_side
-from tillbook.sinks.scratch import materialize, write_table
+from tillbook.sinks.scratch import materialize, scratch_scope, write_table
 from tillbook.sources.pages import PageContent, page_content, unpack_pages
 
 
@@ -23,6 +23,7 @@ def _write_tables(path: str, **tables: DataFrame) -> list[DataFrame]:
     return side_by_side(spark, [partial(write_table, rows, f"{path}/{name}") for name, rows in tables.items()])
 
 
+@scratch_scope()
 def load_pages(pages: DataFrame, path: str) -> PageContent:
     """Write the nested ``documents`` of landed pages, and their ``corrupt_pages``."""
     content = page_content(materialize(unpack_pages(pages)))

@@ -21,7 +21,7 @@ from tillbook.operators.reports import build_reports, reconcile
 from tillbook.period import DEFAULT_PERIOD, Period
 from tillbook.session import side_by_side
 from tillbook.sinks.report_folder import ReportFolder
-from tillbook.sinks.scratch import materialize
+from tillbook.sinks.scratch import materialize, scratch_scope
 from tillbook.sources.pages import PageContent, page_content, pages_of, unpack_pages
 
 logger = logging.getLogger(__name__)
@@ -95,6 +95,7 @@ def export_documents(
     return Outcome(pending, sorted(set(export.stores) - set(unfinished)), failed)
 
 
+@scratch_scope()
 def export_download(download: DataFrame, folder: ReportFolder, export: Export) -> Outcome:
     """Publish each store whose download is flawless, and refuse the others.
 
@@ -116,6 +117,7 @@ def export_download(download: DataFrame, folder: ReportFolder, export: Export) -
     return export_documents(content.documents, folder, export, by_store)
 
 
+@scratch_scope()
 def export_with_quarantine(download: DataFrame, folder: ReportFolder, export: Export) -> Outcome:
     """Set corrupt pages and invalid documents aside in a new quarantine folder, and publish all the rest."""
     quarantine = f"{folder.path}/quarantine/run-{folder.next_run()}-{uuid.uuid4().hex[:8]}"

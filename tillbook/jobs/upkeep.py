@@ -16,6 +16,7 @@ from tillbook.operators.versions import download_versions, version_facts
 from tillbook.period import DEFAULT_PERIOD, Period
 from tillbook.schemas import REPORTS
 from tillbook.sinks.batch_tables import COMPACT_AFTER, AppendTable, KeyedTable, having_keys
+from tillbook.sinks.scratch import scratch_scope
 
 
 class CurrentOrders:
@@ -81,6 +82,9 @@ class CurrentSkuDetail:
         self.table = KeyedTable(spark, f"{path}/sku_weekly_detail", reports.SKU_WEEK_KEY, sorted_by="week")
 
     def apply(self, batch: int, versions: DataFrame) -> None:
+        """Bring the lines up to date, and then the rows of the detail that they belong to."""
+        if self.table.has(batch):
+            return
         self.lines.apply(batch, versions)
         plus, minus = map(reports.sku_weekly_detail, self.lines.changes(batch))
         self.table.adjust(batch, plus, minus, support="order_count_containing_sku")
@@ -104,6 +108,9 @@ class CurrentSummary:
         self.period = period
 
     def apply(self, batch: int, versions: DataFrame) -> None:
+        """Add the figures of the versions that win, and take back those of the versions that they displace."""
+        if self.table.has(batch):
+            return
         figures = version_facts(versions, self.period).selectExpr(*ORDER_KEY, "version", "counts", *self._FIGURES)
         self.orders.replace(batch, self.orders.newer(batch, figures))
         written = self.orders.written(batch)
@@ -127,6 +134,7 @@ class OrderHistory:
         self.states = AppendTable(spark, f"{path}/states", sorted_by="order_id", compact_after=COMPACT_AFTER)
         self.table = KeyedTable(spark, f"{path}/periods", ORDER_KEY)
 
+    @scratch_scope()
     def apply(self, batch: int, updates: DataFrame) -> None:
         """Take in change messages."""
         if self.table.has(batch):

@@ -65,7 +65,7 @@ def month_end_sales(updates: DataFrame, period: Period = DEFAULT_PERIOD) -> Data
     Orders that stay the same over the same closings are summed before those closings are listed.
     """
     first, last = (f"add_months({dates.day(month)}, 1)" for month in (period.first_month, period.last_month))
-    received_month = dates.start_of("month", dates.local_time("received_at", f"'{period.zone}'"))
+    received_month = dates.start_of("month", dates.local_time("received_at", dates.zone_name(period.zone)))
     versions = order_facts(updates, period.zone).select(
         *ORDER_KEY,
         *VERSION_ORDER,

@@ -58,7 +58,7 @@ def with_creation_time(documents: DataFrame, zone: str) -> DataFrame:
     """Add the creation instant, its wall-clock time in ``zone`` and the Monday of its week."""
     return (
         documents.select("*", *named(created_ts=instant("created_at")))
-        .select("*", *named(local_ts=dates.local_time("created_ts", f"'{zone}'")))
+        .select("*", *named(local_ts=dates.local_time("created_ts", dates.zone_name(zone))))
         .select("*", *named(week=dates.start_of("week", "local_ts"), created_at_paris=dates.to_the_second("local_ts")))
     )
 

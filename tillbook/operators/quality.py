@@ -18,6 +18,8 @@ from tillbook.sinks.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
+CLOSING_DELAYS = (7, 30, 60, 90)
+
 _FAULT_COLUMNS = ("invalid_reason AS reason", "bad_line_quantities", "bad_refund_quantities")
 # Order numbers are first merged into unbroken runs within blocks of this many.
 _NUMBER_BLOCK = 65_536
@@ -71,6 +73,23 @@ def input_accounting(documents: DataFrame, stores: DataFrame, period: Period = D
     )
 
 
+def late_downloads(orders: DataFrame, zone: str = DEFAULT_PERIOD.zone) -> DataFrame:
+    """Per store and week, how many of its orders were first downloaded only after the week had been closed.
+
+    Each ``missing_after_<n>_days`` is for a report run n days after the week's end. An order whose
+    creation time was corrected counts in every week that it has been seen in.
+    """
+    first_day = f"CAST({dates.local_time('min(fetched_at)', dates.zone_name(zone))} AS DATE)"
+    missing = {f"missing_after_{days}_days": f"count_if(days_late >= {days})" for days in CLOSING_DELAYS}
+    return (
+        orders.where("order_id IS NOT NULL")
+        .groupBy("store", "week", "order_id")
+        .agg(*named(days_late=f"datediff({first_day}, date_add(week, 7))"))
+        .groupBy("store", "week")
+        .agg(*named(orders="count(*)", **missing, complete_after_days="greatest(max(days_late) + 1, 0)"))
+    )
+
+
 def money_field_quality(documents: DataFrame) -> DataFrame:
     """Per store and money field, how many values are missing, unreadable, zero or negative."""
     texts = {

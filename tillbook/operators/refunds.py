@@ -81,8 +81,35 @@ def money_unit_mismatch(orders: DataFrame) -> DataFrame:
     )
 
 
+def unsettled_refunds(orders: DataFrame) -> DataFrame:
+    """The refunds in each order's latest download for which a payment was tried and none has succeeded.
+
+    Retries repeat an amount, so what is owed is the largest attempt and not their sum.
+    """
+    tried = "filter(transactions, attempt -> lower(attempt.kind) = 'refund')"
+    waited = dates.micros_between("refunded_at", "fetched_at")
+    latest = orders.groupBy(*ORDER_KEY).agg(*named(fetched_at="max(fetched_at)"))
+    return (
+        order_refunds(orders)
+        .select("*", *named(tried=tried))
+        .where(f"array_size(tried) > 0 AND exists(tried, attempt -> {sales.is_refund_payment('attempt')}) IS NOT TRUE")
+        .select(
+            *(*ORDER_KEY, "fetched_at", "refund_index", "refund_id", "week", "currency"),
+            *named(
+                attempts="size(tried)",
+                is_pending="exists(tried, attempt -> lower(attempt.status) <=> 'pending')",
+                amount_owed=f"array_max(transform(tried, attempt -> {money('attempt.amount')}))",
+                days_open=f"{waited} DIV {24 * dates.HOUR_MICROS}",
+            ),
+        )
+        .distinct()
+        .join(latest, [*ORDER_KEY, "fetched_at"], "left_semi")
+        .drop("fetched_at", "refund_index")
+    )
+
+
 def _refund_week(refunded_at: str, zone: str) -> str:
-    return dates.start_of("week", dates.local_time(refunded_at, f"'{zone}'"))
+    return dates.start_of("week", dates.local_time(refunded_at, dates.zone_name(zone)))
 
 
 def refunds_by_refund_week(orders: DataFrame, zone: str = DEFAULT_PERIOD.zone) -> DataFrame:

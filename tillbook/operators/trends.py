@@ -87,7 +87,7 @@ def store_ranking(orders: DataFrame) -> DataFrame:
 def with_store_clock(orders: DataFrame, stores: DataFrame, fallback_zone: str) -> DataFrame:
     """Add ``store_ts``: the creation time in the store's own zone, or in the fallback if that is unknown."""
     zones = stores.where(dates.is_known_zone("time_zone")).select("store", "time_zone")
-    store_ts = dates.local_time("created_ts", f"coalesce(time_zone, '{fallback_zone}')")
+    store_ts = dates.local_time("created_ts", f"coalesce(time_zone, {dates.zone_name(fallback_zone)})")
     return orders.join(zones, "store", "left").select("*", *named(store_ts=store_ts))
 
 

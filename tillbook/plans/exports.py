@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import named
 from tillbook.jobs import export, spec_export
+from tillbook.jobs.upkeep import CurrentOrders
 from tillbook.operators.frames import as_doubles, union_all
 from tillbook.operators.reports import control_totals
+from tillbook.operators.versions import feed_versions
 from tillbook.period import DEFAULT_PERIOD
 from tillbook.plans import inputs
 from tillbook.sinks.report_folder import ReportFolder
@@ -61,6 +63,21 @@ def export_reports_csv(spark: SparkSession, data_dir: str, output: str | None =
     return as_doubles(folder.read("sku_weekly_detail"))
 
 
+def export_current_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the reports from each order's newest version, so that later refunds need no new download.
+
+    Returns the control totals of the files.
+    """
+    output = output or scratch_folder(spark)
+    current, stores = CurrentOrders(spark, f"{output}/current_orders"), inputs.stores(spark, data_dir)
+    current.load(0, inputs.documents(spark, data_dir))
+    current.apply(1, feed_versions(inputs.updates(spark, data_dir)))
+    current.table.compact()
+    folder = ReportFolder(spark, output)
+    export.export_documents(current.read(), folder, export.Export(store_names(stores)))
+    return as_doubles(control_totals(folder.read_all(), stores))
+
+
 def export_by_spec(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the weekly summary of every requested export, each in its own zone and range, from one pass."""
     specs = read_table(spark, data_dir, "export_specs")

@@ -66,6 +66,11 @@ def refund_money_unit_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(refunds.money_unit_mismatch(inputs.orders(spark, data_dir)))
 
 
+def unsettled_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds whose payment is pending or failed: money that buyers are owed and that no report shows yet."""
+    return as_doubles(refunds.unsettled_refunds(inputs.orders(spark, data_dir)))
+
+
 def refunds_by_refund_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refunds in the week the money left, beside their usual booking in the order's week."""
     return as_doubles(refunds.refunds_by_refund_week(inputs.orders(spark, data_dir)))

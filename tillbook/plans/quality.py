@@ -49,6 +49,11 @@ def report_input_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.input_accounting(inputs.documents(spark, data_dir), inputs.stores(spark, data_dir))
 
 
+def late_download_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a week's orders an early report would have missed, to choose when reports are final."""
+    return quality.late_downloads(inputs.orders(spark, data_dir))
+
+
 def money_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each money field of any document is silently read as zero, or is negative."""
     return quality.money_field_quality(inputs.documents(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Session settings that the jobs count on.
+"""Session settings that the jobs count on, and running several actions at once.
 
 No result depends on the session's time zone or on ANSI mode, so neither is set here.
 """
@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,5 +42,5 @@ def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -
     All of them run to their end; the first failure is raised after that.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -59,10 +59,16 @@ class AppendTable:
         """Add a batch's rows, and keep ``notes`` with them."""
         if self.has(batch):
             return
-        if self.compact_after and len(live := self._live(batch)) > self.compact_after:
-            self._commit(live[0].number, _SNAPSHOT, self._current(live, self._scan(live)), live[0].record["notes"])
+        if self.compact_after and len(self._live(None)) > self.compact_after:
+            self.compact()
         self._commit(batch, _BATCH, rows, notes)
 
+    def compact(self) -> None:
+        """Rewrite the table as one folder, after which reading it is a plain scan."""
+        live = self._live(None)
+        if len(live) > 1:
+            self._commit(live[0].number, _SNAPSHOT, self._current(live, self._scan(live)), live[0].record["notes"])
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it stood before a batch."""
         live = self._live(before)

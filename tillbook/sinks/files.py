@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -45,9 +46,10 @@ class Files:
         if self.exists(path) or not self._fs.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
-    def make_temporary_folder(self, path: str) -> None:
-        """Make a new folder that goes away with the application. An existing path is refused."""
-        if self.exists(path):
-            raise FileExistsError(path)
-        self._fs.mkdirs(self._path(path))
-        self._fs.deleteOnExit(self._path(path))
+    def temporary_folder(self, parent: str) -> tuple[str, Callable[[], object]]:
+        """Make a folder with a new name that goes away with the application, and a function that removes it sooner."""
+        folder = f"{parent.rstrip('/')}/tillbook-{uuid.uuid4().hex}"
+        own = self._path(folder)
+        self._fs.mkdirs(own)
+        self._fs.deleteOnExit(own)
+        return folder, lambda: self._fs.delete(own, True) and self._fs.cancelDeleteOnExit(own)

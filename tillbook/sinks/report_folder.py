@@ -39,6 +39,8 @@ FORMAT_OPTIONS = {
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
+        # With its header, a full file just fits a spreadsheet's 2^20 rows.
+        "maxRecordsPerFile": str(2**20 - 1),
     },
 }
 

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sinks.files import Files
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -22,13 +26,25 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder below ``spark.checkpoint.dir`` that lasts as long as the application."""
-    root = _shared_folder(spark).rstrip("/")
-    folder = f"{root}/tillbook-{uuid.uuid4().hex}"
-    Files(spark, root).make_temporary_folder(folder)
+    """A new, empty folder below ``spark.checkpoint.dir``. It goes away with its scope, or else with the application."""
+    root = _shared_folder(spark)
+    folder, remove = Files(spark, root).temporary_folder(root)
+    if scope := _scope.get():
+        scope.callback(remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that a block makes when it ends, so that a long-lived application does not pile them up.
+
+    DataFrames built in the block must not be used after it.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return it as read back. An existing path is refused."""
     rows.write.parquet(path)

@@ -141,11 +141,17 @@ def test_a_basket_with_twenty_billion_pairs_is_never_expanded(spark):
     giant = spark.range(200_000).selectExpr("'north' AS store", "-1L AS order_id", "string(id) AS sku")
     items = giant.unionByName(items_of(spark, [{"1", "2", "outside"}]))
     assert rows_of(baskets.repeated_pairs(items)) == [("north", "1", "2", 2)]
-    joint = baskets.joint_items(items)
+    joint = baskets.distinct_baskets(items)
     counts = baskets.neighbour_counts(joint, baskets.numbered_skus(joint)).groupBy("neighbour_count").count()
     assert sorted(rows_of(counts)) == [(2, 1), (199_999, 199_998), (200_000, 2)]
 
 
+def test_a_standing_order_is_expanded_once_however_often_it_is_placed(spark):
+    items = spark.range(2000 * 300).selectExpr("'north' AS store", "id DIV 300 AS order_id", "string(id % 300) AS sku")
+    assert baskets.distinct_baskets(items).count() == 2 * 300
+    assert rows_of(baskets.repeated_pairs(items).groupBy("pair_orders").count()) == [(2000, 300 * 299 // 2)]
+
+
 def test_the_work_within_a_wholesale_order_is_not_quadratic(spark):
     count = 30_000
     returned = [{"line_item_id": number, "quantity": "1"} for number in range(count // 2)]

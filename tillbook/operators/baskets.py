@@ -1,7 +1,8 @@
 """What is bought together. A basket is the set of SKUs that one order of a store bought.
 
 Baskets of every size count, so a wholesale order must not be expanded into all of its pairs. Each
-SKU's largest basket is its ``home``: it is only ever looked up, never expanded.
+SKU's largest basket is its ``home``: it is only ever looked up, never expanded. Baskets with the
+same content are merged first, however many orders repeat them.
 """
 
 from __future__ import annotations
@@ -48,10 +49,33 @@ def joint_items(items: DataFrame) -> DataFrame:
     return materialize(items.join(sizes.where("basket_size > 1"), BASKET))
 
 
+def distinct_baskets(items: DataFrame) -> DataFrame:
+    """Like ``joint_items``, with two baskets standing for all that have the same content.
+
+    One counts for itself and may be a home; the other counts for the remaining ``copies``.
+    Contents are compared by their size and a 128-bit digest.
+    """
+    content = {"basket_size": "count(*)", **{f"digest_{seed}": f"bit_xor(xxhash64({seed}, sku))" for seed in (1, 2)}}
+    deputies = (
+        items.groupBy(*BASKET)
+        .agg(*named(**content))
+        .where("basket_size > 1")
+        .groupBy("store", *content)
+        .agg(*named(last_id="max(order_id)", first_id="min(order_id)", alike="count(*)"))
+        .selectExpr("store", "basket_size", "stack(2, last_id, 1L, first_id, alike - 1) AS (order_id, copies)")
+        .where("copies > 0")
+    )
+    return materialize(items.join(deputies, BASKET))
+
+
 def _homes(joint: DataFrame) -> DataFrame:
     """Each SKU's ``home``, its number of joint ``orders``, and the ``weight`` of all its companions in them."""
     return joint.groupBy(*SKU).agg(
-        *named(home="max(struct(basket_size, order_id))", orders="count(*)", weight="sum(basket_size - 1)")
+        *named(
+            home="max(struct(basket_size, order_id))",
+            orders="sum(copies)",
+            weight="sum(copies * (basket_size - 1))",
+        )
     )
 
 
@@ -69,15 +93,15 @@ def repeated_pairs(items: DataFrame) -> DataFrame:
     Of the baskets that two SKUs share, only the largest can be home to either. So every such pair
     meets away from both homes, and one lookup in the smaller home completes its count.
     """
-    joint = joint_items(items)
+    joint = distinct_baskets(items)
     away = joint.join(_homes(joint), SKU).where("order_id <> home.order_id")
     left, right = (away.withColumnsRenamed({"sku": f"sku_{side}", "home": f"home_{side}"}) for side in "ab")
     return (
-        _meet_in_basket(left, right, "sku_b")
+        _meet_in_basket(left, right.drop("copies"), "sku_b")
         .where("sku_a < sku_b")
         .select("*", *named(home_id="least(home_a, home_b).order_id", is_a_home="home_a < home_b"))
         .groupBy("store", "sku_a", "sku_b", "home_id", "is_a_home")
-        .agg(*named(met_away="count(*)"))
+        .agg(*named(met_away="sum(copies)"))
         .selectExpr("*", "home_id AS order_id", "if(is_a_home, sku_b, sku_a) AS sku")
         .join(joint, [*BASKET, "sku"], "left")
         .select("store", "sku_a", "sku_b", *named(pair_orders="met_away + int(basket_size IS NOT NULL)"))
@@ -118,7 +142,8 @@ def frequent_bundles(
         items.join(frequent_skus, SKU, "left_semi")
         .groupBy(*BASKET)
         .agg(*named(rest="sort_array(collect_list(sku))"))
-        .selectExpr("store", "CAST(array() AS ARRAY<STRING>) AS bundle", "rest", "1L AS orders")
+        .groupBy("store", "rest")
+        .agg(*named(orders="count(*)", bundle="CAST(array() AS ARRAY<STRING>)"))
     )
     found = []
     for _ in range(2, max_size + 1):
@@ -154,7 +179,7 @@ def _extended_by_one(growing: DataFrame) -> DataFrame:
 
 
 def numbered_skus(joint: DataFrame) -> DataFrame:
-    """The SKUs of ``joint_items``, each with a unique ``number``. Those that share a home are numbered in a row."""
+    """The SKUs of ``distinct_baskets``, each with a unique ``number``. Those of one home are numbered in a row."""
     return materialize(_homes(joint).orderBy("store", "home").withColumn("number", F.monotonically_increasing_id()))
 
 
@@ -193,12 +218,12 @@ def copurchase_rank(items: DataFrame, iterations: int = 10, damping: float = 0.8
     drawn negatively, takes its own payments out again. Every iteration joins the same table of
     ties on the same two keys, so Spark shuffles that table twice in all.
     """
-    joint = joint_items(items)
+    joint = distinct_baskets(items)
     skus = numbered_skus(joint)
     nodes = materialize(skus.join(skus.groupBy("store").agg(*named(even_share="1 / count(*)")), "store"))
-    tie = ("number", "even_share", "1 / weight AS pays")
-    shared = joint.join(nodes, SKU).selectExpr(*tie, "store", "order_id AS pool", "false AS is_private", "1L AS draws")
-    private = nodes.selectExpr(*tie, "store", "number AS pool", "true AS is_private", "-orders AS draws")
+    tie = ("store", "number", "even_share", "1 / weight AS pays")
+    shared = joint.join(nodes, SKU).selectExpr(*tie, "order_id AS pool", "false AS is_private", "copies AS draws")
+    private = nodes.selectExpr(*tie, "number AS pool", "true AS is_private", "-orders AS draws")
     ties, pool = materialize(union_all([shared, private])), ["pool", "is_private", "store"]
     scores = nodes.selectExpr("number", "even_share AS score")
     for _ in range(iterations):

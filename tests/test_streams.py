@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from shutil import copytree, ignore_patterns
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -51,6 +53,14 @@ def test_a_batch_that_is_redone_after_a_crash_counts_once(spark, tmp_path, deliv
     assert deliver(job(), [order(3), order(4, created_at="?")], "gross_orders", source="order_docs") == [(3,)]
 
 
+def test_a_job_whose_checkpoint_was_lost_stops_instead_of_skipping_rows(spark, tmp_path, deliver):
+    for number in (1, 2):
+        deliver(LiveOrders(spark, f"{tmp_path}/job"), [message(number, "created", 0, number)], "order_id")
+    copytree(tmp_path / "job", tmp_path / "restored", ignore=ignore_patterns("checkpoint"))
+    with pytest.raises(StreamingQueryException, match="behind its tables"):
+        deliver(LiveOrders(spark, f"{tmp_path}/restored"), [message(3, "created", 0, 3)])
+
+
 def test_a_response_is_ingested_once_and_its_faults_are_set_aside(spark, tmp_path, deliver):
     page, broken = response(1, page_body(order(1), order(2, created_at=None))), response(2, "<html>")
     with pytest.raises(StreamingQueryException, match="crash"):

@@ -71,6 +71,8 @@ class StreamJob(ABC):
 
     def _run_batch(self, changes: DataFrame, batch: int) -> None:
         files, marker = Files(self.spark, self.path), f"{self.path}/attempted/{batch}"
+        if files.exists(f"{self.path}/attempted/{batch + 1}"):
+            raise RuntimeError(f"the checkpoint in {self.path} is behind its tables, which would skip new rows")
         if files.exists(marker):
             # The tables may skip a repeated batch unread, but Spark only saves the state of rows that are read.
             changes.write.format("noop").mode("append").save()

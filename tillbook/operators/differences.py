@@ -112,10 +112,7 @@ def allocate_totals(orders: DataFrame) -> DataFrame:
     The split is by largest remainder in whole ten-thousandths, so it adds up exactly. An order with
     no positive sales gives its total to the null SKU.
     """
-    floored = """sort_array(transform(weights, entry -> named_struct(
-        'minus_remainder', -(ticks * entry.weight % total_weight),
-        'sku', entry.sku,
-        'ticks', ticks * entry.weight DIV total_weight)))"""
+    floored = f"sort_array(transform(weights, entry -> {_floored_share('entry')}))"
     one_share = "if(entry IS NULL, ticks, entry.ticks + int(place < spare)) * if(current_total < 0, -0.0001, 0.0001)"
     return (
         _with_sku_weights(orders)
@@ -129,6 +126,23 @@ def allocate_totals(orders: DataFrame) -> DataFrame:
     )
 
 
+def _floored_share(entry: str) -> str:
+    """``ticks * weight / total_weight`` rounded down, as a struct that sorts by largest remainder and then SKU.
+
+    Where the product would not fit 38 digits, it is divided six digits of ``ticks`` at a time.
+    """
+    base = 10**6
+    digits = f"""if(try_multiply(ticks, total_weight) IS NOT NULL,
+        array(ticks), array(ticks DIV {base**2}, ticks DIV {base} % {base}, ticks % {base}))"""
+    dividend = f"(digit * {entry}.weight - so_far.minus_remainder * {base})"
+    return f"""aggregate({digits},
+        named_struct('minus_remainder', CAST(0 AS {_WHOLE}), 'sku', {entry}.sku, 'ticks', 0L),
+        (so_far, digit) -> named_struct(
+            'minus_remainder', -({dividend} % total_weight),
+            'sku', so_far.sku,
+            'ticks', so_far.ticks * {base} + {dividend} DIV total_weight))"""
+
+
 def _with_sku_weights(orders: DataFrame) -> DataFrame:
     """Add ``weights``: the order's SKUs that have positive net sales, with those sales in millionths."""
     by_sku = f"""zip_with(line_skus, line_net_amounts, (sku, amount) -> named_struct(

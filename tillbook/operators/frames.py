@@ -46,7 +46,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def finest_first(keys: Sequence[str]) -> list[str]:
-    """Keys such as store and order id, turned round for a join or a window.
+    """Keys such as store and order id, reversed for a join or a window.
 
     Spark sorts by a prefix of the first key and compares whole rows only on ties, so the sort is
     much faster when the first key is the one that varies most.

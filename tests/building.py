@@ -70,7 +70,7 @@ def response(response_id: int, body: str | None, **fields: Any) -> Record:
     return {"response_id": response_id, "body": body, **usual, **fields}
 
 
-def store(name: str, time_zone: str = "Europe/Paris") -> Record:
+def listed(name: str, time_zone: str = "Europe/Paris") -> Record:
     return {"store": name, "shop_domain": "stores.example", "time_zone": time_zone, "output_name": "weekly"}
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from random import Random
 
-from tests.building import Record, after, page_body, response, store
+from tests.building import Record, after, listed, page_body, response
 from tillbook.operators.orders import AMOUNT_FIELDS
 
 STORES = ["north", "south", "a/b=c %41*{x}", "007", "zoë's [shop]", ""]
@@ -170,7 +170,7 @@ def messy_tables(seed: int) -> dict[str, list[Record]]:
         "order_docs": inventor.downloads(),
         "order_updates": inventor.messages(),
         "order_pages": inventor.responses(),
-        "stores": [*map(store, STORES, zones), store("without orders")],
+        "stores": [*map(listed, STORES, zones), listed("without orders")],
         "export_specs": [
             {"export_id": n, "store": STORES[n % 2], "time_zone": zone, "start_local": start, "end_local": end}
             for n, (zone, start, end) in enumerate(specs)

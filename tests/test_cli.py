@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from tests.building import order, page_body, response, store, write_tables
+from tests.building import listed, order, page_body, response, write_tables
 from tillbook.cli import SOME_STORES_REFUSED, main
 from tillbook.plans.catalog import all_queries
 
@@ -14,7 +14,7 @@ from tillbook.plans.catalog import all_queries
 @pytest.fixture
 def data_dir(spark, tmp_path):
     pages = [response(1, page_body(order(1, created_at="2025-06-02T23:30:00Z"))), response(2, "{", store="south")]
-    tables = {"order_pages": pages, "order_docs": [order()], "stores": [store("north"), store("south")]}
+    tables = {"order_pages": pages, "order_docs": [order()], "stores": [listed("north"), listed("south")]}
     return write_tables(tmp_path / "input", tables)
 
 

@@ -10,13 +10,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.building import after, line, order, page_body, response, table
+from tests.building import after, line, listed, order, page_body, response, table, write_tables
 from tests.comparing import assert_same_rows, rows_of
 from tillbook import DEFAULT_PERIOD, build_reports
 from tillbook.jobs import cleaning
 from tillbook.jobs.export import Export, export_documents, export_download, export_with_quarantine
 from tillbook.jobs.spec_export import export_by_spec
 from tillbook.operators.reports import control_totals
+from tillbook.plans.exports import export_store_reports
 from tillbook.schemas import REPORTS
 from tillbook.sinks.report_folder import ReportFolder
 
@@ -53,6 +54,15 @@ def test_a_faulty_store_is_refused_with_its_causes_and_keeps_its_earlier_output(
     assert published_orders(folder) == [("corrupt", 1), ("cut", 1), ("fine", 2), ("invalid", 1)]
 
 
+def test_the_ready_made_export_takes_stores_and_a_period(spark, tmp_path):
+    body = page_body(order(1), order(2, created_at="2026-04-01"))
+    pages = [response(1, body), response(2, body, store="south")]
+    data_dir = write_tables(tmp_path, {"order_pages": pages, "stores": [listed("north"), listed("south")]})
+    spring = replace(DEFAULT_PERIOD, start=datetime(2026, 3, 1))
+    totals = export_store_reports(spark, data_dir, only_stores=["south"], period=spring)
+    assert rows_of(totals.select("store", "status", "row_count")) == [("south", "written", 1)] * 5
+
+
 def test_quarantine_keeps_the_raw_page_and_the_whole_document(spark, tmp_path):
     download = [response(1, '{"orders": [{"id": 9}'), response(2, page_body(order(1), order(2, created_at="soon")))]
     folder = ReportFolder(spark, str(tmp_path))

@@ -16,7 +16,7 @@ from tillbook.jobs.upkeep import CurrentOrders
 from tillbook.operators.frames import as_doubles, union_all
 from tillbook.operators.reports import control_totals
 from tillbook.operators.versions import feed_versions
-from tillbook.period import DEFAULT_PERIOD
+from tillbook.period import DEFAULT_PERIOD, Period
 from tillbook.plans import inputs
 from tillbook.sinks.report_folder import ReportFolder
 from tillbook.sinks.scratch import scratch_folder
@@ -31,14 +31,22 @@ _ROW_COUNTS = {
 }
 
 
-def export_store_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_store_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    only_stores: Sequence[str] | None = None,
+    period: Period = DEFAULT_PERIOD,
+) -> DataFrame:
     """Export every listed store from its downloaded pages, refusing those whose download is faulty.
 
     Returns each report's status and control totals, which are null for a refused store.
     """
     stores = inputs.stores(spark, data_dir)
-    folder = ReportFolder(spark, output or scratch_folder(spark))
-    outcome = export.export_download(inputs.responses(spark, data_dir), folder, export.Export(store_names(stores)))
+    if only_stores is not None:
+        stores = stores.where(F.col("store").isin(list(only_stores)))
+    folder, job = ReportFolder(spark, output or scratch_folder(spark)), export.Export(store_names(stores), period)
+    outcome = export.export_download(inputs.responses(spark, data_dir), folder, job)
     figures = {figure: f"if(is_written, {figure}, NULL)" for figure in ("row_count", "net_units", "net_sales")}
     return as_doubles(
         control_totals(folder.read_all(outcome.written), stores)

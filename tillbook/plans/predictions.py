@@ -1,4 +1,4 @@
-"""Learned models. Those with a held-out test log their quality, and with ``output`` keep it in ``metrics.json``."""
+"""Learned models. Those with a held-out test log their quality and keep it in ``metrics.json``."""
 
 from __future__ import annotations
 
@@ -21,8 +21,9 @@ logger = logging.getLogger(__name__)
 
 def _reported(model: str, scored: Scored, output: str | None) -> DataFrame:
     logger.info("%s on held-out data: %s", model, scored.metrics)
-    if output:
-        Files(scored.rows.sparkSession, output).create(f"{output}/metrics.json", json.dumps(scored.metrics).encode())
+    spark = scored.rows.sparkSession
+    folder = output or scratch_folder(spark)
+    Files(spark, folder).create(f"{folder}/metrics.json", json.dumps(scored.metrics).encode())
     return scored.rows
 
 

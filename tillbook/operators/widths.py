@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DecimalType, StructField
+from pyspark.sql.types import BooleanType, DateType, DecimalType, IntegralType, StructField
 
 from tillbook.functions.columns import named
 from tillbook.operators.frames import union_all
@@ -15,20 +15,23 @@ MARGIN = 2
 MAX_WIDTH = 45
 
 
-def _text_length(field: StructField) -> str:
-    text = f"CAST({field.name} AS STRING)"
+def _longest(field: StructField) -> str:
+    """The aggregate that gives the length of a column's longest value as text."""
+    if isinstance(field.dataType, IntegralType | BooleanType | DateType):
+        # The longest is one of the two extremes, so no other value has to be printed.
+        return f"greatest(length(string(min({field.name}))), length(string(max({field.name}))))"
+    text = f"string({field.name})"
     if isinstance(field.dataType, DecimalType) and field.dataType.scale:
         # Trailing zeros go, but one digit stays behind the point.
-        return f"greatest(length(trim(TRAILING '0' FROM {text})), length({text}) - {field.dataType.scale - 1})"
-    return f"length({text})"
+        return f"max(greatest(length(trim(TRAILING '0' FROM {text})), length({text}) - {field.dataType.scale - 1}))"
+    return f"max(length({text}))"
 
 
 def longest_values(table: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per group and column of any table, the length of its longest value or of its name, in one pass."""
     fields = [field for field in table.schema if field.name not in keys]
-    lengths = table.select(*keys, *named(**{field.name: _text_length(field) for field in fields}))
-    longest = named(**{field.name: f"greatest(max({field.name}), {len(field.name)})" for field in fields})
-    return lengths.groupBy(*keys).agg(*longest).unpivot(list(keys), None, "column_name", "max_length")
+    longest = named(**{field.name: f"greatest({_longest(field)}, {len(field.name)})" for field in fields})
+    return table.groupBy(*keys).agg(*longest).unpivot(list(keys), None, "column_name", "max_length")
 
 
 def report_widths(reports: Mapping[str, DataFrame]) -> DataFrame:

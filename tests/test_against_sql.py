@@ -7,7 +7,7 @@ import pytest
 from tests.building import write_tables
 from tests.comparing import assert_same_rows, duckdb_result
 from tests.messy_tables import messy_tables
-from tillbook.operators.running import WHOLE_GROUP_ROWS
+from tillbook.common.running import WHOLE_GROUP_ROWS
 from tillbook.plans.catalog import all_queries
 from tillbook.plans.plain_sql import stated_queries, statement
 

@@ -9,8 +9,8 @@ import pytest
 from tests.building import after, line, message, order, table
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.messy_tables import messy_tables
+from tillbook.common.frames import small_table
 from tillbook.jobs.upkeep import CurrentLines, CurrentOrders, CurrentSkuDetail, CurrentSummary, OrderHistory
-from tillbook.operators.frames import small_table
 from tillbook.operators.versions import download_versions, feed_versions
 from tillbook.sinks.batch_tables import AppendTable, KeyedTable
 from tillbook.sinks.commits import Commits

@@ -10,10 +10,10 @@ import pytest
 
 from tests.building import after, line, order, table
 from tests.comparing import assert_same_rows, rows_of
+from tillbook.common.scratch import materialize
 from tillbook.operators import audits, sketches
 from tillbook.operators.lines import order_lines
 from tillbook.operators.orders import reported_orders
-from tillbook.sinks.scratch import materialize
 
 
 @pytest.fixture(scope="module")

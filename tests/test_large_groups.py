@@ -10,12 +10,13 @@ import pytest
 
 from tests.building import line, order, table
 from tests.comparing import rows_of
-from tillbook.operators import baskets, differences, running, titles
-from tillbook.operators.components import connected_components
-from tillbook.operators.frames import small_table
+from tillbook.common import running
+from tillbook.common.components import connected_components
+from tillbook.common.frames import small_table
+from tillbook.common.scratch import materialize
+from tillbook.operators import baskets, differences, titles
 from tillbook.operators.orders import reported_orders
 from tillbook.operators.refunds import refunded_quantity_by_line
-from tillbook.sinks.scratch import materialize
 
 
 @pytest.mark.parametrize("whole_group_rows", [10, 10_000])

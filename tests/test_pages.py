@@ -8,8 +8,8 @@ import pytest
 
 from tests.building import line, order, page_body, response, table
 from tests.comparing import rows_of
+from tillbook.common.frames import small_table
 from tillbook.operators import downloads
-from tillbook.operators.frames import small_table
 from tillbook.sources import pages
 
 SOUND = [

@@ -7,10 +7,10 @@ import re
 import pytest
 
 from tests.comparing import plan_of
+from tillbook.common.scratch import materialize, scratch_folder, scratch_scope
 from tillbook.operators import reports
 from tillbook.operators.orders import latest_downloads
 from tillbook.plans import finance, inputs, trends
-from tillbook.sinks.scratch import materialize, scratch_folder, scratch_scope
 from tillbook.sources.pages import pages_of, unpack_pages
 
 

@@ -12,11 +12,11 @@ import pytest
 from tests.building import line, order, table
 from tests.comparing import assert_same_rows, rows_of
 from tillbook import Period, build_reports
+from tillbook.common.frames import small_table
+from tillbook.common.scratch import materialize
 from tillbook.operators import reports, widths
-from tillbook.operators.frames import small_table
 from tillbook.operators.quality import log_invalid_documents
 from tillbook.schemas import REPORTS
-from tillbook.sinks.scratch import materialize
 from tillbook.sources.pages import page_content, unpack_pages
 
 PAGE = json.loads(Path(__file__).with_name("ten_orders.json").read_text())

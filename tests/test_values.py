@@ -12,8 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.comparing import rows_of
+from tillbook.common.frames import small_table
 from tillbook.functions import dates, values
-from tillbook.operators.frames import small_table
 from tillbook.period import DEFAULT_PERIOD, Period, monday_of
 
 NUMBER_TEXT = r" *[+-]?([0-9]{1,16}\.?[0-9]{0,8}|\.[0-9]{1,8})([eE][+-]?[0-9]{1,2})? *"

@@ -12,12 +12,12 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.common.files import Files
 from tillbook.jobs import export
 from tillbook.operators.quality import log_invalid_documents
 from tillbook.period import DEFAULT_PERIOD, Period
 from tillbook.plans.catalog import all_queries
 from tillbook.schemas import REPORTS
-from tillbook.sinks.files import Files
 from tillbook.sinks.report_folder import FORMAT_OPTIONS, ReportFolder
 from tillbook.sources.pages import read_landed_pages
 from tillbook.sources.tables import read_table, store_names

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tillbook.common.scratch import materialize
 from tillbook.functions.columns import named
-from tillbook.sinks.scratch import materialize
 
 
 def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -1,4 +1,4 @@
-"""General DataFrame steps that the order operators share."""
+"""General DataFrame steps."""
 
 from __future__ import annotations
 

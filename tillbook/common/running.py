@@ -13,9 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.common.frames import finest_first, join_null_safe
+from tillbook.common.scratch import materialize
 from tillbook.functions.columns import named
-from tillbook.operators.frames import finest_first, join_null_safe
-from tillbook.sinks.scratch import materialize
 
 # Session setting: groups up to this many rows are never sliced. With 0, all groups are.
 WHOLE_GROUP_ROWS = "spark.tillbook.wholeGroupRows"

@@ -9,7 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.sinks.files import Files
+from tillbook.common.files import Files
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 

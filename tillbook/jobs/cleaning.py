@@ -6,15 +6,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tillbook.common.actions import side_by_side
+from tillbook.common.frames import union_all
+from tillbook.common.scratch import materialize, scratch_scope, write_table
 from tillbook.functions.columns import named
-from tillbook.operators.frames import union_all
 from tillbook.operators.orders import latest_downloads, reported_documents, reported_orders
 from tillbook.operators.quality import invalid_documents, valid_documents
 from tillbook.operators.reports import WEEK_KEY
 from tillbook.period import DEFAULT_PERIOD, Period
 from tillbook.schemas import ORDER
-from tillbook.session import side_by_side
-from tillbook.sinks.scratch import materialize, scratch_scope, write_table
 from tillbook.sources.pages import PageContent, page_content, unpack_pages
 
 

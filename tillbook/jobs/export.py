@@ -14,14 +14,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.common.actions import side_by_side
+from tillbook.common.frames import cached, union_all
+from tillbook.common.scratch import materialize, scratch_scope
 from tillbook.operators.downloads import pull_completeness
-from tillbook.operators.frames import cached, union_all
 from tillbook.operators.quality import invalid_documents
 from tillbook.operators.reports import build_reports, reconcile
 from tillbook.period import DEFAULT_PERIOD, Period
-from tillbook.session import side_by_side
 from tillbook.sinks.report_folder import ReportFolder
-from tillbook.sinks.scratch import materialize, scratch_scope
 from tillbook.sources.pages import PageContent, page_content, pages_of, unpack_pages
 
 logger = logging.getLogger(__name__)

@@ -6,12 +6,12 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from tillbook.common.frames import keep_where
+from tillbook.common.scratch import write_table
 from tillbook.functions import dates
 from tillbook.functions.columns import named
-from tillbook.operators.frames import keep_where
 from tillbook.operators.orders import valid_orders
 from tillbook.operators.reports import WEEK_KEY, weekly_summary
-from tillbook.sinks.scratch import write_table
 
 logger = logging.getLogger(__name__)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.common.scratch import scratch_scope
 from tillbook.operators import feed, reports
 from tillbook.operators.lines import order_lines
 from tillbook.operators.orders import ORDER_KEY
@@ -16,7 +17,6 @@ from tillbook.operators.versions import download_versions, version_facts
 from tillbook.period import DEFAULT_PERIOD, Period
 from tillbook.schemas import REPORTS
 from tillbook.sinks.batch_tables import COMPACT_AFTER, AppendTable, KeyedTable, having_keys
-from tillbook.sinks.scratch import scratch_scope
 
 
 class CurrentOrders:

@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillbook.common.scratch import materialize
 from tillbook.functions.columns import named, sums
 from tillbook.operators.baskets import BASKET, SKU, joint_items, sku_counts
-from tillbook.sinks.scratch import materialize
 
 _COLLECTION = ["collection", "store"]
 

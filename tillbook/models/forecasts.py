@@ -10,14 +10,14 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
+from tillbook.common.frames import fill_slots
+from tillbook.common.scratch import materialize
 from tillbook.functions import dates
 from tillbook.functions.columns import named
 from tillbook.functions.lists import list_sum
 from tillbook.models.outcome import Scored
-from tillbook.operators.frames import fill_slots
 from tillbook.operators.trends import weekly_net_orders
 from tillbook.period import DEFAULT_PERIOD, Period
-from tillbook.sinks.scratch import materialize
 
 # A store's level is the mean of the middle half of this many recent weeks.
 LEVEL_WEEKS = 12

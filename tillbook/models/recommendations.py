@@ -7,12 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.common.frames import top_per_group, union_all
+from tillbook.common.scratch import materialize
 from tillbook.functions import dates
 from tillbook.functions.columns import named
 from tillbook.models.outcome import Scored
 from tillbook.operators.baskets import BASKET, SKU, basket_lines, repeated_pairs, sku_counts
-from tillbook.operators.frames import top_per_group, union_all
-from tillbook.sinks.scratch import materialize
 
 # Store-wide popularity weighs as much as this many purchases made together with the SKU.
 _PRIOR_PURCHASES = 20

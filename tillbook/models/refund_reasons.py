@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.common.components import connected_components
+from tillbook.common.frames import first_per_group, top_per_group, union_all
+from tillbook.common.scratch import materialize
 from tillbook.functions.columns import named, sums
-from tillbook.operators.components import connected_components
-from tillbook.operators.frames import first_per_group, top_per_group, union_all
 from tillbook.operators.refunds import order_refunds
-from tillbook.sinks.scratch import materialize
 
 NO_NOTE, NO_REASON = "(no note)", "(other)"
 

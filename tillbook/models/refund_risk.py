@@ -14,14 +14,14 @@ from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.common.frames import small_table
+from tillbook.common.scratch import materialize, write_table
 from tillbook.functions import dates
 from tillbook.functions.columns import named
 from tillbook.functions.lists import or_empty
 from tillbook.functions.sales import clamped_share
 from tillbook.models.outcome import Scored
-from tillbook.operators.frames import small_table
 from tillbook.operators.orders import ORDER_KEY, latest_downloads
-from tillbook.sinks.scratch import materialize, write_table
 
 # Shares and logarithms, so that no measure depends on the currency and all are of about one size.
 _MEASURES = {

@@ -9,12 +9,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.common.actions import side_by_side
+from tillbook.common.frames import cached, small_table
+from tillbook.common.scratch import materialize, write_table
 from tillbook.functions.columns import named
 from tillbook.functions.sales import clamped_share
-from tillbook.operators.frames import cached, small_table
 from tillbook.operators.orders import ORDER_KEY, latest_downloads
-from tillbook.session import side_by_side
-from tillbook.sinks.scratch import materialize, write_table
 
 FEATURES = ("ln(1 + gross_items)", "ln(1 + line_count)", "discount_share", "shipping_share")
 MODEL_SCHEMA = "segment INT, centre ARRAY<DOUBLE>, means ARRAY<DOUBLE>, deviations ARRAY<DOUBLE>"

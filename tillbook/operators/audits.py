@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.common.frames import join_null_safe, top_per_group
+from tillbook.common.running import highest_before, with_running
+from tillbook.common.scratch import materialize
 from tillbook.functions import dates
 from tillbook.functions.columns import named
 from tillbook.functions.values import label
-from tillbook.operators.frames import join_null_safe, top_per_group
 from tillbook.operators.orders import ORDER_KEY, latest_downloads
-from tillbook.operators.running import highest_before, with_running
-from tillbook.sinks.scratch import materialize
 
 
 def suspected_doubles(orders: DataFrame, within_seconds: int = 600) -> DataFrame:

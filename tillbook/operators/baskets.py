@@ -12,9 +12,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.common.frames import finest_first, union_all
+from tillbook.common.scratch import materialize
 from tillbook.functions.columns import named, sums
-from tillbook.operators.frames import finest_first, union_all
-from tillbook.sinks.scratch import materialize
 
 BASKET = finest_first(["store", "order_id"])
 SKU = finest_first(["store", "sku"])

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillbook.common.components import connected_components
+from tillbook.common.running import highest_so_far, with_running
+from tillbook.common.scratch import materialize
 from tillbook.functions import dates
 from tillbook.functions.columns import named, sums
-from tillbook.operators.components import connected_components
 from tillbook.operators.lines import LABELS
 from tillbook.operators.reports import WEEK_KEY
-from tillbook.operators.running import highest_so_far, with_running
-from tillbook.sinks.scratch import materialize
 
 _SKU = ["store", "sku"]
 _TITLES = ["store", "product_title", "variant_title"]

@@ -7,11 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillbook.common.frames import keep_where
 from tillbook.functions import sales
 from tillbook.functions.columns import named
 from tillbook.functions.lists import list_sum, or_empty
 from tillbook.functions.values import MONEY, label
-from tillbook.operators.frames import keep_where
 from tillbook.operators.lines import once_per_order, order_lines, with_line_totals, with_priced_lines
 from tillbook.operators.reports import SUMMARY_MEASURES, WEEK_KEY
 

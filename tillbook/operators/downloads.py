@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillbook import schemas
+from tillbook.common.scratch import materialize
 from tillbook.functions.columns import named
 from tillbook.functions.lists import joined_lists, list_size, or_empty
-from tillbook.sinks.scratch import materialize
 from tillbook.sources.pages import pages_of, parse_pages
 
 PULL_KEY = ["store", "pull_id"]

@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.common.frames import finest_first, first_per_group
+from tillbook.common.running import highest_before, lowest_before, running_sum, with_running
+from tillbook.common.scratch import materialize
 from tillbook.functions import dates
 from tillbook.functions.columns import named, sums
-from tillbook.operators.frames import finest_first, first_per_group
 from tillbook.operators.orders import ORDER_KEY, is_reported, latest_downloads, order_facts, valid_orders
-from tillbook.operators.running import highest_before, lowest_before, running_sum, with_running
 from tillbook.period import DEFAULT_PERIOD, Period
-from tillbook.sinks.scratch import materialize
 
 VERSION_ORDER = ("updated_at", "update_id")
 FINANCIAL_STATE = "struct(financial_status, is_cancelled, current_total, refund_amount)"

@@ -12,11 +12,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.common.frames import first_per_group, keep_where
 from tillbook.functions import dates, sales
 from tillbook.functions.columns import named
 from tillbook.functions.lists import joined_lists, list_size, list_sum
 from tillbook.functions.values import instant, money, quantity, shop_money
-from tillbook.operators.frames import first_per_group, keep_where
 from tillbook.period import DEFAULT_PERIOD, Period
 
 ORDER_KEY = ("store", "order_id")

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillbook.common.frames import join_null_safe
+from tillbook.common.scratch import materialize
 from tillbook.functions import dates, sales
 from tillbook.functions.columns import named, sums
-from tillbook.operators.frames import join_null_safe
 from tillbook.operators.reports import WEEK_KEY
 from tillbook.period import DEFAULT_PERIOD, Period
-from tillbook.sinks.scratch import materialize
 
 SERIES = ("store", "currency", "sku")
 DISCOUNT_BAND_PERCENTS = (10, 25, 50, 100)

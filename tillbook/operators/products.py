@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.common.frames import join_null_safe, top_per_group
+from tillbook.common.running import running_sum, with_running
+from tillbook.common.scratch import materialize
 from tillbook.functions import dates, sales
 from tillbook.functions.columns import named, sums
-from tillbook.operators.frames import join_null_safe, top_per_group
 from tillbook.operators.reports import WEEK_KEY
-from tillbook.operators.running import running_sum, with_running
 from tillbook.period import DEFAULT_PERIOD, Period
-from tillbook.sinks.scratch import materialize
 
 
 def top_skus(lines: DataFrame, count: int = 10) -> DataFrame:

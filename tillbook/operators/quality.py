@@ -6,15 +6,15 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from tillbook.common.frames import keep_where
+from tillbook.common.running import highest_before, with_running
+from tillbook.common.scratch import materialize
 from tillbook.functions import dates
 from tillbook.functions.columns import named
 from tillbook.functions.lists import joined_lists, or_empty
 from tillbook.functions.values import readable_money
-from tillbook.operators.frames import keep_where
 from tillbook.operators.orders import AMOUNT_FIELDS, parse_documents
-from tillbook.operators.running import highest_before, with_running
 from tillbook.period import DEFAULT_PERIOD, Period
-from tillbook.sinks.scratch import materialize
 
 logger = logging.getLogger(__name__)
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.common.frames import fill_slots, keep_where
 from tillbook.functions import dates, sales
 from tillbook.functions.columns import named
 from tillbook.functions.lists import list_sum, or_empty
 from tillbook.functions.values import WIDE_MONEY, instant, money, quantity
-from tillbook.operators.frames import fill_slots, keep_where
 from tillbook.operators.orders import ORDER_KEY, ORDER_LISTS, latest_downloads
 from tillbook.operators.reports import WEEK_KEY
 from tillbook.period import DEFAULT_PERIOD, Period

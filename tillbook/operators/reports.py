@@ -12,11 +12,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.common.frames import join_null_safe, union_all
+from tillbook.common.running import with_row_numbers
 from tillbook.functions.columns import named, sums
-from tillbook.operators.frames import join_null_safe, union_all
 from tillbook.operators.lines import LABELS, once_per_order, order_lines
 from tillbook.operators.orders import reported_orders
-from tillbook.operators.running import with_row_numbers
 from tillbook.period import DEFAULT_PERIOD, Period
 from tillbook.schemas import REPORTS
 
@@ -139,8 +139,7 @@ def reconcile(summary: DataFrame, lines: DataFrame, note: str = RECONCILIATION_N
 
 def build_reports(documents: DataFrame, period: Period = DEFAULT_PERIOD) -> dict[str, DataFrame]:
     """The five reports of ``documents``, by name and in sheet order, as lazy plans."""
-    # Each plan gets expressions of its own. Over in-memory rows Spark runs array lambdas while it
-    # plans, and plans that shared one would overwrite its variables when written from several threads.
+    # Each plan gets expressions of its own, which makes it safe to write them ``side_by_side``.
     orders = partial(reported_orders, documents, period)
     return {
         "weekly_summary": weekly_summary(orders()),

@@ -16,9 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.common.frames import keep_where, union_all
+from tillbook.common.scratch import materialize
 from tillbook.functions.columns import named, sums
-from tillbook.operators.frames import keep_where, union_all
-from tillbook.sinks.scratch import materialize
 
 MAX_EDITS = 2
 _PIECES = MAX_EDITS + 1

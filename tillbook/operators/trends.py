@@ -10,9 +10,9 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from tillbook.common.frames import fill_slots
 from tillbook.functions import dates, sales
 from tillbook.functions.columns import named, sums
-from tillbook.operators.frames import fill_slots
 from tillbook.operators.reports import SUMMARY_MEASURES, WEEK_KEY, weekly_summary
 from tillbook.period import DEFAULT_PERIOD, Period
 

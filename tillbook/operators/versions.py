@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.common.frames import first_per_group, union_all
 from tillbook.functions.columns import named
-from tillbook.operators.frames import first_per_group, union_all
 from tillbook.operators.orders import ORDER_KEY, is_reported, order_facts, reported_orders
 from tillbook.operators.reports import WEEK_KEY
 from tillbook.period import DEFAULT_PERIOD, Period

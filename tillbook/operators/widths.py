@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, DateType, DecimalType, IntegralType, StructField
 
+from tillbook.common.frames import union_all
 from tillbook.functions.columns import named
-from tillbook.operators.frames import union_all
 
 # A column is as wide as its longest text plus a margin, up to a limit.
 MARGIN = 2

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.common.frames import as_doubles
+from tillbook.common.scratch import scratch_folder
 from tillbook.functions.columns import named
 from tillbook.jobs.upkeep import CurrentLines, CurrentOrders, CurrentSummary, OrderHistory
 from tillbook.operators import feed, versions
-from tillbook.operators.frames import as_doubles
 from tillbook.operators.orders import ORDER_KEY, order_facts
 from tillbook.plans import inputs
-from tillbook.sinks.scratch import scratch_folder
 from tillbook.sources.batches import arrival_batches
 
 

@@ -10,16 +10,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.common.frames import as_doubles, union_all
+from tillbook.common.scratch import scratch_folder
 from tillbook.functions.columns import named
 from tillbook.jobs import export, spec_export
 from tillbook.jobs.upkeep import CurrentOrders
-from tillbook.operators.frames import as_doubles, union_all
 from tillbook.operators.reports import control_totals
 from tillbook.operators.versions import feed_versions
 from tillbook.period import DEFAULT_PERIOD, Period
 from tillbook.plans import inputs
 from tillbook.sinks.report_folder import ReportFolder
-from tillbook.sinks.scratch import scratch_folder
 from tillbook.sources.tables import read_table, store_names
 
 _ROW_COUNTS = {

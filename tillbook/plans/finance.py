@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.common.frames import as_doubles
 from tillbook.operators import audits, differences, refunds
-from tillbook.operators.frames import as_doubles
 from tillbook.operators.reports import WEEK_KEY
 from tillbook.plans import inputs
 

@@ -8,13 +8,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.common.files import Files
+from tillbook.common.frames import as_doubles
+from tillbook.common.scratch import scratch_folder
 from tillbook.models import communities, forecasts, recommendations, refund_reasons, refund_risk, segments
 from tillbook.models.outcome import Scored
 from tillbook.operators.baskets import basket_items
-from tillbook.operators.frames import as_doubles
 from tillbook.plans import inputs
-from tillbook.sinks.files import Files
-from tillbook.sinks.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.common.frames import as_doubles
+from tillbook.common.scratch import scratch_folder, write_table
 from tillbook.operators import baskets, catalogue, prices, products, sketches, titles
-from tillbook.operators.frames import as_doubles
 from tillbook.plans import inputs
-from tillbook.sinks.scratch import scratch_folder, write_table
 
 
 def top_skus_per_week(spark: SparkSession, data_dir: str) -> DataFrame:

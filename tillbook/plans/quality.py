@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.common.frames import as_doubles
+from tillbook.common.scratch import scratch_folder
 from tillbook.functions.columns import named
 from tillbook.functions.lists import list_size
 from tillbook.jobs import cleaning
 from tillbook.operators import downloads, quality
-from tillbook.operators.frames import as_doubles
 from tillbook.operators.orders import order_facts
 from tillbook.plans import inputs
-from tillbook.sinks.scratch import scratch_folder
 from tillbook.sources.pages import land_pages, pages_of, read_landed_pages
 
 

@@ -7,17 +7,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.common.frames import as_doubles
+from tillbook.common.scratch import scratch_folder
 from tillbook.functions.columns import named
 from tillbook.functions.lists import list_size
 from tillbook.jobs.export import Export, export_documents
 from tillbook.operators import reports
-from tillbook.operators.frames import as_doubles
 from tillbook.operators.lines import LABELS
 from tillbook.operators.orders import AMOUNT_FIELDS, ORDER_KEY, order_facts
 from tillbook.plans import inputs
 from tillbook.schemas import ORDER
 from tillbook.sinks.report_folder import ReportFolder
-from tillbook.sinks.scratch import scratch_folder
 from tillbook.sources.pages import land_pages, pages_of, parse_pages, read_landed_pages
 from tillbook.sources.tables import store_names
 

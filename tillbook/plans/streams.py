@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.frames import as_doubles
+from tillbook.common.frames import as_doubles
+from tillbook.common.scratch import scratch_folder
 from tillbook.plans import inputs
-from tillbook.sinks.scratch import scratch_folder
 from tillbook.streaming.activity import FeedSessions, SlidingSales
 from tillbook.streaming.alerts import QuickCancellations, UnpaidOrders
 from tillbook.streaming.job import StreamJob

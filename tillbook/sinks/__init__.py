@@ -1 +1 @@
-"""Where results go: published reports, tables kept batch by batch, and scratch space."""
+"""Where results go: published reports, and tables kept batch by batch."""

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.common.frames import cached, first_per_group, join_null_safe, union_all
 from tillbook.functions.columns import named
-from tillbook.operators.frames import cached, first_per_group, join_null_safe, union_all
 from tillbook.sinks.commits import Commit, Commits
 
 COMPACT_AFTER = 32

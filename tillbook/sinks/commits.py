@@ -15,7 +15,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
-from tillbook.sinks.files import Files
+from tillbook.common.files import Files
 
 _RECORD = "_commit.json"
 _FOLDER_NAME = re.compile(r"(\d{10})-([a-z]+)-[0-9a-f]{8}")

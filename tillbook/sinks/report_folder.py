@@ -20,13 +20,13 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tillbook.operators.frames import small_table
+from tillbook.common.actions import side_by_side
+from tillbook.common.files import Files
+from tillbook.common.frames import small_table
+from tillbook.common.scratch import scratch_folder
 from tillbook.operators.reports import REPORT_ORDER, in_report_order
 from tillbook.schemas import REPORTS, ddl
-from tillbook.session import side_by_side
 from tillbook.sinks.commits import Commit, Commits
-from tillbook.sinks.files import Files
-from tillbook.sinks.scratch import scratch_folder
 
 FORMAT_OPTIONS = {
     "parquet": {},

@@ -8,10 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.common.files import Files
+from tillbook.common.frames import small_table, union_all
 from tillbook.functions.columns import named
-from tillbook.operators.frames import small_table, union_all
 from tillbook.schemas import ORDER, list_of
-from tillbook.sinks.files import Files
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",

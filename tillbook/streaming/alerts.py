@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.common.frames import cached, first_per_group, union_all
 from tillbook.functions import dates
 from tillbook.functions.columns import named
 from tillbook.operators.feed import VERSION_ORDER, newest_first
-from tillbook.operators.frames import cached, first_per_group, union_all
 from tillbook.operators.orders import ORDER_KEY, order_facts
 from tillbook.sinks.batch_tables import COMPACT_AFTER, AppendTable, KeyedTable, having_keys
 from tillbook.streaming.job import StreamJob

@@ -13,9 +13,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.common.files import Files
 from tillbook.session import apply_defaults
 from tillbook.sinks.batch_tables import AppendTable
-from tillbook.sinks.files import Files
 from tillbook.sources.batches import arrival_batches
 
 

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.common.actions import side_by_side
 from tillbook.functions.columns import named, sums
 from tillbook.jobs.upkeep import CurrentSkuDetail
 from tillbook.operators import reports
@@ -14,7 +15,6 @@ from tillbook.operators.orders import reported_orders
 from tillbook.operators.quality import invalid_documents
 from tillbook.operators.versions import feed_versions
 from tillbook.period import DEFAULT_PERIOD, Period
-from tillbook.session import side_by_side
 from tillbook.sinks.batch_tables import AppendTable, KeyedTable
 from tillbook.sources.pages import page_content, pages_of, unpack_pages
 from tillbook.streaming.job import StreamJob

@@ -53,8 +53,9 @@ def test_refund_risk_uses_nothing_from_after_checkout(spark, tmp_path):
     assert all(0 < probability < 1 for probability in risk.values())
 
 
-def test_forecasts_hold_their_own_against_the_naive_ones(spark, data_root):
-    sample = (spark, str(data_root / "sf0.1"))
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_forecasts_hold_their_own_against_the_naive_ones(spark, data_root, scale):
+    sample = (spark, str(data_root / scale))
     stores, errors = forecasts.forecast_store_orders(inputs.orders(*sample))
     assert errors["forecast_error"] == pytest.approx(sum(abs(row[2] - row[3]) for row in rows_of(stores)))
     assert errors["forecast_error"] <= 1.25 * min(errors["last_week_error"], errors["mean_of_eight_error"])

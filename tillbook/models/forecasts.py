@@ -23,6 +23,8 @@ from tillbook.period import DEFAULT_PERIOD, Period
 LEVEL_WEEKS = 12
 # Candidates for the weight that a SKU's week keeps with each week of age. The first wins a tie.
 DECAYS = (0.85, 0.7, 0.9, 0.95, 0.98)
+# A SKU's units per line start from its store's, which weigh as much as this many lines of its own.
+PRIOR_LINES = 50
 
 
 def forecast_store_orders(orders: DataFrame, period: Period = DEFAULT_PERIOD, weeks: int = 8) -> Scored:
@@ -59,37 +61,42 @@ def forecast_store_orders(orders: DataFrame, period: Period = DEFAULT_PERIOD, we
 
 
 def forecast_sku_demand(lines: DataFrame, period: Period = DEFAULT_PERIOD, weeks: int = 4) -> Scored:
-    """Forecast each SKU's net units by exponential smoothing, which suits series that rarely sell.
+    """Forecast each SKU's net units as how often it is ordered times how many are kept per order line.
 
-    A smoothed level is a weighted sum to which empty weeks add nothing. So one aggregation over the
-    weeks with sales fits every series at every candidate decay, with no dense calendar. The decay
+    The split suits series that rarely sell (Croston, 1972), and keeps one bulk order from setting the
+    level. The rate is smoothed exponentially, which is a weighted sum to which empty weeks add nothing:
+    one aggregation over the weeks with sales fits every series at every candidate decay. The decay
     that best forecasts the last weeks of the training data is used. The metrics are the total
     squared errors of the forecast and of two naive ones.
     """
     origin, history = _split(period, weeks)
-    fitted = materialize(
+    series = materialize(
         lines.where("sku <> ''")
         .groupBy("store", "sku", *named(step=_step(origin)))
-        .agg(*named(value="sum(net_quantity)"))
+        .agg(*named(value="sum(net_quantity)", line_count="count(*)"))
         .groupBy("store", "sku")
         .agg(
             *named(
-                first_step="min(step)",
-                trial_levels=_smoothed(-weeks, history - weeks),
+                past_lines="sum(if(step < 0, line_count, 0))",
+                past_units="sum(if(step < 0, value, 0))",
+                trial_rates=_smoothed_rates(-weeks, history - weeks),
                 trial_actuals=_values(-weeks, weeks),
-                levels=_smoothed(0, history),
+                rates=_smoothed_rates(0, history),
                 actuals=_values(0, weeks),
                 last_week=_value(-1),
                 zero="0",
             )
         )
-        .where("first_step < 0")
+        .where("past_lines > 0")
     )
-    trial = fitted.selectExpr("trial_levels", "explode(trial_actuals) AS actual")
-    misses = {str(decay): f"power(actual - trial_levels[{place}], 2)" for place, decay in enumerate(DECAYS)}
+    usual = series.groupBy("store").agg(*named(usual_size="sum(past_units) / sum(past_lines)"))
+    line_size = f"(past_units + {PRIOR_LINES} * usual_size) / (past_lines + {PRIOR_LINES})"
+    fitted = series.join(usual, "store").select("*", *named(line_size=line_size))
+    trial = fitted.selectExpr("line_size", "trial_rates", "explode(trial_actuals) AS actual")
+    misses = {str(decay): f"power(actual - line_size * trial_rates[{place}], 2)" for place, decay in enumerate(DECAYS)}
     trial_errors = list(_total_errors(trial, misses).values())
     best = trial_errors.index(min(trial_errors))
-    rows = _by_week(fitted, origin, f"levels[{best}]")
+    rows = _by_week(fitted, origin, f"line_size * rates[{best}]")
     errors = _total_errors(rows, {name: f"power(actual - {name}, 2)" for name in ("forecast", "last_week", "zero")})
     shown = rows.selectExpr("store", "sku", "week", "actual AS actual_units", "forecast AS forecast_units")
     return Scored(shown, {"decay": DECAYS[best], **errors})
@@ -116,10 +123,10 @@ def _values(first_step: int, weeks: int) -> str:
     return f"array({', '.join(map(_value, range(first_step, first_step + weeks)))})"
 
 
-def _smoothed(before_step: int, history: int) -> str:
-    """For each decay, the weighted mean of the ``history`` weeks before a step, rounded so that reruns agree."""
+def _smoothed_rates(before_step: int, history: int) -> str:
+    """For each decay, the lines per week over the ``history`` weeks before a step, rounded so that reruns agree."""
     means = (
-        f"round(sum(if(step < {before_step}, value * power({decay}D, {before_step} - 1 - step), 0))"
+        f"round(sum(if(step < {before_step}, line_count * power({decay}D, {before_step} - 1 - step), 0))"
         f" * {(1 - decay) / (1 - decay**history)}D, 6)"
         for decay in DECAYS
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.building import write_tables
+from tests.building import listed, write_tables
 from tests.comparing import assert_same_rows, duckdb_result
 from tests.messy_tables import messy_tables
 from tillbook.common.running import WHOLE_GROUP_ROWS
@@ -17,6 +17,11 @@ def messy_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("messy"), messy_tables(seed=1))
 
 
+@pytest.fixture(scope="module")
+def orderless_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("orderless"), {"stores": [listed("north")]})
+
+
 def check(spark, data_dir, name):
     expected = duckdb_result(data_dir, statement(name))
     assert expected.num_rows, "an empty result proves nothing"
@@ -34,3 +39,19 @@ def test_on_messy_tables_with_every_group_sliced(spark, setting, messy_dir, name
     setting("spark.sql.shuffle.partitions", 3)
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     check(spark, messy_dir, name)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "export_store_reports",
+        "scan_order_pages",
+        "sku_weekly_detail",
+        "page_cursor_chains",
+        "product_identity_groups",
+        "incremental_weekly_summary",
+        "stream_unpaid_orders",
+    ],
+)
+def test_queries_that_write_or_iterate_cope_with_no_orders_at_all(spark, orderless_dir, name):
+    assert_same_rows(all_queries()[name](spark, orderless_dir), duckdb_result(orderless_dir, statement(name)))

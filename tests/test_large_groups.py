@@ -76,6 +76,7 @@ def edit_distance(one, other):
 
 @pytest.mark.parametrize("bucket_size", [3, 1000])
 def test_close_titles_misses_no_pair_however_often_buckets_are_split(spark, bucket_size):
+    # The titles and their typos are made up for the test.
     random, alphabet = Random(3), "ab é限\U0001f455"
 
     def mistyped(title):
@@ -92,6 +93,16 @@ def test_close_titles_misses_no_pair_however_often_buckets_are_split(spark, buck
     assert Counter(rows_of(found)) == Counter(expected)
 
 
+def test_titles_that_differ_only_in_a_code_amid_boilerplate_take_few_splits(spark, monkeypatch):
+    levels = []
+    monkeypatch.setattr(titles, "materialize", lambda rows: levels.append(materialize(rows)) or levels[-1])
+    codes = [first * 3 + second * 3 for first in "abcdefghijklmnopqrst" for second in "ABCDEFGHIJKLMNOPQRST"]
+    names = [f"{'gift card ' * 12}{code}{' for any store' * 8}" for code in [*codes, "aaAAA"]]
+    found = titles.close_titles(small_table(spark, [("north", name) for name in names], "store STRING, title STRING"))
+    assert rows_of(found) == [("north", names[-1], names[0], 1)]
+    assert len(levels) <= 3
+
+
 @pytest.fixture(scope="module")
 def shopping():
     """Small baskets around a best seller, and three wholesale baskets that overlap and exceed one tile."""

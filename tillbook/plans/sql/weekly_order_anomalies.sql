@@ -1,7 +1,8 @@
 -- with: downloads, facts, weeks
 WITH series AS (
     SELECT store, week, count(*) FILTER (is_net_order) AS net_orders
-    FROM (SELECT DISTINCT store FROM reported) CROSS JOIN weeks LEFT JOIN reported USING (store, week)
+    FROM (SELECT store, unnest((SELECT mondays FROM weeks)) AS week FROM reported GROUP BY store)
+    LEFT JOIN reported USING (store, week)
     GROUP BY ALL
 )
 SELECT *, (net_orders - baseline) / greatest(spread, 1) AS score, abs(score) > 5 AS is_anomaly

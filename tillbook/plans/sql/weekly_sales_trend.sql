@@ -1,9 +1,8 @@
 -- with: downloads, facts, reports, weeks
 WITH series AS (
-    SELECT k.store, w.week, k.currency, coalesce(current_net_sales, 0) AS sales
-    FROM (SELECT DISTINCT store, currency FROM summary) k
-    CROSS JOIN weeks w
-    LEFT JOIN summary s ON s.store = k.store AND s.week = w.week AND s.currency IS NOT DISTINCT FROM k.currency
+    SELECT k.store, k.week, k.currency, coalesce(current_net_sales, 0) AS sales
+    FROM (SELECT store, currency, unnest((SELECT mondays FROM weeks)) AS week FROM summary GROUP BY store, currency) k
+    LEFT JOIN summary s ON s.store = k.store AND s.week = k.week AND s.currency IS NOT DISTINCT FROM k.currency
 )
 SELECT
     store, week, currency, sales::DOUBLE AS current_net_sales,

@@ -96,6 +96,8 @@ def test_the_summary_rewrites_only_affected_weeks_and_survives_a_crash_between_i
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(KeyedTable, "adjust", crash)
         summary.apply(1, moved)
+    with pytest.raises(RuntimeError, match="batch 1 was left unfinished"):
+        summary.apply(2, feed(spark))
     for _ in range(2):
         CurrentSummary(spark, str(tmp_path)).apply(1, moved)
     assert dict(rows_of(summary.read().select("week", "gross_orders"))) == {weeks[0].date(): 1, weeks[2].date(): 1}

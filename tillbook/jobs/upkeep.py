@@ -19,6 +19,14 @@ from tillbook.schemas import REPORTS
 from tillbook.sinks.batch_tables import COMPACT_AFTER, AppendTable, KeyedTable, having_keys
 
 
+def _is_due(batch: int, source: AppendTable, derived: AppendTable) -> bool:
+    """Whether a pair of tables still needs a batch. One that reached only ``source`` must be repeated first."""
+    finished = derived.last_batch()
+    if finished < (started := source.last_batch()) < batch:
+        raise RuntimeError(f"batch {started} was left unfinished; apply it again before batch {batch}")
+    return finished < batch
+
+
 class CurrentOrders:
     """The newest whole document of every order. Deleted orders stay as markers that readers never see."""
 
@@ -83,7 +91,7 @@ class CurrentSkuDetail:
 
     def apply(self, batch: int, versions: DataFrame) -> None:
         """Bring the lines up to date, and then the rows of the detail that they belong to."""
-        if self.table.has(batch):
+        if not _is_due(batch, self.lines.table, self.table):
             return
         self.lines.apply(batch, versions)
         plus, minus = map(reports.sku_weekly_detail, self.lines.changes(batch))
@@ -109,7 +117,7 @@ class CurrentSummary:
 
     def apply(self, batch: int, versions: DataFrame) -> None:
         """Add the figures of the versions that win, and take back those of the versions that they displace."""
-        if self.table.has(batch):
+        if not _is_due(batch, self.orders, self.table):
             return
         figures = version_facts(versions, self.period).selectExpr(*ORDER_KEY, "version", "counts", *self._FIGURES)
         self.orders.replace(batch, self.orders.newer(batch, figures))
@@ -137,7 +145,7 @@ class OrderHistory:
     @scratch_scope()
     def apply(self, batch: int, updates: DataFrame) -> None:
         """Take in change messages."""
-        if self.table.has(batch):
+        if not _is_due(batch, self.states, self.table):
             return
         self.states.append(batch, feed.version_states(updates))
         touched = having_keys(self.states.read(), self.states.written(batch), ORDER_KEY, "order_id")

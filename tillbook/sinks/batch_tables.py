@@ -1,9 +1,9 @@
 """Parquet tables that are kept up batch by batch.
 
 Each batch adds one folder with just its own rows, so a write costs as much as the batch and not as
-much as the table. Batch numbers rise, and a number that a table already has is skipped. A batch
-reads every table as it stood before that batch. Together these make a retry harmless, even if the
-first attempt got only halfway through several tables.
+much as the table. Batch numbers rise from 0, and a number that a table already has is skipped. A
+batch reads every table as it stood before that batch. Together these make a retry harmless, even if
+the first attempt got only halfway through several tables.
 """
 
 from __future__ import annotations
@@ -50,10 +50,13 @@ class AppendTable:
         self.compact_after = compact_after
         self._commits = Commits(spark, path)
 
+    def last_batch(self) -> int:
+        """The number of the newest batch in the table, or -1."""
+        return next((commit.number for commit in self._commits.newest_first()), -1)
+
     def has(self, batch: int) -> bool:
         """Whether this batch is in the table already."""
-        newest = next(self._commits.newest_first(), None)
-        return newest is not None and newest.number >= batch
+        return self.last_batch() >= batch
 
     def append(self, batch: int, rows: DataFrame, **notes: Any) -> None:
         """Add a batch's rows, and keep ``notes`` with them."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -58,3 +58,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     and gives the planner a measured size to choose joins by.
     """
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and free every table that it materialized on the way."""
+    path = f"{scratch_folder(spark)}/rows"
+    with scratch_scope():
+        return write_table(build(), path)

@@ -5,6 +5,9 @@ No result depends on the session's time zone or on ANSI mode, so neither is set
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RUNTIME_DEFAULTS = {
@@ -18,6 +21,7 @@ RUNTIME_DEFAULTS = {
     # A page that repeats a key is still well-formed JSON; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
@@ -26,3 +30,17 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, an action's shuffle files go when it ends, and not at some later garbage collection.
+
+    A job that writes down each of its steps then needs disk for its largest step instead of for all of them.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -25,6 +25,12 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def application_folder(spark: SparkSession) -> str:
+    """A new, empty folder below ``spark.checkpoint.dir`` that stays until the application ends, whatever the scope."""
+    root = _shared_folder(spark)
+    return Files(spark, root).temporary_folder(root)[0]
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder below ``spark.checkpoint.dir``. It goes away with its scope, or else with the application."""
     root = _shared_folder(spark)

@@ -53,9 +53,12 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 
 
 def with_findings(
-    docs: DataFrame, findings: DataFrame, derive: Callable[[Column], Column], key: Column | None = None
+    docs: DataFrame,
+    findings: DataFrame,
+    derive: Callable[[Column], Column | dict[str, Column]],
+    key: Column | None = None,
 ) -> DataFrame:
-    """Add to each document the fields of the struct ``derive(found)``.
+    """Add to each document the columns ``derive(found)``, which are given by name or as one struct.
 
     ``findings`` has at most one row per ``key``, by default the ``document_key``. ``found`` is that row as a
     struct, or null. Texts are shuffled only if they are used afterwards and the findings are too many to broadcast.
@@ -63,7 +66,9 @@ def with_findings(
     key_name, found = unused_name(docs, "_key"), unused_name(docs, "_found")
     packed = findings.select(F.col("key").alias(key_name), F.struct(*findings.drop("key").columns).alias(found))
     joined = docs.withColumn(key_name, document_key() if key is None else key).join(packed, key_name, "left")
-    return with_fields(joined, derive(F.col(found))).drop(key_name, found)
+    derived = derive(F.col(found))
+    extended = joined.withColumns(derived) if isinstance(derived, dict) else with_fields(joined, derived)
+    return extended.drop(key_name, found)
 
 
 def with_new_text(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:

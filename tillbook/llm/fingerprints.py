@@ -93,6 +93,4 @@ def with_containment_in(docs: DataFrame, corpus: DataFrame, sketcher: Sketcher =
         .groupBy("key")
         .agg(F.avg(F.coalesce("known", F.lit(0.0))).alias("share"))
     )
-    return with_findings(
-        docs, materialize(shares), lambda found: F.struct(F.coalesce(found["share"], F.lit(0.0)).alias("containment"))
-    )
+    return with_findings(docs, materialize(shares), lambda found: {"containment": F.ifnull(found["share"], F.lit(0.0))})

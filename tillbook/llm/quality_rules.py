@@ -79,16 +79,16 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: Limits =
     with freeing_shuffles(spark):
         boilerplate = materialize_alone(spark, lambda: _boilerplate(_lines(docs, key, host_hash), limits))
 
-    def verdict(found: Column) -> Column:
+    def verdict(found: Column) -> dict[str, Column]:
         removed = F.coalesce(found["words"], F.lit(0))
         left = F.col("n_words") - removed
         too_little = (left < limits.min_words_left) | (100 * left < limits.min_percent_left * F.col("n_words"))
-        return F.struct(
-            F.when(removed > 0, _without_lines(F.col("text"), found["numbers"])).otherwise(F.col("text")).alias("text"),
-            F.coalesce(F.array_size(found["numbers"]), F.lit(0)).cast("long").alias("n_boilerplate_lines"),
-            removed.alias("n_boilerplate_words"),
-            (~F.col("base_failed") & ~((removed > 0) & too_little)).alias("kept"),
-        )
+        return {
+            "text": F.when(removed > 0, _without_lines(F.col("text"), found["numbers"])).otherwise(F.col("text")),
+            "n_boilerplate_lines": F.coalesce(F.array_size(found["numbers"]), F.lit(0)).cast("long"),
+            "n_boilerplate_words": removed,
+            "kept": ~F.col("base_failed") & ~((removed > 0) & too_little),
+        }
 
     return with_findings(with_text_measures(docs, limits), boilerplate, verdict, key)
 

@@ -74,10 +74,10 @@ def find_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, rea
     identifier or endpoint needs a secret. A null or empty text has an empty list.
     """
 
-    def listed(found: Column) -> Column:
+    def listed(found: Column) -> dict[str, Column]:
         names = ("kind", "role", "weak", "start", "end")
         spans = F.transform(found["spans"], lambda span: F.struct(*(span[name].alias(name) for name in names)))
-        return F.struct(F.coalesce(spans, F.array().cast(_SPANS)).alias("secrets"))
+        return {"secrets": F.coalesce(spans, F.array().cast(_SPANS))}
 
     return with_findings(docs, _findings(docs, detectors, reach), listed)
 
@@ -98,13 +98,13 @@ def redact_secrets(
         tail = F.substring(data, F.array_max(spans["byte_end"]) + 1, F.length(data))
         return F.concat(F.array_join(F.transform(spans, kept_before), ""), tail.cast("string"))
 
-    def redacted(found: Column) -> Column:
+    def redacted(found: Column) -> dict[str, Column]:
         # Bytes, because finding the n-th character of a string costs n steps for every span.
         text = let(F.col("text").cast("binary"), lambda data: masked(data, found["spans"]))
-        return F.struct(
-            F.when(found.isNull(), F.col("text")).otherwise(text).alias("text"),
-            F.coalesce(F.array_size(found["spans"]), F.lit(0)).cast("long").alias("n_secrets"),
-        )
+        return {
+            "text": F.when(found.isNull(), F.col("text")).otherwise(text),
+            "n_secrets": F.coalesce(F.array_size(found["spans"]), F.lit(0)).cast("long"),
+        }
 
     return with_findings(docs, _findings(docs, detectors, reach), redacted)
 

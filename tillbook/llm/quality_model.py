@@ -2,8 +2,9 @@
 
 Random Fourier features (Rahimi and Recht, 2007) turn the Gaussian kernel into a plain dot product of fixed size.
 The fit then needs only the normal equations, which each partition sums for itself, so it learns from every labelled
-document in one pass. The sums are kept per fold. That gives every example a score from a model that has not seen it,
-and isotonic regression on those scores maps them to probabilities.
+document in one pass. The sums are kept per fold. That picks the penalty by cross-validation without another pass,
+and gives every example a score from a model that has not seen it. Isotonic regression on those scores maps them to
+probabilities.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from tillbook.llm.text_statistics import STATISTICS, text_statistics
 from tillbook.llm.workers import Fields, map_slices, per_row
 
 _FOLDS = 4
+_PENALTIES = (1e-3, 1e-2, 1e-1, 1.0, 10.0)
 _BINS_PER_UNIT = 500
 # The weight of the raw score in the result. It only orders the texts that calibration puts on one step.
 _TIE_BREAK = 1e-3
@@ -64,7 +66,7 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, features: int = 256, bandwidth: float = 1.0, ridge: float = 0.1, seed: int = 0
+    docs: DataFrame, labels: DataFrame, features: int = 256, bandwidth: float = 1.0, seed: int = 0
 ) -> QualityModel:
     """Learn from the ``text`` of all documents for whose ``doc_id`` there is a ``quality`` of 0 or 1 in ``labels``.
 
@@ -78,10 +80,9 @@ def fit_quality_model(
         widths = bandwidth * np.sqrt(STATISTICS) * np.where(highest > lowest, spreads, 1)
         fourier = FourierMap.drawn(lowest, highest, widths, features, seed)
         equations = _normal_equations(examples, fourier)
-        total = equations.sum(axis=0)
-        without_fold = np.stack([_ridge_weights(total - own, ridge) for own in equations])
-        curve = isotonic_curve(_score_bins(examples, fourier, without_fold) or [(0.5, 0.5, 1)])
-    return QualityModel(fourier, _ridge_weights(total, ridge), *curve)
+        penalty = min(_PENALTIES, key=lambda penalty: _held_out_error(equations, penalty))
+        curve = isotonic_curve(_score_bins(examples, fourier, _without_each_fold(equations, penalty)) or [(0.5, 0.5, 1)])
+    return QualityModel(fourier, _ridge_weights(equations.sum(axis=0), penalty), *curve)
 
 
 def with_quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -164,11 +165,21 @@ def _normal_equations(examples: DataFrame, fourier: FourierMap) -> np.ndarray:
     return equations.reshape(shape)
 
 
-def _ridge_weights(equations: np.ndarray, ridge: float) -> np.ndarray:
+def _ridge_weights(equations: np.ndarray, penalty: float) -> np.ndarray:
     """The solution in which the weights are drawn towards 0, and the constant term towards 0.5."""
     prior = np.append(np.zeros(len(equations) - 1), 0.5)
     gram, moments = equations[:, :-1], equations[:, -1]
-    return prior + np.linalg.solve(gram + ridge * np.eye(len(gram)), moments - gram @ prior)
+    return prior + np.linalg.solve(gram + penalty * np.eye(len(gram)), moments - gram @ prior)
+
+
+def _without_each_fold(equations: np.ndarray, penalty: float) -> np.ndarray:
+    return np.stack([_ridge_weights(equations.sum(axis=0) - own, penalty) for own in equations])
+
+
+def _held_out_error(equations: np.ndarray, penalty: float) -> float:
+    """The squared error of all folds under the weights fitted without them, less a constant."""
+    folds = zip(equations, _without_each_fold(equations, penalty))
+    return sum(weights @ (own[:, :-1] @ weights - 2 * own[:, -1]) for own, weights in folds)
 
 
 def _score_bins(examples: DataFrame, fourier: FourierMap, weights_by_fold: np.ndarray) -> list[tuple[float, float, int]]:

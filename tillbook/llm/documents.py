@@ -75,17 +75,12 @@ def with_new_text(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) ->
     """Apply an operator that rewrites ``text``, and return just the columns of ``docs``.
 
     They keep their values even where the operator adds a column of the same name. Only ``n_chars``, if there is
-    one, follows a text that has changed.
+    one, is counted anew.
     """
-    before = F.struct(*(docs[place].alias(f"c{place}") for place, name in enumerate(docs.columns) if name != "text"))
-    rewritten = rewrite(docs.select("doc_id", "text", before.alias("before"), F.length("text").alias("length_before")))
-
-    def restored(place: int, field: StructField) -> Column:
-        if field.name == "text":
-            return F.col("text")
-        value = F.col(f"before.c{place}")
-        if field.name == "n_chars":
-            return F.when(F.length("text") != F.col("length_before"), F.length("text").cast(field.dataType)).otherwise(value)
-        return value
-
-    return rewritten.select(*(restored(place, field).alias(field.name) for place, field in enumerate(docs.schema)))
+    stand_ins = [f"c{place}" for place in range(len(docs.columns))]
+    own = dict(zip(docs.columns, map(F.col, stand_ins)))
+    rewritten = rewrite(docs.toDF(*stand_ins).withColumns({"doc_id": own["doc_id"], "text": own["text"]}))
+    changed = {"text": F.col("text")}
+    if "n_chars" in own:
+        changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return rewritten.select(*(changed.get(name, F.col(stand_in)).alias(name) for name, stand_in in zip(docs.columns, stand_ins)))

@@ -5,34 +5,37 @@ one, in excess of what chance would give (bipartite modularity; Barber, Physical
 Subtracting chance keeps a best seller from swallowing its store.
 
 As in the Louvain method, single moves alternate with mergers of whole collections. Each step costs
-work in proportion to the purchases at most; SKUs are never paired.
+work in proportion to the purchases at most; SKUs are never paired. Totals are written down before
+they are joined back, so that Spark can split a best seller or a huge collection over many tasks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillbook.common.scratch import materialize
+from tillbook.common.scratch import materialize, materialize_alone
 from tillbook.functions.columns import named, sums
 from tillbook.operators.baskets import BASKET, SKU, joint_items, sku_counts
 
 _COLLECTION = ["collection", "store"]
 
 
-def sku_communities(items: DataFrame, max_merge_passes: int = 12) -> DataFrame:
+def sku_communities(items: DataFrame) -> DataFrame:
     """Each SKU's collection, named after its best seller.
 
     ``loyalty`` is the share of the SKU's joint purchases that fall in baskets of its collection. A
     SKU that was only ever bought alone is a collection of its own, with no loyalty.
     """
     joint = joint_items(items)
-    totals = joint.groupBy("store").agg(*named(store_items="count(*)"))
-    links = materialize(joint.join(sku_counts(joint), SKU).join(totals, "store"))
+    counts = materialize(sku_counts(joint))
+    totals = materialize(counts.groupBy("store").agg(*named(store_items="sum(orders)")))
+    links = materialize(joint.join(counts, SKU).join(totals, "store"))
     # At first, a basket belongs to the most popular SKU in it.
     baskets = materialize(
         links.groupBy(*BASKET).agg(*named(collection="max(struct(orders, sku)).sku", degree="count(*)"))
     )
-    skus = _merged(links, baskets, _follow(links, baskets, BASKET, SKU, "orders"), max_merge_passes)
+    first_skus = _follow(links, baskets, BASKET, SKU, "orders")
+    skus = materialize_alone(items.sparkSession, lambda: _merged(links, baskets, first_skus))
     skus = _follow(links, _follow(links, skus, SKU, BASKET, "basket_size"), BASKET, SKU, "orders")
     members = materialize(
         sku_counts(items)
@@ -42,14 +45,14 @@ def sku_communities(items: DataFrame, max_merge_passes: int = 12) -> DataFrame:
     collections = members.groupBy(*_COLLECTION).agg(
         *named(community_sku="min(struct(-orders, sku)).sku", community_size="count(*)")
     )
-    return members.join(collections, _COLLECTION).select(
+    return members.join(materialize(collections), _COLLECTION).select(
         "store", "sku", "community_sku", "community_size", "orders", "loyalty"
     )
 
 
 def _follow(links: DataFrame, leaders: DataFrame, leader: list[str], follower: list[str], degree: str) -> DataFrame:
     """Put each follower in the collection of ``leaders`` with which it has the most links beyond chance."""
-    volumes = leaders.groupBy(*_COLLECTION).agg(*named(volume="sum(degree)"))
+    volumes = materialize(leaders.groupBy(*_COLLECTION).agg(*named(volume="sum(degree)")))
     return materialize(
         links.join(leaders.select(*leader, "collection"), leader)
         .groupBy(*follower, *named(degree=degree), "store_items", "collection")
@@ -61,21 +64,20 @@ def _follow(links: DataFrame, leaders: DataFrame, leader: list[str], follower: l
     )
 
 
-def _merged(links: DataFrame, baskets: DataFrame, skus: DataFrame, passes: int) -> DataFrame:
-    """``skus`` after merging collections while that gains anything, on the shrinking table of flows between them."""
+def _merged(links: DataFrame, baskets: DataFrame, skus: DataFrame) -> DataFrame:
+    """``skus`` after merging collections until no merger is left. Each pass shrinks the table of flows between them."""
     flows = (
         links.join(baskets.selectExpr(*BASKET, "collection AS buyer"), BASKET)
         .join(skus.selectExpr(*SKU, "collection AS seller"), SKU)
         .selectExpr("*", "1L AS shared")
     )
-    for _ in range(passes):
+    while True:
         flows = materialize(flows.groupBy("store", "store_items", "buyer", "seller").agg(*sums("shared")))
         mergers = materialize(_mergers(flows))
         if mergers.isEmpty():
-            break
+            return skus
         flows = _relabelled(_relabelled(flows, "buyer", mergers), "seller", mergers)
-        skus = _relabelled(skus, "collection", mergers)
-    return materialize(skus)
+        skus = materialize(_relabelled(skus, "collection", mergers))
 
 
 def _mergers(flows: DataFrame) -> DataFrame:
@@ -84,8 +86,8 @@ def _mergers(flows: DataFrame) -> DataFrame:
         *("store", "store_items", "shared"),
         "stack(2, buyer, seller, true, seller, buyer, false) AS (collection, partner, buys)",
     )
-    volumes = sides.groupBy(*_COLLECTION).agg(
-        *named(bought="sum(if(buys, shared, 0))", sold="sum(if(buys, 0, shared))")
+    volumes = materialize(
+        sides.groupBy(*_COLLECTION).agg(*named(bought="sum(if(buys, shared, 0))", sold="sum(if(buys, 0, shared))"))
     )
     partners = volumes.withColumnsRenamed({"collection": "partner", "bought": "partner_bought", "sold": "partner_sold"})
     gain = "shared - (bought * (partner_sold / store_items) + sold * (partner_bought / store_items))"

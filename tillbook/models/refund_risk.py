@@ -1,16 +1,18 @@
 """The chance that an order gets money back, from what is known at checkout.
 
-The model is a logistic regression. It is kept as a table of ``feature`` and ``weight``, which an
-analyst can read and any engine can score with.
+The model is a logistic regression, kept as a table of ``feature`` and ``weight``. Tokens are hashed into a
+fixed number of buckets (Weinberger et al., ICML 2009), so every token counts, however rare, and the model does
+not grow with the catalogue.
 """
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from tillbook.functions.sales import clamped_share
 from tillbook.models.outcome import Scored
 from tillbook.operators.orders import ORDER_KEY, latest_downloads
 
+logger = logging.getLogger(__name__)
+
 # Shares and logarithms, so that no measure depends on the currency and all are of about one size.
 _MEASURES = {
     "log_lines": "ln(1 + line_count)",
@@ -31,8 +35,8 @@ _MEASURES = {
     "shipping_burden": clamped_share("shipping_amount", "gross_total"),
 }
 _INTERCEPT = "intercept"
-# The model knows this many of the commonest tokens, so it does not grow with the catalogue.
-_VOCABULARY_SIZE = 20_000
+_BUCKETS = 2**17
+_MAX_ITERATIONS = 500
 # The ridge penalty for the whole training set. It fades as orders accumulate.
 _PRIOR_STRENGTH = 20.0
 
@@ -52,38 +56,47 @@ def checkout_features(orders: DataFrame) -> DataFrame:
     features = orders.select(
         *ORDER_KEY,
         *("fetched_at", "local_ts", "is_cancelled"),
-        *named(was_refunded="refund_amount > 0", tokens=tokens, **_MEASURES),
+        *named(was_refunded="refund_amount > 0", tokens=f"transform({tokens}, token -> xxhash64(token))", **_MEASURES),
     )
     return latest_downloads(features).where("NOT is_cancelled").drop("fetched_at", "is_cancelled")
 
 
-def train(examples: DataFrame) -> DataFrame:
-    """The weights that fit ``checkout_features``, rounded so that the order of addition cannot show in them."""
+def train(examples: DataFrame) -> Scored:
+    """The non-zero weights that fit ``checkout_features``, and whether the fit ``converged``.
+
+    Weights are rounded so that the order of addition cannot show in them.
+    """
     spark = examples.sparkSession
     # One blank order of either outcome keeps the fit defined when the data has one outcome or none.
     blanks = spark.range(2, numPartitions=1).select(
-        *named(label="double(id)", tokens="array('blank')", **dict.fromkeys(_MEASURES, "0D"))
+        *named(label="double(id)", tokens="CAST(array() AS ARRAY<BIGINT>)", **dict.fromkeys(_MEASURES, "0D"))
     )
     training = examples.selectExpr("double(was_refunded) AS label", "tokens", *_MEASURES).unionByName(blanks)
-    uses = training.selectExpr("explode(tokens) AS token").groupBy("token").count()
-    vocabulary = [row.token for row in uses.orderBy(F.desc("count"), "token").take(_VOCABULARY_SIZE)]
-    encoded = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "words").transform(training)
-    assembled = VectorAssembler(inputCols=["words", *_MEASURES], outputCol="features").transform(encoded)
-    regression = LogisticRegression(regParam=_PRIOR_STRENGTH / training.count(), standardization=False, maxIter=40)
-    fitted = regression.fit(assembled)
-    weights = zip([*vocabulary, *_MEASURES, _INTERCEPT], [*fitted.coefficients.toArray(), fitted.intercept])
-    rows = [(feature, round(float(weight), 4)) for feature, weight in weights]
-    return small_table(spark, rows, "feature STRING, weight DOUBLE")
+    encoded = HashingTF(numFeatures=_BUCKETS, inputCol="tokens", outputCol="buckets").transform(training)
+    assembled = VectorAssembler(inputCols=["buckets", *_MEASURES], outputCol="features").transform(encoded)
+    penalty = _PRIOR_STRENGTH / training.count()
+    # Without the assembler's record of every bucket, which would travel with each plan and task.
+    vectors = assembled.select("label", F.col("features").alias("features", metadata={"ml_attr": {}}))
+    fitted = LogisticRegression(regParam=penalty, standardization=False, maxIter=_MAX_ITERATIONS).fit(vectors)
+    iterations = fitted.summary.totalIterations
+    if iterations >= _MAX_ITERATIONS:
+        logger.warning("the refund risk model did not converge in %d iterations", iterations)
+    features = [*(f"bucket:{bucket}" for bucket in range(_BUCKETS)), *_MEASURES]
+    rows = [row for row in zip(features, fitted.coefficients.toArray().round(4).tolist()) if row[1]]
+    weights = small_table(spark, [*rows, (_INTERCEPT, round(fitted.intercept, 4))], "feature STRING, weight DOUBLE")
+    return Scored(weights, {"iterations": iterations, "converged": iterations < _MAX_ITERATIONS})
 
 
 def score(model: DataFrame, examples: DataFrame) -> DataFrame:
-    """The ``refund_probability`` of each row of ``checkout_features``. Tokens that the model lacks weigh nothing."""
+    """The ``refund_probability`` of each row of ``checkout_features``. Buckets that the model lacks weigh nothing."""
     measures = ", ".join(
         f"named_struct('feature', '{name}', 'value', {value})"
         for name, value in [(_INTERCEPT, "1D"), *zip(_MEASURES, _MEASURES)]
     )
-    features = f"concat(array({measures}), transform(tokens, token -> named_struct('feature', token, 'value', 1D)))"
-    # The vocabulary size bounds the model, and a decimal sum is the same in any order.
+    # The same bucket that HashingTF gives a number.
+    bucket = f"concat('bucket:', pmod(hash(token), {_BUCKETS}))"
+    features = f"concat(array({measures}), transform(tokens, token -> named_struct('feature', {bucket}, 'value', 1D)))"
+    # The number of buckets bounds the model, and a decimal sum is the same in any order.
     return (
         examples.selectExpr(*ORDER_KEY, "was_refunded", f"inline({features})")
         .join(F.broadcast(model), "feature")
@@ -96,7 +109,8 @@ def backtest(orders: DataFrame, train_before: datetime, model_path: str) -> Scor
     """Learn from the orders before a local time, save the model to a new path, and score the rest with it reloaded."""
     examples = materialize(checkout_features(orders))
     is_earlier = f"local_ts < {dates.wall_clock(train_before)}"
-    model = write_table(train(examples.where(is_earlier)), model_path)
+    weights, fit = train(examples.where(is_earlier))
+    model = write_table(weights, model_path)
     scored = materialize(score(model, examples.where(f"NOT {is_earlier}")))
     labelled = scored.selectExpr("double(was_refunded) AS label", "refund_probability")
     metrics = labelled.agg(
@@ -104,4 +118,5 @@ def backtest(orders: DataFrame, train_before: datetime, model_path: str) -> Scor
     ).first()
     has_both_outcomes = 0 < (metrics.refunded_share or 0) < 1
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="refund_probability")
-    return Scored(scored, {**metrics.asDict(), "roc_area": evaluator.evaluate(labelled) if has_both_outcomes else None})
+    roc_area = evaluator.evaluate(labelled) if has_both_outcomes else None
+    return Scored(scored, {**metrics.asDict(), "roc_area": roc_area, **fit})

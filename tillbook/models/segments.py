@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -16,10 +17,15 @@ from tillbook.functions.columns import named
 from tillbook.functions.sales import clamped_share
 from tillbook.operators.orders import ORDER_KEY, latest_downloads
 
+logger = logging.getLogger(__name__)
+
 FEATURES = ("ln(1 + gross_items)", "ln(1 + line_count)", "discount_share", "shipping_share")
 MODEL_SCHEMA = "segment INT, centre ARRAY<DOUBLE>, means ARRAY<DOUBLE>, deviations ARRAY<DOUBLE>"
 
 _MIN_TASKS, _POINTS_PER_TASK = 4, 1_000_000
+_MAX_ITERATIONS = 300
+# A fit has converged once no centre moves by more than this many standard deviations.
+_TOLERANCE = 0.002
 # Sums of doubles vary in their last digits with the order of addition; rounding makes reruns agree.
 _PLACES = 9
 
@@ -64,9 +70,14 @@ def _centres(points: DataFrame, segments: int, restarts: int) -> list[list[float
         .select(array_to_vector(F.col("point")).alias("features"), "count")
     )
     with cached(laid_out):
-        searches = (KMeans(k=segments, seed=seed, weightCol="count", initSteps=segments) for seed in range(restarts))
+        settings = {"weightCol": "count", "initSteps": segments, "maxIter": _MAX_ITERATIONS, "tol": _TOLERANCE}
+        searches = (KMeans(k=segments, seed=seed, **settings) for seed in range(restarts))
         fits = side_by_side(points.sparkSession, [partial(search.fit, laid_out) for search in searches])
     best = min(fits, key=lambda model: round(model.summary.trainingCost, 3))
+    if best.summary.numIter < _MAX_ITERATIONS:
+        logger.info("the order segments converged in %d iterations", best.summary.numIter)
+    else:
+        logger.warning("the order segments did not converge in %d iterations", best.summary.numIter)
     return [centre.round(_PLACES).tolist() for centre in best.clusterCenters()]
 
 

@@ -10,10 +10,12 @@ from random import Random
 import numpy as np
 import pytest
 
-from tests.building import after, line, lines_of, order, orders_of, payment
+from tests.building import after, line, lines_of, order, orders_of, payment, table
 from tests.comparing import assert_same_rows, rows_of
+from tillbook.common.scratch import materialize
 from tillbook.models import communities, forecasts, recommendations, refund_reasons, refund_risk, segments
 from tillbook.operators.baskets import basket_items
+from tillbook.operators.orders import reported_orders
 from tillbook.plans import inputs, predictions
 
 NEW_YEAR, LATER = datetime(2026, 1, 1), "2026-04-01"
@@ -53,6 +55,18 @@ def test_refund_risk_uses_nothing_from_after_checkout(spark, tmp_path):
     assert all(0 < probability < 1 for probability in risk.values())
 
 
+def test_a_rare_token_counts_beside_thirty_thousand_commoner_ones(spark, tmp_path):
+    refunded = {"refunds": [{"transactions": [payment(10)]}]}
+    wordy = [[" ".join(f"w{word}" for word in range(first, first + 1000))] for first in range(0, 30_000, 1000)]
+    training = baskets(wordy * 3, 0) + baskets(wordy * 3, 100, **refunded) + baskets([["flimsy"]] * 5, 200, **refunded)
+    later = baskets([["flimsy"], [""]], 300, created_at=LATER)
+    documents = materialize(table(spark, "order_docs", training + later))
+    rows, metrics = refund_risk.backtest(reported_orders(documents), NEW_YEAR, f"{tmp_path}/model")
+    risk = dict(rows_of(rows.select("order_id", "refund_probability")))
+    assert risk[300] > risk[301] + 0.02
+    assert metrics["converged"]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_forecasts_hold_their_own_against_the_naive_ones(spark, data_root, scale):
     sample = (spark, str(data_root / scale))
@@ -103,10 +117,19 @@ def test_every_trained_sku_gets_a_full_list_that_later_baskets_do_not_affect(spa
     assert hits == {"hits": 2, "best_seller_hits": 0}
 
 
-def test_segments_are_compact_and_do_not_depend_on_row_order(spark, data_root, tmp_path):
+def test_two_overlapping_baskets_with_a_billion_joint_pairs_are_never_expanded(spark):
+    purchases = ("'north' AS store", "id DIV 50000 AS order_id", "string(id % 50000 + id DIV 50000 * 5000) AS sku")
+    suggested = recommendations.suggest(spark.range(100_000).selectExpr(*purchases))
+    in_both = "count_if(int(suggested_sku) BETWEEN 5000 AND 49999)"
+    assert rows_of(suggested.selectExpr("count(*)", in_both)) == [(5 * 55_000, 5 * 55_000)]
+
+
+def test_segments_are_compact_and_do_not_depend_on_row_order(spark, data_root, tmp_path, caplog):
+    caplog.set_level("INFO", "tillbook")
     orders = inputs.orders(spark, str(data_root / "sf0.01"))
     segmented = segments.segment_orders(orders, f"{tmp_path}/one")
     assert_same_rows(segments.segment_orders(orders.repartition(5), f"{tmp_path}/other"), segmented)
+    assert "segments converged" in caplog.text
     rows = segmented.toArrow().to_pandas()
     points = np.c_[np.log1p(rows.gross_items), np.log1p(rows.line_count), rows.discount_share, rows.shipping_share]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -125,11 +148,19 @@ def test_few_distinct_orders_get_a_segment_each(spark, tmp_path, sizes):
     assert len(set(rows)) == len({segment for _, segment in rows}) == len(sizes)
 
 
-def test_collections_are_recovered_although_a_best_seller_joins_them_all(spark):
+def test_collections_are_recovered_although_a_best_seller_joins_them_all(spark, monkeypatch):
+    mergers, left = communities._mergers, []
+
+    def counted(flows):
+        left.append((found := mergers(flows)).count())
+        return found
+
+    monkeypatch.setattr(communities, "_mergers", counted)
     random = Random(6)
     planted = [[f"{theme} {number}" for number in range(8)] for theme in ("garden", "kitchen", "office", "sport")]
     contents = [random.sample(random.choice(planted), 3) + ["bag"] * (random.random() < 0.2) for _ in range(600)]
     found = communities.sku_communities(basket_items(lines_of(spark, baskets([*contents, ["loner"], ["", None]]))))
+    assert left[-1] == 0 < min(left[:-1])
     members = defaultdict(list)
     for sku, community, size in sorted(rows_of(found.select("sku", "community_sku", "community_size"))):
         members[community, size].append(sku)

@@ -1,4 +1,9 @@
-"""The SKUs to suggest beside each SKU of a store."""
+"""The SKUs to suggest beside each SKU of a store.
+
+No basket is expanded into its pairs. Each basket nominates its best sellers to all of its members, each SKU keeps a
+shortlist of the companions nominated most often, and the joint purchases of those are then counted exactly, in all
+baskets of any size. The work is the number of items times the length of a shortlist.
+"""
 
 from __future__ import annotations
 
@@ -12,17 +17,36 @@ from tillbook.common.scratch import materialize
 from tillbook.functions import dates
 from tillbook.functions.columns import named
 from tillbook.models.outcome import Scored
-from tillbook.operators.baskets import BASKET, SKU, basket_lines, repeated_pairs, sku_counts
+from tillbook.operators.baskets import BASKET, SKU, basket_lines, distinct_baskets, sku_counts
 
 # Store-wide popularity weighs as much as this many purchases made together with the SKU.
 _PRIOR_PURCHASES = 20
+_SHORTLISTED_PER_SUGGESTION = 3
 
 
 def _best_sellers_beside(counts: DataFrame, count: int) -> DataFrame:
     """Each SKU with its store's best sellers, one more than ``count`` in case it is among them."""
     best = top_per_group(counts, ["store"], [F.desc("orders"), "sku"], count + 1, "place")
     shortlists = best.groupBy("store").agg(*named(best="collect_list(struct(sku AS suggested_sku, orders))"))
-    return counts.join(shortlists, "store").selectExpr(*SKU, "inline(best)").where("sku <> suggested_sku")
+    return counts.join(materialize(shortlists), "store").selectExpr(*SKU, "inline(best)").where("sku <> suggested_sku")
+
+
+def _companions(joint: DataFrame, counts: DataFrame, size: int) -> DataFrame:
+    """For each SKU, those of its ``size`` likeliest companions that share two or more baskets with it."""
+    popular_first = [F.desc("orders"), "suggested_sku"]
+    pair = [*SKU, "suggested_sku", "orders"]
+    members = joint.withColumnRenamed("sku", "suggested_sku").select(*BASKET, "suggested_sku")
+    rated = members.join(counts.withColumnRenamed("sku", "suggested_sku"), ["suggested_sku", "store"])
+    nominees = materialize(top_per_group(rated, BASKET, popular_first, size + 1, "place"))
+    votes = joint.join(nominees, BASKET).where("sku <> suggested_sku").groupBy(*pair).agg(*named(votes="sum(copies)"))
+    shortlists = materialize(top_per_group(votes, SKU, [F.desc("votes"), *popular_first], size, "place"))
+    return (
+        joint.join(shortlists, SKU)
+        .join(members, [*BASKET, "suggested_sku"], "left_semi")
+        .groupBy(*pair)
+        .agg(*named(pair_orders="sum(copies)"))
+        .where("pair_orders >= 2")
+    )
 
 
 def _ranked(candidates: DataFrame, merit: str, count: int) -> DataFrame:
@@ -39,16 +63,12 @@ def suggest_best_sellers(items: DataFrame, count: int = 5) -> DataFrame:
 def suggest(items: DataFrame, count: int = 5) -> DataFrame:
     """Rank companions by joint purchases plus a prior from popularity, which also fills the lists of rare SKUs."""
     counts = materialize(sku_counts(items))
-    companions = (
-        repeated_pairs(items)
-        .selectExpr("store", "stack(2, sku_a, sku_b, sku_b, sku_a) AS (sku, suggested_sku)", "pair_orders")
-        .join(counts.withColumnRenamed("sku", "suggested_sku"), ["suggested_sku", "store"])
-    )
+    companions = _companions(distinct_baskets(items), counts, _SHORTLISTED_PER_SUGGESTION * count)
     candidates = (
         union_all([companions, _best_sellers_beside(counts, count).selectExpr("*", "0L AS pair_orders")])
         .groupBy(*SKU, "suggested_sku", "orders")
         .agg(*named(pair_orders="max(pair_orders)"))
-        .join(counts.groupBy("store").agg(*named(purchases="sum(orders)")), "store")
+        .join(materialize(counts.groupBy("store").agg(*named(purchases="sum(orders)"))), "store")
     )
     return _ranked(candidates, f"pair_orders + {_PRIOR_PURCHASES} * orders / purchases", count)
 
@@ -68,6 +88,6 @@ def backtest(lines: DataFrame, train_before: datetime, count: int = 5) -> Scored
     suggestions = materialize(suggest(training, count))
     metrics = {
         "hits": count_hits(suggestions, held_out),
-        "best_seller_hits": count_hits(suggest_best_sellers(training, count), held_out),
+        "best_seller_hits": count_hits(materialize(suggest_best_sellers(training, count)), held_out),
     }
     return Scored(suggestions, metrics)

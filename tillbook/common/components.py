@@ -11,15 +11,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillbook.common.scratch import materialize
+from tillbook.common.scratch import materialize, materialize_alone
 from tillbook.functions.columns import named
 
 
 def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each ``node`` that ``links`` (columns ``a`` and ``b``) join to another, with a ``root`` naming its component.
 
-    Nodes that differ in the non-null ``scope`` columns are different nodes.
+    Nodes that differ in the non-null ``scope`` columns are different nodes. The result is written down, and
+    the tables of the passes are freed.
     """
+    return materialize_alone(links.sparkSession, lambda: _roots(links, scope))
+
+
+def _roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     merges = []
     edges = materialize(links.where("a <> b").select(*scope, "a", "b"))
     while not edges.isEmpty():

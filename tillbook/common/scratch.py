@@ -62,6 +62,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, the written table survives lost executors, lets each reader prune columns,
     and gives the planner a measured size to choose joins by.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. So totals that are
+    joined back on their own key must be materialized, or a hot key stays in one task.
     """
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 

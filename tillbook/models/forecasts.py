@@ -91,7 +91,7 @@ def forecast_sku_demand(lines: DataFrame, period: Period = DEFAULT_PERIOD, weeks
     )
     usual = series.groupBy("store").agg(*named(usual_size="sum(past_units) / sum(past_lines)"))
     line_size = f"(past_units + {PRIOR_LINES} * usual_size) / (past_lines + {PRIOR_LINES})"
-    fitted = series.join(usual, "store").select("*", *named(line_size=line_size))
+    fitted = series.join(materialize(usual), "store").select("*", *named(line_size=line_size))
     trial = fitted.selectExpr("line_size", "trial_rates", "explode(trial_actuals) AS actual")
     misses = {str(decay): f"power(actual - line_size * trial_rates[{place}], 2)" for place, decay in enumerate(DECAYS)}
     trial_errors = list(_total_errors(trial, misses).values())

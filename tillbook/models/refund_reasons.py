@@ -127,7 +127,8 @@ def _classify(notes: DataFrame, reasons: DataFrame) -> DataFrame:
         .agg(*named(reason="max_by(reason, uses)", uses="max(uses)", all_uses="sum(uses)"))
         .where(f"uses >= greatest({_MIN_NOTES}, {_MIN_PURITY} * all_uses)")
     )
-    return union_all([stated, _most_votes(words.join(stated, "wording", "left_anti").join(telling, "word"))])
+    unstated = words.join(stated, "wording", "left_anti")
+    return union_all([stated, _most_votes(unstated.join(materialize(telling), "word"))])
 
 
 def _most_votes(votes: DataFrame) -> DataFrame:

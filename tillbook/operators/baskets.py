@@ -94,7 +94,7 @@ def repeated_pairs(items: DataFrame) -> DataFrame:
     meets away from both homes, and one lookup in the smaller home completes its count.
     """
     joint = distinct_baskets(items)
-    away = joint.join(_homes(joint), SKU).where("order_id <> home.order_id")
+    away = joint.join(materialize(_homes(joint)), SKU).where("order_id <> home.order_id")
     left, right = (away.withColumnsRenamed({"sku": f"sku_{side}", "home": f"home_{side}"}) for side in "ab")
     return (
         _meet_in_basket(left, right.drop("copies"), "sku_b")
@@ -111,11 +111,11 @@ def repeated_pairs(items: DataFrame) -> DataFrame:
 
 def pair_affinity(items: DataFrame) -> DataFrame:
     """The pairs that share at least two baskets, with confidence in both directions and lift."""
-    pairs, counts = repeated_pairs(items), sku_counts(items)
+    pairs, counts = repeated_pairs(items), materialize(sku_counts(items))
     for side in "ab":
         side_counts = counts.withColumnsRenamed({"sku": f"sku_{side}", "orders": f"{side}_orders"})
         pairs = pairs.join(side_counts, [f"sku_{side}", "store"])
-    return pairs.join(basket_counts(items), "store").select(
+    return pairs.join(materialize(basket_counts(items)), "store").select(
         *("store", "sku_a", "sku_b", "pair_orders", "a_orders", "b_orders"),
         *named(
             confidence_a_to_b="pair_orders / a_orders",
@@ -157,7 +157,8 @@ def frequent_bundles(
         )
         found.append(frequent)
         viable = frequent.groupBy("store", "bundle").agg(*named(viable="collect_list(sku)"))
-        growing = extended.join(viable, ["store", "bundle"]).withColumn("rest", F.array_intersect("rest", "viable"))
+        growing = extended.join(materialize(viable), ["store", "bundle"])
+        growing = growing.withColumn("rest", F.array_intersect("rest", "viable"))
     members = {f"sku_{place + 1}": f"get(members, {place})" for place in range(max_size)}
     return (
         union_all(found)
@@ -215,12 +216,12 @@ def copurchase_rank(items: DataFrame, iterations: int = 10, damping: float = 0.8
 
     The network's edges are never built. Each SKU pays into a pool per basket and then draws each
     pool's total, which gives the same scores for work in proportion to the items. A private pool,
-    drawn negatively, takes its own payments out again. Every iteration joins the same table of
-    ties on the same two keys, so Spark shuffles that table twice in all.
+    drawn negatively, takes its own payments out again. Scores are written down after every
+    iteration, so that Spark can split a best seller's ties over many tasks.
     """
     joint = distinct_baskets(items)
     skus = numbered_skus(joint)
-    nodes = materialize(skus.join(skus.groupBy("store").agg(*named(even_share="1 / count(*)")), "store"))
+    nodes = materialize(skus.join(materialize(skus.groupBy("store").agg(*named(even_share="1 / count(*)"))), "store"))
     tie = ("store", "number", "even_share", "1 / weight AS pays")
     shared = joint.join(nodes, SKU).selectExpr(*tie, "order_id AS pool", "false AS is_private", "copies AS draws")
     private = nodes.selectExpr(*tie, "number AS pool", "true AS is_private", "-orders AS draws")
@@ -229,6 +230,6 @@ def copurchase_rank(items: DataFrame, iterations: int = 10, damping: float = 0.8
     for _ in range(iterations):
         pools = ties.join(scores, "number").groupBy(*pool).agg(*named(total="sum(score * pays)"))
         score = f"(1 - {damping}D) * max(even_share) + {damping}D * sum(draws * total)"
-        scores = ties.join(pools, pool).groupBy("number").agg(*named(score=score))
+        scores = materialize(ties.join(pools, pool).groupBy("number").agg(*named(score=score)))
     ranked = nodes.join(neighbour_counts(joint, skus), "number").join(scores, "number")
     return ranked.select("store", "sku", "neighbour_count", "score")

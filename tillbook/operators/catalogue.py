@@ -36,7 +36,7 @@ def label_history(lines: DataFrame) -> DataFrame:
     recency = "struct(staleness, product_title, variant_title)"
     relabelled = labellings.groupBy(*_SKU).agg(*named(pairs="count(*)", latest=f"min({recency})")).where("pairs > 1")
     return (
-        labellings.join(relabelled, _SKU)
+        labellings.join(materialize(relabelled), _SKU)
         .select("*", *named(is_current=f"{recency} = latest"))
         .drop("staleness", "pairs", "latest")
     )
@@ -49,7 +49,7 @@ def _articles(labellings: DataFrame) -> DataFrame:
     """
     titled = labellings.where("sku <> '' AND product_title <> ''")
     hubs = titled.groupBy(*_TITLES).agg(*named(a="min(sku)", skus="count(*)")).where("skus > 1")
-    roots = connected_components(titled.join(hubs, _TITLES).withColumnRenamed("sku", "b"), ["store"])
+    roots = connected_components(titled.join(materialize(hubs), _TITLES).withColumnRenamed("sku", "b"), ["store"])
     members = materialize(
         labellings.groupBy(*_SKU)
         .agg(*named(latest="min(struct(staleness, sku, product_title))"))
@@ -64,7 +64,7 @@ def _articles(labellings: DataFrame) -> DataFrame:
             latest_title="min(latest).product_title",
         )
     )
-    return members.join(groups, ["store", "root"]).drop("root", "latest")
+    return members.join(materialize(groups), ["store", "root"]).drop("root", "latest")
 
 
 def identity_groups(lines: DataFrame) -> DataFrame:

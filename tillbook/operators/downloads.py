@@ -142,7 +142,9 @@ def cursor_chains(responses: DataFrame) -> DataFrame:
     ends = chains.groupBy(*PULL_KEY).agg(
         *named(chain_complete="bool_or(page_number IS NOT NULL AND next_token IS NULL)")
     )
-    return chains.join(ends, PULL_KEY).select(*PULL_KEY, "page_token", "response_id", "page_number", "chain_complete")
+    return chains.join(materialize(ends), PULL_KEY).select(
+        *PULL_KEY, "page_token", "response_id", "page_number", "chain_complete"
+    )
 
 
 def _numbered_ahead(numbered: DataFrame, jumps: DataFrame, distance: int) -> DataFrame:

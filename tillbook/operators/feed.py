@@ -115,7 +115,7 @@ def snapshot_agreement(documents: DataFrame, updates: DataFrame) -> DataFrame:
     END"""
     return (
         version_states(updates)
-        .join(downloads, finest_first(ORDER_KEY), "left")
+        .join(materialize(downloads), finest_first(ORDER_KEY), "left")
         .groupBy(*ORDER_KEY, "fetched_at")
         .agg(*named(said=f"{said} FILTER (WHERE updated_at <= fetched_at)"))
         .select(*ORDER_KEY, *named(verdict=verdict), "fetched_at", "said.update_id")
@@ -148,7 +148,7 @@ def status_transitions(updates: DataFrame) -> DataFrame:
     lower, upper = (f"min(wait) FILTER (WHERE 2 * rows_up_to {test} transitions)" for test in (">=", ">"))
     return (
         _cumulative_counts(moves, keys, "wait")
-        .join(totals, keys)
+        .join(materialize(totals), keys)
         .groupBy(*totals.columns)
         .agg(*named(median_wait_seconds=f"({lower} + {upper}) / 2", max_wait_seconds="max(wait)"))
     )
@@ -215,7 +215,7 @@ def lateness_profile(updates: DataFrame) -> DataFrame:
     p99 = "min(delay) FILTER (WHERE 100 * rows_up_to >= 99 * messages)"
     return (
         _cumulative_counts(messages, ["store"], "delay")
-        .join(totals, "store")
+        .join(materialize(totals), "store")
         .groupBy(*totals.columns)
         .agg(*named(p99_delay_seconds=p99, max_delay_seconds="max(delay)"))
     )

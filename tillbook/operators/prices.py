@@ -107,7 +107,7 @@ def price_elasticity(lines: DataFrame, min_weeks: int = 4, min_spread_percent: i
     markets = points.groupBy(*WEEK_KEY).agg(*named(market_quantity="sum(gross_quantity)"))
     fit = "(ln(gross_quantity / market_quantity), ln(unit_price))"
     return (
-        join_null_safe(points, markets, WEEK_KEY)
+        join_null_safe(points, materialize(markets), WEEK_KEY)
         .groupBy(*SERIES)
         .agg(
             *named(

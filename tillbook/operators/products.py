@@ -49,7 +49,8 @@ def abc_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
         WHEN 100 * (so_far - net_sales) < {b_percent} * total THEN 'B'
         ELSE 'C'
     END"""
-    return join_null_safe(ranked, sold.groupBy(*market).agg(*named(total="sum(net_sales)")), market).select(
+    totals = materialize(sold.groupBy(*market).agg(*named(total="sum(net_sales)")))
+    return join_null_safe(ranked, totals, market).select(
         *sold.columns, "sales_rank", *named(cumulative_share=sales.share("so_far", "total"), abc_class=abc_class)
     )
 
@@ -63,7 +64,7 @@ def variant_refund_rates(lines: DataFrame) -> DataFrame:
         .agg(*named(gross_quantity="sum(gross_quantity)", returned_quantity="sum(gross_quantity - net_quantity)"))
     )
     products = variants.groupBy(*product).agg(*named(sold="sum(gross_quantity)", returned="sum(returned_quantity)"))
-    return variants.join(products, product).select(
+    return variants.join(materialize(products), product).select(
         *variants.columns,
         *named(
             refund_rate="returned_quantity / gross_quantity",

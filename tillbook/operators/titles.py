@@ -53,7 +53,7 @@ def close_titles(titles: DataFrame, bucket_size: int = 64) -> DataFrame:
     open_rows = titles.selectExpr("store", "0L AS bucket", "title", "title AS rest", roles)
     settled = []
     while True:
-        level = materialize(_in_shared_buckets(_cut(open_rows), bucket_size))
+        level = materialize(_in_shared_buckets(materialize(_cut(open_rows)), bucket_size))
         settled.append(level.where("NOT is_crowded"))
         crowded = level.where("is_crowded")
         if crowded.isEmpty():
@@ -83,7 +83,7 @@ def _without_boilerplate(rows: DataFrame) -> DataFrame:
         *named(head=common_start("rest"), tail=common_start("reverse(rest)"), shortest="min(length(rest))")
     )
     middle = "substr(rest, head + 1, length(rest) - least(head + tail, shortest))"
-    return rows.join(margins, _BUCKET).withColumn("rest", F.expr(middle))
+    return rows.join(materialize(margins), _BUCKET).withColumn("rest", F.expr(middle))
 
 
 def _cut(rows: DataFrame) -> DataFrame:
@@ -119,8 +119,7 @@ def _in_shared_buckets(rows: DataFrame, bucket_size: int) -> DataFrame:
         .where("shorter > 0 AND longer > 1")
         .select(*_BUCKET, *named(is_crowded=is_crowded))
     )
-    # Spark's size estimates ignore how cutting multiplies rows, and would have it broadcast them.
-    return rows.join(shared.hint("merge"), _BUCKET)
+    return rows.join(materialize(shared), _BUCKET)
 
 
 def similar_titles(lines: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
@@ -10,6 +11,8 @@ from tests.building import line, order, page_body, response, table
 from tests.comparing import rows_of
 from tillbook.common.frames import small_table
 from tillbook.operators import downloads
+from tillbook.operators.lines import order_lines
+from tillbook.operators.orders import order_facts
 from tillbook.sources import pages
 
 SOUND = [
@@ -32,6 +35,8 @@ CORRUPT = [
     '{"orders": []}]}',
     "{'orders': []}",
     '{"orders": [{"total_price": NaN}]}',
+    '{"orders": [{"total_price": 01.5}]}',
+    '{"orders": [{"total_price": 1.}]}',
     '{"orders": [{"name": "raw\nbreak"}]}',
     '{"orders": {"id": 1}}',
     '{"orders": [7]}',
@@ -56,6 +61,26 @@ def test_corrupt_pages_keep_their_text_and_give_no_document(spark):
     assert Counter(rows_of(documents)) == Counter([(None, None), (1, "5.5"), (1, "10")])
 
 
+@pytest.mark.parametrize("quote", ["", '"'])
+def test_a_number_reads_as_its_text_whether_bare_or_quoted(spark, quote):
+    large, fine, nearly = (f"{quote}{n}{quote}" for n in ("99999999999999.9999", "1.00004999999999999999", "0.299999999999999999e1"))
+    body = f"""{{"orders": [{{"name": "a \\"b\\": 1.5, c", "total_price" : {large},
+        "total_shipping_price_set": {{"shop_money": {{"amount": {fine}}}}},
+        "line_items": [{{"price":{fine},"quantity":{nearly}
+    }}]}}]}}"""
+    facts = order_lines(order_facts(pages.unpack_pages(page_table(spark, [body]))))
+    assert rows_of(facts.select("order_name", "gross_total", "shipping_amount", "unit_price", "gross_quantity")) == [
+        ('a "b": 1.5, c', Decimal("99999999999999.9999"), 1, 1, 2)
+    ]
+
+
+def test_a_shipping_set_counts_only_if_it_is_exactly_one_object(spark):
+    sound = '{"shop_money":{"amount":99999999999999.9999}}'
+    sets = {sound: Decimal("99999999999999.9999"), f"{sound},{{}}": 0, f"{sound}] junk": 0, f"[{sound}]": 0}
+    facts = order_facts(table(spark, "order_docs", [order(total_shipping_price_set=text) for text in sets]))
+    assert dict(rows_of(facts.select("total_shipping_price_set", "shipping_amount"))) == sets
+
+
 @pytest.mark.parametrize("store", ["north", "007", "a/b=c %41", ""])
 def test_landing_changes_neither_store_nor_content(spark, tmp_path, store):
     original = page_table(spark, SOUND + CORRUPT, store)

@@ -41,12 +41,38 @@ def money(text: str) -> str:
     return f"coalesce({readable_money(text)}, CAST(0 AS {MONEY}))"
 
 
+def exchange_rate(text: str) -> str:
+    """The rate rounded half away from zero to 8 places; null if missing, unreadable or from 10^6."""
+    return _number(text, "DECIMAL(14,8)")
+
+
+def sealed_json(text: str) -> str:
+    """JSON text as the first entry of a list whose second is ``{"_seal": ...}``, with its numbers kept as written.
+
+    Spark's parser stops after one value and would not notice junk behind it; ``is_sealed`` does. It also sends a
+    number through a double even where it is asked for text, so those with a fraction or an exponent are quoted
+    first. A quote that follows a letter is never an escaped one, so nothing inside a string is touched.
+    """
+    bare_number = r'("(?<=\w")\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:' + _EXPONENT + r")?)(?=\s*+[,}])"
+    quoted = f"""regexp_replace({text}, r'{bare_number}', '$1"$2"')"""
+    return f"""concat('[', {quoted}, ',{{"_seal":"', {_seal(text)}, '"}}]')"""
+
+
+def is_sealed(entries: str, text: str) -> str:
+    """Whether the list parsed from ``sealed_json(text)`` shows that the text was exactly one JSON value."""
+    return f"(get({entries}, 1)._seal <=> {_seal(text)})"
+
+
+def _seal(text: str) -> str:
+    return f"CAST(xxhash64({text}) AS STRING)"
+
+
 def shop_money(money_set: str) -> str:
     """The text of the amount in the store's currency within a JSON money set; null if it holds none."""
-    # Inside brackets, junk behind the object is a syntax error instead of going unnoticed.
-    schema = "ARRAY<STRUCT<shop_money STRUCT<amount STRING>>>"
-    parsed = f"from_json(concat('[', {money_set}, ']'), '{schema}', map('allowSingleQuotes', 'false'))"
-    return f"get({parsed}, 0).shop_money.amount"
+    schema = "ARRAY<STRUCT<shop_money STRUCT<amount STRING>, _seal STRING>>"
+    parsed = f"from_json({sealed_json(money_set)}, '{schema}', map('allowSingleQuotes', 'false'))"
+    amount = f"if({is_sealed('entries', money_set)}, entries[0].shop_money.amount, NULL)"
+    return f"transform(array({parsed}), entries -> {amount})[0]"
 
 
 def quantity(text: str) -> str:
@@ -68,6 +94,11 @@ def instant(text: str) -> str:
     END AS TIMESTAMP)"""
 
 
+def order_number(name: str) -> str:
+    """The run of up to 18 digits that ends an order's name, or null."""
+    return rf"try_cast(regexp_extract({name}, r'(?<!\d)(\d{{1,18}})\z', 1) AS BIGINT)"
+
+
 def label(text: str) -> str:
     """A product label in which null and empty are the same value."""
     return f"coalesce({text}, '')"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.common.files import Files
 from tillbook.common.frames import small_table, union_all
 from tillbook.functions.columns import named
+from tillbook.functions.values import is_sealed, sealed_json
 from tillbook.schemas import ORDER, list_of
 
 _STRICT_JSON = {
@@ -36,14 +37,12 @@ def pages_of(responses: DataFrame) -> DataFrame:
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add each ``body``'s ``orders``, and ``is_corrupt`` unless it is one JSON object that fits the schema.
 
-    Spark's parser stops after the first JSON value and would not notice junk or a second page
-    behind it. So the body is parsed as the first entry of a list whose second entry must be a seal.
+    Junk or a second page behind the object makes a page corrupt. A JSON number reads as its own text.
     """
-    seal = "CAST(xxhash64(body) AS STRING)"
-    sealed = F.expr(f"""concat('{{"entries":[', body, ',{{"_seal":"', {seal}, '"}}]}}')""")
+    sealed = F.expr(f"""concat('{{"entries":', {sealed_json("body")}, '}}')""")
     is_sound = f"""_parsed.malformed IS NULL
         AND get(_parsed.entries, 0) IS NOT NULL
-        AND get(_parsed.entries, 1)._seal <=> {seal}"""
+        AND {is_sealed("_parsed.entries", "body")}"""
     return (
         pages.withColumn("_parsed", F.from_json(sealed, f"entries {list_of(_PAGE)}, malformed STRING", _STRICT_JSON))
         .select("*", *named(is_corrupt=f"NOT ({is_sound})"))

@@ -63,8 +63,21 @@ def test_a_refund_is_unsettled_until_the_latest_download_shows_a_success(spark):
     failing = [refund(after(days=27).isoformat(), payment(8, status="failure"), payment(8, status="pending"))]
     settled = order(2, fetched_at=after(days=31), refunds=[refund(None, payment(8, status="failure"), payment(8))])
     found = refunds.unsettled_refunds(orders_of(spark, [order(1, refunds=failing), order(2, refunds=failing), settled]))
-    shown = found.select("order_id", "attempts", "is_pending", "amount_owed", "days_open")
-    assert rows_of(shown) == [(1, 2, True, 8, 3)]
+    shown = found.select("order_id", "amount_pending", "amount_failed", "amount_owed", "days_open")
+    assert rows_of(shown) == [(1, 8, 0, 8, 3)]
+
+
+def test_part_paid_refunds_and_orders_without_an_id_are_owed_and_odd_statuses_are_only_unclear(spark):
+    attempts = {
+        1: [payment(3), payment(70, status="PENDING")],
+        2: [payment(70, status="error"), payment(70, status="failure"), payment(30)],
+        3: [payment(5, status="success "), payment(6, status=None), payment(9, kind="void", status="pending")],
+        None: [payment(4, status="failure")],
+    }
+    made = [order(key, refunds=[refund(None, *transactions)]) for key, transactions in attempts.items()]
+    found = refunds.unsettled_refunds(orders_of(spark, [*made, *made, order(None, fetched_at=after(days=40))]))
+    shown = rows_of(found.select("order_id", "amount_paid", "amount_owed", "amount_unclear"))
+    assert sorted(shown, key=repr) == [(1, 3, 70, 0), (2, 30, 40, 0), (3, 0, 0, 11), (None, 0, 4, 0)]
 
 
 def test_double_orders_are_timed_across_a_clock_change(spark):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.common.frames import fill_slots, keep_where
+from tillbook.common.scratch import materialize
 from tillbook.functions import dates, sales
 from tillbook.functions.columns import named
 from tillbook.functions.lists import list_sum, or_empty
@@ -15,6 +16,7 @@ from tillbook.operators.reports import WEEK_KEY
 from tillbook.period import DEFAULT_PERIOD, Period
 
 COHORT_WEEKS = 12
+FAILED_STATUSES = ("failure", "error")
 
 
 def order_refunds(orders: DataFrame) -> DataFrame:
@@ -82,29 +84,44 @@ def money_unit_mismatch(orders: DataFrame) -> DataFrame:
 
 
 def unsettled_refunds(orders: DataFrame) -> DataFrame:
-    """The refunds in each order's latest download for which a payment was tried and none has succeeded.
-
-    Retries repeat an amount, so what is owed is the largest attempt and not their sum.
+    """The refunds on which money is still owed or may be, in each order's latest download and in those without an id.
+
+    - ``amount_pending`` sums the payments that are under way.
+    - ``amount_failed`` is the largest payment that failed, since retries repeat an amount, less what has been paid
+      or is pending.
+    - ``amount_owed`` is those two together.
+    - ``amount_unclear`` sums the payments whose status is null, padded or unknown. No report counts them as paid,
+      but nothing says that they failed, so they are not counted as owed either.
     """
-    tried = "filter(transactions, attempt -> lower(attempt.kind) = 'refund')"
-    waited = dates.micros_between("refunded_at", "fetched_at")
-    latest = orders.groupBy(*ORDER_KEY).agg(*named(fetched_at="max(fetched_at)"))
+
+    def amounts(status_test: str) -> str:
+        chosen = f"lower(attempt.kind) = 'refund' AND (lower(attempt.status) {status_test})"
+        return f"transform(filter(transactions, attempt -> {chosen}), attempt -> greatest({money('attempt.amount')}, 0))"
+
+    def total(status_test: str) -> str:
+        return list_sum(amounts(status_test), sql_type=WIDE_MONEY)
+
+    known = ("success", "pending", *FAILED_STATUSES)
+    largest_failure = f"array_max({amounts(f'IN {FAILED_STATUSES}')})"
+    latest = materialize(orders.groupBy(*ORDER_KEY).agg(*named(last_fetched_at="max(fetched_at)")))
     return (
         order_refunds(orders)
-        .select("*", *named(tried=tried))
-        .where(f"array_size(tried) > 0 AND exists(tried, attempt -> {sales.is_refund_payment('attempt')}) IS NOT TRUE")
+        .select("*", *named(amount_paid=total("= 'success'"), amount_pending=total("= 'pending'")))
+        .select("*", *named(amount_failed=f"greatest({largest_failure} - amount_paid - amount_pending, 0)"))
         .select(
             *(*ORDER_KEY, "fetched_at", "refund_index", "refund_id", "week", "currency"),
+            *("amount_paid", "amount_pending", "amount_failed"),
             *named(
-                attempts="size(tried)",
-                is_pending="exists(tried, attempt -> lower(attempt.status) <=> 'pending')",
-                amount_owed=f"array_max(transform(tried, attempt -> {money('attempt.amount')}))",
-                days_open=f"{waited} DIV {24 * dates.HOUR_MICROS}",
+                amount_owed="amount_pending + amount_failed",
+                amount_unclear=total(f"NOT IN {known} OR attempt.status IS NULL"),
+                days_open=f"{dates.micros_between('refunded_at', 'fetched_at')} DIV {24 * dates.HOUR_MICROS}",
             ),
         )
+        .transform(keep_where, "amount_owed > 0 OR amount_unclear > 0")
         .distinct()
-        .join(latest, [*ORDER_KEY, "fetched_at"], "left_semi")
-        .drop("fetched_at", "refund_index")
+        .join(latest, list(ORDER_KEY), "left")
+        .where("order_id IS NULL OR fetched_at = last_fetched_at")
+        .drop("fetched_at", "last_fetched_at", "refund_index")
     )
 
 

@@ -1,15 +1,32 @@
--- with: downloads, facts, latest_downloads
+-- with: downloads, facts
+WITH current_downloads AS (
+    SELECT * FROM reported
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY store, order_id, if(order_id IS NULL, fetched_at, NULL) ORDER BY fetched_at DESC
+    )
+),
+attempts AS (
+    SELECT doc, refund_number, coalesce(lower(item.status), '') AS status, greatest(amount, 0) AS amount
+    FROM raw_transactions JOIN numbers ON text IS NOT DISTINCT FROM item.amount
+    WHERE lower(item.kind) = 'refund'
+),
+outcomes AS (
+    SELECT
+        doc, refund_number,
+        sum(if(status = 'success', amount, 0)) AS paid,
+        sum(if(status = 'pending', amount, 0)) AS pending,
+        greatest(max(if(status IN ('failure', 'error'), amount, 0)) - paid - pending, 0) AS failed,
+        sum(if(status IN ('success', 'pending', 'failure', 'error'), 0, amount)) AS unclear
+    FROM attempts
+    GROUP BY doc, refund_number
+)
 SELECT
-    store, order_id, refund.id AS refund_id, latest.week, currency,
-    count(*)::INT AS attempts,
-    count(*) FILTER (lower(item.status) = 'pending') > 0 AS is_pending,
-    max(numbers.amount)::DOUBLE AS amount_owed,
+    store, order_id, refund.id AS refund_id, current_downloads.week, currency,
+    paid::DOUBLE AS amount_paid, pending::DOUBLE AS amount_pending, failed::DOUBLE AS amount_failed,
+    (pending + failed)::DOUBLE AS amount_owed, unclear::DOUBLE AS amount_unclear,
     (epoch_us(fetched_at) - epoch_us(times.utc)) // 86400000000 AS days_open
-FROM latest
+FROM current_downloads
 JOIN raw_refunds USING (doc)
-JOIN raw_transactions USING (doc, refund_number)
-JOIN numbers ON numbers.text IS NOT DISTINCT FROM item.amount
+JOIN outcomes USING (doc, refund_number)
 JOIN times ON times.text IS NOT DISTINCT FROM refund.created_at
-WHERE lower(item.kind) = 'refund'
-GROUP BY store, order_id, refund_number, refund_id, latest.week, currency, days_open
-HAVING count(*) FILTER (lower(item.status) = 'success') = 0
+WHERE pending + failed + unclear > 0

@@ -70,8 +70,9 @@ def response(response_id: int, body: str | None, **fields: Any) -> Record:
     return {"response_id": response_id, "body": body, **usual, **fields}
 
 
-def listed(name: str, time_zone: str = "Europe/Paris") -> Record:
-    return {"store": name, "shop_domain": "stores.example", "time_zone": time_zone, "output_name": "weekly"}
+def listed(name: str, time_zone: str = "Europe/Paris", **fields: Any) -> Record:
+    usual = {"shop_domain": "stores.example", "time_zone": time_zone, "output_name": f"{name}_weekly"}
+    return {"store": name, **usual, **fields}
 
 
 def _arrow(name: str, records: Iterable[Record]) -> pa.Table:

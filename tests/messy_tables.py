@@ -155,9 +155,21 @@ class _Inventor(Random):
         rows.append(response(150, page_body({**flawless, "refunds": None}), store=STORES[0]))
         return self.with_copies(rows)
 
+    def quotes(self) -> list[Record]:
+        odd_rates = [None, "", "0", "-1", " 0.5 ", "1e6", "2E-1", "0.000000004", "0.123456785", "n/a"]
+        return [
+            {
+                "rate_id": number,
+                "currency": self.choice(["USD", "USD", "EUR", "eur", "GBP"]),
+                "rate_date": after(weeks=self.choice([-9, 0, 1, 8, 30, 46, 60])).date(),
+                "eur_per_unit": self.mostly(["0.91", "0.87654321", "1.25"], odd_rates, 0.5),
+            }
+            for number in range(60)
+        ]
+
 
 def messy_tables(seed: int) -> dict[str, list[Record]]:
-    """All five input tables."""
+    """All six input tables."""
     inventor = _Inventor(seed)
     zones = ["Pacific/Kiritimati", "America/Los_Angeles", "Mars/Olympus", "Asia/Kathmandu", "UTC", ""]
     ranges = [
@@ -170,9 +182,10 @@ def messy_tables(seed: int) -> dict[str, list[Record]]:
         "order_docs": inventor.downloads(),
         "order_updates": inventor.messages(),
         "order_pages": inventor.responses(),
-        "stores": [*map(listed, STORES, zones), listed("without orders")],
+        "stores": [*map(listed, STORES, zones), listed("without orders", output_name="007_weekly")],
         "export_specs": [
             {"export_id": n, "store": STORES[n % 2], "time_zone": zone, "start_local": start, "end_local": end}
             for n, (zone, start, end) in enumerate(specs)
         ],
+        "exchange_rates": inventor.quotes(),
     }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from random import Random
 
 import pytest
@@ -9,10 +10,11 @@ import pytest
 from tests.building import after, line, message, order, table
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.messy_tables import messy_tables
+from tillbook.common.files import Files
 from tillbook.common.frames import small_table
 from tillbook.jobs.upkeep import CurrentLines, CurrentOrders, CurrentSkuDetail, CurrentSummary, OrderHistory
 from tillbook.operators.versions import download_versions, feed_versions
-from tillbook.sinks.batch_tables import AppendTable, KeyedTable
+from tillbook.sinks.batch_tables import IDS_PER_PARTITION, AppendTable, KeyedTable
 from tillbook.sinks.commits import Commits
 
 
@@ -66,6 +68,36 @@ def test_a_lookup_reads_only_the_range_of_its_keys(spark, setting, tmp_path):
     assert stored.lookup(1, spark.range(0)).isEmpty()
 
 
+def test_a_batch_with_a_very_old_and_a_new_order_reads_and_merges_only_their_partitions(spark, setting, tmp_path):
+    def partitions(files):
+        return {int(re.search(r"part=(\d+)", file)[1]) for file in files}
+
+    setting(IDS_PER_PARTITION, 100)
+    stored = KeyedTable(spark, str(tmp_path), ["id"], sorted_by="id", compact_after=2)
+    stored.replace(0, spark.range(1000).selectExpr("id", "0 AS version"))
+    loaded = set(stored.read().inputFiles())
+    setting(IDS_PER_PARTITION, 7)
+    for batch in range(1, 6):
+        changes = spark.range(3, 1000, 990).selectExpr("id", f"{batch} AS version")
+        found = stored.lookup(batch, changes)
+        assert (partitions(found.inputFiles()), sorted(rows_of(found))) == ({0, 9}, [(3, batch - 1), (993, batch - 1)])
+        stored.replace(batch, changes)
+    files = set(stored.read().inputFiles())
+    assert partitions(files ^ loaded) == {0, 9}
+    # The second merge took only the three small batches, and left the result of the first alone.
+    assert sorted(spark.read.parquet(file).count() for file in files - loaded) == [1, 1, 100, 100]
+    assert dict(rows_of(stored.read().groupBy("version").count())) == {0: 998, 5: 2}
+
+
+def test_finding_the_newest_commit_does_not_go_through_the_earlier_ones(spark, tmp_path, monkeypatch):
+    commits, listed, names_in = Commits(spark, str(tmp_path)), [], Files.names_in
+    for number in range(1, 206):
+        commits.seal(f"{tmp_path}/{number:010d}-batch-00000000", {"batch": number})
+    monkeypatch.setattr(Files, "names_in", lambda *arguments: listed.extend(names := names_in(*arguments)) or names)
+    assert AppendTable(spark, str(tmp_path)).last_batch() == 205
+    assert len(listed) <= 10
+
+
 def test_older_versions_neither_overwrite_nor_revive_and_a_replay_writes_nothing(spark, tmp_path):
     orders = CurrentOrders(spark, str(tmp_path))
     orders.load(0, table(spark, "order_docs", [order(key, fetched_at=after(hours=5)) for key in (1, 2, 3, None)]))

@@ -34,6 +34,27 @@ def test_run_stores_the_result_beside_the_tables_of_the_query(spark, data_dir, t
     assert [spark.read.parquet(f"{tmp_path}/out/{name}").count() for name in ("result", "retained")] == [1, 1]
 
 
+def test_run_takes_another_range_and_zone(spark, tmp_path):
+    documents = [order(1), order(2, created_at="2027-01-03T20:00:00Z")]
+    arguments = ["run", "weekly_summary", "--input", write_tables(tmp_path / "input", {"order_docs": documents})]
+    tokyo = ["--start", "2027-01-01", "--end", "2027-01-04", "--zone", "Asia/Tokyo"]
+    for name, options, week in (("tokyo", tokyo, "2027-01-04"), ("usual", [], "2025-06-02")):
+        assert main([*arguments, *options, "--output", f"{tmp_path}/{name}"]) == 0
+        assert [str(row.week) for row in spark.read.parquet(f"{tmp_path}/{name}/result").collect()] == [week]
+
+
+def test_a_strict_export_of_documents_is_compared_with_a_lenient_one(spark, tmp_path):
+    documents = [order(1), order(2, store="south"), order(3, store="south", created_at=None)]
+    data_dir = write_tables(tmp_path / "input", {"order_docs": documents, "stores": [listed("north"), listed("south")]})
+    arguments = ["export", "--source", "order_docs", "--input", data_dir, "--output"]
+    assert main([*arguments, f"{tmp_path}/lenient"]) == 0
+    assert main([*arguments, f"{tmp_path}/strict", "--strict"]) == SOME_STORES_REFUSED
+    assert [path.name for path in (tmp_path / "strict/reports").iterdir()] == ["north_weekly"]
+    assert main(["compare", f"{tmp_path}/lenient", f"{tmp_path}/strict", "--output", f"{tmp_path}/out"]) == 0
+    changes = spark.read.parquet(f"{tmp_path}/out/changes").collect()
+    assert [(row.store, row.change_kind) for row in changes] == [("south", "removed")] * 5
+
+
 def test_a_used_folder_and_an_unpublished_one_are_refused(data_dir):
     for arguments in (["run", "weekly_summary", "--input", data_dir], ["locate"]):
         with pytest.raises(SystemExit, match="2"):

@@ -13,11 +13,12 @@ from pyspark.errors import AnalysisException
 from tests.building import after, line, listed, order, page_body, response, table, write_tables
 from tests.comparing import assert_same_rows, rows_of
 from tillbook import DEFAULT_PERIOD, build_reports
+from tillbook.common.files import Files
 from tillbook.jobs import cleaning
 from tillbook.jobs.export import Export, export_documents, export_download, export_with_quarantine
 from tillbook.jobs.spec_export import export_by_spec
 from tillbook.operators.reports import control_totals
-from tillbook.plans.exports import export_store_reports
+from tillbook.plans.exports import export_store_reports, resume_store_exports
 from tillbook.schemas import REPORTS
 from tillbook.sinks.report_folder import ReportFolder
 
@@ -72,6 +73,7 @@ def test_quarantine_keeps_the_raw_page_and_the_whole_document(spark, tmp_path):
     assert rows_of(pages.select("response_id", "raw_text")) == [(1, download[0]["body"])]
     assert rows_of(documents.select("id", "reason", "line_items.sku")) == [(2, "bad_created_at", ["TEE"])]
     assert published_orders(folder) == [("north", 1)]
+    assert outcome.left_out == {"north": {"bad_created_at": 1, "corrupt_page": 1}}
 
 
 def test_a_rerun_replaces_a_store_even_with_nothing_and_touches_no_other(spark, tmp_path):
@@ -80,14 +82,56 @@ def test_a_rerun_replaces_a_store_even_with_nothing_and_touches_no_other(spark,
     export_documents(documents, folder, Export(["north", "south"]))
     north_files = files_of(folder, "north")
     rerun = Export(["south"], replace(DEFAULT_PERIOD, start=datetime(2026, 3, 1)))
-    export_documents(documents, folder, rerun)
-    first_rerun = folder.newest_commit().path
-    export_documents(documents, folder, rerun)
+    for _ in range(2):
+        export_documents(documents, folder, rerun)
     assert files_of(folder, "north") == north_files
-    assert folder.superseded() == [first_rerun]
+    assert [spark.read.parquet(f"{archive}/order_audit").count() for archive in folder.superseded()] == [1, 0]
     for report in REPORTS:
         assert rows_of(folder.read(report).select("store")) == [("north",)]
-        assert spark.read.parquet(folder.locations(report)["south"]).columns == list(REPORTS[report])
+        assert rows_of(spark.read.parquet(f"{tmp_path}/reports/*/{report}").select("store")) == [("north",)]
+        assert spark.read.parquet(f"{tmp_path}/reports/south/{report}").columns == list(REPORTS[report])
+
+
+def test_output_names_label_the_places_and_each_commit_records_what_it_left_out_or_refused(spark, tmp_path):
+    made = [order(1), order(2, store="south"), order(3, store="south", created_at="?"), order(4, store="east")]
+    documents, folder = table(spark, "order_docs", made), ReportFolder(spark, str(tmp_path))
+    names = {"north": "../n*", "south": "_s", "east": "same", "west": "same"}
+    export_documents(documents, folder, Export(list(names), output_names=names))
+    record = folder.newest_commit().record
+    assert record["left_out"] == {"south": {"bad_created_at": 1}}
+    assert record["failed"] == {"east": {"name_clash": 1}, "west": {"name_clash": 1}}
+    assert sorted(path.name for path in (tmp_path / "reports").iterdir()) == ["%2E.%2Fn%2A", "%5Fs"]
+
+    renamed = Export(["north", "south"], output_names=names | {"north": "new"})
+    assert export_documents(documents, folder, renamed, strict=True).failed == {"south": {"bad_created_at": 1}}
+    assert sorted(path.name for path in (tmp_path / "reports").iterdir()) == ["%5Fs", "new"]
+    assert published_orders(folder) == [("north", 1), ("south", 2)]
+    with pytest.raises(ValueError, match="share one place"):
+        export_documents(documents, folder, Export(["east"], output_names={"east": "new"}))
+
+
+def test_a_commit_whose_moves_were_interrupted_is_read_whole_and_completed_by_the_next_export(spark, tmp_path, monkeypatch):
+    def documents(order_id):
+        return table(spark, "order_docs", [order(order_id, store=store) for store in export.stores])
+
+    def failing_move(files, source, target):
+        if target.endswith("reports/south"):
+            raise OSError("storage is down")
+        move(files, source, target)
+
+    folder, export, move = ReportFolder(spark, str(tmp_path)), Export(["north", "south"], name="second"), Files.move
+    export_documents(documents(1), folder, replace(export, name="first"))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="storage is down"):
+        patch.setattr(Files, "move", failing_move)
+        export_documents(documents(2), folder, export)
+    assert published_orders(folder) == [("north", 2), ("south", 2)]
+    assert export_documents(documents(2), folder, export).written == []
+    assert rows_of(spark.read.parquet(f"{tmp_path}/reports/*/order_audit").select("order_id")) == [(2,), (2,)]
+
+
+def test_a_run_that_finishes_no_store_still_counts(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"order_docs": [order()], "stores": [listed("north"), listed("south")]})
+    assert dict(rows_of(resume_store_exports(spark, data_dir).select("store", "finished_in_run"))) == {"north": 2, "south": 2}
 
 
 def test_a_stopped_export_shows_nothing_half_written_and_resumes_where_it_stopped(spark, tmp_path, monkeypatch):

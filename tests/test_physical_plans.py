@@ -7,10 +7,11 @@ import re
 import pytest
 
 from tests.comparing import plan_of
-from tillbook.common.scratch import materialize, scratch_folder, scratch_scope
+from tillbook.common.scratch import materialize, materialize_alone, scratch_folder, scratch_scope
 from tillbook.operators import reports
 from tillbook.operators.orders import latest_downloads
-from tillbook.plans import finance, inputs, trends
+from tillbook.plans import finance, inputs, steps, trends
+from tillbook.plans.reports import column_width_profile
 from tillbook.sources.pages import pages_of, unpack_pages
 
 
@@ -75,6 +76,11 @@ def test_derived_reports_need_one_scan_and_no_join(sample, query):
     assert not re.search("Join|Cartesian", plan)
 
 
+@pytest.mark.parametrize(("query", "scans"), [(column_width_profile, 2), (steps.empty_input_reports, 1)])
+def test_questions_about_all_five_reports_do_not_build_them_all(sample, query, scans):
+    assert plan_of(query(*sample)).count("order_docs.parquet") == scans
+
+
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark, setting, tmp_path):
     setting("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     setting("spark.checkpoint.dir", tmp_path)
@@ -92,6 +98,8 @@ def test_a_scratch_scope_removes_what_it_made_and_nothing_else(spark, setting, t
         assert set(tmp_path.iterdir()) > before
     assert set(tmp_path.iterdir()) == before
     assert outside.count() == 5
+    assert materialize_alone(spark, lambda: materialize(materialize(outside))).count() == 5
+    assert len(set(tmp_path.iterdir()) - before) == 1
 
 
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):

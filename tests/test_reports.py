@@ -14,8 +14,8 @@ from tests.comparing import assert_same_rows, rows_of
 from tillbook import Period, build_reports
 from tillbook.common.frames import small_table
 from tillbook.common.scratch import materialize
+from tillbook.jobs.cleaning import list_invalid
 from tillbook.operators import reports, widths
-from tillbook.operators.quality import log_invalid_documents
 from tillbook.schemas import REPORTS
 from tillbook.sources.pages import page_content, unpack_pages
 
@@ -173,13 +173,15 @@ def test_a_wholesale_order_finds_the_refunds_of_each_of_its_many_lines(spark):
     assert dict(rows_of(audit.select("line_item_id", "refunded_quantity"))) == expected
 
 
-def test_invalid_documents_are_named_in_the_log(spark, caplog):
+def test_invalid_documents_are_listed_and_counted_in_the_log(spark, caplog, tmp_path):
     faulty = [order(1, created_at=None), order(2, line_items=[line(quantity="many")], store="south"), order(3)]
-    log_invalid_documents(table(spark, "order_docs", faulty))
-    assert caplog.messages == [
-        "1 documents left out as bad_line_quantity, in south",
-        "1 documents left out as missing_created_at, in north",
+    list_invalid(table(spark, "order_docs", []), f"{tmp_path}/none")
+    list_invalid(table(spark, "order_docs", faulty), f"{tmp_path}/some")
+    assert sorted(rows_of(spark.read.parquet(f"{tmp_path}/some").drop("fetched_at"))) == [
+        ("north", 1, "missing_created_at"),
+        ("south", 2, "bad_line_quantity"),
     ]
+    assert caplog.messages == [f"2 invalid documents are left out; they are listed in {tmp_path}/some"]
 
 
 def test_longest_values_of_any_table(spark):

@@ -70,6 +70,8 @@ def test_a_response_is_ingested_once_and_its_faults_are_set_aside(spark, tmp_pat
     assert deliver(job, again, "order_rows", "line_rows", source="order_pages") == [(2, 2)]
     assert rows_of(job.corrupt_pages.read().select("raw_text")) == [("<html>",)]
     assert rows_of(job.invalid_documents.read().select("id", "reason")) == [(2, "missing_created_at")]
+    spent, current = sorted(map(str, (tmp_path / "job/journal").glob("0*")))
+    assert spent in job.superseded() and current not in job.superseded()
 
 
 def test_a_replayed_job_carries_on_from_its_inbox_and_is_not_replayed_twice(spark, tmp_path, deliver):

@@ -8,19 +8,19 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict
-from datetime import date, datetime, time
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.common.files import Files
-from tillbook.jobs import export
-from tillbook.operators.quality import log_invalid_documents
-from tillbook.period import DEFAULT_PERIOD, Period
+from tillbook.jobs import export, follow_up
+from tillbook.period import DEFAULT_PERIOD, Period, end_time
+from tillbook.plans import inputs
 from tillbook.plans.catalog import all_queries
 from tillbook.schemas import REPORTS
 from tillbook.sinks.report_folder import FORMAT_OPTIONS, ReportFolder
 from tillbook.sources.pages import read_landed_pages
-from tillbook.sources.tables import read_table, store_names
+from tillbook.sources.tables import output_names, read_table, store_names
 
 # Apart from 1, which Python gives for a crash, and 2, which argparse gives for bad arguments.
 SOME_STORES_REFUSED = 3
@@ -35,6 +35,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     for name, command, describe in (
         ("export", _export, _describe_export),
         ("locate", _locate, _describe_folder),
+        ("compare", _compare, _describe_compare),
         ("run", _run, _describe_run),
         ("list", _list, None),
     ):
@@ -50,12 +51,17 @@ def _session() -> SparkSession:
     return SparkSession.builder.appName("tillbook").getOrCreate()
 
 
-def _end_time(text: str) -> datetime:
-    """A bare date stands for that day's last second."""
+def _describe_period(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--start", type=datetime.fromisoformat, default=DEFAULT_PERIOD.start, help="local, inclusive")
+    options.add_argument("--end", type=end_time, default=DEFAULT_PERIOD.end, help="local, inclusive")
+    options.add_argument("--zone", default=DEFAULT_PERIOD.zone, help="IANA zone (default: %(default)s)")
+
+
+def _period(arguments: argparse.Namespace) -> Period:
     try:
-        return datetime.combine(date.fromisoformat(text), time(23, 59, 59))
-    except ValueError:
-        return datetime.fromisoformat(text)
+        return Period(arguments.start, arguments.end, arguments.zone)
+    except ValueError as error:
+        return arguments.refuse(str(error))
 
 
 def _describe_folder(options: argparse.ArgumentParser) -> None:
@@ -73,9 +79,8 @@ def _describe_export(options: argparse.ArgumentParser) -> None:
     _describe_folder(options)
     options.add_argument("--format", choices=FORMAT_OPTIONS, help="default: that of earlier exports, or parquet")
     options.add_argument("--stores", nargs="+", help="default: the stores table, or all stores with landed pages")
-    options.add_argument("--start", type=datetime.fromisoformat, default=DEFAULT_PERIOD.start, help="local, inclusive")
-    options.add_argument("--end", type=_end_time, default=DEFAULT_PERIOD.end, help="local, inclusive")
-    options.add_argument("--zone", default=DEFAULT_PERIOD.zone, help="IANA zone (default: %(default)s)")
+    _describe_period(options)
+    options.add_argument("--strict", action="store_true", help="with order_docs, refuse stores with invalid documents")
     options.add_argument("--quarantine", action="store_true", help="set faulty pages aside and refuse no store")
     options.add_argument("--name", help="resume the export of this name, skipping the stores that it finished")
     options.add_argument("--wave-starts", nargs="+", default=(), metavar="STORE", help="publish in several waves")
@@ -84,18 +89,16 @@ def _describe_export(options: argparse.ArgumentParser) -> None:
 def _export(arguments: argparse.Namespace) -> int:
     """Publish five reports per store. The exit status is 3 if a store was refused."""
     if arguments.quarantine and arguments.source == "order_docs":
-        arguments.refuse("--quarantine applies to pages; invalid order_docs are logged and left out")
-    try:
-        period = Period(arguments.start, arguments.end, arguments.zone)
-    except ValueError as error:
-        arguments.refuse(str(error))
+        arguments.refuse("--quarantine applies to pages; invalid order_docs are counted and left out")
+    if arguments.quarantine and arguments.strict:
+        arguments.refuse("--quarantine and --strict exclude each other")
+    period = _period(arguments)
     spark = _session()
-    rows, stores = _export_input(spark, arguments)
-    job = export.Export(stores, period, arguments.name, arguments.wave_starts)
+    rows, names = _export_input(spark, arguments)
+    job = export.Export(arguments.stores or list(names), period, arguments.name, arguments.wave_starts, names)
     folder = ReportFolder(spark, arguments.output, arguments.format)
     if arguments.source == "order_docs":
-        log_invalid_documents(rows)
-        outcome = export.export_documents(rows, folder, job)
+        outcome = export.export_documents(rows, folder, job, arguments.strict)
     elif arguments.quarantine:
         outcome = export.export_with_quarantine(rows, folder, job)
     else:
@@ -104,12 +107,28 @@ def _export(arguments: argparse.Namespace) -> int:
     return SOME_STORES_REFUSED if outcome.failed else 0
 
 
-def _export_input(spark: SparkSession, arguments: argparse.Namespace) -> tuple[DataFrame, list[str]]:
+def _export_input(spark: SparkSession, arguments: argparse.Namespace) -> tuple[DataFrame, dict[str, str]]:
+    """The rows to export, and each known store's output name. Landed pages come without such names."""
     if arguments.source.startswith("page-"):
         pages = read_landed_pages(spark, arguments.input, page_per_file=arguments.source == "page-files")
-        return pages, arguments.stores or store_names(pages)
-    stores = arguments.stores or store_names(read_table(spark, arguments.input, "stores"))
-    return read_table(spark, arguments.input, arguments.source), stores
+        return pages, {store: store for store in arguments.stores or store_names(pages)}
+    return read_table(spark, arguments.input, arguments.source), output_names(inputs.stores(spark, arguments.input))
+
+
+def _describe_compare(options: argparse.ArgumentParser) -> None:
+    options.add_argument("earlier", help="a folder of published reports")
+    options.add_argument("later", help="another one")
+    options.add_argument("--output", required=True, help="a new folder for the differing rows and their summary")
+
+
+def _compare(arguments: argparse.Namespace) -> int:
+    """List the report rows that differ between two published exports."""
+    folders = [ReportFolder(_session(), path) for path in (arguments.earlier, arguments.later)]
+    for folder in folders:
+        if not folder.published():
+            arguments.refuse(f"nothing has been published to {folder.path}")
+    follow_up.compare_exports(*folders, arguments.output).write.parquet(f"{arguments.output}/changes")
+    return 0
 
 
 def _locate(arguments: argparse.Namespace) -> int:
@@ -127,16 +146,19 @@ def _describe_run(options: argparse.ArgumentParser) -> None:
     options.add_argument("query", help="a name from 'tillbook list'")
     options.add_argument("--input", required=True, help="the folder of the input tables")
     options.add_argument("--output", help="a new folder for the result and any tables that the query keeps")
+    _describe_period(options)
 
 
 def _run(arguments: argparse.Namespace) -> int:
     """Run a ready-made query, and store its result or show its first rows."""
     query = all_queries().get(arguments.query) or arguments.refuse(f"no query is named {arguments.query!r}")
     keeps_tables = "output" in inspect.signature(query).parameters
+    period = _period(arguments)
     spark = _session()
     if arguments.output and Files(spark, arguments.output).names_in(arguments.output):
         arguments.refuse(f"{arguments.output} is not empty")
-    result = query(spark, arguments.input, **({"output": arguments.output} if keeps_tables else {}))
+    with inputs.reporting_on(spark, period):
+        result = query(spark, arguments.input, **({"output": arguments.output} if keeps_tables else {}))
     if arguments.output:
         result.write.parquet(f"{arguments.output}/result")
     else:

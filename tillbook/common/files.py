@@ -46,6 +46,12 @@ class Files:
         if self.exists(path) or not self._fs.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
+    def move(self, source: str, target: str) -> None:
+        """Move a file or folder to a path that is free, making its parents if need be."""
+        self._fs.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"cannot move {source} to {target}")
+
     def temporary_folder(self, parent: str) -> tuple[str, Callable[[], object]]:
         """Make a folder with a new name that goes away with the application, and a function that removes it sooner."""
         folder = f"{parent.rstrip('/')}/tillbook-{uuid.uuid4().hex}"

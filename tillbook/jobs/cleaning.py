@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from tillbook.common.actions import side_by_side
 from tillbook.common.frames import union_all
-from tillbook.common.scratch import materialize, scratch_scope, write_table
+from tillbook.common.scratch import write_table
 from tillbook.functions.columns import named
 from tillbook.operators.orders import latest_downloads, reported_documents, reported_orders
 from tillbook.operators.quality import invalid_documents, valid_documents
@@ -17,18 +18,20 @@ from tillbook.period import DEFAULT_PERIOD, Period
 from tillbook.schemas import ORDER
 from tillbook.sources.pages import PageContent, page_content, unpack_pages
 
+logger = logging.getLogger(__name__)
+
 
 def _write_tables(path: str, **tables: DataFrame) -> list[DataFrame]:
     spark = next(iter(tables.values())).sparkSession
     return side_by_side(spark, [partial(write_table, rows, f"{path}/{name}") for name, rows in tables.items()])
 
 
-@scratch_scope()
 def load_pages(pages: DataFrame, path: str) -> PageContent:
-    """Write the nested ``documents`` of landed pages, and their ``corrupt_pages``."""
-    content = page_content(materialize(unpack_pages(pages)))
-    documents = content.documents.selectExpr("store", *ORDER)
-    return PageContent(*_write_tables(path, documents=documents, corrupt_pages=content.corrupt_pages))
+    """Write the nested documents of landed pages to ``is_corrupt=false``, and the corrupt pages beside them, in one pass."""
+    unpacked = unpack_pages(pages)
+    unpacked.write.partitionBy("is_corrupt").parquet(path)
+    content = page_content(pages.sparkSession.read.schema(unpacked.schema).parquet(path))
+    return content._replace(documents=content.documents.selectExpr("store", *ORDER))
 
 
 def quarantine_invalid(documents: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
@@ -37,6 +40,15 @@ def quarantine_invalid(documents: DataFrame, path: str) -> tuple[DataFrame, Data
     return clean, quarantine
 
 
+def list_invalid(documents: DataFrame, path: str) -> None:
+    """Write which documents the reports leave out as invalid, and why. Only times and quantities are read for it."""
+    found = Observation()
+    listed = invalid_documents(documents).selectExpr("store", "id AS order_id", "fetched_at", "reason")
+    listed.observe(found, *named(documents="count(*)")).write.parquet(path)
+    if count := found.get.get("documents"):
+        logger.warning("%d invalid documents are left out; they are listed in %s", count, path)
+
+
 def deduplicate(documents: DataFrame, path: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Write the latest reported download of each order. Documents without an id cannot be matched and all stay."""
     reported = reported_documents(documents, period).selectExpr(*documents.columns, "order_id")

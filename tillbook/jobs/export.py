@@ -7,8 +7,9 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -26,7 +27,7 @@ from tillbook.sources.pages import PageContent, page_content, pages_of, unpack_p
 
 logger = logging.getLogger(__name__)
 
-# For each store that is refused, how often each cause occurs.
+# For each store that has faults, how often each cause occurs.
 Faults = Mapping[str, Mapping[str, int]]
 
 
@@ -37,12 +38,14 @@ class Export:
     ``name`` makes the export resumable: a store that is published under this name and period is not
     written again. ``wave_starts`` are store names at which a new wave begins. Each wave is published
     on its own, so a stop loses one wave's work at most; each also costs a pass over the input.
+    ``output_names`` label the places of the stores' reports. Stores that share one are never published.
     """
 
     stores: Sequence[str]
     period: Period = DEFAULT_PERIOD
     name: str | None = None
     wave_starts: Sequence[str] = ()
+    output_names: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def identity(self) -> dict[str, str | None]:
@@ -52,9 +55,14 @@ class Export:
     def unfinished(self, folder: ReportFolder) -> list[str]:
         """The stores that ``folder`` does not yet hold from this export."""
         published = folder.published() if self.name else {}
-        finished = {store for store, commit in published.items() if commit.record["export"] == self.identity}
+        finished = {store for store, entry in published.items() if entry["export"] == self.identity}
         return sorted(set(self.stores) - finished)
 
+    def name_clashes(self) -> Faults:
+        """The stores whose output name is also another's."""
+        uses = Counter(self.output_names.values())
+        return {store: {"name_clash": 1} for store, name in self.output_names.items() if uses[name] > 1}
+
     def waves(self, stores: Sequence[str]) -> list[list[str]]:
         """``stores``, divided at ``wave_starts``."""
         waves: dict[int, list[str]] = {}
@@ -65,34 +73,22 @@ class Export:
 
 @dataclass(frozen=True)
 class Outcome:
-    """What one run did with each store."""
+    """What one run did with each store. ``left_out`` counts the faults that did not stop a store."""
 
     written: list[str]
     already_finished: list[str]
     failed: Faults
+    left_out: Faults
     quarantine: str | None = None
 
 
-def export_documents(
-    documents: DataFrame, folder: ReportFolder, export: Export, faults: Faults | None = None
-) -> Outcome:
-    """Publish the reports of the valid documents. Stores in ``faults`` keep their earlier output."""
-    unfinished = export.unfinished(folder)
-    failed = {store: faults[store] for store in unfinished if faults and store in faults}
-    for store, causes in failed.items():
-        logger.warning("%s is not exported: %s", store, dict(causes))
-    pending = [store for store in unfinished if store not in failed]
-    run = folder.next_run()
-    for wave in export.waves(pending):
-        reports = build_reports(documents.where(F.col("store").isin(wave)), export.period)
-        # Only aggregates are cached. Each report reads its own few columns of the documents, which
-        # costs less than keeping all of them on the executors.
-        with cached(reports["weekly_summary"]) as summary, cached(reports["sku_weekly_detail"]) as detail:
-            reports["reconciliation"] = reconcile(summary, detail)
-            folder.publish(reports, wave, run, export=export.identity, failed=failed)
-    if failed and not pending:
-        folder.publish({}, [], run, export=export.identity, failed=failed)
-    return Outcome(pending, sorted(set(export.stores) - set(unfinished)), failed)
+def export_documents(documents: DataFrame, folder: ReportFolder, export: Export, strict: bool = False) -> Outcome:
+    """Publish the reports of the valid documents, and record how many invalid ones of any date were left out.
+
+    With ``strict``, a store that has one is refused instead, and keeps its earlier output.
+    """
+    faults = _tally(_causes(documents.where(F.col("store").isin(export.unfinished(folder)))))
+    return _publish(documents, folder, export, faults, strict)
 
 
 @scratch_scope()
@@ -104,17 +100,11 @@ def export_download(download: DataFrame, folder: ReportFolder, export: Export) -
     """
     download = download.where(F.col("store").isin(export.unfinished(folder)))
     content = _read_once(download)
-    faults = [
-        content.corrupt_pages.selectExpr("store", "'corrupt_page' AS cause"),
-        invalid_documents(content.documents).selectExpr("store", "reason AS cause"),
-    ]
+    faults = _page_causes(content)
     if _is_raw(download):
         incomplete = pull_completeness(download).where("NOT is_complete")
-        faults.append(incomplete.selectExpr("store", "'incomplete_pull' AS cause"))
-    by_store: dict[str, dict[str, int]] = {}
-    for store, cause, count in sorted(union_all(faults).groupBy("store", "cause").count().collect()):
-        by_store.setdefault(store, {})[cause] = count
-    return export_documents(content.documents, folder, export, by_store)
+        faults = union_all([faults, incomplete.selectExpr("store", "'incomplete_pull' AS cause")])
+    return _publish(content.documents, folder, export, _tally(faults), strict=True)
 
 
 @scratch_scope()
@@ -125,7 +115,49 @@ def export_with_quarantine(download: DataFrame, folder: ReportFolder, export: Ex
     set_aside = {"corrupt_pages": content.corrupt_pages, "invalid_documents": invalid_documents(content.documents)}
     writes = [partial(rows.write.parquet, f"{quarantine}/{name}") for name, rows in set_aside.items()]
     side_by_side(download.sparkSession, writes)
-    return replace(export_documents(content.documents, folder, export), quarantine=quarantine)
+    outcome = _publish(content.documents, folder, export, _tally(_page_causes(content)), strict=False)
+    return replace(outcome, quarantine=quarantine)
+
+
+def _publish(documents: DataFrame, folder: ReportFolder, export: Export, faults: Faults, strict: bool) -> Outcome:
+    folder.finish_moves()
+    unfinished, clashes = export.unfinished(folder), export.name_clashes()
+    refused = [store for store in unfinished if store in clashes or (strict and store in faults)]
+    failed = {store: {**clashes.get(store, {}), **faults.get(store, {})} for store in refused}
+    pending = [store for store in unfinished if store not in failed]
+    left_out = {store: faults[store] for store in pending if store in faults}
+    for store, causes in failed.items():
+        logger.warning("%s is not exported: %s", store, causes)
+    for store, causes in left_out.items():
+        logger.warning("%s is exported without: %s", store, causes)
+    if unfinished:
+        run = folder.begin_run()
+        publish = partial(folder.publish, run=run, labels=export.output_names, export=export.identity, failed=failed)
+        for wave in export.waves(pending):
+            reports = build_reports(documents.where(F.col("store").isin(wave)), export.period)
+            # Only aggregates are cached. Each report reads its own few columns of the documents, which
+            # costs less than keeping all of them on the executors.
+            with cached(reports["weekly_summary"]) as summary, cached(reports["sku_weekly_detail"]) as detail:
+                reports["reconciliation"] = reconcile(summary, detail)
+                publish(reports, wave, left_out={store: left_out[store] for store in wave if store in left_out})
+        if not pending:
+            publish({}, [], left_out={})
+    return Outcome(pending, sorted(set(export.stores) - set(unfinished)), failed, left_out)
+
+
+def _causes(documents: DataFrame) -> DataFrame:
+    return invalid_documents(documents).selectExpr("store", "reason AS cause")
+
+
+def _page_causes(content: PageContent) -> DataFrame:
+    return union_all([content.corrupt_pages.selectExpr("store", "'corrupt_page' AS cause"), _causes(content.documents)])
+
+
+def _tally(causes: DataFrame) -> Faults:
+    by_store: dict[str, dict[str, int]] = {}
+    for store, cause, count in sorted(causes.groupBy("store", "cause").count().collect()):
+        by_store.setdefault(store, {})[cause] = count
+    return by_store
 
 
 def _is_raw(download: DataFrame) -> bool:

@@ -16,7 +16,7 @@ from tillbook.operators.orders import ORDER_KEY
 from tillbook.operators.versions import download_versions, version_facts
 from tillbook.period import DEFAULT_PERIOD, Period
 from tillbook.schemas import REPORTS
-from tillbook.sinks.batch_tables import COMPACT_AFTER, AppendTable, KeyedTable, having_keys
+from tillbook.sinks.batch_tables import AppendTable, KeyedTable
 
 
 def _is_due(batch: int, source: AppendTable, derived: AppendTable) -> bool:
@@ -39,6 +39,7 @@ class CurrentOrders:
         self.without_id.append(batch, documents.where("id IS NULL"))
         self.apply(batch, download_versions(documents))
 
+    @scratch_scope()
     def apply(self, batch: int, versions: DataFrame) -> None:
         """Insert, replace and delete orders, given rows of ``download_versions`` or ``feed_versions``."""
         self.table.replace(batch, self.table.newer(batch, versions))
@@ -57,6 +58,7 @@ class CurrentLines:
         self.table = KeyedTable(spark, f"{path}/lines", ORDER_KEY, sorted_by="order_id")
         self.period = period
 
+    @scratch_scope()
     def apply(self, batch: int, versions: DataFrame) -> None:
         """Replace the lines of the orders for which ``versions`` brings something newer."""
         winners = self.table.newer(batch, versions.withColumnRenamed("id", "order_id"))
@@ -115,6 +117,7 @@ class CurrentSummary:
         self.table = KeyedTable(spark, f"{path}/weekly_summary", reports.WEEK_KEY, sorted_by="week")
         self.period = period
 
+    @scratch_scope()
     def apply(self, batch: int, versions: DataFrame) -> None:
         """Add the figures of the versions that win, and take back those of the versions that they displace."""
         if not _is_due(batch, self.orders, self.table):
@@ -139,8 +142,8 @@ class OrderHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.states = AppendTable(spark, f"{path}/states", sorted_by="order_id", compact_after=COMPACT_AFTER)
-        self.table = KeyedTable(spark, f"{path}/periods", ORDER_KEY)
+        self.states = AppendTable(spark, f"{path}/states", sorted_by="order_id")
+        self.table = KeyedTable(spark, f"{path}/periods", ORDER_KEY, sorted_by="order_id")
 
     @scratch_scope()
     def apply(self, batch: int, updates: DataFrame) -> None:
@@ -148,7 +151,7 @@ class OrderHistory:
         if not _is_due(batch, self.states, self.table):
             return
         self.states.append(batch, feed.version_states(updates))
-        touched = having_keys(self.states.read(), self.states.written(batch), ORDER_KEY, "order_id")
+        touched = self.states.matching(self.states.written(batch), ORDER_KEY)
         self.table.replace(batch, feed.state_periods(touched))
 
     def read(self) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from tillbook.common.frames import keep_where
@@ -12,12 +10,10 @@ from tillbook.common.scratch import materialize
 from tillbook.functions import dates
 from tillbook.functions.columns import named
 from tillbook.functions.lists import joined_lists, or_empty
-from tillbook.functions.values import readable_money
+from tillbook.functions.values import order_number, readable_money
 from tillbook.operators.orders import AMOUNT_FIELDS, parse_documents
 from tillbook.period import DEFAULT_PERIOD, Period
 
-logger = logging.getLogger(__name__)
-
 CLOSING_DELAYS = (7, 30, 60, 90)
 
 _FAULT_COLUMNS = ("invalid_reason AS reason", "bad_line_quantities", "bad_refund_quantities")
@@ -36,16 +32,6 @@ def invalid_documents(documents: DataFrame) -> DataFrame:
     return invalid.selectExpr(*documents.columns, *_FAULT_COLUMNS)
 
 
-def log_invalid_documents(documents: DataFrame) -> None:
-    """Warn of the documents that reports leave out as invalid, with one line per reason.
-
-    This is a pass of its own, over the creation time and the quantities only.
-    """
-    found = named(documents="count(*)", stores="sort_array(collect_set(store))")
-    for reason, count, stores in sorted(invalid_documents(documents).groupBy("reason").agg(*found).collect()):
-        logger.warning("%d documents left out as %s, in %s", count, reason, ", ".join(stores))
-
-
 def input_accounting(documents: DataFrame, stores: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Per store, listed or not, how many documents are invalid, too early, too late or reported."""
     fate = f"""CASE
@@ -123,9 +109,8 @@ def order_number_gaps(documents: DataFrame) -> DataFrame:
     A number is the run of up to 18 digits that ends the order's name. Blocks of numbers shrink to
     their unbroken runs first, so only those runs have to be put in order across a whole store.
     """
-    digits = r"regexp_extract(name, r'(?<!\d)(\d{1,18})\z', 1)"
     runs = (
-        documents.select("store", *named(number=f"try_cast({digits} AS BIGINT)"))
+        documents.select("store", *named(number=order_number("name")))
         .distinct()
         .selectExpr("*", f"number DIV {_NUMBER_BLOCK} AS block")
         .selectExpr("*", "number - row_number() OVER (PARTITION BY store, block ORDER BY number) AS run")

@@ -114,8 +114,8 @@ def with_difference(weeks: DataFrame) -> DataFrame:
     )
 
 
-def reconciliation_figures(orders: DataFrame) -> DataFrame:
-    """The weekly summary with line-level sales and the difference beside it.
+def reconciliation_figures(orders: DataFrame, **more: str) -> DataFrame:
+    """The weekly summary with line-level sales and the difference beside it, and any ``more`` aggregates of lines.
 
     Both levels are summed from the same rows, so this is one scan and one small shuffle with no
     join, and it runs unchanged on a stream.
@@ -123,6 +123,7 @@ def reconciliation_figures(orders: DataFrame) -> DataFrame:
     measures = named(
         **{name: once_per_order(measure) for name, measure in SUMMARY_MEASURES.items()},
         **{name: f"coalesce({total}, 0)" for name, total in LINE_TOTALS.items()},
+        **more,
     )
     return with_difference(order_lines(orders, keep_empty=True).groupBy(*WEEK_KEY).agg(*measures))
 
@@ -161,8 +162,23 @@ def control_totals(reports: Mapping[str, DataFrame], stores: DataFrame) -> DataF
         sheets.append(reports[name].selectExpr(*sheet, f"{units} AS net_units", f"{sales} AS net_sales"))
     key = ["store", "report", "sheet_number"]
     totals = union_all(sheets).groupBy(*key).agg(*named(row_count="count(*)"), *sums("net_units", "net_sales"))
-    expected = stores.selectExpr("store", f"posexplode(array{tuple(CONTROL_COLUMNS)}) AS (place, report)")
-    return expected.selectExpr("store", "report", "place + 1 AS sheet_number").join(totals, key, "left").fillna(0)
+    return _sheets_of(stores).select(*key).join(totals, key, "left").fillna(0)
+
+
+def empty_reports(orders: DataFrame, stores: DataFrame) -> DataFrame:
+    """The reports of ``stores`` that have no row, because the store has no order or no line."""
+    of_lines = tuple(name for name, columns in REPORTS.items() if "sku" in columns)
+    active = orders.groupBy("store").agg(*named(has_lines="max(line_count) > 0"))
+    return (
+        _sheets_of(stores.select("store").join(active, "store", "left"))
+        .where(f"has_lines IS NULL OR (NOT has_lines AND report IN {of_lines})")
+        .select("store", "report", "sheet_number")
+    )
+
+
+def _sheets_of(stores: DataFrame) -> DataFrame:
+    listed = stores.selectExpr("*", f"posexplode(array{tuple(CONTROL_COLUMNS)}) AS (place, report)")
+    return listed.selectExpr("*", "place + 1 AS sheet_number")
 
 
 def _order_of(report: str) -> list[Column]:

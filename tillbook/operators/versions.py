@@ -16,17 +16,25 @@ from tillbook.operators.reports import WEEK_KEY
 from tillbook.period import DEFAULT_PERIOD, Period
 from tillbook.schemas import ORDER
 
+DOWNLOAD_VERSION = "named_struct('at', fetched_at, 'from_feed', false, 'update_id', 0L)"
+FEED_VERSION = "named_struct('at', updated_at, 'from_feed', true, 'update_id', update_id)"
+
 
 def download_versions(documents: DataFrame) -> DataFrame:
     """The downloads that have an id, timed by when they were fetched."""
-    version = "named_struct('at', fetched_at, 'from_feed', false, 'update_id', 0L)"
-    return documents.where("id IS NOT NULL").selectExpr("store", f"{version} AS version", "false AS is_deleted", *ORDER)
+    with_id = documents.where("id IS NOT NULL")
+    return with_id.selectExpr("store", f"{DOWNLOAD_VERSION} AS version", "false AS is_deleted", *ORDER)
 
 
 def feed_versions(updates: DataFrame) -> DataFrame:
     """The change messages, timed by when the order changed."""
-    version = "named_struct('at', updated_at, 'from_feed', true, 'update_id', update_id)"
-    return updates.selectExpr("store", f"{version} AS version", "topic = 'deleted' AS is_deleted", *ORDER)
+    return updates.selectExpr("store", f"{FEED_VERSION} AS version", "topic = 'deleted' AS is_deleted", *ORDER)
+
+
+def current_documents(documents: DataFrame, updates: DataFrame) -> DataFrame:
+    """The newest whole document of every order that has not been deleted, in one pass over all versions."""
+    versions = union_all([download_versions(documents), feed_versions(updates)])
+    return first_per_group(versions, ["store", "id"], [F.desc("version")]).where("NOT is_deleted").drop("is_deleted")
 
 
 def version_facts(versions: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:

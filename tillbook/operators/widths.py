@@ -2,54 +2,68 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BooleanType, DateType, DecimalType, IntegralType, StructField
+from pyspark.sql.types import BooleanType, DataType, DateType, DecimalType, IntegralType
 
-from tillbook.common.frames import union_all
 from tillbook.functions.columns import named
+from tillbook.operators.lines import order_lines
+from tillbook.operators.reports import reconciliation_figures, sku_weekly_detail
+from tillbook.schemas import REPORTS
 
 # A column is as wide as its longest text plus a margin, up to a limit.
 MARGIN = 2
 MAX_WIDTH = 45
 
 
-def _longest(field: StructField) -> str:
-    """The aggregate that gives the length of a column's longest value as text."""
-    if isinstance(field.dataType, IntegralType | BooleanType | DateType):
+def _longest(value: str, data_type: DataType) -> str:
+    """The aggregate that gives the length of the longest value as text."""
+    if isinstance(data_type, IntegralType | BooleanType | DateType):
         # The longest is one of the two extremes, so no other value has to be printed.
-        return f"greatest(length(string(min({field.name}))), length(string(max({field.name}))))"
-    text = f"string({field.name})"
-    if isinstance(field.dataType, DecimalType) and field.dataType.scale:
+        return f"greatest(length(string(min({value}))), length(string(max({value}))))"
+    text = f"string({value})"
+    if isinstance(data_type, DecimalType) and data_type.scale:
         # Trailing zeros go, but one digit stays behind the point.
-        return f"max(greatest(length(trim(TRAILING '0' FROM {text})), length({text}) - {field.dataType.scale - 1}))"
+        return f"max(greatest(length(trim(TRAILING '0' FROM {text})), length({text}) - {data_type.scale - 1}))"
     return f"max(length({text}))"
 
 
 def longest_values(table: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per group and column of any table, the length of its longest value or of its name, in one pass."""
-    fields = [field for field in table.schema if field.name not in keys]
-    longest = named(**{field.name: f"greatest({_longest(field)}, {len(field.name)})" for field in fields})
+    types = {field.name: field.dataType for field in table.schema if field.name not in keys}
+    longest = named(**{name: f"greatest({_longest(name, types[name])}, {len(name)})" for name in types})
     return table.groupBy(*keys).agg(*longest).unpivot(list(keys), None, "column_name", "max_length")
 
 
-def report_widths(reports: Mapping[str, DataFrame]) -> DataFrame:
-    """The display width of every report column, for each store that has a row in any report."""
-    tables = {name: table.drop("explanation") for name, table in reports.items()}
-    measured = union_all(
-        longest_values(table, ["store"]).selectExpr("*", f"'{name}' AS report") for name, table in tables.items()
-    )
-    columns = ", ".join(
-        f"named_struct('report', '{name}', 'column_name', '{column}')"
-        for name, table in tables.items()
-        for column in table.drop("store").columns
+def report_widths(orders: DataFrame) -> DataFrame:
+    """The display width of every report column, for each store that has a row in any report.
+
+    Two passes do it. Both audit tables are measured inside the weekly aggregation, which holds the summary and
+    the reconciliation, so only the SKU detail needs another.
+    """
+    lines = order_lines(orders)
+    audits = {
+        **_lengths("order_audit", orders, "{}"),
+        **_lengths("line_audit", lines, "if(line_number IS NULL, NULL, {})"),
+    }
+    weeks, detail = reconciliation_figures(orders, **audits), sku_weekly_detail(lines)
+    of_weeks = weeks.groupBy("store").agg(
+        *named(**_lengths("weekly_summary", weeks), **_lengths("reconciliation", weeks)),
+        *named(**{name: f"max({name})" for name in audits}),
     )
-    length = "coalesce(try_element_at(lengths, struct(report, column_name)), length(column_name))"
+    of_detail = detail.groupBy("store").agg(*named(**_lengths("sku_weekly_detail", detail)))
     return (
-        measured.groupBy("store")
-        .agg(*named(lengths="map_from_entries(collect_list(struct(struct(report, column_name), max_length)))"))
-        .selectExpr("*", f"inline(array({columns}))")
-        .select("store", "report", "column_name", *named(max_length=length))
+        of_weeks.join(of_detail, "store", "left")
+        .unpivot("store", None, "name", "longest")
+        .select("*", *named(report="split_part(name, '__', 1)", column_name="split_part(name, '__', 2)"))
+        .select("store", "report", "column_name", *named(max_length="greatest(longest, length(column_name))"))
         .select("*", *named(width=f"least(max_length + {MARGIN}, {MAX_WIDTH})"))
     )
+
+
+def _lengths(report: str, rows: DataFrame, value: str = "{}") -> dict[str, str]:
+    """An aggregate named ``<report>__<column>`` for each measured column of a report, which ``rows`` has."""
+    types = {field.name: field.dataType for field in rows.schema}
+    columns = (column for column in REPORTS[report] if column not in ("store", "explanation"))
+    return {f"{report}__{column}": _longest(value.format(column), types[column]) for column in columns}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 
@@ -12,6 +12,14 @@ def monday_of(day: date) -> date:
     return day - timedelta(days=day.weekday())
 
 
+def end_time(text: str) -> datetime:
+    """The ISO time that ends a period. A bare date stands for that day's last second."""
+    try:
+        return datetime.combine(date.fromisoformat(text), time(23, 59, 59))
+    except ValueError:
+        return datetime.fromisoformat(text)
+
+
 @dataclass(frozen=True)
 class Period:
     """From ``start`` to ``end``, both inclusive, on the wall clock of the IANA ``zone``."""

@@ -1,7 +1,7 @@
 """Ready-made queries. Each takes a session and the folder of the input tables, and returns a DataFrame.
 
 Unless a query says otherwise, it counts the documents that the standard reports count: valid ones
-created in ``DEFAULT_PERIOD``, repeats included. Amounts become doubles in the last step. A query
+created in ``inputs.period``, repeats included. Amounts become doubles in the last step. A query
 that writes does so below ``output``, or in scratch space if none is given.
 
 ``sql/`` restates the queries in plain DuckDB SQL; the tests compare the two.

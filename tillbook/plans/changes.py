@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.common.frames import as_doubles
 from tillbook.common.scratch import scratch_folder
 from tillbook.functions.columns import named
+from tillbook.jobs import retention
 from tillbook.jobs.upkeep import CurrentLines, CurrentOrders, CurrentSummary, OrderHistory
 from tillbook.operators import feed, versions
 from tillbook.operators.orders import ORDER_KEY, order_facts
@@ -47,7 +51,8 @@ def upsert_current_orders(spark: SparkSession, data_dir: str, output: str | None
 
 def upsert_current_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a stored line table in step with the feed, replacing all lines of each changed order together."""
-    return _backfill(CurrentLines(spark, output or scratch_folder(spark)), spark, data_dir).select(
+    lines = CurrentLines(spark, output or scratch_folder(spark), inputs.period(spark))
+    return _backfill(lines, spark, data_dir).select(
         *ORDER_KEY,
         *("line_number", "week", "currency", "line_item_id", "sku"),
         *("gross_quantity", "refunded_quantity", "net_quantity", "estimated_net_line_sales"),
@@ -56,7 +61,7 @@ def upsert_current_lines(spark: SparkSession, data_dir: str, output: str | None
 
 def incremental_weekly_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh a stored weekly summary batch by batch, touching only the store weeks that change."""
-    return _backfill(CurrentSummary(spark, output or scratch_folder(spark)), spark, data_dir)
+    return _backfill(CurrentSummary(spark, output or scratch_folder(spark), inputs.period(spark)), spark, data_dir)
 
 
 def order_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -67,14 +72,26 @@ def order_version_history(spark: SparkSession, data_dir: str, output: str | None
     return as_doubles(history.read())
 
 
+def expire_order_versions(
+    spark: SparkSession, data_dir: str, output: str | None = None, horizon: datetime = datetime(2026, 3, 1)
+) -> DataFrame:
+    """Write an archive without the versions that no moment from the local time ``horizon`` on needs, and account for it."""
+    zone = inputs.period(spark).zone
+    archive = retention.archive_of(inputs.documents(spark, data_dir), inputs.updates(spark, data_dir))
+    path = f"{output or scratch_folder(spark)}/archive"
+    reduced = retention.expire_versions(archive, horizon.replace(tzinfo=horizon.tzinfo or ZoneInfo(zone)), path)
+    return retention.retention_accounting(archive, reduced, zone)
+
+
 def weekly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published weeks that have to be restated once repeats are removed and later changes are known."""
-    return as_doubles(versions.weekly_restatements(inputs.documents(spark, data_dir), inputs.updates(spark, data_dir)))
+    documents, updates = inputs.documents(spark, data_dir), inputs.updates(spark, data_dir)
+    return as_doubles(versions.weekly_restatements(documents, updates, inputs.period(spark)))
 
 
 def month_end_sales_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's sales as known at every month end, to reproduce the figures that were closed on."""
-    return as_doubles(feed.month_end_sales(inputs.updates(spark, data_dir)))
+    return as_doubles(feed.month_end_sales(inputs.updates(spark, data_dir), inputs.period(spark)))
 
 
 def snapshot_feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

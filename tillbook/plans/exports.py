@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime
@@ -10,17 +10,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.common.frames import as_doubles, union_all
-from tillbook.common.scratch import scratch_folder
+from tillbook.common.frames import as_doubles, small_table, union_all
+from tillbook.common.scratch import materialize, scratch_folder
 from tillbook.functions.columns import named
-from tillbook.jobs import export, spec_export
-from tillbook.jobs.upkeep import CurrentOrders
+from tillbook.jobs import export, follow_up, spec_export
 from tillbook.operators.reports import control_totals
-from tillbook.operators.versions import feed_versions
-from tillbook.period import DEFAULT_PERIOD, Period
+from tillbook.operators.versions import current_documents
+from tillbook.period import Period
 from tillbook.plans import inputs
 from tillbook.sinks.report_folder import ReportFolder
-from tillbook.sources.tables import read_table, store_names
+from tillbook.sources.tables import output_names, read_table, store_names
 
 _ROW_COUNTS = {
     "summary_rows": "weekly_summary",
@@ -29,6 +28,7 @@ _ROW_COUNTS = {
     "order_rows": "order_audit",
     "line_rows": "line_audit",
 }
+_NEW_YORK_SPRING = Period(datetime(2026, 1, 1), datetime(2026, 5, 31, 23, 59, 59), "America/New_York")
 
 
 def export_store_reports(
@@ -36,7 +36,7 @@ def export_store_reports(
     data_dir: str,
     output: str | None = None,
     only_stores: Sequence[str] | None = None,
-    period: Period = DEFAULT_PERIOD,
+    period: Period | None = None,
 ) -> DataFrame:
     """Export every listed store from its downloaded pages, refusing those whose download is faulty.
 
@@ -45,7 +45,8 @@ def export_store_reports(
     stores = inputs.stores(spark, data_dir)
     if only_stores is not None:
         stores = stores.where(F.col("store").isin(list(only_stores)))
-    folder, job = ReportFolder(spark, output or scratch_folder(spark)), export.Export(store_names(stores), period)
+    folder = ReportFolder(spark, output or scratch_folder(spark))
+    job = export.Export(store_names(stores), period or inputs.period(spark))
     outcome = export.export_download(inputs.responses(spark, data_dir), folder, job)
     figures = {figure: f"if(is_written, {figure}, NULL)" for figure in ("row_count", "net_units", "net_sales")}
     return as_doubles(
@@ -59,7 +60,7 @@ def export_with_quarantine(spark: SparkSession, data_dir: str, output: str | Non
     """Export a dirty download, setting faulty pages and documents aside. Returns the published reconciliation."""
     responses = inputs.responses(spark, data_dir)
     folder = ReportFolder(spark, output or scratch_folder(spark))
-    export.export_with_quarantine(responses, folder, export.Export(store_names(responses)))
+    export.export_with_quarantine(responses, folder, export.Export(store_names(responses), inputs.period(spark)))
     return as_doubles(folder.read("reconciliation").drop("explanation"))
 
 
@@ -67,7 +68,7 @@ def export_reports_csv(spark: SparkSession, data_dir: str, output: str | None =
     """Publish the reports as CSV for spreadsheet users. Returns the SKU detail, whose text must survive the trip."""
     documents = inputs.documents(spark, data_dir)
     folder = ReportFolder(spark, output or scratch_folder(spark), "csv")
-    export.export_documents(documents, folder, export.Export(store_names(documents)))
+    export.export_documents(documents, folder, export.Export(store_names(documents), inputs.period(spark)))
     return as_doubles(folder.read("sku_weekly_detail"))
 
 
@@ -76,16 +77,47 @@ def export_current_reports(spark: SparkSession, data_dir: str, output: str | Non
 
     Returns the control totals of the files.
     """
-    output = output or scratch_folder(spark)
-    current, stores = CurrentOrders(spark, f"{output}/current_orders"), inputs.stores(spark, data_dir)
-    current.load(0, inputs.documents(spark, data_dir))
-    current.apply(1, feed_versions(inputs.updates(spark, data_dir)))
-    current.table.compact()
-    folder = ReportFolder(spark, output)
-    export.export_documents(current.read(), folder, export.Export(store_names(stores)))
+    stores, folder = inputs.stores(spark, data_dir), ReportFolder(spark, output or scratch_folder(spark))
+    current = materialize(current_documents(inputs.documents(spark, data_dir), inputs.updates(spark, data_dir)))
+    export.export_documents(current, folder, export.Export(store_names(stores), inputs.period(spark)))
     return as_doubles(control_totals(folder.read_all(), stores))
 
 
+def publish_named_exports(
+    spark: SparkSession, data_dir: str, output: str | None = None, second_period: Period = _NEW_YORK_SPRING
+) -> DataFrame:
+    """Publish every store under its output name, and then again, strictly, for another range and zone.
+
+    Returns what became of each store in the second run, and what its place then holds.
+    """
+    documents, stores = inputs.documents(spark, data_dir), inputs.stores(spark, data_dir)
+    folder, names = ReportFolder(spark, output or scratch_folder(spark)), output_names(stores)
+    lenient = export.Export(list(names), inputs.period(spark), output_names=names)
+    export.export_documents(documents, folder, lenient)
+    failed = export.export_documents(documents, folder, replace(lenient, period=second_period), strict=True).failed
+    fates = []
+    for store, name in names.items():
+        causes = dict(failed.get(store, {}))
+        status = "name_clash" if causes.pop("name_clash", 0) else "refused" if causes else "replaced"
+        fates.append((store, name, status, sum(causes.values())))
+    latest = folder.read("order_audit").groupBy("store").agg(*named(last_created_local="max(created_at_paris)"))
+    return (
+        small_table(spark, fates, "store STRING, output_name STRING, status STRING, invalid_documents BIGINT")
+        .join(_row_counts(folder, stores), "store")
+        .join(latest, "store", "left")
+    )
+
+
+def export_revision_diff(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the reports as downloaded and as the feed has since revised them, and list the rows that differ."""
+    output, documents = output or scratch_folder(spark), inputs.documents(spark, data_dir)
+    revised = materialize(current_documents(documents, inputs.updates(spark, data_dir)))
+    earlier, later = ReportFolder(spark, f"{output}/earlier"), ReportFolder(spark, f"{output}/later")
+    for folder, rows in ((earlier, documents), (later, revised)):
+        export.export_documents(rows, folder, export.Export(store_names(rows), inputs.period(spark)))
+    return as_doubles(follow_up.compare_exports(earlier, later, f"{output}/differences"))
+
+
 def export_by_spec(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the weekly summary of every requested export, each in its own zone and range, from one pass."""
     specs = read_table(spark, data_dir, "export_specs")
@@ -107,8 +139,8 @@ def rerun_replace_reports(
     documents, stores = inputs.documents(spark, data_dir), store_names(inputs.stores(spark, data_dir))
     folder = ReportFolder(spark, output or scratch_folder(spark))
     rerun_stores = [store for store in stores if store >= from_store]
-    rerun = export.Export(rerun_stores, replace(DEFAULT_PERIOD, start=rerun_start))
-    export.export_documents(documents, folder, export.Export(stores))
+    rerun = export.Export(rerun_stores, replace(inputs.period(spark), start=rerun_start))
+    export.export_documents(documents, folder, export.Export(stores, inputs.period(spark)))
     export.export_documents(documents, folder, rerun)
     published = folder.read_all()
     weeks = union_all(rows.selectExpr("store", f"'{name}' AS report", "week") for name, rows in published.items())
@@ -126,10 +158,10 @@ class _FolderWithOutage(ReportFolder):
         super().__init__(spark, path)
         self.from_store = from_store
 
-    def write_dataset(self, report: str, rows: DataFrame, stores: Sequence[str], draft: str) -> None:
-        if report != "weekly_summary" and max(stores) >= self.from_store:
+    def write_dataset(self, report: str, rows: DataFrame, places: Mapping[str, str], draft: str) -> None:
+        if report != "weekly_summary" and max(places) >= self.from_store:
             raise _Outage(report)
-        super().write_dataset(report, rows, stores, draft)
+        super().write_dataset(report, rows, places, draft)
 
 
 def resume_store_exports(
@@ -141,11 +173,14 @@ def resume_store_exports(
     """
     output = output or scratch_folder(spark)
     documents, stores = inputs.documents(spark, data_dir), inputs.stores(spark, data_dir)
-    drill = export.Export(store_names(stores), name="recovery drill", wave_starts=[from_store])
+    drill = export.Export(store_names(stores), inputs.period(spark), name="recovery drill", wave_starts=[from_store])
     with suppress(_Outage):
         export.export_documents(documents, _FolderWithOutage(spark, output, from_store), drill)
     folder = ReportFolder(spark, output)
     export.export_documents(documents, folder, drill)
+    return folder.status().selectExpr("store", "run AS finished_in_run").join(_row_counts(folder, stores), "store")
+
+
+def _row_counts(folder: ReportFolder, stores: DataFrame) -> DataFrame:
     sizes = {column: f"sum(if(report = '{report}', row_count, 0))" for column, report in _ROW_COUNTS.items()}
-    counted = control_totals(folder.read_all(), stores).groupBy("store").agg(*named(**sizes))
-    return folder.status().selectExpr("store", "run AS finished_in_run").join(counted, "store")
+    return control_totals(folder.read_all(), stores).groupBy("store").agg(*named(**sizes))

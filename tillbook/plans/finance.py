@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.common.frames import as_doubles
-from tillbook.operators import audits, differences, refunds
+from tillbook.common.scratch import scratch_folder
+from tillbook.jobs import follow_up
+from tillbook.operators import audits, currencies, differences, journal, refunds
 from tillbook.operators.reports import WEEK_KEY
+from tillbook.operators.versions import current_documents
 from tillbook.plans import inputs
 
 
@@ -67,25 +70,39 @@ def refund_money_unit_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unsettled_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refunds whose payment is pending or failed: money that buyers are owed and that no report shows yet."""
+    """Refunds with pending, failed or unclear payments: money that buyers are owed and that no report shows yet."""
     return as_doubles(refunds.unsettled_refunds(inputs.orders(spark, data_dir)))
 
 
 def refunds_by_refund_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refunds in the week the money left, beside their usual booking in the order's week."""
-    return as_doubles(refunds.refunds_by_refund_week(inputs.orders(spark, data_dir)))
+    return as_doubles(refunds.refunds_by_refund_week(inputs.orders(spark, data_dir), inputs.period(spark).zone))
 
 
 def refund_cohort_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each order week's refunds build up over the following twelve weeks."""
-    return as_doubles(refunds.cohort_triangle(inputs.orders(spark, data_dir)))
+    return as_doubles(refunds.cohort_triangle(inputs.orders(spark, data_dir), inputs.period(spark).zone))
 
 
 def refund_reserve_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refunds to expect for recent weeks, from how earlier weeks developed."""
-    return as_doubles(refunds.reserve_estimate(refunds.cohort_triangle(inputs.orders(spark, data_dir))))
+    triangle = refunds.cohort_triangle(inputs.orders(spark, data_dir), inputs.period(spark).zone)
+    return as_doubles(refunds.reserve_estimate(triangle, inputs.period(spark)))
 
 
 def refund_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long orders stay unrefunded, allowing for those downloaded before a refund could happen."""
     return refunds.survival_curve(inputs.orders(spark, data_dir))
+
+
+def group_sales_in_one_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly sales in euros of each store and of the whole group, at the rate of each order's creation date."""
+    quotes = inputs.exchange_rates(spark, data_dir)
+    return as_doubles(currencies.group_sales(inputs.orders(spark, data_dir), quotes, inputs.period(spark)))
+
+
+def post_sales_journal(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Post each order's newest version and its refunds to a balanced journal. Returns the monthly trial balance."""
+    current = current_documents(inputs.documents(spark, data_dir), inputs.updates(spark, data_dir))
+    posted = follow_up.post_journal(current, f"{output or scratch_folder(spark)}/journal", inputs.period(spark))
+    return as_doubles(journal.trial_balance(posted))

@@ -2,12 +2,34 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.lines import order_lines
 from tillbook.operators.orders import reported_orders
+from tillbook.period import DEFAULT_PERIOD, Period, end_time
+from tillbook.session import settings
 from tillbook.sources.tables import read_table
 
+_PERIOD_SETTINGS = ("spark.tillbook.start", "spark.tillbook.end", "spark.tillbook.zone")
+
+
+def period(spark: SparkSession) -> Period:
+    """The period that the queries report on: the standard one, unless the session's settings name another."""
+    start, end, zone = (spark.conf.get(key, usual) for key, usual in _as_settings(DEFAULT_PERIOD).items())
+    return Period(datetime.fromisoformat(start), end_time(end), zone)
+
+
+def reporting_on(spark: SparkSession, chosen: Period) -> AbstractContextManager[None]:
+    """A block in which the queries report on another period."""
+    return settings(spark, _as_settings(chosen))
+
+
+def _as_settings(chosen: Period) -> dict[str, str]:
+    return dict(zip(_PERIOD_SETTINGS, (chosen.start.isoformat(), chosen.end.isoformat(), chosen.zone)))
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All downloaded order documents."""
@@ -29,9 +51,14 @@ def stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stores")
 
 
+def exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All published quotes against the euro."""
+    return read_table(spark, data_dir, "exchange_rates")
+
+
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of the documents that the standard reports count."""
-    return reported_orders(documents(spark, data_dir))
+    return reported_orders(documents(spark, data_dir), period(spark))
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:

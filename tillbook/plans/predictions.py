@@ -38,12 +38,14 @@ def refund_risk_model(
 
 def store_order_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each store's net orders forecast for the last eight weeks, beside the actual ones."""
-    return _reported("order forecast", forecasts.forecast_store_orders(inputs.orders(spark, data_dir)), output)
+    scored = forecasts.forecast_store_orders(inputs.orders(spark, data_dir), inputs.period(spark))
+    return _reported("order forecast", scored, output)
 
 
 def sku_demand_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each SKU's net units forecast for the last four weeks, slow sellers included, beside the actual ones."""
-    return _reported("demand forecast", forecasts.forecast_sku_demand(inputs.lines(spark, data_dir)), output)
+    scored = forecasts.forecast_sku_demand(inputs.lines(spark, data_dir), inputs.period(spark))
+    return _reported("demand forecast", scored, output)
 
 
 def basket_recommendations(

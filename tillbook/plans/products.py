@@ -32,7 +32,7 @@ def sku_sales_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sku_quarter_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """A planning table of net units per SKU, with one column per quarter."""
-    return products.quarter_matrix(inputs.lines(spark, data_dir))
+    return products.quarter_matrix(inputs.lines(spark, data_dir), inputs.period(spark))
 
 
 def discount_depth_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def discount_depth_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a month's sales moved through volume, price or the range on offer."""
-    return as_doubles(prices.price_volume_bridge(inputs.lines(spark, data_dir)))
+    return as_doubles(prices.price_volume_bridge(inputs.lines(spark, data_dir), inputs.period(spark)))
 
 
 def sku_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tillbook.common.frames import as_doubles
 from tillbook.common.scratch import scratch_folder
 from tillbook.functions.columns import named
 from tillbook.functions.lists import list_size
-from tillbook.jobs import cleaning
+from tillbook.jobs import cleaning, follow_up
 from tillbook.operators import downloads, quality
 from tillbook.operators.orders import order_facts
 from tillbook.plans import inputs
@@ -19,7 +19,7 @@ def scan_order_pages(spark: SparkSession, data_dir: str, output: str | None = No
     """Land the pages as JSON files per store and load them into one nested table. Returns a row per document."""
     output = output or scratch_folder(spark)
     land_pages(pages_of(inputs.responses(spark, data_dir)), f"{output}/landed")
-    loaded = cleaning.load_pages(read_landed_pages(spark, f"{output}/landed"), output)
+    loaded = cleaning.load_pages(read_landed_pages(spark, f"{output}/landed"), f"{output}/loaded")
     return as_doubles(
         order_facts(loaded.documents).select(
             *("store", "order_id", "order_name", "created_at", "currency"),
@@ -40,18 +40,19 @@ def quarantine_invalid_orders(spark: SparkSession, data_dir: str, output: str |
 def deduplicate_order_docs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each order's latest download, and show by how much the repeats inflate every week."""
     documents = inputs.documents(spark, data_dir)
-    retained = cleaning.deduplicate(documents, f"{output or scratch_folder(spark)}/retained")
-    return as_doubles(cleaning.repeat_impact(documents, retained))
+    retained = cleaning.deduplicate(documents, f"{output or scratch_folder(spark)}/retained", inputs.period(spark))
+    return as_doubles(cleaning.repeat_impact(documents, retained, inputs.period(spark)))
 
 
 def report_input_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every downloaded document of a store went, so that none is lost unnoticed."""
-    return quality.input_accounting(inputs.documents(spark, data_dir), inputs.stores(spark, data_dir))
+    documents, stores = inputs.documents(spark, data_dir), inputs.stores(spark, data_dir)
+    return quality.input_accounting(documents, stores, inputs.period(spark))
 
 
 def late_download_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of a week's orders an early report would have missed, to choose when reports are final."""
-    return quality.late_downloads(inputs.orders(spark, data_dir))
+    return quality.late_downloads(inputs.orders(spark, data_dir), inputs.period(spark).zone)
 
 
 def money_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +65,12 @@ def order_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.order_number_gaps(inputs.documents(spark, data_dir))
 
 
+def plan_redownload_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The windows of creation time to request again, for the orders that neither downloads nor feed delivered."""
+    documents, updates = inputs.documents(spark, data_dir), inputs.updates(spark, data_dir)
+    return follow_up.plan_redownloads(documents, updates, output or scratch_folder(spark))
+
+
 def page_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's incomplete pulls, corrupt pages, throttling and server errors."""
     return downloads.fetch_health(inputs.responses(spark, data_dir))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.common.frames import as_doubles
-from tillbook.operators import quality, reports, widths
+from tillbook.common.scratch import scratch_folder
+from tillbook.jobs.cleaning import list_invalid
+from tillbook.operators import reports, widths
 from tillbook.plans import inputs
 
 
@@ -24,18 +26,18 @@ def reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(reports.number_weeks(reports.reconciliation(inputs.orders(spark, data_dir))))
 
 
-def order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per reported document, to trace a weekly figure to its orders. Invalid documents are logged."""
-    quality.log_invalid_documents(inputs.documents(spark, data_dir))
+def order_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """One row per reported document, to trace a weekly figure to its orders. Invalid ones go to a side table."""
+    list_invalid(inputs.documents(spark, data_dir), f"{output or scratch_folder(spark)}/invalid_documents")
     return as_doubles(reports.order_audit(inputs.orders(spark, data_dir)))
 
 
-def line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per line item, to trace a SKU figure to its lines. Invalid documents are logged."""
-    quality.log_invalid_documents(inputs.documents(spark, data_dir))
+def line_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """One row per line item, to trace a SKU figure to its lines. Invalid documents go to a side table."""
+    list_invalid(inputs.documents(spark, data_dir), f"{output or scratch_folder(spark)}/invalid_documents")
     return as_doubles(reports.line_audit(inputs.lines(spark, data_dir)))
 
 
 def column_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest value and the display width of every report column per store, to lay out its sheets."""
-    return widths.report_widths(reports.build_reports(inputs.documents(spark, data_dir)))
+    return widths.report_widths(inputs.orders(spark, data_dir))

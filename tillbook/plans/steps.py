@@ -23,7 +23,8 @@ from tillbook.sources.tables import store_names
 
 
 def _of_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return as_doubles(order_facts(inputs.documents(spark, data_dir)).selectExpr(*ORDER_KEY, *columns))
+    facts = order_facts(inputs.documents(spark, data_dir), inputs.period(spark).zone)
+    return as_doubles(facts.selectExpr(*ORDER_KEY, *columns))
 
 
 def _of_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -226,18 +227,18 @@ def sort_week_sku(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control totals that an export of the documents would have, without writing anything."""
-    built = reports.build_reports(inputs.documents(spark, data_dir))
+    built = reports.build_reports(inputs.documents(spark, data_dir), inputs.period(spark))
     return as_doubles(reports.control_totals(built, inputs.stores(spark, data_dir)))
 
 
 def empty_input_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that come out with columns but no rows, because their store has no orders or no lines."""
-    return build_reports(spark, data_dir).where("row_count = 0").select("store", "report", "sheet_number")
+    return reports.empty_reports(inputs.orders(spark, data_dir), inputs.stores(spark, data_dir))
 
 
 def write_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the listed stores' reports from the documents, and return the control totals of the files."""
     stores = inputs.stores(spark, data_dir)
     folder = ReportFolder(spark, output or scratch_folder(spark))
-    export_documents(inputs.documents(spark, data_dir), folder, Export(store_names(stores)))
+    export_documents(inputs.documents(spark, data_dir), folder, Export(store_names(stores), inputs.period(spark)))
     return as_doubles(reports.control_totals(folder.read_all(), stores))

@@ -14,19 +14,19 @@ from tillbook.streaming.orders import LiveOrders, RefundLedger
 from tillbook.streaming.reports import LiveReconciliation, LiveSkuDetail, PageIngest
 
 
-def _replay(job: type[StreamJob], rows: DataFrame, arrived_at: str, output: str | None) -> DataFrame:
+def _replay(job: type[StreamJob], rows: DataFrame, arrived_at: str, output: str | None, *options: object) -> DataFrame:
     spark = rows.sparkSession
-    return as_doubles(job(spark, output or scratch_folder(spark)).replay(rows, arrived_at))
+    return as_doubles(job(spark, output or scratch_folder(spark), *options).replay(rows, arrived_at))
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn pages into the two audit tables as they land. Returns their weekly control totals."""
-    return _replay(PageIngest, inputs.responses(spark, data_dir), "fetched_at", output)
+    return _replay(PageIngest, inputs.responses(spark, data_dir), "fetched_at", output, inputs.period(spark))
 
 
 def stream_weekly_reconciliation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the weekly summary and its reconciliation up to date while documents arrive."""
-    return _replay(LiveReconciliation, inputs.documents(spark, data_dir), "fetched_at", output)
+    return _replay(LiveReconciliation, inputs.documents(spark, data_dir), "fetched_at", output, inputs.period(spark))
 
 
 def stream_current_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def stream_current_orders(spark: SparkSession, data_dir: str, output: str | None
 
 def stream_sku_weekly_detail(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the weekly SKU figures live, taking back what superseded versions had added."""
-    return _replay(LiveSkuDetail, inputs.updates(spark, data_dir), "received_at", output)
+    return _replay(LiveSkuDetail, inputs.updates(spark, data_dir), "received_at", output, inputs.period(spark))
 
 
 def stream_refund_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ def period_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weekly sales series without gaps, ready to chart and to compare with the year before."""
-    return as_doubles(trends.sales_trend(inputs.orders(spark, data_dir)))
+    return as_doubles(trends.sales_trend(inputs.orders(spark, data_dir), inputs.period(spark)))
 
 
 def store_weekly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,17 +26,19 @@ def store_weekly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_zone_week_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why a store's own weekly figures differ from those of the reporting zone."""
-    return as_doubles(trends.zone_week_shift(inputs.orders(spark, data_dir), inputs.stores(spark, data_dir)))
+    orders, stores = inputs.orders(spark, data_dir), inputs.stores(spark, data_dir)
+    return as_doubles(trends.zone_week_shift(orders, stores, inputs.period(spark).zone))
 
 
 def hourly_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """When in the week each store takes its orders, to plan staffing and maintenance."""
-    return trends.hourly_profile(inputs.orders(spark, data_dir), inputs.stores(spark, data_dir))
+    orders, stores = inputs.orders(spark, data_dir), inputs.stores(spark, data_dir)
+    return trends.hourly_profile(orders, stores, inputs.period(spark).zone)
 
 
 def weekly_order_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weeks whose order count departs sharply from recent ones, as after a flash sale or a failed download."""
-    return trends.order_anomalies(inputs.orders(spark, data_dir))
+    return trends.order_anomalies(inputs.orders(spark, data_dir), inputs.period(spark))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,6 +87,7 @@ TABLES = {
         "start_local": "TIMESTAMP_NTZ",
         "end_local": "TIMESTAMP_NTZ",
     },
+    "exchange_rates": {"rate_id": "BIGINT", "currency": "STRING", "rate_date": "DATE", "eur_per_unit": "STRING"},
 }
 
 # The columns of the five reports, in the order in which their readers expect them.

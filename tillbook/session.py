@@ -5,8 +5,8 @@ No result depends on the session's time zone or on ANSI mode, so neither is set
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,14 +33,24 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, an action's shuffle files go when it ends, and not at some later garbage collection.
 
     A job that writes down each of its steps then needs disk for its largest step instead of for all of them.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return settings(spark, {_SHUFFLE_CLEANUP: "true"})

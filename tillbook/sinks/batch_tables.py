@@ -1,49 +1,52 @@
 """Parquet tables that are kept up batch by batch.
 
-Each batch adds one folder with just its own rows, so a write costs as much as the batch and not as
-much as the table. Batch numbers rise from 0, and a number that a table already has is skipped. A
-batch reads every table as it stood before that batch. Together these make a retry harmless, even if
-the first attempt got only halfway through several tables.
+A table is partitioned into stretches of a key that rises with time, such as the order id or the week. A batch adds
+one folder to each partition that it touches, and looks up only those partitions. Small folders are merged in tiers,
+so over its life a row is rewritten a logarithmic number of times, and no batch rewrites the table.
+
+Batch numbers rise from 0, and a number that a table already has is skipped. A batch reads every table as it stood
+before that batch. Together these make a retry harmless, even if the first attempt got only halfway through several
+tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.common.frames import cached, first_per_group, join_null_safe, union_all
+from tillbook.common.frames import first_per_group, join_null_safe, union_all
+from tillbook.common.scratch import materialize, scratch_scope
 from tillbook.functions.columns import named
 from tillbook.sinks.commits import Commit, Commits
 
 COMPACT_AFTER = 32
+# Session setting: how many consecutive ids share a partition of a new table. Dates and times go by the week.
+IDS_PER_PARTITION = "spark.tillbook.idsPerPartition"
+_DEFAULT_IDS_PER_PARTITION = 2**26
 
-_BATCH, _SNAPSHOT = "batch", "snapshot"
-
-
-def having_keys(stored: DataFrame, wanted: DataFrame, keys: Sequence[str], sorted_by: str | None) -> DataFrame:
-    """The stored rows with the keys of ``wanted``.
+_BATCH, _MERGE = "batch", "merge"
+_PART = "part"
+_PARTITION_OF = {"bigint": "{key} DIV {ids}", "date": "unix_date({key}) DIV 7", "timestamp": "unix_seconds({key}) DIV 604800"}
 
-    ``sorted_by`` is a non-null key that rises with time, such as the order id or the week. The range
-    that ``wanted`` spans in it is pushed down, so the reader skips the older part of the table.
-    """
-    if sorted_by:
-        low, high = wanted.selectExpr(f"min({sorted_by})", f"max({sorted_by})").first()
-        stored = stored.where(F.col(sorted_by).between(low, high))
-    return join_null_safe(stored, wanted.select(*keys).distinct(), keys, "left_semi")
+# For each partition, oldest first: the commit folders with its rows, and how often those rows have been merged.
+Layout = dict[str, list[tuple[str, int]]]
 
 
 class AppendTable:
     """A table to which each batch adds rows exactly once.
 
-    If more than ``compact_after`` folders have piled up, the table is first rewritten as one.
+    ``sorted_by`` names the non-null id, date or instant by which it is partitioned. Without one it has a single
+    partition, which suits tables that the calendar bounds. A partition's newest folders are merged when more than
+    ``compact_after`` of one tier have piled up.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, sorted_by: str | None = None, compact_after: int | None = None
+        self, spark: SparkSession, path: str, sorted_by: str | None = None, compact_after: int = COMPACT_AFTER
     ) -> None:
         self.spark = spark
         self.sorted_by = sorted_by
@@ -52,7 +55,7 @@ class AppendTable:
 
     def last_batch(self) -> int:
         """The number of the newest batch in the table, or -1."""
-        return next((commit.number for commit in self._commits.newest_first()), -1)
+        return self._state().get("batch", -1)
 
     def has(self, batch: int) -> bool:
         """Whether this batch is in the table already."""
@@ -60,68 +63,129 @@ class AppendTable:
 
     def append(self, batch: int, rows: DataFrame, **notes: Any) -> None:
         """Add a batch's rows, and keep ``notes`` with them."""
-        if self.has(batch):
+        state = self._state()
+        if state.get("batch", -1) >= batch:
             return
-        if self.compact_after and len(self._live(None)) > self.compact_after:
-            self.compact()
-        self._commit(batch, _BATCH, rows, notes)
+        ids = state.get("ids") or int(self.spark.conf.get(IDS_PER_PARTITION, str(_DEFAULT_IDS_PER_PARTITION)))
+        state = {"layout": {}, **state, "batch": batch, "notes": notes, "schema": rows.schema.jsonValue(), "ids": ids}
+        state = self._commit(_BATCH, state, rows, replacing={})
+        while piled_up := self._piled_up(state["layout"]):
+            state = self._commit(_MERGE, state, self._current(state, piled_up), replacing=piled_up)
 
     def compact(self) -> None:
-        """Rewrite the table as one folder, after which reading it is a plain scan."""
-        live = self._live(None)
-        if len(live) > 1:
-            self._commit(live[0].number, _SNAPSHOT, self._current(live, self._scan(live)), live[0].record["notes"])
+        """Rewrite each partition that has several folders as one, after which reading the table is a plain scan."""
+        state = self._state()
+        if divided := {part: folders for part, folders in state.get("layout", {}).items() if len(folders) > 1}:
+            self._commit(_MERGE, state, self._current(state, divided), replacing=divided)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it stood before a batch."""
-        live = self._live(before)
-        return self._current(live, self._scan(live))
+        state = self._filled_state(before)
+        return self._shown(self._current(state, state["layout"]))
+
+    def matching(self, wanted: DataFrame, keys: Sequence[str], before: int | None = None) -> DataFrame:
+        """The rows with the ``keys`` of ``wanted``, which include ``sorted_by``. Only their partitions are read.
+
+        ``wanted`` is evaluated twice, so it should be cheap or materialized.
+        """
+        state = self._filled_state(before)
+        layout, in_range = state["layout"], F.lit(True)
+        if self.sorted_by:
+            reach = (f"collect_set({self._partition(state)})", f"min({self.sorted_by})", f"max({self.sorted_by})")
+            parts, low, high = wanted.selectExpr(*reach).toArrow().to_pylist()[0].values()
+            layout, in_range = _only(layout, parts), F.col(self.sorted_by).between(low, high)
+        stored = self._current(state, layout).where(in_range)
+        return self._shown(join_null_safe(stored, wanted.select(*keys), keys, "left_semi"))
+
+    def between(self, low: str, high: str) -> DataFrame:
+        """The rows whose ``sorted_by`` lies between two SQL constants, inclusive. Only their partitions are read."""
+        state = self._filled_state()
+        first, last = self.spark.sql(f"SELECT {self._partition(state, low)}, {self._partition(state, high)}").first()
+        layout = {part: folders for part, folders in state["layout"].items() if first <= int(part) <= last}
+        return self._shown(self._current(state, layout).where(f"{self.sorted_by} BETWEEN {low} AND {high}"))
 
     def written(self, batch: int) -> DataFrame:
         """The rows that one batch put in."""
-        own = (commit for commit in self._commits.newest_first() if (commit.number, commit.kind) == (batch, _BATCH))
-        return self._scan([next(own)])
+        commit = next(each for each in self._commits.newest_first() if (each.record["batch"], each.kind) == (batch, _BATCH))
+        return self._shown(self._scan(commit.record, _added_by(commit)))
 
     def notes(self, before: int) -> dict[str, Any]:
         """The notes of the last batch before this one."""
-        earlier = (commit.record["notes"] for commit in self._commits.newest_first() if commit.number < before)
-        return next(earlier, {})
+        return self._state(before).get("notes", {})
 
     def superseded(self) -> list[str]:
-        """Folders that the table no longer reads. While no batch runs, a retention job may remove them."""
-        return self._commits.other_than({commit.path for commit in self._live(None)})
-
-    def _commit(self, batch: int, kind: str, rows: DataFrame, notes: dict[str, Any]) -> None:
-        draft = self._commits.draft(batch, kind)
-        (rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows).write.parquet(draft)
-        self._commits.seal(draft, {"notes": notes, "schema": rows.schema.jsonValue()})
-
-    def _live(self, before: int | None) -> list[Commit]:
-        """The commits that make up the table, newest first."""
-        live = []
-        for commit in self._commits.newest_first():
-            if before is None or commit.number < before:
-                live.append(commit)
-                if commit.kind == _SNAPSHOT:
-                    break
-        return live
-
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        if not commits:
-            raise FileNotFoundError(f"no batch has been written to {self._commits.path}")
-        schema = StructType.fromJson(commits[0].record["schema"])
-        return self.spark.read.schema(schema).parquet(*(commit.path for commit in commits))
-
-    def _current(self, live: Sequence[Commit], rows: DataFrame) -> DataFrame:
-        """Those of ``rows``, which come from ``live``, that still count."""
+        """What neither the table nor a repeat of its last batch reads. While no batch runs, it may be removed."""
+        commits = list(self._commits.newest_first())
+        needed = sum(commit.record["batch"] == commits[0].record["batch"] for commit in commits) + 1
+        in_use = {path for commit in commits[:needed] for path in self._paths(commit.record["layout"])}
+        spent = [self._commits.record_path(commit.path) for commit in commits[needed:]]
+        for folder in self._commits.folders():
+            parts = [f"{folder}/{_PART}={part}" for part in self._parts_in(folder)]
+            spent += [folder] if in_use.isdisjoint(parts) else [part for part in parts if part not in in_use]
+        return spent
+
+    def _state(self, before: int | None = None) -> dict[str, Any]:
+        """The record of the newest commit, or of the newest before a batch. It is empty if there is none."""
+        records = (commit.record for commit in self._commits.newest_first())
+        return next((record for record in records if before is None or record["batch"] < before), {})
+
+    def _filled_state(self, before: int | None = None) -> dict[str, Any]:
+        if state := self._state(before):
+            return state
+        raise FileNotFoundError(f"no batch has been written to {self._commits.path}")
+
+    def _partition(self, state: dict[str, Any], value: str | None = None) -> str:
+        """The number of the partition of a row, or of one ``value`` of the sort key."""
+        if not self.sorted_by:
+            return "0"
+        key_type = StructType.fromJson(state["schema"])[self.sorted_by].dataType.simpleString()
+        return _PARTITION_OF[key_type].format(key=value or self.sorted_by, ids=state["ids"])
+
+    def _piled_up(self, layout: Layout) -> Layout:
+        """The newest folders of each partition in which too many of them are of one tier."""
+        piles = {}
+        for part, folders in layout.items():
+            height = len(list(takewhile(lambda folder: folder[1] == folders[-1][1], reversed(folders))))
+            if height > self.compact_after:
+                piles[part] = folders[-height:]
+        return piles
+
+    def _commit(self, kind: str, state: dict[str, Any], rows: DataFrame, replacing: Layout) -> dict[str, Any]:
+        """Write ``rows`` in place of the newest folders of some partitions, or of none, and return the new state."""
+        draft = self._commits.draft(kind)
+        arranged = rows.withColumn(_PART, F.expr(self._partition(state)))
+        if self.sorted_by:
+            arranged = arranged.hint("rebalance", _PART).sortWithinPartitions(_PART, self.sorted_by)
+        arranged.write.partitionBy(_PART).parquet(draft)
+        layout = {part: folders[: len(folders) - len(replacing.get(part, []))] for part, folders in state["layout"].items()}
+        for part in self._parts_in(draft):
+            tier = max((tier + 1 for _, tier in replacing.get(part, [])), default=0)
+            layout.setdefault(part, []).append((draft.rpartition("/")[2], tier))
+        state = {**state, "layout": layout}
+        self._commits.seal(draft, state)
+        return state
+
+    def _parts_in(self, folder: str) -> list[str]:
+        return [name.partition("=")[2] for name in self._commits.files.names_in(folder) if name.startswith(f"{_PART}=")]
+
+    def _paths(self, layout: Layout) -> list[str]:
+        return [f"{self._commits.path}/{name}/{_PART}={part}" for part, folders in layout.items() for name, _ in folders]
+
+    def _scan(self, state: dict[str, Any], layout: Layout) -> DataFrame:
+        schema, paths = StructType.fromJson(state["schema"]), self._paths(layout)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _current(self, state: dict[str, Any], layout: Layout) -> DataFrame:
+        """The stored rows of these folders that none of them has replaced."""
+        return self._scan(state, layout)
+
+    def _shown(self, rows: DataFrame) -> DataFrame:
+        """Stored rows as readers see them."""
         return rows
 
 
 class KeyedTable(AppendTable):
-    """A table in which a batch replaces or deletes all rows of the keys that it names.
-
-    Reading drops the rows that later batches have replaced, and compaction keeps that work bounded.
-    """
+    """A table in which a batch replaces or deletes all rows of the keys that it names. ``sorted_by`` is one of them."""
 
     def __init__(
         self,
@@ -138,30 +202,24 @@ class KeyedTable(AppendTable):
         """Let ``rows`` take the place of their keys' rows. A row that meets ``delete_where`` only removes them."""
         self.append(batch, rows.select("*", *named(_batch=f"{batch}L", _deleted=f"({delete_where})")), **notes)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return _visible(super().read(before))
-
-    def written(self, batch: int) -> DataFrame:
-        return _visible(super().written(batch).where("NOT _deleted"))
-
     def lookup(self, batch: int, rows: DataFrame) -> DataFrame:
         """What the table held before ``batch`` for the keys of ``rows``, which has the table's columns."""
-        live = self._live(batch)
-        if not live:
-            return rows.limit(0)
-        return _visible(self._current(live, having_keys(self._scan(live), rows, self.keys, self.sorted_by)))
+        return self.matching(rows, self.keys, batch) if self._state(batch) else rows.limit(0)
 
     def newer(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Per key, the row with the greatest ``version``, provided that it beats every stored version."""
+        """Per key, the row with the greatest ``version``, provided that it beats the stored one.
+
+        ``rows`` is evaluated once.
+        """
         winners = first_per_group(rows, self.keys, [F.desc("version")])
-        live = self._live(batch)
-        if not live:
+        if not self._state(batch):
             return winners
-        stored = having_keys(self._scan(live), rows, self.keys, self.sorted_by)
-        versions = stored.groupBy(*self.keys).agg(*named(_stored="max(version)"))
+        winners = materialize(winners)
+        versions = self.matching(winners, self.keys, batch).groupBy(*self.keys).agg(*named(_stored="max(version)"))
         compared = join_null_safe(winners, versions, self.keys, "left")
         return compared.where("_stored IS NULL OR version > _stored").drop("_stored")
 
+    @scratch_scope()
     def adjust(self, batch: int, plus: DataFrame, minus: DataFrame, support: str) -> None:
         """Add to and take from a table of sums, touching only the keys in ``plus`` and ``minus``.
 
@@ -172,19 +230,30 @@ class KeyedTable(AppendTable):
         figures = {name: sql_type for name, sql_type in plus.dtypes if name not in self.keys}
         totals = named(**{name: f"CAST(sum({name}) AS {sql_type})" for name, sql_type in figures.items()})
         taken_back = minus.select(*self.keys, *named(**{name: f"-{name}" for name in figures}))
-        with cached(union_all([plus, taken_back])) as changes:
-            adjusted = union_all([changes, self.lookup(batch, changes)]).groupBy(*self.keys).agg(*totals)
-            self.replace(batch, adjusted, delete_where=f"{support} = 0")
-
-    def _current(self, live: Sequence[Commit], rows: DataFrame) -> DataFrame:
-        rows = rows.where("NOT _deleted")
-        if len(live) == 1:
-            return rows
-        # The oldest folder, by far the largest, replaces nothing and stays out of this aggregation.
-        replaced = self._scan(live[:-1]).groupBy(*self.keys).agg(*named(_last_batch="max(_batch)"))
-        marked = join_null_safe(rows, replaced, self.keys, "left")
-        return marked.where("_last_batch IS NULL OR _batch = _last_batch").drop("_last_batch")
-
-
-def _visible(rows: DataFrame) -> DataFrame:
-    return rows.drop("_batch", "_deleted")
+        changes = materialize(union_all([plus, taken_back]))
+        adjusted = union_all([changes, self.lookup(batch, changes)]).groupBy(*self.keys).agg(*totals)
+        self.replace(batch, adjusted, delete_where=f"{support} = 0")
+
+    def _current(self, state: dict[str, Any], layout: Layout) -> DataFrame:
+        # A partition with one folder is a plain scan. In the others the oldest, by far the largest, replaces nothing.
+        settled = self._scan(state, {part: folders for part, folders in layout.items() if len(folders) == 1})
+        changed = {part: folders for part, folders in layout.items() if len(folders) > 1}
+        if not changed:
+            return settled
+        later = self._scan(state, {part: folders[1:] for part, folders in changed.items()})
+        replaced = later.groupBy(*self.keys).agg(*named(_last_batch="max(_batch)"))
+        marked = join_null_safe(self._scan(state, changed), replaced, self.keys, "left")
+        remaining = marked.where("_last_batch IS NULL OR _batch = _last_batch").drop("_last_batch")
+        return remaining if len(changed) == len(layout) else union_all([remaining, settled])
+
+    def _shown(self, rows: DataFrame) -> DataFrame:
+        return rows.where("NOT _deleted").drop("_batch", "_deleted")
+
+
+def _only(layout: Layout, parts: Iterable[int]) -> Layout:
+    return {part: layout[part] for part in map(str, parts) if part in layout}
+
+
+def _added_by(commit: Commit) -> Layout:
+    name = commit.path.rpartition("/")[2]
+    return {part: folders[-1:] for part, folders in commit.record["layout"].items() if folders[-1][0] == name}

@@ -1,8 +1,9 @@
 """Numbered output folders that count only once they are complete.
 
-A job writes into a new folder and then adds a small JSON record to it. Readers ignore folders
-without a record, so a crash never shows half a result, and nothing is ever changed or deleted.
-One writer at a time is assumed for each path.
+A job writes into a new folder and then adds a small JSON record to the log. Readers know only the folders that a
+record names, so a crash never shows half a result. One writer at a time is assumed for each path.
+
+The log is a tree with a hundred records to a folder, so finding the newest costs the same however many there are.
 """
 
 from __future__ import annotations
@@ -10,14 +11,13 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 from tillbook.common.files import Files
 
-_RECORD = "_commit.json"
 _FOLDER_NAME = re.compile(r"(\d{10})-([a-z]+)-[0-9a-f]{8}")
 
 
@@ -29,30 +29,41 @@ class Commit(NamedTuple):
 
 
 class Commits:
-    """The commits below one path, ordered by number and then by kind."""
+    """The commits below one path, numbered from 1."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self.files = Files(spark, self.path)
 
-    def draft(self, number: int, kind: str) -> str:
-        """A new path to write into. Every attempt gets its own, so a retry never meets old files."""
-        return f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+    def draft(self, kind: str) -> str:
+        """A new path for the next commit. Every attempt gets its own, so a retry never meets old files."""
+        newest = self.newest()
+        return f"{self.path}/{newest.number + 1 if newest else 1:010d}-{kind}-{uuid.uuid4().hex[:8]}"
 
     def seal(self, draft: str, record: dict[str, Any]) -> None:
         """Make a finished draft count."""
-        self.files.create(f"{draft}/{_RECORD}", json.dumps(record, indent=1).encode())
+        self.files.create(self.record_path(draft), json.dumps(record).encode())
+
+    def record_path(self, folder: str) -> str:
+        """The file that holds, or would hold, a folder's record."""
+        name = folder.rpartition("/")[2]
+        return f"{self.path}/_log/{name[:6]}/{name[6:8]}/{name}.json"
+
+    def newest(self) -> Commit | None:
+        return next(self.newest_first(), None)
 
     def newest_first(self) -> Iterator[Commit]:
-        """The sealed commits. Records are read only as far as the caller iterates."""
-        for number, kind, path in reversed(self._folders()):
-            if self.files.exists(f"{path}/{_RECORD}"):
-                yield Commit(number, kind, path, json.loads(self.files.read(f"{path}/{_RECORD}")))
-
-    def other_than(self, in_use: Collection[str]) -> list[str]:
-        """The commit and draft folders that are not in ``in_use``."""
-        return [path for _, _, path in self._folders() if path not in in_use]
-
-    def _folders(self) -> list[tuple[int, str, str]]:
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, self.files.names_in(self.path)))
-        return [(int(match[1]), match[2], f"{self.path}/{match[0]}") for match in matches]
+        """The sealed commits. The log is listed and read only as far as the caller iterates."""
+        return self._below(f"{self.path}/_log")
+
+    def folders(self) -> list[str]:
+        """Every commit and draft folder there is. This lists the whole history, so it is for retention jobs only."""
+        return [f"{self.path}/{name}" for name in self.files.names_in(self.path) if _FOLDER_NAME.fullmatch(name)]
+
+    def _below(self, folder: str) -> Iterator[Commit]:
+        for name in reversed(self.files.names_in(folder)):
+            if name.isdigit():
+                yield from self._below(f"{folder}/{name}")
+            elif match := _FOLDER_NAME.fullmatch(name.removesuffix(".json")):
+                record = json.loads(self.files.read(f"{folder}/{name}"))
+                yield Commit(int(match[1]), match[2], f"{self.path}/{match[0]}", record)

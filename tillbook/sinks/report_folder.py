@@ -1,12 +1,13 @@
 """The folder to which the five reports are published, store by store.
 
-    <path>/0000000001-export-<id>/weekly_summary/for_store=<name>/part-*
-    <path>/0000000001-export-<id>/sku_weekly_detail/for_store=<name>/part-*
-    ...
-    <path>/0000000001-export-<id>/_commit.json
-
-A store's reports are those of the newest commit that lists it as written. So all five are replaced
-in one step, also with nothing, while other stores' files stay untouched.
+    <path>/reports/<label>/weekly_summary/part-*      the current reports, for any reader
+    <path>/exports/<commit>/replaced/<label>/...      the reports that a commit took the place of
+    <path>/exports/_log/...                           what each run published, refused and left out
+
+A store's label is its output name, or else its own name. An export writes into a folder of its own and records the
+commit. Then it moves each store's earlier reports into its archive and the new ones into their place, all five at
+once, so a reader never sees a mix. No file is deleted, and other stores' files stay untouched. If the moves are
+interrupted, the next export completes them; this class reads the committed reports either way.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from tillbook.common.scratch import scratch_folder
 from tillbook.operators.reports import REPORT_ORDER, in_report_order
 from tillbook.schemas import REPORTS, ddl
 from tillbook.sinks.commits import Commit, Commits
+from tillbook.sinks.store_tables import FOLDER_KEY
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -44,9 +46,8 @@ FORMAT_OPTIONS = {
     },
 }
 
-# Folders are keyed by a copy of the store column, so that the files keep theirs.
-_FOLDER_KEY = "for_store"
 _EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_READY, _REPLACED = "ready", "replaced"
 
 
 class ReportFolder:
@@ -55,7 +56,8 @@ class ReportFolder:
     def __init__(self, spark: SparkSession, path: str, file_format: str | None = None) -> None:
         self.spark = spark
         self.path = path
-        self._commits = Commits(spark, path)
+        self._commits = Commits(spark, f"{path}/exports")
+        self._files = self._commits.files
         newest = self.newest_commit()
         self.file_format = newest.record["format"] if newest else file_format or "parquet"
         if file_format not in (None, self.file_format):
@@ -64,46 +66,86 @@ class ReportFolder:
             raise ValueError(f"unknown report format {file_format!r}")
 
     def newest_commit(self) -> Commit | None:
-        return next(self._commits.newest_first(), None)
-
-    def published(self) -> dict[str, Commit]:
-        """For each store with reports, the commit that holds its current ones."""
-        current: dict[str, Commit] = {}
-        for commit in self._commits.newest_first():
-            for store in commit.record["written"]:
-                current.setdefault(store, commit)
-        return current
-
-    def publish(self, reports: Mapping[str, DataFrame], stores: Sequence[str], run: int, **notes: Any) -> None:
-        """Replace the whole output of ``stores`` with ``reports``, and keep ``notes`` in the commit's record."""
+        return self._commits.newest()
+
+    def published(self) -> dict[str, dict[str, Any]]:
+        """For each store with reports: their ``place``, the ``run`` that wrote them, and the ``export`` they are of."""
         newest = self.newest_commit()
-        draft = self._commits.draft(newest.number + 1 if newest else 1, "export")
-        if stores:
-            writes = [partial(self.write_dataset, name, reports[name], stores, draft) for name in REPORTS]
-            side_by_side(self.spark, writes)
-        self._commits.seal(draft, {**notes, "run": run, "format": self.file_format, "written": list(stores)})
+        return newest.record["published"] if newest else {}
 
-    def write_dataset(self, report: str, rows: DataFrame, stores: Sequence[str], draft: str) -> None:
+    def next_run(self) -> int:
+        """The number of the next run. One run may publish several commits."""
+        newest = self.newest_commit()
+        return newest.record["run"] + 1 if newest else 1
+
+    def begin_run(self) -> int:
+        """Record that a run starts to write, so that it counts even if it finishes no store, and return its number."""
+        run = self.next_run()
+        self.publish({}, [], run)
+        return run
+
+    def publish(
+        self,
+        reports: Mapping[str, DataFrame],
+        stores: Sequence[str],
+        run: int,
+        labels: Mapping[str, str] | None = None,
+        export: Any = None,
+        **notes: Any,
+    ) -> None:
+        """Replace the whole output of ``stores`` with ``reports``. ``export`` and ``notes`` go into the record."""
+        self.finish_moves()
+        places = {store: _folder_name((labels or {}).get(store, store)) for store in stores}
+        earlier = self.published()
+        published = earlier | {store: {"place": place, "run": run, "export": export} for store, place in places.items()}
+        if len({entry["place"] for entry in published.values()}) < len(published):
+            raise ValueError(f"two stores would share one place in {self.path}")
+        draft = self._commits.draft("export")
+        if stores:
+            side_by_side(self.spark, [partial(self.write_dataset, name, reports[name], places, draft) for name in REPORTS])
+        vacated = [earlier[store]["place"] for store in stores if store in earlier]
+        outcome = {"export": export, **notes, "run": run, "format": self.file_format, "written": list(stores)}
+        self._commits.seal(draft, {**outcome, "vacated": vacated, "published": published})
+        self.finish_moves()
+
+    def finish_moves(self) -> None:
+        """Put the newest commit's reports in their places, as far as they are not there yet."""
+        newest = self.newest_commit()
+        if waiting := self._waiting(newest):
+            # A place that was empty before may hold new reports already.
+            filled = {newest.record["published"][store]["place"] for store in newest.record["written"]} - waiting
+            for place in sorted({*newest.record["vacated"], *waiting} - filled, key=lambda place: place in waiting):
+                if self._files.exists(f"{self.path}/reports/{place}"):
+                    self._files.move(f"{self.path}/reports/{place}", f"{newest.path}/{_REPLACED}/{place}")
+                if place in waiting:
+                    self._files.move(f"{newest.path}/{_READY}/{place}", f"{self.path}/reports/{place}")
+
+    def write_dataset(self, report: str, rows: DataFrame, places: Mapping[str, str], draft: str) -> None:
         """Write one report of an unpublished commit. A store without rows gets a file with the columns only."""
-        keyed = rows.selectExpr(*REPORTS[report], f"store AS {_FOLDER_KEY}")
+        keyed = rows.selectExpr(*REPORTS[report], f"store AS {FOLDER_KEY}")
         dataset = f"{draft}/{report}"
         # Either way a large store is split over tasks, and no task writes a sliver of every store.
         if report in REPORT_ORDER:
-            arranged = in_report_order(keyed, report, _FOLDER_KEY)
+            arranged = in_report_order(keyed, report, FOLDER_KEY)
         else:
-            arranged = keyed.hint("rebalance", _FOLDER_KEY)
-        self._writer(arranged).partitionBy(_FOLDER_KEY).save(dataset)
-        without_rows = set(stores) - set(self._store_folders(dataset))
-        if without_rows:
-            name, content = self._empty_file(report)
-            for store in without_rows:
-                self._commits.files.create(f"{dataset}/{_folder_name(store)}/{name}", content)
+            arranged = keyed.hint("rebalance", FOLDER_KEY)
+        self._writer(arranged).partitionBy(FOLDER_KEY).save(dataset)
+        written = self._store_folders(dataset)
+        empty_file = self._empty_file(report) if places.keys() - written.keys() else None
+        for store, place in places.items():
+            ready = f"{draft}/{_READY}/{place}/{report}"
+            if store in written:
+                self._files.move(written[store], ready)
+            else:
+                name, content = empty_file
+                self._files.create(f"{ready}/{name}", content)
 
     def locations(self, report: str) -> dict[str, str]:
         """For each published store, the folder with its current files of ``report``."""
-        current = self.published()
-        folders = {path: self._store_folders(f"{path}/{report}") for path in {c.path for c in current.values()}}
-        return {store: folders[commit.path][store] for store, commit in sorted(current.items())}
+        newest = self.newest_commit()
+        roots = dict.fromkeys(self._waiting(newest), f"{newest.path}/{_READY}") if newest else {}
+        places = {store: entry["place"] for store, entry in sorted(self.published().items())}
+        return {store: f"{roots.get(place, f'{self.path}/reports')}/{place}/{report}" for store, place in places.items()}
 
     def read(self, report: str, stores: Collection[str] | None = None) -> DataFrame:
         """The current rows of one report, for all stores or for some."""
@@ -121,26 +163,28 @@ class ReportFolder:
         return dict(zip(REPORTS, side_by_side(self.spark, [partial(self.read, name, stores) for name in REPORTS])))
 
     def status(self) -> DataFrame:
-        """For each published store, the run that finished it and the folder of that commit."""
-        rows = [(store, commit.record["run"], commit.path) for store, commit in self.published().items()]
+        """For each published store, the run that finished it and the folder of its reports."""
+        rows = [(store, entry["run"], f"{self.path}/reports/{entry['place']}") for store, entry in self.published().items()]
         return small_table(self.spark, rows, "store STRING, run INT, path STRING")
 
-    def next_run(self) -> int:
-        """The number of the next run. One run may publish several commits."""
-        newest = self.newest_commit()
-        return newest.record["run"] + 1 if newest else 1
-
     def superseded(self) -> list[str]:
-        """Folders that hold no current report. Between exports, a retention job may remove them."""
-        newest = self.newest_commit()
-        in_use = [*self.published().values(), *([newest] if newest else [])]
-        return self._commits.other_than({commit.path for commit in in_use})
+        """The archived reports, and what broken-off exports left behind. Their owner decides how long to keep them."""
+        sealed = {commit.path for commit in self._commits.newest_first()}
+        spent = []
+        for folder in self._commits.folders():
+            archive = f"{folder}/{_REPLACED}"
+            spent += [f"{archive}/{place}" for place in self._files.names_in(archive)] if folder in sealed else [folder]
+        return spent
+
+    def _waiting(self, commit: Commit | None) -> set[str]:
+        """The places whose reports a commit has published but not yet moved there."""
+        return set(self._files.names_in(f"{commit.path}/{_READY}")) if commit else set()
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
 
     def _store_folders(self, dataset: str) -> dict[str, str]:
-        names = [name for name in self._commits.files.names_in(dataset) if name.startswith(f"{_FOLDER_KEY}=")]
+        names = [name for name in self._files.names_in(dataset) if name.startswith(f"{FOLDER_KEY}=")]
         return {_store_of(name): f"{dataset}/{name}" for name in names}
 
     def _empty_file(self, report: str) -> tuple[str, bytes]:
@@ -152,9 +196,9 @@ class ReportFolder:
         return name, files.read(f"{folder}/{name}")
 
 
-def _folder_name(store: str) -> str:
-    escaped = re.sub(r"[^\w.\-\x80-\U0010ffff]", lambda match: f"%{ord(match[0]):02X}", store)
-    return f"{_FOLDER_KEY}={escaped or _EMPTY_FOLDER_VALUE}"
+def _folder_name(label: str) -> str:
+    """A name that no other label has, that is not hidden, and that no reader takes for a pattern or a path."""
+    return re.sub(r"^[._]|[^\w.\-\x80-\U0010ffff]", lambda match: f"%{ord(match[0]):02X}", label) or "%"
 
 
 def _store_of(folder_name: str) -> str:

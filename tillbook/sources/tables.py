@@ -16,3 +16,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def store_names(rows: DataFrame) -> list[str]:
     """The sorted stores that occur in ``rows``. Their number does not grow with the orders."""
     return sorted(row.store for row in rows.select("store").distinct().collect())
+
+
+def output_names(stores: DataFrame) -> dict[str, str]:
+    """The label of each store's export, from the table of stores."""
+    return dict(stores.select("store", "output_name").collect())

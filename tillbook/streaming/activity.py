@@ -22,9 +22,9 @@ class SlidingSales(StreamJob):
     def __init__(self, spark: SparkSession, path: str, late_after_hours: int = 48) -> None:
         super().__init__(spark, path)
         self.late_after_hours = late_after_hours
-        self.late = KeyedTable(spark, f"{path}/late_messages", ["update_id"])
-        self.orders = KeyedTable(spark, f"{path}/orders", ORDER_KEY)
-        self.table = KeyedTable(spark, f"{path}/windows", ["store", "currency", "window_start"])
+        self.late = KeyedTable(spark, f"{path}/late_messages", ["update_id"], sorted_by="update_id")
+        self.orders = KeyedTable(spark, f"{path}/orders", ORDER_KEY, sorted_by="order_id")
+        self.table = KeyedTable(spark, f"{path}/windows", ["store", "currency", "window_start"], "window_start")
 
     def changes(self, stream: DataFrame) -> DataFrame:
         is_late = f"{dates.micros_between('updated_at', 'received_at')} > {self.late_after_hours * dates.HOUR_MICROS}"

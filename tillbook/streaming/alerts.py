@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.common.frames import cached, first_per_group, union_all
+from tillbook.common.frames import first_per_group, union_all
+from tillbook.common.scratch import materialize
 from tillbook.functions import dates
 from tillbook.functions.columns import named
 from tillbook.operators.feed import VERSION_ORDER, newest_first
 from tillbook.operators.orders import ORDER_KEY, order_facts
-from tillbook.sinks.batch_tables import COMPACT_AFTER, AppendTable, KeyedTable, having_keys
+from tillbook.sinks.batch_tables import AppendTable, KeyedTable
 from tillbook.streaming.job import StreamJob
 
 AWAITING_PAYMENT = ("pending", "authorized", "partially_paid")
+_BEFORE_ALL_MICROS = -(2**55)
 
 
 class QuickCancellations(StreamJob):
@@ -21,7 +23,7 @@ class QuickCancellations(StreamJob):
     def __init__(self, spark: SparkSession, path: str, within_hours: int = 24) -> None:
         super().__init__(spark, path)
         self.within_hours = within_hours
-        self.table = KeyedTable(spark, f"{path}/matches", ORDER_KEY)
+        self.table = KeyedTable(spark, f"{path}/matches", ORDER_KEY, sorted_by="order_id")
 
     def changes(self, stream: DataFrame) -> DataFrame:
         oldest = named(
@@ -54,18 +56,18 @@ class QuickCancellations(StreamJob):
 class UnpaidOrders(StreamJob):
     """Orders that still awaited payment ``after_hours`` after their oldest version.
 
-    Time is the feed's own: the greatest ``updated_at`` so far. ``watch`` holds the orders that will
-    be unpaid at their deadline unless more is heard, and each batch raises those that its time has
-    passed, whether or not they got a message. A late first message moves a deadline back, so the
-    few columns that decide an alert are logged for every version.
+    Time is the feed's own: the greatest ``updated_at`` so far. ``watch`` lists, by deadline, the orders
+    that will be unpaid unless more is heard. Each batch looks again at those whose deadline its time has
+    passed, and at those that got a message. A late first message moves a deadline back, so the few columns
+    that decide an alert are logged for every version.
     """
 
     def __init__(self, spark: SparkSession, path: str, after_hours: int = 72) -> None:
         super().__init__(spark, path)
         self.after_hours = after_hours
-        self.versions = AppendTable(spark, f"{path}/versions", sorted_by="order_id", compact_after=COMPACT_AFTER)
-        self.watch = KeyedTable(spark, f"{path}/watch", ORDER_KEY)
-        self.alerts = KeyedTable(spark, f"{path}/alerts", ORDER_KEY)
+        self.versions = AppendTable(spark, f"{path}/versions", sorted_by="order_id")
+        self.watch = AppendTable(spark, f"{path}/watch", sorted_by="deadline")
+        self.alerts = KeyedTable(spark, f"{path}/alerts", ORDER_KEY, sorted_by="order_id")
 
     def changes(self, stream: DataFrame) -> DataFrame:
         is_unpaid = f"(topic <> 'deleted' AND NOT is_cancelled AND financial_status IN {AWAITING_PAYMENT}) IS TRUE"
@@ -76,22 +78,21 @@ class UnpaidOrders(StreamJob):
     def store(self, changes: DataFrame, batch: int) -> None:
         self.versions.append(batch, changes)
         arrived = self.versions.written(batch)
-        earlier = self.alerts.notes(batch).get("feed_time", -(2**63))
+        earlier = self.alerts.notes(batch).get("feed_time", _BEFORE_ALL_MICROS)
         now = arrived.selectExpr(f"greatest(unix_micros(max(updated_at)), {earlier}L)").first()[0]
-        with cached(self._at_deadline(having_keys(self.versions.read(), arrived, ORDER_KEY, "order_id"))) as states:
-            self.watch.replace(batch, states, delete_where="NOT is_unpaid")
-            fallen_due = (
-                self.watch.read()
-                .where(f"unix_micros(deadline) > {earlier}L AND unix_micros(deadline) <= {now}L")
-                .join(states, list(ORDER_KEY), "left_anti")
-            )
-            no_alert = f"NOT is_unpaid OR unix_micros(deadline) > {now}L"
-            self.alerts.replace(batch, union_all([states, fallen_due]), no_alert, feed_time=now)
+        orders = arrived.select(*ORDER_KEY)
+        if self.watch.has(0):
+            fallen_due = self.watch.between(f"timestamp_micros({earlier + 1}L)", f"timestamp_micros({now}L)")
+            orders = union_all([orders, fallen_due.select(*ORDER_KEY)])
+        states = materialize(self._at_deadline(materialize(self.versions.matching(orders, ORDER_KEY))))
+        is_ahead = f"deadline > timestamp_micros({now}L)"
+        self.watch.append(batch, states.where(f"is_unpaid AND {is_ahead}").select(*ORDER_KEY, "deadline"))
+        self.alerts.replace(batch, states, f"NOT is_unpaid OR {is_ahead}", feed_time=now)
 
     def _at_deadline(self, versions: DataFrame) -> DataFrame:
         deadline = f"timestamp_micros(unix_micros(min(updated_at)) + {self.after_hours * dates.HOUR_MICROS})"
         deadlines = versions.groupBy(*ORDER_KEY).agg(*named(deadline=deadline))
-        in_time = versions.join(deadlines, list(ORDER_KEY)).where("updated_at <= deadline")
+        in_time = versions.join(materialize(deadlines), list(ORDER_KEY)).where("updated_at <= deadline")
         return first_per_group(in_time, ORDER_KEY, newest_first())
 
     def read(self) -> DataFrame:

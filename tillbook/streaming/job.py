@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.common.files import Files
+from tillbook.common.scratch import scratch_scope
 from tillbook.session import apply_defaults
 from tillbook.sinks.batch_tables import AppendTable
+from tillbook.sinks.commits import Commits
 from tillbook.sources.batches import arrival_batches
 
 
@@ -25,6 +27,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = apply_defaults(spark)
         self.path = path
+        self._journal = Commits(spark, f"{path}/journal")
 
     def changes(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job. Its new and updated rows are what ``store`` receives."""
@@ -40,9 +43,22 @@ class StreamJob(ABC):
 
     def journaled(self, rows: DataFrame, batch: int) -> DataFrame:
         """A micro-batch, written down once so that several readers need not run the stream again."""
-        journal = AppendTable(self.spark, f"{self.path}/journal")
-        journal.append(batch, rows)
-        return journal.written(batch)
+        newest = self._journal.newest()
+        if not newest or newest.record["batch"] != batch:
+            draft = self._journal.draft("batch")
+            rows.write.parquet(draft)
+            self._journal.seal(draft, {"batch": batch})
+        return self.spark.read.schema(rows.schema).parquet(self._journal.newest().path)
+
+    def tables(self) -> list[AppendTable]:
+        """The tables that the job keeps."""
+        return [member for member in vars(self).values() if isinstance(member, AppendTable)]
+
+    def superseded(self) -> list[str]:
+        """Spent journals and table folders. While no batch runs, a retention job may remove them."""
+        newest = self._journal.newest()
+        journals = [folder for folder in self._journal.folders() if not newest or folder != newest.path]
+        return journals + [path for table in self.tables() for path in table.superseded()]
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume the job. Without a trigger it works off what has arrived and stops."""
@@ -69,6 +85,7 @@ class StreamJob(ABC):
             self.start(self.spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
         return self.read()
 
+    @scratch_scope()
     def _run_batch(self, changes: DataFrame, batch: int) -> None:
         files, marker = Files(self.spark, self.path), f"{self.path}/attempted/{batch}"
         if files.exists(f"{self.path}/attempted/{batch + 1}"):

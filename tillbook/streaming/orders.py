@@ -20,7 +20,7 @@ class LiveOrders(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self.table = KeyedTable(spark, f"{path}/orders", ORDER_KEY)
+        self.table = KeyedTable(spark, f"{path}/orders", ORDER_KEY, sorted_by="order_id")
 
     def changes(self, stream: DataFrame) -> DataFrame:
         state = ("topic", "financial_status", "currency", "is_net_order", "current_total", "refund_amount")
@@ -47,7 +47,7 @@ class RefundLedger(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self.table = KeyedTable(spark, f"{path}/ledger", [*ORDER_KEY, "transaction_id"])
+        self.table = KeyedTable(spark, f"{path}/ledger", [*ORDER_KEY, "transaction_id"], sorted_by="order_id")
         self.without_id = KeyedTable(spark, f"{path}/without_id", ["update_id", "refund_index", "transaction_index"])
 
     def changes(self, stream: DataFrame) -> DataFrame:

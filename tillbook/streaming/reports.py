@@ -88,5 +88,8 @@ class LiveSkuDetail(StreamJob):
     def store(self, changes: DataFrame, batch: int) -> None:
         self.detail.apply(batch, changes)
 
+    def tables(self) -> list[AppendTable]:
+        return [self.detail.lines.table, self.detail.table]
+
     def read(self) -> DataFrame:
         return self.detail.read()

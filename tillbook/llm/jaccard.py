@@ -125,7 +125,7 @@ def _links(originals: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 
 
 def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text in each band ``bucket`` that it shares with another, beside the bucket's first text, its ``leader``."""
+    """Each text in each band ``bucket`` that it shares, beside the bucket's ``size`` and first text, its ``leader``."""
     size = minhash.band_size(similarity.threshold, similarity.tolerance)
     starts = range(1, minhash.SIGNATURE_SIZE - size + 2, size)
     bands = F.array(*(F.xxhash64(F.lit(start), F.substring("signature", start, size)) for start in starts))
@@ -133,15 +133,15 @@ def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
     shared = materialize(
         buckets.groupBy("bucket").agg(F.min("key").alias("leader"), F.count("*").alias("size")).where("size > 1")
     )
-    return buckets.join(shared.drop("size"), "bucket")
+    return buckets.join(shared, "bucket")
 
 
 def _homes(members: DataFrame) -> DataFrame:
-    """A ``home`` for each text that most of its candidates share: the first leader of its own first leader.
+    """A ``home`` for each text that most of its candidates share: its leader's leader.
 
-    Any choice gives the same links. A good one keeps a neighbourhood together, so that its texts visit few tiles.
+    Any choice gives the same links. Following the largest bucket keeps a crowd together, so its texts visit few tiles.
     """
-    leaders = materialize(members.groupBy("key").agg(F.min("leader").alias("leader")))
+    leaders = materialize(members.groupBy("key").agg(F.expr("min(struct(-size, leader)).leader").alias("leader")))
     return leaders.join(leaders.toDF("leader", "home"), "leader").select("key", "home")
 
 

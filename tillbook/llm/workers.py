@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
+from pathlib import Path, PurePosixPath
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,7 @@ def ship_package(spark: SparkSession) -> None:
         for source in sorted(_PACKAGE.rglob("*.py")):
             zipped.writestr(str(source.relative_to(_PACKAGE.parent)), source.read_bytes())
     folder = application_folder(spark)
-    path = f"{folder}/{_PACKAGE.name}.zip"
+    path = f"{folder}/{PurePosixPath(folder).name}.zip"
     Files(spark, folder).create(path, archive.getvalue())
     context.addPyFile(path)
     _shipped_to.add(context.applicationId)

@@ -6,7 +6,8 @@ columns of ``docs``, whatever those are beyond ``doc_id`` and ``text``. An empty
 
 from __future__ import annotations
 
-from functools import partial
+import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tillbook.common.scratch import materialize_alone
 from tillbook.llm.documents import with_new_text
 from tillbook.llm.jaccard import drop_near_duplicates
-from tillbook.llm.packing import pack_documents
+from tillbook.llm.packing import assemble_sequences, pack_documents
 from tillbook.llm.quality_model import keep_good_documents
 from tillbook.llm.queries import BYTE_TOKENIZER, read_corpus_table, tokenizer_path, trained_quality_model
 from tillbook.llm.secret_scan import redact_secrets
@@ -58,11 +59,25 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read again by the next."""
 
-    def staged() -> DataFrame:
-        docs = read_corpus_table(spark, sf_dir, "documents")
-        *earlier, (_, last) = STAGES
-        for _, stage in earlier:
-            docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir))
-        return last(spark, docs, sf_dir)
+    def after(count: int) -> DataFrame:
+        if not count:
+            return read_corpus_table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        # A stage's input is freed as soon as its own result is written.
+        return materialize_alone(spark, lambda: stage(spark, after(count - 1), sf_dir))
 
-    return materialize_alone(spark, staged)
+    return after(len(STAGES))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and write the training sequences."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a corpus.")
+    parser.add_argument("--input", required=True, help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    assemble_sequences(run(spark, arguments.input)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -66,12 +66,12 @@ def with_row_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[Colum
     """Number the rows of a few large groups, such as stores, from 1 with a single range sort.
 
     Ids run on without gaps within a sorted slice, so one offset per group and slice turns them into
-    positions. The offsets are written down, and Spark broadcasts them if their size allows.
+    positions. The sort leaves no more offsets than groups and slices together, so they are broadcast.
     """
     places = named(_slice="spark_partition_id()", _id="monotonically_increasing_id()")
     sliced = materialize(rows.orderBy(*keys, *order).select("*", *places))
     offset = f"sum(count(*)) OVER (PARTITION BY {', '.join(keys)} ORDER BY _slice) - max(_id)"
-    offsets = materialize(sliced.groupBy(*keys, "_slice").agg(*named(_offset=offset)))
+    offsets = F.broadcast(sliced.groupBy(*keys, "_slice").agg(*named(_offset=offset)))
     return join_null_safe(sliced, offsets, [*keys, "_slice"]).select(*rows.columns, *named(**{name: "_id + _offset"}))
 
 

@@ -9,11 +9,18 @@ from pyspark.sql import DataFrame
 
 def arrival_batches(rows: DataFrame, arrived_at: str, count: int = 3) -> list[DataFrame]:
     """All rows, divided into ``count`` equal stretches of the non-null instant ``arrived_at``."""
+    return [rows.where(stretch) for stretch in _stretches(rows, arrived_at, count)]
+
+
+def with_arrival_batch(rows: DataFrame, arrived_at: str, count: int, name: str) -> DataFrame:
+    """Add the number of each row's batch among the ``arrival_batches``."""
+    cases = " ".join(f"WHEN {stretch} THEN {at}" for at, stretch in enumerate(_stretches(rows, arrived_at, count)))
+    return rows.selectExpr("*", f"CASE {cases} END AS {name}")
+
+
+def _stretches(rows: DataFrame, arrived_at: str, count: int) -> list[str]:
     first, last = rows.selectExpr(f"unix_micros(min({arrived_at}))", f"unix_micros(max({arrived_at}))").first()
     if first is None:
-        return [rows] * count
-    cuts = [first + (last + 1 - first) * step // count for step in range(count + 1)]
-    return [
-        rows.where(f"{arrived_at} >= timestamp_micros({start}) AND {arrived_at} < timestamp_micros({end})")
-        for start, end in pairwise(cuts)
-    ]
+        return ["true"] * count
+    cuts = [f"timestamp_micros({first + (last + 1 - first) * step // count})" for step in range(count + 1)]
+    return [f"{arrived_at} >= {start} AND {arrived_at} < {end}" for start, end in pairwise(cuts)]

@@ -18,7 +18,7 @@ from tillbook.common.scratch import scratch_scope
 from tillbook.session import apply_defaults
 from tillbook.sinks.batch_tables import AppendTable
 from tillbook.sinks.commits import Commits
-from tillbook.sources.batches import arrival_batches
+from tillbook.sources.batches import with_arrival_batch
 
 
 class StreamJob(ABC):
@@ -77,11 +77,16 @@ class StreamJob(ABC):
         The stream stops after each landing and resumes from its checkpoint, as a scheduled job does.
         It can go on afterwards with whatever else lands in ``<path>/inbox``.
         """
-        inbox = f"{self.path}/inbox"
-        if Files(self.spark, self.path).names_in(self.path):
+        files, inbox, outbox = Files(self.spark, self.path), f"{self.path}/inbox", f"{self.path}/outbox"
+        if files.names_in(self.path):
             raise FileExistsError(f"a replay needs a new folder, and {self.path} is in use")
-        for landing in arrival_batches(rows, arrived_at, batches):
-            landing.write.mode("append").parquet(inbox)
+        with_arrival_batch(rows, arrived_at, batches, "landing").write.partitionBy("landing").parquet(outbox)
+        if not files.exists(f"{outbox}/landing=0"):
+            # Without any file the stream would run no batch, and leave no table to read.
+            rows.limit(0).write.parquet(inbox)
+        for number in range(batches):
+            for name in files.names_in(f"{outbox}/landing={number}"):
+                files.move(f"{outbox}/landing={number}/{name}", f"{inbox}/{number}-{name}")
             self.start(self.spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
         return self.read()
 

@@ -25,7 +25,9 @@ ODD_TEXTS = [
     "1234 5678 !!! ###",
 ]
 # Names that the operators use for working columns, in several spellings.
-CLASHING_NAMES = ("key", "_key", "_KEY_", "_found", "_fields", "_rank", "count", "start", "block", "before", "a.b", "c0")
+CLASHING_NAMES = (
+    "key", "_key", "_KEY_", "_found", "_fields", "_rank", "count", "start", "block", "before", "a.b", "c0"
+)
 
 
 def words_in(text: str | None) -> list[str]:
@@ -38,7 +40,9 @@ def sha256(text: str) -> str:
 
 def prose(random: Random, length: int, vocabulary: int = 10**6) -> list[str]:
     """Invented words of letters only."""
-    return [str(random.randrange(vocabulary)).translate(str.maketrans("0123456789", "ghiklmnopu")) for _ in range(length)]
+    return [
+        str(random.randrange(vocabulary)).translate(str.maketrans("0123456789", "ghiklmnopu")) for _ in range(length)
+    ]
 
 
 def corpus(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:

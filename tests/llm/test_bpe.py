@@ -31,7 +31,9 @@ from tillbook.llm.merges import MergeTable
 from tillbook.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
 
 both_tokenizers = pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
-SCRAPS = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000'sSt1.aé\u0301Σİ’", "'ll", "<|endoftext|>", "<|startoftext|>"]
+SCRAPS = [
+    *" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000'sSt1.aé\u0301Σİ’", "'ll", "<|endoftext|>", "<|startoftext|>"
+]
 
 
 @cache
@@ -51,14 +53,18 @@ def assert_like_the_library(name: str, texts: list[str]) -> None:
 
 @both_tokenizers
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from(SCRAPS) | st.text(max_size=4), max_size=20).map("".join), min_size=1, max_size=5))
+@given(
+    st.lists(st.lists(st.sampled_from(SCRAPS) | st.text(max_size=4), max_size=20).map("".join), min_size=1, max_size=5)
+)
 def test_any_mix_of_spaces_marks_and_special_tokens(name, texts):
     assert_like_the_library(name, texts)
 
 
 @both_tokenizers
 def test_every_character_of_the_first_blocks_in_several_places(name):
-    assert_like_the_library(name, [f"{letter}a{letter} {letter}  {letter}1{letter}\n" for letter in map(chr, range(0x3100))])
+    assert_like_the_library(
+        name, [f"{letter}a{letter} {letter}  {letter}1{letter}\n" for letter in map(chr, range(0x3100))]
+    )
 
 
 @both_tokenizers

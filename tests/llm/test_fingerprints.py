@@ -9,7 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import plan_of
-from tests.llm.corpora import ODD_TEXTS, corpus, prose, records, records_keeping_clashes, with_clashing_columns, words_in
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    corpus,
+    prose,
+    records,
+    records_keeping_clashes,
+    with_clashing_columns,
+    words_in,
+)
 from tillbook.common.frames import small_table
 from tillbook.llm.fingerprints import (
     Sketcher,
@@ -32,7 +40,9 @@ def compared(spark, pairs, sketcher=Sketcher()) -> list[dict]:
         "alike": resemblance(one, other),
         "merged": sketcher.merge(one, other),
     }
-    return records(texts.withColumns({"one": sketcher.sketch(one), "other": sketcher.sketch(other)}).withColumns(figures))
+    return records(
+        texts.withColumns({"one": sketcher.sketch(one), "other": sketcher.sketch(other)}).withColumns(figures)
+    )
 
 
 def test_a_sketch_is_every_hash_under_the_threshold_or_else_the_least(spark):

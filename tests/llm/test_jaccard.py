@@ -74,7 +74,9 @@ def test_crowds_over_many_blocks_chains_ties_and_odd_rows(spark, setting):
 
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     first, second, third = (" ".join(prose(Random(seed), 50)) for seed in range(3))
-    rows = [(None, first), (7, first), (7, first), (7, second), (8, f"{second} more"), (None, third), (3, None), (4, "")]
+    rows = [
+        (None, first), (7, first), (7, first), (7, second), (8, f"{second} more"), (None, third), (3, None), (4, "")
+    ]
     docs = with_clashing_columns(corpus(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -92,7 +94,9 @@ def test_an_empty_table_keeps_its_columns_and_bad_settings_are_refused(spark):
 @pytest.mark.parametrize(("shared", "least", "most"), [(80, 1000, 1000), (50, 0, 5)])
 def test_pruning_keeps_pairs_at_the_threshold_and_drops_those_well_below(shared, least, most):
     random = Random(shared)
-    texts = [" ".join(words[:length]) for words in (prose(random, 104) for _ in range(1000)) for length in (104, shared + 4)]
+    texts = [
+        " ".join(words[:length]) for words in (prose(random, 104) for _ in range(1000)) for length in (104, shared + 4)
+    ]
     signatures = np.array([list(signature) for signature in minhash.sketch(pa.array(texts), 5)["signature"]], np.uint8)
     left = np.arange(0, len(texts), 2)
     assert (signatures[left] == signatures[left + 1]).mean() == pytest.approx(shared / 100, abs=0.01)

@@ -45,7 +45,9 @@ def test_every_id_of_the_sample_documents_lies_in_exactly_one_piece(spark, sampl
 
 
 def test_odd_long_and_repeated_rows_over_partitions_of_which_some_are_empty(spark, ids_of):
-    rows = [(number or None, text) for number, text in enumerate([*ODD_TEXTS, "a <|endoftext|>", "long, " * 400_000])] * 2
+    rows = [
+        (number or None, text) for number, text in enumerate([*ODD_TEXTS, "a <|endoftext|>", "long, " * 400_000])
+    ] * 2
     docs = with_clashing_columns(corpus(spark, rows)).repartition(12, "doc_id")
     documents = []
     for piece in in_stream_order(records(pack_documents(docs, tokenizer_path(BYTE_TOKENIZER), length=100)), 100):

@@ -58,7 +58,9 @@ ODD_ROWS_LEFT = {0: None, **dict(list(enumerate(ODD_TEXTS))[3:]), None: "passwor
 def test_stages_keep_the_columns_of_odd_and_empty_tables(spark, tmp_path, rows, left):
     folder = data_folder(spark, tmp_path, rows)
     docs = with_clashing_columns(spark.read.parquet(f"{folder}/documents.parquet"))
-    docs = docs.selectExpr("*", *(f"-1 AS {name}" for name in ("score", "class_id", "n_words", "n_removed", "n_secrets")))
+    docs = docs.selectExpr(
+        "*", *(f"-1 AS {name}" for name in ("score", "class_id", "n_words", "n_removed", "n_secrets"))
+    )
     *stages, (_, pack) = corpus_pipeline.STAGES
     for _, stage in stages:
         result = materialize(stage(spark, docs, folder))

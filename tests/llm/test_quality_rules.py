@@ -48,7 +48,10 @@ def boilerplate_words(docs: list[dict], most: int) -> dict[int, int]:
     for doc in docs:
         for line in lines(doc):
             texts_with[doc["source"], line].add(doc["text"])
-    return {doc["doc_id"]: sum(len(line) for line in lines(doc) if len(texts_with[doc["source"], line]) > most) for doc in docs}
+    return {
+        doc["doc_id"]: sum(len(line) for line in lines(doc) if len(texts_with[doc["source"], line]) > most)
+        for doc in docs
+    }
 
 
 def test_the_sample_documents_are_measured_and_judged_as_by_plain_counting(spark, data_root):
@@ -82,12 +85,16 @@ def test_lines_go_only_on_the_host_where_many_different_texts_have_them(spark, s
     random = Random(7)
     bodies = [" ".join(prose(random, 30)) for _ in range(40)]
     menu = " ".join(prose(random, 25))
-    rows = [(n, host, f"Page  {n} OF 9\n{bodies[n]}\n\n{menu}") for n, host in enumerate(["a"] * 4 + [None] * 4 + ["b"] * 3)]
+    rows = [
+        (n, host, f"Page  {n} OF 9\n{bodies[n]}\n\n{menu}") for n, host in enumerate(["a"] * 4 + [None] * 4 + ["b"] * 3)
+    ]
     rows += [(20, "a", f"page 1 of 2\n{menu}\nlittle else"), (0, "b", rows[8][2])]
     rows += [(30 + n, "a", bodies[39]) for n in range(9)]
     rows += [(50 + n, "large", f"{bodies[n]}\n{menu * (n < 4)}") for n in range(30)]
     limits = Limits(max_line_documents=3, max_line_share=0.2)
-    found = {(row["doc_id"], row["source"]): row for row in records(apply_quality_rules(hosted(spark, rows), limits=limits))}
+    found = {
+        (row["doc_id"], row["source"]): row for row in records(apply_quality_rules(hosted(spark, rows), limits=limits))
+    }
     for doc_id, host, text in rows:
         row = found[doc_id, host]
         if doc_id == 20:

@@ -65,8 +65,34 @@ def spans_of(row: dict) -> list[tuple[str, int, int]]:
 def jumbled_texts() -> list[str | None]:
     random = Random(3)
     scraps = [
-        *(ACCESS_ID, ACCESS_ID[:17], KEY, "0123456789abcdef", "abcdef012345678", "TOKEN", "ſecret", "api_key", "user", "host"),
-        *("=", " : ", '"', "= '", " ", " ", " ", "\n", "\n\n", "\n[", "é😀", "pw12", "https://made.example/x", "word " * 8),
+        *(
+            ACCESS_ID,
+            ACCESS_ID[:17],
+            KEY,
+            "0123456789abcdef",
+            "abcdef012345678",
+            "TOKEN",
+            "ſecret",
+            "api_key",
+            "user",
+            "host",
+        ),
+        *(
+            "=",
+            " : ",
+            '"',
+            "= '",
+            " ",
+            " ",
+            " ",
+            "\n",
+            "\n\n",
+            "\n[",
+            "é😀",
+            "pw12",
+            "https://made.example/x",
+            "word " * 8,
+        ),
     ]
     return [*ODD_TEXTS, *("".join(random.choices(scraps, k=random.randrange(60))) for _ in range(400))]
 
@@ -78,7 +104,9 @@ def test_the_sample_documents_give_the_spans_of_a_plain_search(spark, sample_dir
     assert len(rows) == len(texts) and sum(row["n_assign"] for row in rows) > 10
     for row in rows:
         spans = strong_spans(texts[row["doc_id"]])
-        assert [row[f"n_{kind}"] for kind, _, _ in STRONG] == [sum(span[0] == kind for span in spans) for kind, _, _ in STRONG]
+        assert [row[f"n_{kind}"] for kind, _, _ in STRONG] == [
+            sum(span[0] == kind for span in spans) for kind, _, _ in STRONG
+        ]
         assert row["base_sha256"] == sha256(",".join("{}:{}:{}".format(*span) for span in spans))
         assert row["spans"] == ",".join("{}:{}:{}".format(*span) for span in all_spans(texts[row["doc_id"]], 300))
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(result))

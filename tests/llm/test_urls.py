@@ -23,7 +23,9 @@ def judged(url: str) -> tuple[str, str, str | None, str]:
     rest = re.split("[?#]", url.partition("://")[2])[0]
     host, slash, path = rest.partition("/")
     host, path = host.lower(), slash + path
-    fitting = [rule for rule in queries.SITE_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    fitting = [
+        rule for rule in queries.SITE_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+    ]
     if fitting:
         rule = max(fitting, key=lambda rule: len(rule.host + rule.path))
         return host, path, rule.host + rule.path, rule.verdict

@@ -42,7 +42,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def decode(rows: DataFrame, tokenizer: str) -> DataFrame:
-    """Add the text ``decoded`` from ``ids``, special tokens included. Null lists, null ids and unknown ids give no text."""
+    """Add the text ``decoded`` from ``ids``, special tokens included. Nulls and unknown ids give no text."""
     codec = shared_codec(rows.sparkSession, tokenizer)
 
     def decoded(ids: pa.Array) -> Fields:

@@ -62,7 +62,9 @@ class Codec:
         self._pattern = _word_pattern(config["pre_tokenizer"])
         self._added = {token["content"]: token["id"] for token in config["added_tokens"]}
         self._added_pattern = regex.compile(r"(\L<tokens>)", tokens=list(self._added)) if self._added else None
-        text_steps = Tokenizer.from_str(json.dumps(config | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}))
+        text_steps = Tokenizer.from_str(
+            json.dumps(config | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []})
+        )
         self._normalizer, self._pre_tokenizer = text_steps.normalizer, text_steps.pre_tokenizer
 
         letters = [chr(letter) for letter in sorted(_BYTE_OF, key=_BYTE_OF.get)]
@@ -76,7 +78,9 @@ class Codec:
 
         names = {number: token for token, number in (vocabulary | self._added).items()}
         spell, self._separator = (_token_bytes, b"") if config["decoder"] else (str.encode, b" ")
-        self._spellings = pa.array([spell(names[at]) if at in names else None for at in range(max(names) + 1)], pa.binary())
+        self._spellings = pa.array(
+            [spell(names[at]) if at in names else None for at in range(max(names) + 1)], pa.binary()
+        )
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -195,7 +199,9 @@ def _check_supported(config: dict) -> None:
         "this normalizer": any(step not in _LOCAL_NORMALIZERS for step in _steps(config["normalizer"], "normalizers")),
         "this decoder": config["decoder"] and config["decoder"]["type"] != "ByteLevel",
         "added tokens with white space or options": any(
-            regex.search(r"\s", token["content"]) or any(map(token.get, token_options)) for token in config["added_tokens"]
+            regex.search(r"\s", token["content"]) or any(
+                map(token.get, token_options)
+            ) for token in config["added_tokens"]
         ),
     }
     if any(faults.values()):

@@ -6,7 +6,6 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 SPACES = r"\x20\x09-\x0D"
 _SIGN_BIT = -(1 << 63)
@@ -83,4 +82,6 @@ def with_new_text(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) ->
     changed = {"text": F.col("text")}
     if "n_chars" in own:
         changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return rewritten.select(*(changed.get(name, F.col(stand_in)).alias(name) for name, stand_in in zip(docs.columns, stand_ins)))
+    return rewritten.select(
+        *(changed.get(name, F.col(stand_in)).alias(name) for name, stand_in in zip(docs.columns, stand_ins))
+    )

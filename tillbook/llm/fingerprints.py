@@ -41,7 +41,9 @@ class Sketcher:
 
         def hashes(words: Column) -> Column:
             starts = F.sequence(F.lit(1), F.greatest(F.size(words) - self.shingle_words + 1, F.lit(1)))
-            every = F.transform(starts, lambda at: F.shiftrightunsigned(F.xxhash64(F.slice(words, at, self.shingle_words)), 1))
+            every = F.transform(
+                starts, lambda at: F.shiftrightunsigned(F.xxhash64(F.slice(words, at, self.shingle_words)), 1)
+            )
             return F.when(F.size(words) > 0, every).otherwise(F.array())
 
         return let(let(words_of(text), hashes), self._kept)
@@ -83,7 +85,7 @@ def corpus_sketch(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> DataFrame
 
 
 def with_containment_in(docs: DataFrame, corpus: DataFrame, sketcher: Sketcher = Sketcher()) -> DataFrame:
-    """Add ``containment``: the estimated share of each text's shingles found in a ``corpus_sketch``; 0 without words."""
+    """Add ``containment``: the estimated share of each text's shingles in a ``corpus_sketch``; 0 without words."""
     # Written down, so that Spark can split the join where one hash is very common.
     known = materialize(corpus.select("hash").distinct()).withColumn("known", F.lit(1.0))
     shares = (

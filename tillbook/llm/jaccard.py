@@ -97,7 +97,9 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     rooted = materialize(
         originals.join(links.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
         .join(roots, "key", "left")
-        .selectExpr("digest", "key", "doc_id", "coalesce(root, key) AS root", "copies - 1 + coalesce(links, 0) AS n_links")
+        .selectExpr(
+            "digest", "key", "doc_id", "coalesce(root, key) AS root", "copies - 1 + coalesce(links, 0) AS n_links"
+        )
     )
     # Written down, so that Spark can split the join where one class is very large.
     firsts = materialize(rooted.groupBy("root").agg(F.min(F.struct("key", "doc_id")).alias("first")))
@@ -118,7 +120,9 @@ def _links(originals: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     placed = materialize(_placed(candidates, similarity))
     visitors = _visits(members, placed).join(candidates.select("key", "signature"), "key")
     pruning = minhash.Pruning.at(similarity.threshold, similarity.tolerance)
-    survivors = map_groups(visitors, _TILE, partial(_prune, pruning), "low long, high long, key binary, partners binary")
+    survivors = map_groups(
+        visitors, _TILE, partial(_prune, pruning), "low long, high long, key binary, partners binary"
+    )
     with_texts = survivors.join(candidates.select("key", "copies", "text"), "key")
     verified = map_groups(with_texts, _TILE, partial(_verify, similarity), "key binary, root binary, links long")
     return verified.union(placed.where("is_core").selectExpr("key", "home", "group_copies - copies"))
@@ -200,7 +204,7 @@ def _visits(members: DataFrame, placed: DataFrame) -> DataFrame:
 
 
 def _prune(pruning: minhash.Pruning, tile: pa.RecordBatch) -> Fields:
-    """The texts of a tile that are in a surviving pair. Bit j of ``partners`` marks a pair with the j-th of them by key."""
+    """The texts that are in a surviving pair. Bit j of ``partners`` marks a pair with the j-th of them by key."""
     tile = tile.sort_by("key")
     low, high, block = (tile[name].to_numpy() for name in (*_TILE, "block"))
     facing = np.outer(block == low, block == high)

@@ -100,7 +100,9 @@ def fit_language_filters(examples: DataFrame, min_share: float = 1e-5, min_ratio
         found = totals.take(MAX_LANGUAGES + 1)
         if len(found) > MAX_LANGUAGES:
             raise ValueError(f"the examples name more than {MAX_LANGUAGES} languages")
-        languages = small_table(spark, [(*row, at) for at, row in enumerate(found)], "lang string, total long, number int")
+        languages = small_table(
+            spark, [(*row, at) for at, row in enumerate(found)], "lang string, total long, number int"
+        )
         typical = (
             counts.join(F.broadcast(languages), "lang")
             .withColumn("share", F.col("count") / F.col("total"))
@@ -122,7 +124,9 @@ def with_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(filters)
-    return with_fields(docs, per_row(spark, lambda texts: shared.value.predict(texts), "lang_pred string, score double", "text"))
+    return with_fields(
+        docs, per_row(spark, lambda texts: shared.value.predict(texts), "lang_pred string, score double", "text")
+    )
 
 
 def _count_grams(examples: pa.RecordBatch) -> Fields:
@@ -133,12 +137,14 @@ def _count_grams(examples: pa.RecordBatch) -> Fields:
         grams, gram_words = _letter_grams(distinct)
         encoded = pa.array(grams.view(np.int64)).dictionary_encode()
         counts = np.bincount(encoded.indices.to_numpy(), np.bincount(numbers)[gram_words]).astype(np.int64)
-        parts.append(pa.record_batch({"lang": pa.repeat(lang, len(counts)), "gram": encoded.dictionary, "count": counts}))
+        parts.append(
+            pa.record_batch({"lang": pa.repeat(lang, len(counts)), "gram": encoded.dictionary, "count": counts})
+        )
     return dict(zip(parts[0].column_names, pa.concat_batches(parts).columns))
 
 
 def _letter_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the n-grams of each run of letters, in lower case and with a space at both ends, and their words."""
+    """The hashed n-grams of each run of letters, in lower case and with a space at both ends, and their words."""
     spaced = b" ".join([b"", *words.to_numpy(zero_copy_only=False), b""]).decode(errors="replace").lower()
     points = np.frombuffer(spaced.encode("utf-32-le"), np.uint32)
     word_at = np.cumsum(points == _SPACE, dtype=np.int32) - 1

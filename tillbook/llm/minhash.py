@@ -46,7 +46,7 @@ def sketch(texts: pa.Array, size: int) -> Fields:
 
 
 def band_size(threshold: float, tolerance: float) -> int:
-    """The most signature values per band with which a pair at the threshold shares no band less often than tolerated."""
+    """The most signature values per band with which pairs at the threshold are missed less often than tolerated."""
     for size in range(SIGNATURE_SIZE, 0, -1):
         if (1 - threshold**size) ** (SIGNATURE_SIZE // size) <= tolerance:
             return size
@@ -84,7 +84,7 @@ class Pruning:
 
 
 def exact_similarities(texts: pa.Array, size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The Jaccard similarity of the shingle sets of ``texts[left[i]]`` and ``texts[right[i]]``, which are different rows.
+    """The Jaccard similarity of the shingle sets in the two different rows ``left[i]`` and ``right[i]``.
 
     All intersections come from one product of the matrix that tells which text has which shared shingle.
     """

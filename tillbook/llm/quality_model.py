@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.common.scratch import materialize, scratch_scope
@@ -40,7 +40,9 @@ class FourierMap:
     @classmethod
     def drawn(cls, lowest: np.ndarray, highest: np.ndarray, widths: np.ndarray, size: int, seed: int) -> FourierMap:
         """A map to ``size`` features for a kernel with the given width along each statistic."""
-        return cls(lowest, highest, np.random.default_rng(seed).standard_normal((len(widths), size // 2)) / widths[:, None])
+        return cls(
+            lowest, highest, np.random.default_rng(seed).standard_normal((len(widths), size // 2)) / widths[:, None]
+        )
 
     def __call__(self, statistics: np.ndarray) -> np.ndarray:
         # A kernel knows nothing far from its examples, so a more extreme text counts as the most extreme one seen.
@@ -81,19 +83,24 @@ def fit_quality_model(
         fourier = FourierMap.drawn(lowest, highest, widths, features, seed)
         equations = _normal_equations(examples, fourier)
         penalty = min(_PENALTIES, key=lambda penalty: _held_out_error(equations, penalty))
-        curve = isotonic_curve(_score_bins(examples, fourier, _without_each_fold(equations, penalty)) or [(0.5, 0.5, 1)])
+        curve = isotonic_curve(
+            _score_bins(examples, fourier, _without_each_fold(equations, penalty)) or [(0.5, 0.5, 1)]
+        )
     return QualityModel(fourier, _ridge_weights(equations.sum(axis=0), penalty), *curve)
 
 
 def with_quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add a ``score`` from 0 to 1, judged by ``text`` alone. A null text scores as an empty one. Nothing is shuffled."""
-    return with_fields(docs, per_row(docs.sparkSession, lambda texts: {"score": model.score(texts)}, "score double", "text"))
+    """Add a ``score`` from 0 to 1, by ``text`` alone. A null text scores as an empty one. Nothing is shuffled."""
+    return with_fields(docs, _scored(docs, model))
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
     """The rows that score at least ``min_score``, with their columns unchanged."""
-    scored = per_row(docs.sparkSession, lambda texts: {"score": model.score(texts)}, "score double", "text")
-    return docs.where(scored["score"] >= min_score)
+    return docs.where(_scored(docs, model)["score"] >= min_score)
+
+
+def _scored(docs: DataFrame, model: QualityModel) -> Column:
+    return per_row(docs.sparkSession, lambda texts: {"score": model.score(texts)}, "score double", "text")
 
 
 def isotonic_curve(bins: Iterable[tuple[float, float, int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +133,9 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def _ranges(examples: DataFrame) -> tuple[list[float], ...]:
     """The least value, the greatest value and the standard deviation of each statistic; 0 without examples."""
     columns = [F.col("statistics")[at] for at in range(STATISTICS)]
-    figures = (F.array(*(F.coalesce(fold(column), F.lit(0.0)) for column in columns)) for fold in (F.min, F.max, F.stddev_pop))
+    figures = (
+        F.array(*(F.coalesce(fold(column), F.lit(0.0)) for column in columns)) for fold in (F.min, F.max, F.stddev_pop)
+    )
     return tuple(examples.agg(*figures).first())
 
 
@@ -160,7 +169,9 @@ def _normal_equations(examples: DataFrame, fourier: FourierMap) -> np.ndarray:
 
     schema = "row long, sums array<double>"
     equations = np.zeros((_FOLDS * size, size + 1))
-    for row, sums in examples.mapInArrow(of_partition, schema).repartition("row").mapInArrow(added_up, schema).collect():
+    for row, sums in examples.mapInArrow(
+        of_partition, schema
+    ).repartition("row").mapInArrow(added_up, schema).collect():
         equations[row] = sums
     return equations.reshape(shape)
 
@@ -182,7 +193,9 @@ def _held_out_error(equations: np.ndarray, penalty: float) -> float:
     return sum(weights @ (own[:, :-1] @ weights - 2 * own[:, -1]) for own, weights in folds)
 
 
-def _score_bins(examples: DataFrame, fourier: FourierMap, weights_by_fold: np.ndarray) -> list[tuple[float, float, int]]:
+def _score_bins(
+    examples: DataFrame, fourier: FourierMap, weights_by_fold: np.ndarray
+) -> list[tuple[float, float, int]]:
     """The mean out-of-fold score, mean label and size of each of a fixed number of narrow bins of scores."""
 
     def scored(rows: pa.RecordBatch) -> Fields:

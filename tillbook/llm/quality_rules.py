@@ -110,7 +110,9 @@ def _repeated_words(words: Column, size: int) -> Column:
         ordered = F.sort_array(F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("start"))))
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), let(let(ordered, twinned), covered))
 
-    windows = F.transform(F.sequence(F.lit(1), F.size(words) - size + 1), lambda at: F.xxhash64(F.slice(words, at, size)))
+    windows = F.transform(
+        F.sequence(F.lit(1), F.size(words) - size + 1), lambda at: F.xxhash64(F.slice(words, at, size))
+    )
     return F.coalesce(F.when(F.size(words) > size, let(windows, count)), F.lit(0))
 
 
@@ -120,7 +122,9 @@ def _lines(docs: DataFrame, key: Column, host: Column) -> DataFrame:
     def described(line: Column, number: Column) -> Column:
         return let(
             words_of(line),
-            lambda words: F.struct(number.alias("number"), F.size(words).alias("words"), F.xxhash64(words).alias("line")),
+            lambda words: F.struct(
+                number.alias("number"), F.size(words).alias("words"), F.xxhash64(words).alias("line")
+            ),
         )
 
     normalised = F.regexp_replace(F.lower("text"), "[0-9]+", "0")

@@ -62,7 +62,9 @@ def _repeats(texts: DataFrame, winnowing: _Winnowing) -> DataFrame:
     facing = pairs.join(excerpts.toDF("source", "source_block", "source_excerpt"), ["source", "source_block"]).join(
         excerpts, ["key", "block"]
     )
-    matches = materialize(map_slices(facing, winnowing.extend, "key binary, start int, end int, anchor long, content long"))
+    matches = materialize(
+        map_slices(facing, winnowing.extend, "key binary, start int, end int, anchor long, content long")
+    )
     spans = matches.where("content IS NULL").unionByName(_later_occurrences(matches.where("content IS NOT NULL")))
     return spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
@@ -132,7 +134,7 @@ class _Winnowing:
         return self.window - self.gram
 
     def anchors(self, docs: pa.RecordBatch) -> Fields:
-        """Each anchor ``at`` a word. It was picked by ``windows`` windows, of which the first starts ``lead`` earlier."""
+        """Each anchor ``at`` a word, and how many ``windows`` picked it. The first starts ``lead`` words earlier."""
         words = Words.of(docs["text"])
         grams = flat.gram_hashes(words.hashes(), self.gram)
         starts = flat.gram_starts(words.bounds, self.window)
@@ -154,13 +156,15 @@ class _Winnowing:
         blocks, bounds = flat.list_entries(docs["blocks"])
         blocks, rows = blocks.to_numpy(), flat.owners(bounds)
         first = words.bounds[rows] + self._excerpt_start(blocks)
-        last = np.minimum(words.bounds[rows] + (blocks + 1) * _BLOCK_WORDS + self.window - 1, words.bounds[rows + 1]) - 1
+        last = np.minimum(
+            words.bounds[rows] + (blocks + 1) * _BLOCK_WORDS + self.window - 1, words.bounds[rows + 1]
+        ) - 1
         cuts = zip(words.starts[first].tolist(), words.ends[last].tolist())
         excerpts = [words.data[start:end].tobytes() for start, end in cuts]
         return {"key": docs["key"].take(rows), "block": blocks, "excerpt": excerpts}
 
     def extend(self, pairs: pa.RecordBatch) -> Fields:
-        """The repeats that the seeds grow into, and then the windows they fail to cover, with a hash of the ``content``."""
+        """The repeats that the seeds grow into, and the windows they leave open, with a hash of their ``content``."""
         words = Words.of(pa.concat_arrays([pairs["excerpt"], pairs["source_excerpt"]]))
         hashes = words.hashes()
         blocks = np.concatenate([pairs["block"], pairs["source_block"]])

@@ -1,4 +1,4 @@
-"""The statistics by which the quality classifier sees a text. They use no word list, so they fit any spaced language."""
+"""The statistics by which the quality classifier sees a text. They need no word list for any language."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ _HASH_BITS = np.uint64(42)
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
-    """One row of numbers per text: its size, its mix of characters, and how much it repeats itself. All 0 if it is empty."""
+    """A row of numbers per text: its size, its mix of characters, and how much it repeats itself. All 0 if empty."""
     words = Words.of(texts)
     cells = np.repeat(np.arange(len(texts)) * len(_BYTE_CLASSES), np.diff(words.byte_bounds)) + _CLASS_OF[words.data]
     tally = np.bincount(cells, minlength=len(texts) * len(_BYTE_CLASSES)).reshape(len(texts), len(_BYTE_CLASSES))
@@ -53,7 +53,10 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
             np.log1p(words.counts),
             np.log1p(solid / np.maximum(words.counts, 1)),
             np.log1p(words.counts / (count["newline"] + 1)),
-            *(share(count[name], solid) for name in ("small", "capital", "digit", "stop", "emphasis", "quote", "other")),
+            *(
+                share(count[name], solid)
+                for name in ("small", "capital", "digit", "stop", "emphasis", "quote", "other")
+            ),
             of_words(words.ends - words.starts <= _SHORT_WORD_BYTES),
             of_words((initials >= ord("A")) & (initials <= ord("Z"))),
             of_words(echoes),

@@ -60,7 +60,9 @@ class Vocabulary:
         """The distinct terms that have no letter on either side, after percent-decoding and in any case."""
         text = f" {unquote(url).casefold()} "
         hits = self._automaton.iter(text) if self.weights else ()
-        return sorted({term for last, term in hits if not (text[last - len(term)].isalpha() or text[last + 1].isalpha())})
+        return sorted(
+            {term for last, term in hits if not (text[last - len(term)].isalpha() or text[last + 1].isalpha())}
+        )
 
     def weigh(self, urls: pa.Array) -> Fields:
         """The ``terms`` of each URL and their ``weight``."""
@@ -97,7 +99,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: Vocabul
     return (
         with_fields(pages, hits)
         .withColumns({"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path})
-        .withColumns({"rule": F.coalesce(*names, F.lit(None).cast("string")), "verdict": F.coalesce(*verdicts, by_weight)})
+        .withColumns(
+            {"rule": F.coalesce(*names, F.lit(None).cast("string")), "verdict": F.coalesce(*verdicts, by_weight)}
+        )
     )
 
 

@@ -62,7 +62,9 @@ def map_slices(rows: DataFrame, derive: Callable[[pa.RecordBatch], Fields], sche
     return rows.mapInArrow(run, schema)
 
 
-def map_groups(rows: DataFrame, keys: Sequence[str], derive: Callable[[pa.RecordBatch], Fields], schema: str) -> DataFrame:
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], derive: Callable[[pa.RecordBatch], Fields], schema: str
+) -> DataFrame:
     """Turn each group into any number of rows of ``schema``. The caller must bound the size of the groups."""
     ship_package(rows.sparkSession)
     fields = _arrow_schema(schema)

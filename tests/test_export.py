@@ -110,7 +110,9 @@ def test_output_names_label_the_places_and_each_commit_records_what_it_left_out_
         export_documents(documents, folder, Export(["east"], output_names={"east": "new"}))
 
 
-def test_a_commit_whose_moves_were_interrupted_is_read_whole_and_completed_by_the_next_export(spark, tmp_path, monkeypatch):
+def test_a_commit_whose_moves_were_interrupted_is_read_whole_and_completed_by_the_next_export(
+    spark, tmp_path, monkeypatch
+):
     def documents(order_id):
         return table(spark, "order_docs", [order(order_id, store=store) for store in export.stores])
 
@@ -131,7 +133,9 @@ def test_a_commit_whose_moves_were_interrupted_is_read_whole_and_completed_by_th
 
 def test_a_run_that_finishes_no_store_still_counts(spark, tmp_path):
     data_dir = write_tables(tmp_path, {"order_docs": [order()], "stores": [listed("north"), listed("south")]})
-    assert dict(rows_of(resume_store_exports(spark, data_dir).select("store", "finished_in_run"))) == {"north": 2, "south": 2}
+    assert dict(
+        rows_of(resume_store_exports(spark, data_dir).select("store", "finished_in_run"))
+    ) == {"north": 2, "south": 2}
 
 
 def test_a_stopped_export_shows_nothing_half_written_and_resumes_where_it_stopped(spark, tmp_path, monkeypatch):

@@ -1,4 +1,4 @@
-"""Conversion, re-download plans, retention, the journal and export comparisons, on rows that are made up for the test."""
+"""Conversion, re-download plans, retention, the journal and export comparisons, on rows made up for the test."""
 
 from __future__ import annotations
 
@@ -16,7 +16,10 @@ from tillbook.operators import currencies, journal, revisions
 
 def test_an_order_takes_the_last_usable_quote_up_to_its_local_date(spark):
     quoted = [(1, "2025-05-30", "0.9"), (2, "2025-05-30", "0.800005"), (3, "2025-05-30", "n/a"), (4, "2025-06-03", "2")]
-    quotes = [{"rate_id": n, "currency": "USD", "rate_date": date.fromisoformat(day), "eur_per_unit": rate} for n, day, rate in quoted]
+    quotes = [
+        {"rate_id": n, "currency": "USD", "rate_date": date.fromisoformat(day), "eur_per_unit": rate}
+        for n, day, rate in quoted
+    ]
     documents = [
         order(1, currency="USD"),
         order(2, currency="USD", created_at="2025-06-02T22:00:00Z", store="south"),
@@ -33,7 +36,9 @@ def test_an_order_takes_the_last_usable_quote_up_to_its_local_date(spark):
 
 def test_gaps_that_touch_share_a_window_and_a_reversed_one_is_set_aside(spark, tmp_path, caplog):
     hours = {1: 0, 3: 1, 6: 2, 7: 3, 8: 1.5, 9: 9, 11: 8, 12: 20}
-    documents = table(spark, "order_docs", [order(key, created_at=after(hours=at).isoformat()) for key, at in hours.items()])
+    documents = table(
+        spark, "order_docs", [order(key, created_at=after(hours=at).isoformat()) for key, at in hours.items()]
+    )
     updates = table(spark, "order_updates", [message(1, "created", 0, 14, created_at=after(hours=21).isoformat())])
     assert sorted(rows_of(follow_up.plan_redownloads(documents, updates, str(tmp_path)))) == [
         ("north", naive(after(hours=0)), naive(after(hours=2)), 3, 4),
@@ -45,7 +50,9 @@ def test_gaps_that_touch_share_a_window_and_a_reversed_one_is_set_aside(spark, t
 
 def test_the_archive_keeps_the_last_version_before_the_horizon_and_shrinks_only_once(spark, tmp_path):
     downloads = [order(key, fetched_at=after(hours=2)) for key in (1, 2, 2, None, None)]
-    messages = [message(1, "created", 0), message(2, "deleted", 2), *[message(3, "created", 5)] * 2, message(4, "paid", 6)]
+    messages = [
+        message(1, "created", 0), message(2, "deleted", 2), *[message(3, "created", 5)] * 2, message(4, "paid", 6)
+    ]
     archive = retention.archive_of(table(spark, "order_docs", downloads), table(spark, "order_updates", messages))
     reduced = retention.expire_versions(archive, after(hours=5), f"{tmp_path}/once")
     assert sorted(rows_of(reduced.where("origin = 'feed'").select("update_id"))) == [(2,), (3,), (4,)]

@@ -1,4 +1,4 @@
-"""A join that brings totals back to their rows is really split where one key is hot. The rows are made up for the test."""
+"""A join that brings totals back to their rows is split where one key is hot. The rows are made up for the test."""
 
 from __future__ import annotations
 
@@ -43,7 +43,9 @@ def split_joins(spark, setting, monkeypatch):
 @pytest.fixture
 def items(spark):
     """The best seller is bought twice with each of 3,000 other SKUs."""
-    purchases = spark.range(6000).selectExpr("'north' AS store", "id AS order_id", "explode(array('best', string(id DIV 2))) AS sku")
+    purchases = spark.range(6000).selectExpr(
+        "'north' AS store", "id AS order_id", "explode(array('best', string(id DIV 2))) AS sku"
+    )
     return scratch.materialize(purchases)
 
 
@@ -69,19 +71,25 @@ def test_a_best_seller_and_the_collection_that_forms_around_it(items, split_join
 
 
 def test_a_crowded_bucket_of_titles(spark, setting, split_joins):
-    names = spark.range(1500).selectExpr("'north' AS store", "concat('plain cotton shirt ', left(sha1(string(id)), 8)) AS title")
+    names = spark.range(1500).selectExpr(
+        "'north' AS store", "concat('plain cotton shirt ', left(sha1(string(id)), 8)) AS title"
+    )
     setting("spark.sql.shuffle.partitions", 32)
     assert "bucket, store" in split_joins(titles.close_titles(names))
 
 
 def test_one_title_that_joins_most_skus(spark, split_joins):
     sold = [order(key, line_items=[line(f"sku {key}", title="Gift" if key > 50 else str(key))]) for key in range(3000)]
-    lines = scratch.materialize(lines_of(spark, sold).select("store", "sku", "product_title", "variant_title", "week", "created_ts"))
+    lines = scratch.materialize(
+        lines_of(spark, sold).select("store", "sku", "product_title", "variant_title", "week", "created_ts")
+    )
     assert {"store, product_title, variant_title", "store, root"} <= set(split_joins(catalogue.identity_groups(lines)))
 
 
 def test_a_download_beside_thousands_of_versions(spark, restless_feed, split_joins):
-    assert "order_id, store" in split_joins(feed.snapshot_agreement(table(spark, "order_docs", [order(1)]), restless_feed))
+    assert "order_id, store" in split_joins(
+        feed.snapshot_agreement(table(spark, "order_docs", [order(1)]), restless_feed)
+    )
 
 
 def test_a_deadline_beside_thousands_of_versions(spark, restless_feed, split_joins, tmp_path):

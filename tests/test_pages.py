@@ -63,7 +63,9 @@ def test_corrupt_pages_keep_their_text_and_give_no_document(spark):
 
 @pytest.mark.parametrize("quote", ["", '"'])
 def test_a_number_reads_as_its_text_whether_bare_or_quoted(spark, quote):
-    large, fine, nearly = (f"{quote}{n}{quote}" for n in ("99999999999999.9999", "1.00004999999999999999", "0.299999999999999999e1"))
+    large, fine, nearly = (
+        f"{quote}{n}{quote}" for n in ("99999999999999.9999", "1.00004999999999999999", "0.299999999999999999e1")
+    )
     body = f"""{{"orders": [{{"name": "a \\"b\\": 1.5, c", "total_price" : {large},
         "total_shipping_price_set": {{"shop_money": {{"amount": {fine}}}}},
         "line_items": [{{"price":{fine},"quantity":{nearly}

@@ -1,4 +1,4 @@
-"""The ready-made queries that SQL cannot state return their documented columns, one row per key, and keep their files."""
+"""The queries that SQL cannot state return their documented columns, one row per key, and keep their files."""
 
 from __future__ import annotations
 
@@ -13,7 +13,8 @@ SHAPES = {
     "approx_heavy_skus": ("store string, sku string", "estimated_lines bigint, store_lines bigint", []),
     "approx_order_value_quantiles": (
         "store string, currency string, month_start date",
-        "net_orders bigint, min_value double, p25 double, p50 double, p75 double, p90 double, p99 double, max_value double",
+        "net_orders bigint, min_value double, p25 double, p50 double, "
+        "p75 double, p90 double, p99 double, max_value double",
         [],
     ),
     "approx_product_order_rollup": (
@@ -27,7 +28,9 @@ SHAPES = {
         "order_id bigint, current_total double, stratum_size bigint, weight double",
         [],
     ),
-    "store_order_forecast": ("store string, week date", "actual_orders bigint, forecast_orders double", ["metrics.json"]),
+    "store_order_forecast": (
+        "store string, week date", "actual_orders bigint, forecast_orders double", ["metrics.json"]
+    ),
     "sku_demand_forecast": (
         "store string, sku string, week date",
         "actual_units bigint, forecast_units double",
@@ -38,7 +41,9 @@ SHAPES = {
         "was_refunded boolean, refund_probability double",
         ["metrics.json", "model"],
     ),
-    "basket_recommendations": ("store string, sku string, suggestion_rank int", "suggested_sku string", ["metrics.json"]),
+    "basket_recommendations": (
+        "store string, sku string, suggestion_rank int", "suggested_sku string", ["metrics.json"]
+    ),
     "order_segments": (
         "store string, order_id bigint",
         "gross_items bigint, line_count int, discount_share double, shipping_share double, segment int",

@@ -27,7 +27,7 @@ def _write_tables(path: str, **tables: DataFrame) -> list[DataFrame]:
 
 
 def load_pages(pages: DataFrame, path: str) -> PageContent:
-    """Write the nested documents of landed pages to ``is_corrupt=false``, and the corrupt pages beside them, in one pass."""
+    """Write the documents of landed pages to ``is_corrupt=false``, and the corrupt pages beside them, in one pass."""
     unpacked = unpack_pages(pages)
     unpacked.write.partitionBy("is_corrupt").parquet(path)
     content = page_content(pages.sparkSession.read.schema(unpacked.schema).parquet(path))

@@ -22,7 +22,7 @@ logger = logging.getLogger(__name__)
 
 @scratch_scope()
 def compare_exports(earlier: ReportFolder, later: ReportFolder, path: str) -> DataFrame:
-    """Write each report's differing rows per store below a new path, and describe the changes. Neither export is touched."""
+    """Write each report's differing rows per store below a new path, and describe the changes."""
 
     def compare(report: str) -> DataFrame:
         rows = revisions.differing_rows(report, earlier.read(report), later.read(report))
@@ -37,7 +37,9 @@ def plan_redownloads(documents: DataFrame, updates: DataFrame, path: str) -> Dat
     numbers = materialize(redownloads.known_numbers(documents, updates))
     gaps = materialize(redownloads.timed_gaps(numbers))
     if reversed_gaps := write_table(gaps.where("created_at_max < created_at_min"), f"{path}/reversed_gaps").count():
-        logger.warning("%d gaps would end before they start, and are set aside in %s/reversed_gaps", reversed_gaps, path)
+        logger.warning(
+            "%d gaps would end before they start, and are set aside in %s/reversed_gaps", reversed_gaps, path
+        )
     windows = redownloads.request_windows(gaps.where("created_at_max >= created_at_min"), numbers)
     return write_by_store(windows, f"{path}/requests")
 

@@ -43,7 +43,10 @@ def group_sales(orders: DataFrame, quotes: DataFrame, period: Period = DEFAULT_P
     Each order is rounded to four places by itself, so the stores add up exactly. Orders without a rate are counted
     as unconverted and add nothing.
     """
-    converted = {name: f"coalesce(sum(round(CAST({amount} AS {_CONVERTIBLE}) * rate, 4)), 0)" for name, amount in _AMOUNTS.items()}
+    converted = {
+        name: f"coalesce(sum(round(CAST({amount} AS {_CONVERTIBLE}) * rate, 4)), 0)"
+        for name, amount in _AMOUNTS.items()
+    }
     measures = {
         "converted_orders": "count(rate)",
         "unconverted_orders": "count_if(rate IS NULL)",

@@ -45,9 +45,10 @@ def request_windows(gaps: DataFrame, numbers: DataFrame) -> DataFrame:
     No gap may end before it starts. One sweep along each store's time line counts the gaps that are open, so
     no order is compared with a window.
     """
-    edges = "stack(2, created_at_min, 1, 0, missing_orders, created_at_max, 0, 1, 0L) AS (at, opens, closes, missing_orders)"
-    events = gaps.selectExpr("store", edges, "0 AS known_orders").union(numbers.selectExpr("store", "created_ts", "0", "0", "0L", "1"))
-    instants = materialize(events.groupBy("store", "at").agg(*sums("opens", "closes", "missing_orders", "known_orders")))
+    figures = ("opens", "closes", "missing_orders", "known_orders")
+    edges = gaps.selectExpr("store", "stack(2, created_at_min, 1, 0, missing_orders, 0, created_at_max, 0, 1, 0L, 0)")
+    events = edges.union(numbers.selectExpr("store", "created_ts", "0", "0", "0L", "1")).toDF("store", "at", *figures)
+    instants = materialize(events.groupBy("store", "at").agg(*sums(*figures)))
     covered = materialize(
         with_running(instants, ["store"], ["at"], still_open=running_sum("opens - closes"))
         .where("still_open + closes > 0")

@@ -96,7 +96,8 @@ def unsettled_refunds(orders: DataFrame) -> DataFrame:
 
     def amounts(status_test: str) -> str:
         chosen = f"lower(attempt.kind) = 'refund' AND (lower(attempt.status) {status_test})"
-        return f"transform(filter(transactions, attempt -> {chosen}), attempt -> greatest({money('attempt.amount')}, 0))"
+        amount = f"greatest({money('attempt.amount')}, 0)"
+        return f"transform(filter(transactions, attempt -> {chosen}), attempt -> {amount})"
 
     def total(status_test: str) -> str:
         return list_sum(amounts(status_test), sql_type=WIDE_MONEY)

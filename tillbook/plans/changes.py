@@ -75,7 +75,7 @@ def order_version_history(spark: SparkSession, data_dir: str, output: str | None
 def expire_order_versions(
     spark: SparkSession, data_dir: str, output: str | None = None, horizon: datetime = datetime(2026, 3, 1)
 ) -> DataFrame:
-    """Write an archive without the versions that no moment from the local time ``horizon`` on needs, and account for it."""
+    """Write an archive of only the versions needed from the local time ``horizon`` on, and account for the rest."""
     zone = inputs.period(spark).zone
     archive = retention.archive_of(inputs.documents(spark, data_dir), inputs.updates(spark, data_dir))
     path = f"{output or scratch_folder(spark)}/archive"

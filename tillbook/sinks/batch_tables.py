@@ -31,7 +31,9 @@ _DEFAULT_IDS_PER_PARTITION = 2**26
 
 _BATCH, _MERGE = "batch", "merge"
 _PART = "part"
-_PARTITION_OF = {"bigint": "{key} DIV {ids}", "date": "unix_date({key}) DIV 7", "timestamp": "unix_seconds({key}) DIV 604800"}
+_PARTITION_OF = {
+    "bigint": "{key} DIV {ids}", "date": "unix_date({key}) DIV 7", "timestamp": "unix_seconds({key}) DIV 604800"
+}
 
 # For each partition, oldest first: the commit folders with its rows, and how often those rows have been merged.
 Layout = dict[str, list[tuple[str, int]]]
@@ -106,7 +108,9 @@ class AppendTable:
 
     def written(self, batch: int) -> DataFrame:
         """The rows that one batch put in."""
-        commit = next(each for each in self._commits.newest_first() if (each.record["batch"], each.kind) == (batch, _BATCH))
+        commit = next(
+            each for each in self._commits.newest_first() if (each.record["batch"], each.kind) == (batch, _BATCH)
+        )
         return self._shown(self._scan(commit.record, _added_by(commit)))
 
     def notes(self, before: int) -> dict[str, Any]:
@@ -157,7 +161,9 @@ class AppendTable:
         if self.sorted_by:
             arranged = arranged.hint("rebalance", _PART).sortWithinPartitions(_PART, self.sorted_by)
         arranged.write.partitionBy(_PART).parquet(draft)
-        layout = {part: folders[: len(folders) - len(replacing.get(part, []))] for part, folders in state["layout"].items()}
+        layout = {
+            part: folders[: len(folders) - len(replacing.get(part, []))] for part, folders in state["layout"].items()
+        }
         for part in self._parts_in(draft):
             tier = max((tier + 1 for _, tier in replacing.get(part, [])), default=0)
             layout.setdefault(part, []).append((draft.rpartition("/")[2], tier))
@@ -169,7 +175,9 @@ class AppendTable:
         return [name.partition("=")[2] for name in self._commits.files.names_in(folder) if name.startswith(f"{_PART}=")]
 
     def _paths(self, layout: Layout) -> list[str]:
-        return [f"{self._commits.path}/{name}/{_PART}={part}" for part, folders in layout.items() for name, _ in folders]
+        return [
+            f"{self._commits.path}/{name}/{_PART}={part}" for part, folders in layout.items() for name, _ in folders
+        ]
 
     def _scan(self, state: dict[str, Any], layout: Layout) -> DataFrame:
         schema, paths = StructType.fromJson(state["schema"]), self._paths(layout)

@@ -102,7 +102,9 @@ class ReportFolder:
             raise ValueError(f"two stores would share one place in {self.path}")
         draft = self._commits.draft("export")
         if stores:
-            side_by_side(self.spark, [partial(self.write_dataset, name, reports[name], places, draft) for name in REPORTS])
+            side_by_side(
+                self.spark, [partial(self.write_dataset, name, reports[name], places, draft) for name in REPORTS]
+            )
         vacated = [earlier[store]["place"] for store in stores if store in earlier]
         outcome = {"export": export, **notes, "run": run, "format": self.file_format, "written": list(stores)}
         self._commits.seal(draft, {**outcome, "vacated": vacated, "published": published})
@@ -145,7 +147,9 @@ class ReportFolder:
         newest = self.newest_commit()
         roots = dict.fromkeys(self._waiting(newest), f"{newest.path}/{_READY}") if newest else {}
         places = {store: entry["place"] for store, entry in sorted(self.published().items())}
-        return {store: f"{roots.get(place, f'{self.path}/reports')}/{place}/{report}" for store, place in places.items()}
+        return {
+            store: f"{roots.get(place, f'{self.path}/reports')}/{place}/{report}" for store, place in places.items()
+        }
 
     def read(self, report: str, stores: Collection[str] | None = None) -> DataFrame:
         """The current rows of one report, for all stores or for some."""
@@ -164,7 +168,9 @@ class ReportFolder:
 
     def status(self) -> DataFrame:
         """For each published store, the run that finished it and the folder of its reports."""
-        rows = [(store, entry["run"], f"{self.path}/reports/{entry['place']}") for store, entry in self.published().items()]
+        rows = [
+            (store, entry["run"], f"{self.path}/reports/{entry['place']}") for store, entry in self.published().items()
+        ]
         return small_table(self.spark, rows, "store STRING, run INT, path STRING")
 
     def superseded(self) -> list[str]:

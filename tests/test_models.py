@@ -58,7 +58,8 @@ def test_refund_risk_uses_nothing_from_after_checkout(spark, tmp_path):
 def test_a_rare_token_counts_beside_thirty_thousand_commoner_ones(spark, tmp_path):
     refunded = {"refunds": [{"transactions": [payment(10)]}]}
     wordy = [[" ".join(f"w{word}" for word in range(first, first + 1000))] for first in range(0, 30_000, 1000)]
-    training = baskets(wordy * 3, 0) + baskets(wordy * 3, 100, **refunded) + baskets([["flimsy"]] * 5, 200, **refunded)
+    neutral = wordy * 3 + [[""]] * 100
+    training = baskets(neutral) + baskets(neutral + [["flimsy"]] * 5, 1000, **refunded)
     later = baskets([["flimsy"], [""]], 300, created_at=LATER)
     documents = materialize(table(spark, "order_docs", training + later))
     rows, metrics = refund_risk.backtest(reported_orders(documents), NEW_YEAR, f"{tmp_path}/model")

@@ -12,12 +12,13 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.common.frames import small_table
-from tillbook.common.scratch import materialize, write_table
+from tillbook.common.scratch import materialize, scratch_folder, scratch_scope, write_table
 from tillbook.functions import dates
 from tillbook.functions.columns import named
 from tillbook.functions.lists import or_empty
@@ -35,7 +36,7 @@ _MEASURES = {
     "shipping_burden": clamped_share("shipping_amount", "gross_total"),
 }
 _INTERCEPT = "intercept"
-_BUCKETS = 2**17
+_BUCKETS = 2**16
 _MAX_ITERATIONS = 500
 # The ridge penalty for the whole training set. It fades as orders accumulate.
 _PRIOR_STRENGTH = 20.0
@@ -53,14 +54,16 @@ def checkout_features(orders: DataFrame) -> DataFrame:
 
     context = "array(concat('store:', store), concat('currency:', coalesce(currency, '')))"
     tokens = f"concat({context}, {words('title', 'line_titles')}, {words('variant', 'line_variants')})"
+    buckets = f"sort_array(array_distinct(transform({tokens}, token -> int(pmod(xxhash64(token), {_BUCKETS})))))"
     features = orders.select(
         *ORDER_KEY,
         *("fetched_at", "local_ts", "is_cancelled"),
-        *named(was_refunded="refund_amount > 0", tokens=f"transform({tokens}, token -> xxhash64(token))", **_MEASURES),
+        *named(was_refunded="refund_amount > 0", buckets=buckets, **_MEASURES),
     )
     return latest_downloads(features).where("NOT is_cancelled").drop("fetched_at", "is_cancelled")
 
 
+@scratch_scope()
 def train(examples: DataFrame) -> Scored:
     """The non-zero weights that fit ``checkout_features``, and whether the fit ``converged``.
 
@@ -69,14 +72,11 @@ def train(examples: DataFrame) -> Scored:
     spark = examples.sparkSession
     # One blank order of either outcome keeps the fit defined when the data has one outcome or none.
     blanks = spark.range(2, numPartitions=1).select(
-        *named(label="double(id)", tokens="CAST(array() AS ARRAY<BIGINT>)", **dict.fromkeys(_MEASURES, "0D"))
+        *named(label="double(id)", buckets="CAST(array() AS ARRAY<INT>)", **dict.fromkeys(_MEASURES, "0D"))
     )
-    training = examples.selectExpr("double(was_refunded) AS label", "tokens", *_MEASURES).unionByName(blanks)
-    encoded = HashingTF(numFeatures=_BUCKETS, inputCol="tokens", outputCol="buckets").transform(training)
-    assembled = VectorAssembler(inputCols=["buckets", *_MEASURES], outputCol="features").transform(encoded)
-    penalty = _PRIOR_STRENGTH / training.count()
-    # Without the assembler's record of every bucket, which would travel with each plan and task.
-    vectors = assembled.select("label", F.col("features").alias("features", metadata={"ml_attr": {}}))
+    training = examples.selectExpr("double(was_refunded) AS label", "buckets", *_MEASURES).unionByName(blanks)
+    vectors = _as_vectors(training)
+    penalty = _PRIOR_STRENGTH / vectors.count()
     fitted = LogisticRegression(regParam=penalty, standardization=False, maxIter=_MAX_ITERATIONS).fit(vectors)
     iterations = fitted.summary.totalIterations
     if iterations >= _MAX_ITERATIONS:
@@ -87,15 +87,32 @@ def train(examples: DataFrame) -> Scored:
     return Scored(weights, {"iterations": iterations, "converged": iterations < _MAX_ITERATIONS})
 
 
+def _as_vectors(training: DataFrame) -> DataFrame:
+    """Each ``label`` with its ``features`` as a sparse vector: the buckets, and then the measures.
+
+    They are written in the layout in which MLlib stores vectors. Its assembler would describe every bucket in the
+    column's metadata, which then weighs on each plan and task.
+    """
+    places = ", ".join(str(_BUCKETS + place) for place in range(len(_MEASURES)))
+    vector = f"""named_struct(
+        'type', 0Y,
+        'size', {_BUCKETS + len(_MEASURES)},
+        'indices', concat(buckets, array({places})),
+        'values', concat(array_repeat(1D, size(buckets)), array({", ".join(_MEASURES)})))"""
+    spark = training.sparkSession
+    path = f"{scratch_folder(spark)}/vectors"
+    training.select("label", *named(features=vector)).write.parquet(path)
+    return spark.read.schema(StructType().add("label", "double").add("features", VectorUDT())).parquet(path)
+
+
 def score(model: DataFrame, examples: DataFrame) -> DataFrame:
     """The ``refund_probability`` of each row of ``checkout_features``. Buckets that the model lacks weigh nothing."""
     measures = ", ".join(
         f"named_struct('feature', '{name}', 'value', {value})"
         for name, value in [(_INTERCEPT, "1D"), *zip(_MEASURES, _MEASURES)]
     )
-    # The same bucket that HashingTF gives a number.
-    bucket = f"concat('bucket:', pmod(hash(token), {_BUCKETS}))"
-    features = f"concat(array({measures}), transform(tokens, token -> named_struct('feature', {bucket}, 'value', 1D)))"
+    buckets = "transform(buckets, bucket -> named_struct('feature', concat('bucket:', bucket), 'value', 1D))"
+    features = f"concat(array({measures}), {buckets})"
     # The number of buckets bounds the model, and a decimal sum is the same in any order.
     return (
         examples.selectExpr(*ORDER_KEY, "was_refunded", f"inline({features})")

@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "one",
     "  padded\twith \n\n space  ",
     "no\u00a0break\u2003spaces\u0085are\x1cpart\u2028of\u3000words",
-    "ΟΔΟΣ İstanbul ǅ ß e\u0301 \u212b 한글 \u1112\u1161\u11ab 漢字かな 😀👩‍👩‍👧 \x00 \ufeff",
+    "ΟΔΟΣ İstanbul ǅ ß e\u0301 \u212b 한글 \u1112\u1161\u11ab 漢字かな 😀👩\u200d👩\u200d👧 \x00 \ufeff",
     "1234 5678 !!! ###",
 ]
 # Names that the operators use for working columns, in several spellings.

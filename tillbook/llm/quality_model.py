@@ -83,9 +83,8 @@ def fit_quality_model(
         fourier = FourierMap.drawn(lowest, highest, widths, features, seed)
         equations = _normal_equations(examples, fourier)
         penalty = min(_PENALTIES, key=lambda penalty: _held_out_error(equations, penalty))
-        curve = isotonic_curve(
-            _score_bins(examples, fourier, _without_each_fold(equations, penalty)) or [(0.5, 0.5, 1)]
-        )
+        bins = _score_bins(examples, fourier, _without_each_fold(equations, penalty))
+    curve = isotonic_curve(bins or [(0.5, 0.5, 1)])
     return QualityModel(fourier, _ridge_weights(equations.sum(axis=0), penalty), *curve)
 
 
@@ -169,9 +168,8 @@ def _normal_equations(examples: DataFrame, fourier: FourierMap) -> np.ndarray:
 
     schema = "row long, sums array<double>"
     equations = np.zeros((_FOLDS * size, size + 1))
-    for row, sums in examples.mapInArrow(
-        of_partition, schema
-    ).repartition("row").mapInArrow(added_up, schema).collect():
+    totals = examples.mapInArrow(of_partition, schema).repartition("row").mapInArrow(added_up, schema)
+    for row, sums in totals.collect():
         equations[row] = sums
     return equations.reshape(shape)
 

@@ -19,7 +19,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     words_in,
 )
-from tillbook.llm import minhash, queries
+from tillbook.llm import jaccard, minhash, queries
 from tillbook.llm.jaccard import Similarity, drop_near_duplicates, with_similarity_classes
 
 
@@ -72,6 +72,22 @@ def test_crowds_over_many_blocks_chains_ties_and_odd_rows(spark, setting):
     assert all(row["is_first"] == (row["doc_id"] == row["class_id"]) for row in found)
 
 
+@pytest.mark.parametrize(("count_links", "edits"), [(True, 2), (False, 5)])
+def test_edited_copies_of_one_page_join_a_class_without_being_paired(spark, monkeypatch, count_links, edits):
+    def counted(*tables):
+        visited.append((found := visits(*tables)).count())
+        return found
+
+    visits, visited = jaccard._visits, []
+    monkeypatch.setattr(jaccard, "_visits", counted)
+    random = Random(edits)
+    page = prose(random, 250)
+    docs = corpus(spark, enumerate(map(" ".join, [*(edited(random, page, edits) for _ in range(2999)), page])))
+    found = with_similarity_classes(docs, Similarity(count_links=count_links)).drop("doc_id", "text", "is_first")
+    assert records(found.distinct()) == [{"class_id": 0, "n_links": 2999} if count_links else {"class_id": 0}]
+    assert visited == [0]
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     first, second, third = (" ".join(prose(Random(seed), 50)) for seed in range(3))
     rows = [

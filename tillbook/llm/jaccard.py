@@ -9,14 +9,15 @@
 4. A second pass fetches the texts that are still in some pair, and measures those pairs exactly. It returns each
    text's number of links and one edge of a spanning forest, from which the classes follow.
 
-In a neighbourhood that fills several blocks, the texts very close to its first one form its *core*. Jaccard
-distance obeys the triangle inequality, so they are all linked to one another without being compared. A page
-that occurs a billion times with a different date thus costs linear work.
+In a neighbourhood that fills several blocks, the texts very close to its most central one form its *core*.
+Jaccard distance obeys the triangle inequality, so they are all linked to one another without being compared. A page
+that occurs a billion times with a different date thus costs linear work. Where only classes are wanted, every text
+that is linked to the centre belongs to the core.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -43,12 +44,14 @@ class Similarity:
 
     ``tolerance`` bounds the chance that a pair just at the threshold shares no band, and is the posterior
     probability below which a candidate is dropped. ``block_size`` bounds a task's memory and drops nothing.
+    Without ``count_links``, texts that are known to be in one class are not compared.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     tolerance: float = 1e-5
     block_size: int = 1024
+    count_links: bool = True
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.tolerance < 1 and self.shingle_words > 0 and self.block_size > 0):
@@ -59,7 +62,7 @@ def with_similarity_classes(docs: DataFrame, similarity: Similarity = Similarity
     """Link the documents whose shingle sets have a Jaccard similarity of the threshold or more. Adds:
 
     - ``class_id``: the least id among the documents connected to this one by a chain of links, itself included;
-    - ``n_links``: the number of other documents that it is linked to directly, its copies included;
+    - ``n_links``, if links are counted: the other documents that it is linked to directly, its copies included;
     - ``is_first``: whether it is the first document of its class.
 
     A text with fewer words than a shingle is linked only to texts with the same words. Null, empty and blank
@@ -68,15 +71,16 @@ def with_similarity_classes(docs: DataFrame, similarity: Similarity = Similarity
     spark = apply_defaults(docs.sparkSession)
     with freeing_shuffles(spark):
         classes = materialize_alone(spark, lambda: _classes(docs, similarity))
-    return with_findings(docs, classes, lambda found: found)
+    return with_findings(docs, classes if similarity.count_links else classes.drop("n_links"), lambda found: found)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of the first document of each class of ``with_similarity_classes``, with the columns of ``docs``."""
     spark = apply_defaults(docs.sparkSession)
     key, rank = unused_name(docs, "_key"), unused_name(docs, "_rank")
+    classes_only = replace(similarity, count_links=False)
     with freeing_shuffles(spark):
-        firsts = materialize_alone(spark, lambda: _classes(docs, similarity).where("is_first").select("key"))
+        firsts = materialize_alone(spark, lambda: _classes(docs, classes_only).where("is_first").select("key"))
     once = top_per_group(docs.withColumn(key, document_key()), [key], [F.col("text").isNull()], 1, rank)
     return once.join(firsts.toDF(key), key, "left_semi").drop(key, rank)
 
@@ -114,7 +118,8 @@ def _links(originals: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     candidates = materialize(
         originals.join(_homes(members), "key")
         .join(texts.select("key", "text"), "key")
-        .selectExpr("key", "home", "copies", "signature", "text", f"ceil(shingles / {_SHINGLES_PER_PLACE}) AS places")
+        .withColumn("places", F.ceil(F.col("shingles") / _SHINGLES_PER_PLACE))
+        .select("key", "home", "copies", "places", "signature", "text")
         .dropDuplicates(["key"])
     )
     placed = materialize(_placed(candidates, similarity))
@@ -129,31 +134,30 @@ def _links(originals: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 
 
 def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text in each band ``bucket`` that it shares, beside the bucket's ``size`` and first text, its ``leader``."""
+    """Each text in each band ``bucket`` that it shares, beside the bucket's ``size``."""
     size = minhash.band_size(similarity.threshold, similarity.tolerance)
     starts = range(1, minhash.SIGNATURE_SIZE - size + 2, size)
     bands = F.array(*(F.xxhash64(F.lit(start), F.substring("signature", start, size)) for start in starts))
     buckets = originals.select("key", F.explode(bands).alias("bucket"))
-    shared = materialize(
-        buckets.groupBy("bucket").agg(F.min("key").alias("leader"), F.count("*").alias("size")).where("size > 1")
-    )
+    shared = materialize(buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     return buckets.join(shared, "bucket")
 
 
 def _homes(members: DataFrame) -> DataFrame:
-    """A ``home`` for each text that most of its candidates share: its leader's leader.
+    """Each text's ``home``: the most central text in any of its buckets, which is the one whose buckets hold most.
 
-    Any choice gives the same links. Following the largest bucket keeps a crowd together, so its texts visit few tiles.
+    Any choice gives the same links. This one gathers edited copies around their original, so they visit few tiles.
     """
-    leaders = materialize(members.groupBy("key").agg(F.expr("min(struct(-size, leader)).leader").alias("leader")))
-    return leaders.join(leaders.toDF("leader", "home"), "leader").select("key", "home")
+    ranks = materialize(members.groupBy("key").agg(F.struct(F.sum("size"), "key").alias("rank")))
+    leaders = materialize(members.join(ranks, "key").groupBy("bucket").agg(F.max("rank").alias("rank")))
+    return members.join(leaders, "bucket").groupBy("key").agg(F.max("rank")["key"].alias("home"))
 
 
 def _placed(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Each text's ``group``, which is the core or the rest of its neighbourhood, and its ``block`` in the group."""
     grouped = materialize(
         candidates.select("key", "home", "copies", "places")
-        .join(_cores(candidates, similarity).withColumn("is_core", F.lit(True)), "key", "left")
+        .join(_cores(candidates, similarity), "key", "left")
         .fillna({"is_core": False})
         .withColumn("group", F.concat("home", F.col("is_core").cast("string").cast("binary")))
     )
@@ -170,17 +174,18 @@ def _block(number: Column) -> Column:
 
 
 def _cores(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts of crowded neighbourhoods that lie within half the allowed distance of their home text."""
+    """The texts of crowded neighbourhoods that are so close to their home text that they need not be compared."""
     crowded = candidates.groupBy("home").agg(F.sum("places").alias("places")).where(f"places > {similarity.block_size}")
     centres = materialize(candidates.selectExpr("key AS home", "text AS home_text").join(crowded, "home", "left_semi"))
 
     def measure(texts: pa.Array, home_texts: pa.Array) -> Fields:
         return {"likeness": minhash.row_similarities(texts, home_texts, similarity.shingle_words)}
 
-    likeness = per_row(candidates.sparkSession, measure, "likeness double", "text", "home_text")
-    # Strictly within, so that rounding cannot link a pair just below the threshold.
-    is_close = F.col("likeness") > (1 + similarity.threshold) / 2
-    return with_fields(candidates.join(centres, "home"), likeness).where(is_close).select("key")
+    measured = per_row(candidates.sparkSession, measure, "likeness double", "text", "home_text")
+    # Strictly within half the allowed distance, so that rounding cannot link a pair just below the threshold.
+    least = (1 + similarity.threshold) / 2 + 1e-12 if similarity.count_links else similarity.threshold
+    close = with_fields(candidates.join(centres, "home"), measured).where(F.col("likeness") >= least)
+    return close.selectExpr("key", "true AS is_core")
 
 
 def _visits(members: DataFrame, placed: DataFrame) -> DataFrame:

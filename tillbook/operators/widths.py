@@ -44,7 +44,7 @@ def report_widths(orders: DataFrame) -> DataFrame:
     """
     lines = order_lines(orders)
     audits = {
-        **_lengths("order_audit", orders, "{}"),
+        **_lengths("order_audit", orders, "if(line_number > 1, NULL, {})"),
         **_lengths("line_audit", lines, "if(line_number IS NULL, NULL, {})"),
     }
     weeks, detail = reconciliation_figures(orders, **audits), sku_weekly_detail(lines)

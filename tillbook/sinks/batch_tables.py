@@ -11,7 +11,7 @@ tables.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import takewhile
 from typing import Any
 
@@ -37,6 +37,9 @@ _PARTITION_OF = {
 
 # For each partition, oldest first: the commit folders with its rows, and how often those rows have been merged.
 Layout = dict[str, list[tuple[str, int]]]
+# A commit's record: the last ``batch`` and its ``notes``, the ``schema``, the ``ids`` per partition and the ``layout``.
+State = dict[str, Any]
+Reader = Callable[[State, Layout], DataFrame]
 
 
 class AppendTable:
@@ -90,14 +93,7 @@ class AppendTable:
 
         ``wanted`` is evaluated twice, so it should be cheap or materialized.
         """
-        state = self._filled_state(before)
-        layout, in_range = state["layout"], F.lit(True)
-        if self.sorted_by:
-            reach = (f"collect_set({self._partition(state)})", f"min({self.sorted_by})", f"max({self.sorted_by})")
-            parts, low, high = wanted.selectExpr(*reach).toArrow().to_pylist()[0].values()
-            layout, in_range = _only(layout, parts), F.col(self.sorted_by).between(low, high)
-        stored = self._current(state, layout).where(in_range)
-        return self._shown(join_null_safe(stored, wanted.select(*keys), keys, "left_semi"))
+        return self._shown(self._having_keys(self._current, self._filled_state(before), wanted, keys))
 
     def between(self, low: str, high: str) -> DataFrame:
         """The rows whose ``sorted_by`` lies between two SQL constants, inclusive. Only their partitions are read."""
@@ -113,7 +109,7 @@ class AppendTable:
         )
         return self._shown(self._scan(commit.record, _added_by(commit)))
 
-    def notes(self, before: int) -> dict[str, Any]:
+    def notes(self, before: int) -> State:
         """The notes of the last batch before this one."""
         return self._state(before).get("notes", {})
 
@@ -128,23 +124,31 @@ class AppendTable:
             spent += [folder] if in_use.isdisjoint(parts) else [part for part in parts if part not in in_use]
         return spent
 
-    def _state(self, before: int | None = None) -> dict[str, Any]:
+    def _state(self, before: int | None = None) -> State:
         """The record of the newest commit, or of the newest before a batch. It is empty if there is none."""
         records = (commit.record for commit in self._commits.newest_first())
         return next((record for record in records if before is None or record["batch"] < before), {})
 
-    def _filled_state(self, before: int | None = None) -> dict[str, Any]:
+    def _filled_state(self, before: int | None = None) -> State:
         if state := self._state(before):
             return state
         raise FileNotFoundError(f"no batch has been written to {self._commits.path}")
 
-    def _partition(self, state: dict[str, Any], value: str | None = None) -> str:
+    def _partition(self, state: State, value: str | None = None) -> str:
         """The number of the partition of a row, or of one ``value`` of the sort key."""
         if not self.sorted_by:
             return "0"
         key_type = StructType.fromJson(state["schema"])[self.sorted_by].dataType.simpleString()
         return _PARTITION_OF[key_type].format(key=value or self.sorted_by, ids=state["ids"])
 
+    def _having_keys(self, read: Reader, state: State, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        layout, in_range = state["layout"], F.lit(True)
+        if self.sorted_by:
+            reach = (f"collect_set({self._partition(state)})", f"min({self.sorted_by})", f"max({self.sorted_by})")
+            parts, low, high = wanted.selectExpr(*reach).toArrow().to_pylist()[0].values()
+            layout, in_range = _only(layout, parts), F.col(self.sorted_by).between(low, high)
+        return join_null_safe(read(state, layout).where(in_range), wanted.select(*keys), keys, "left_semi")
+
     def _piled_up(self, layout: Layout) -> Layout:
         """The newest folders of each partition in which too many of them are of one tier."""
         piles = {}
@@ -154,7 +158,7 @@ class AppendTable:
                 piles[part] = folders[-height:]
         return piles
 
-    def _commit(self, kind: str, state: dict[str, Any], rows: DataFrame, replacing: Layout) -> dict[str, Any]:
+    def _commit(self, kind: str, state: State, rows: DataFrame, replacing: Layout) -> State:
         """Write ``rows`` in place of the newest folders of some partitions, or of none, and return the new state."""
         draft = self._commits.draft(kind)
         arranged = rows.withColumn(_PART, F.expr(self._partition(state)))
@@ -179,11 +183,11 @@ class AppendTable:
             f"{self._commits.path}/{name}/{_PART}={part}" for part, folders in layout.items() for name, _ in folders
         ]
 
-    def _scan(self, state: dict[str, Any], layout: Layout) -> DataFrame:
+    def _scan(self, state: State, layout: Layout) -> DataFrame:
         schema, paths = StructType.fromJson(state["schema"]), self._paths(layout)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _current(self, state: dict[str, Any], layout: Layout) -> DataFrame:
+    def _current(self, state: State, layout: Layout) -> DataFrame:
         """The stored rows of these folders that none of them has replaced."""
         return self._scan(state, layout)
 
@@ -220,10 +224,12 @@ class KeyedTable(AppendTable):
         ``rows`` is evaluated once.
         """
         winners = first_per_group(rows, self.keys, [F.desc("version")])
-        if not self._state(batch):
+        if not (state := self._state(batch)):
             return winners
         winners = materialize(winners)
-        versions = self.matching(winners, self.keys, batch).groupBy(*self.keys).agg(*named(_stored="max(version)"))
+        # Versions only rise, so replaced rows need not be weeded out first.
+        stored = self._having_keys(self._scan, state, winners, self.keys)
+        versions = stored.groupBy(*self.keys).agg(*named(_stored="max(version)"))
         compared = join_null_safe(winners, versions, self.keys, "left")
         return compared.where("_stored IS NULL OR version > _stored").drop("_stored")
 
@@ -242,7 +248,7 @@ class KeyedTable(AppendTable):
         adjusted = union_all([changes, self.lookup(batch, changes)]).groupBy(*self.keys).agg(*totals)
         self.replace(batch, adjusted, delete_where=f"{support} = 0")
 
-    def _current(self, state: dict[str, Any], layout: Layout) -> DataFrame:
+    def _current(self, state: State, layout: Layout) -> DataFrame:
         # A partition with one folder is a plain scan. In the others the oldest, by far the largest, replaces nothing.
         settled = self._scan(state, {part: folders for part, folders in layout.items() if len(folders) == 1})
         changed = {part: folders for part, folders in layout.items() if len(folders) > 1}

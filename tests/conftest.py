@@ -22,6 +22,11 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # The tests are many small queries, whose time goes into planning and compiling.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # No result may depend on the session's zone, so the tests run in an awkward one.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()

@@ -94,8 +94,8 @@ def test_close_titles_misses_no_pair_however_often_buckets_are_split(spark, buck
 
 
 def test_titles_that_differ_only_in_a_code_amid_boilerplate_take_few_splits(spark, monkeypatch):
-    levels = []
-    monkeypatch.setattr(titles, "materialize", lambda rows: levels.append(materialize(rows)) or levels[-1])
+    levels, cut = [], titles._cut
+    monkeypatch.setattr(titles, "_cut", lambda rows: levels.append(rows) or cut(rows))
     codes = [first * 3 + second * 3 for first in "abcdefghijklmnopqrst" for second in "ABCDEFGHIJKLMNOPQRST"]
     names = [f"{'gift card ' * 12}{code}{' for any store' * 8}" for code in [*codes, "aaAAA"]]
     found = titles.close_titles(small_table(spark, [("north", name) for name in names], "store STRING, title STRING"))

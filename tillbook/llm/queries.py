@@ -83,9 +83,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, where a link is a similarity of 0.8 or more on five-word shingles."""
-    return with_similarity_classes(
-        read_corpus_table(spark, data_dir, "documents")
-    ).select("doc_id", "class_id", "n_links")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return with_similarity_classes(docs).select("doc_id", "class_id", "n_links")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -170,9 +170,9 @@ def _matches(detector: Detector, rank: int) -> Column:
         )
 
     def all_described(matches: Column) -> Column:
-        gaps = F.when(F.size(matches) > 0, F.split(text, pattern))
         return let(
-            gaps, lambda gaps: F.transform(matches, lambda match, number: described(match, gaps[number], number))
+            F.when(F.size(matches) > 0, F.split(text, pattern)),
+            lambda gaps: F.transform(matches, lambda match, number: described(match, gaps[number], number)),
         )
 
     may_match = F.lit(not detector.clues)

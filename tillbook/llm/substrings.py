@@ -156,9 +156,8 @@ class _Winnowing:
         blocks, bounds = flat.list_entries(docs["blocks"])
         blocks, rows = blocks.to_numpy(), flat.owners(bounds)
         first = words.bounds[rows] + self._excerpt_start(blocks)
-        last = np.minimum(
-            words.bounds[rows] + (blocks + 1) * _BLOCK_WORDS + self.window - 1, words.bounds[rows + 1]
-        ) - 1
+        reach = (blocks + 1) * _BLOCK_WORDS + self.window - 1
+        last = words.bounds[rows] + np.minimum(reach, words.counts[rows]) - 1
         cuts = zip(words.starts[first].tolist(), words.ends[last].tolist())
         excerpts = [words.data[start:end].tobytes() for start, end in cuts]
         return {"key": docs["key"].take(rows), "block": blocks, "excerpt": excerpts}

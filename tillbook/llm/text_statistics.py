@@ -10,6 +10,7 @@ import pyarrow as pa
 from tillbook.llm import flat
 from tillbook.llm.flat import Words
 
+# A character beyond ASCII counts as a small letter, by its first byte.
 _BYTE_CLASSES = {
     "other": b"",
     "small": string.ascii_lowercase.encode() + bytes(range(0xC0, 0x100)),
@@ -26,6 +27,7 @@ _CLASS_OF = np.zeros(256, np.uint8)
 for _number, _members in enumerate(_BYTE_CLASSES.values()):
     _CLASS_OF[list(_members)] = _number
 
+_SOLID_CLASSES = ("small", "capital", "digit", "stop", "emphasis", "quote", "other")
 _SHORT_WORD_BYTES = 3
 _HASH_BITS = np.uint64(42)
 
@@ -36,7 +38,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     cells = np.repeat(np.arange(len(texts)) * len(_BYTE_CLASSES), np.diff(words.byte_bounds)) + _CLASS_OF[words.data]
     tally = np.bincount(cells, minlength=len(texts) * len(_BYTE_CLASSES)).reshape(len(texts), len(_BYTE_CLASSES))
     count = dict(zip(_BYTE_CLASSES, tally.T))
-    solid = np.diff(words.byte_bounds) - count["continuation"] - count["newline"] - count["space"]
+    solid = sum(count[name] for name in _SOLID_CLASSES)
     hashes = words.hashes()
 
     def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
@@ -53,10 +55,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
             np.log1p(words.counts),
             np.log1p(solid / np.maximum(words.counts, 1)),
             np.log1p(words.counts / (count["newline"] + 1)),
-            *(
-                share(count[name], solid)
-                for name in ("small", "capital", "digit", "stop", "emphasis", "quote", "other")
-            ),
+            *(share(count[name], solid) for name in _SOLID_CLASSES),
             of_words(words.ends - words.starts <= _SHORT_WORD_BYTES),
             of_words((initials >= ord("A")) & (initials <= ord("Z"))),
             of_words(echoes),

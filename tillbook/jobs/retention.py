@@ -32,9 +32,8 @@ def expire_versions(archive: DataFrame, horizon: datetime, path: str) -> DataFra
         raise ValueError("the horizon needs a time zone")
     # All versions of an order before the horizon share one era, and each later one has its own.
     era = F.when(F.col("version.at") >= horizon, F.col("version"))
-    newest = first_per_group(
-        archive.where("id IS NOT NULL").withColumn("era", era), ["era", "store", "id"], [F.desc("version")]
-    )
+    versions = archive.where("id IS NOT NULL").withColumn("era", era)
+    newest = first_per_group(versions, ["era", "store", "id"], [F.desc("version")])
     reduced = write_table(union_all([newest.drop("era"), archive.where("id IS NULL")]), path)
     if changed := changed_orders(archive, reduced).first():
         raise RuntimeError(f"{path} must not replace the archive, since a current document differs: {changed}")
@@ -45,8 +44,8 @@ def changed_orders(archive: DataFrame, reduced: DataFrame) -> DataFrame:
     """The orders whose newest version is not the same in both archives."""
     newest = f"struct(version, xxhash64(topic, {', '.join(ORDER)}) AS content) AS state"
     sides = (
-        rows.where("id IS NOT NULL").selectExpr("store", "id", newest, f"{rows is reduced} AS is_kept")
-        for rows in (archive, reduced)
+        rows.where("id IS NOT NULL").selectExpr("store", "id", newest, f"{is_kept} AS is_kept")
+        for rows, is_kept in ((archive, False), (reduced, True))
     )
     return (
         union_all(sides)

@@ -19,6 +19,7 @@ ROW_KEYS = {
     "line_audit": (*ORDER_KEY, "line_item_id"),
 }
 
+_EDITIONS = ("earlier", "later")
 _ALL_KEYS = (*SKU_WEEK_KEY[1:], "order_id", "line_item_id")
 _SURPLUS = "sum(if(edition = 'later', 1, -1))"
 
@@ -26,9 +27,7 @@ _SURPLUS = "sum(if(edition = 'later', 1, -1))"
 def differing_rows(report: str, earlier: DataFrame, later: DataFrame) -> DataFrame:
     """All rows of the keys whose rows differ, whole, with their ``edition``. Only keys and digests are compared."""
     keys = ROW_KEYS[report]
-    both = union_all(
-        rows.selectExpr("*", f"'{name}' AS edition") for name, rows in (("earlier", earlier), ("later", later))
-    )
+    both = union_all(rows.selectExpr("*", f"'{name}' AS edition") for name, rows in zip(_EDITIONS, (earlier, later)))
     changed = (
         both.groupBy(*keys, *named(digest=f"unhex(sha2(to_json(struct({', '.join(_compared(report))})), 256))"))
         .agg(*named(surplus=_SURPLUS))
@@ -49,11 +48,10 @@ def describe_changes(report: str, rows: DataFrame) -> DataFrame:
         .groupBy(*keys)
         .agg(*named(names="array_join(sort_array(collect_set(name)), ',')"))
     )
-    figures = {f"{edition}_rows": f"count_if(edition = '{edition}')" for edition in ("earlier", "later")}
-    for edition in ("earlier", "later"):
-        figures[
-            f"{edition}_net_sales"
-        ] = f"CAST(sum({net_sales}) FILTER (WHERE edition = '{edition}') AS DECIMAL(38,6))"
+    figures = {f"{edition}_rows": f"count_if(edition = '{edition}')" for edition in _EDITIONS} | {
+        f"{edition}_net_sales": f"CAST(sum({net_sales}) FILTER (WHERE edition = '{edition}') AS DECIMAL(38,6))"
+        for edition in _EDITIONS
+    }
     return join_null_safe(rows.groupBy(*keys).agg(*named(**figures)), columns, keys, "left").select(
         "store",
         *named(report=f"'{report}'"),

@@ -32,7 +32,9 @@ _DEFAULT_IDS_PER_PARTITION = 2**26
 _BATCH, _MERGE = "batch", "merge"
 _PART = "part"
 _PARTITION_OF = {
-    "bigint": "{key} DIV {ids}", "date": "unix_date({key}) DIV 7", "timestamp": "unix_seconds({key}) DIV 604800"
+    "bigint": "{key} DIV {ids}",
+    "date": "unix_date({key}) DIV 7",
+    "timestamp": "unix_seconds({key}) DIV (7 * 24 * 3600)",
 }
 
 # For each partition, oldest first: the commit folders with its rows, and how often those rows have been merged.

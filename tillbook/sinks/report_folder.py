@@ -114,7 +114,7 @@ class ReportFolder:
         """Put the newest commit's reports in their places, as far as they are not there yet."""
         newest = self.newest_commit()
         if waiting := self._waiting(newest):
-            # A place that was empty before may hold new reports already.
+            # Places that are only given up go first, so that nothing is left to do once nothing is waiting.
             filled = {newest.record["published"][store]["place"] for store in newest.record["written"]} - waiting
             for place in sorted({*newest.record["vacated"], *waiting} - filled, key=lambda place: place in waiting):
                 if self._files.exists(f"{self.path}/reports/{place}"):

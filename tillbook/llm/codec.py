@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, compress
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +37,8 @@ _LOCAL_NORMALIZERS = [
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
-_BEYOND_LATIN = regex.compile(r"[^\x00-ɏ]")
-_REMEMBERED_BYTES = 128 << 20
-_BYTES_PER_ENTRY = 160
+_BEYOND_LATIN = regex.compile(r"[^\x00-\u024f]")
+_REMEMBERED_BYTES = 32 << 20
 
 
 @lru_cache(maxsize=1)
@@ -81,16 +80,14 @@ class Codec:
         self._spellings = pa.array(
             [spell(names[at]) if at in names else None for at in range(max(names) + 1)], pa.binary()
         )
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known_chunks = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds."""
         data, byte_bounds = flat.bytes_of(texts)
         cuts = _chunk_bounds(data, byte_bounds)
-        chunks = flat.binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._recall(chunks.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        id_bytes, id_bounds = flat.bytes_of(encoded.take(chunks.indices))
+        chunks = flat.binary_array(data, cuts).cast(pa.binary()).dictionary_encode()
+        id_bytes, id_bounds = flat.bytes_of(self._recall(chunks.dictionary).take(chunks.indices))
         return id_bytes.view(ID_TYPE), id_bounds[np.searchsorted(cuts, byte_bounds)] // ID_TYPE.itemsize
 
     def decode(self, id_lists: pa.Array) -> list[str]:
@@ -103,22 +100,25 @@ class Codec:
         joined = pc.binary_join(pa.ListArray.from_arrays(bounds, spellings.drop_null()), self._separator)
         return [text.decode(errors="replace") for text in joined.to_pylist()]
 
-    def _recall(self, chunks: list[bytes]) -> list[bytes]:
-        """The packed ids of each chunk. Memory stays bounded: when it is full, all chunks are forgotten."""
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = list(map(self._known.get, chunks))
-        new = list(compress(chunks, [ids is None for ids in known]))
-        encoded = self._encode_chunks(new)
-        self._known.update(zip(new, encoded))
-        self._known_bytes += _BYTES_PER_ENTRY * len(new) + sum(map(len, chain(new, encoded)))
-        fresh = iter(encoded)
-        return [next(fresh) if ids is None else ids for ids in known]
-
-    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
+    def _recall(self, chunks: pa.Array) -> pa.Array:
+        """The packed ids of each of some distinct chunks."""
+        if self._known_chunks.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
+            # Common chunks turn up early, so the later half is the one to forget.
+            half = len(self._known_chunks) // 2
+            self._known_chunks, self._known_ids = self._known_chunks[:half], self._known_ids[:half]
+        wanted_as = pc.index_in(self._known_chunks, value_set=chunks)
+        places = np.full(len(chunks), -1)
+        places[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid()).to_numpy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._known_chunks) + np.arange(len(new))
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_chunks(chunks.take(new))])
+        self._known_chunks = pa.concat_arrays([self._known_chunks, chunks.take(new)])
+        return self._known_ids.take(places)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
         words: list[bytes] = []
         word_bounds, added_words, added_ids = [0], [], []
-        for chunk in chunks:
+        for chunk in chunks.to_numpy(zero_copy_only=False):
             text = chunk.decode(errors="replace")
             if self._added_pattern and self._added_pattern.search(text):
                 *parts, text = self._added_pattern.split(text)
@@ -134,7 +134,7 @@ class Codec:
         tokens[bounds[added_words]] = added_ids
         starts = np.flatnonzero(tokens >= 0)
         id_bounds = np.searchsorted(starts, bounds[word_bounds]) * ID_TYPE.itemsize
-        return flat.binary_array(tokens[starts].astype(ID_TYPE), id_bounds).to_numpy(zero_copy_only=False).tolist()
+        return flat.binary_array(tokens[starts].astype(ID_TYPE), id_bounds).cast(pa.binary())
 
     def _words(self, text: str) -> Iterator[bytes]:
         if self._normalizer:

@@ -22,7 +22,7 @@ from tillbook.llm import flat
 from tillbook.llm.bpe import shared_codec
 from tillbook.llm.codec import ID_TYPE
 from tillbook.llm.documents import let
-from tillbook.llm.workers import ship_package, slices
+from tillbook.llm.workers import prepare_workers, slices
 
 _ID_BYTES = ID_TYPE.itemsize
 
@@ -71,7 +71,7 @@ def assemble_sequences(pieces: DataFrame, length: int = 1024, pad_id: int = 0) -
 
 def _tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Each document's ids, its ``part`` of the input, and the ``place`` of its first id among those of the part."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     codec = shared_codec(docs.sparkSession, tokenizer)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

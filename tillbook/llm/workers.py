@@ -20,6 +20,7 @@ from tillbook.common.scratch import application_folder
 
 # Array code needs some tens of bytes of memory for each byte of text that it handles at once.
 SLICE_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Fields = dict[str, np.ndarray | pa.Array | list]
 
@@ -27,7 +28,14 @@ _PACKAGE = Path(__file__).resolve().parents[1]
 _shipped_to: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and have Spark send batches of a few slices unless the session's owner has chosen a size."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(4 * SLICE_BYTES))
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Send this package to the Python workers, once per application, so that executors need not have it installed."""
     context = spark.sparkContext
     if context.applicationId in _shipped_to or not _PACKAGE.is_dir():
@@ -48,11 +56,13 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in _slice_bounds(batch.columns):
             yield batch[start:stop]
+    # The worker outlives the task, and would hold on to its peak while the JVM needs the room.
+    pa.default_memory_pool().release_unused()
 
 
 def map_slices(rows: DataFrame, derive: Callable[[pa.RecordBatch], Fields], schema: str) -> DataFrame:
     """Turn each slice of ``rows`` into any number of rows of ``schema``."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = _arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +76,7 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], derive: Callable[[pa.RecordBatch], Fields], schema: str
 ) -> DataFrame:
     """Turn each group into any number of rows of ``schema``. The caller must bound the size of the groups."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = _arrow_schema(schema)
 
     def run(group: pa.Table) -> pa.Table:
@@ -77,16 +87,13 @@ def map_groups(
 
 def per_row(spark: SparkSession, derive: Callable[..., Fields], schema: str, *inputs: Column | str) -> Column:
     """A struct of ``schema`` for each row. ``derive`` gets one Arrow array per input, a slice at a time."""
-    ship_package(spark)
+    prepare_workers(spark)
     struct = StructType.fromDDL(schema)
     fields = pa.schema(to_arrow_type(struct))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            columns = batch.flatten()
-            for start, stop in _slice_bounds(columns):
-                derived = derive(*(column[start:stop] for column in columns))
-                yield pa.RecordBatch.from_pydict(derived, fields).to_struct_array()
+        for part in slices(map(pa.RecordBatch.from_struct_array, batches)):
+            yield pa.RecordBatch.from_pydict(derive(*part.columns), fields).to_struct_array()
 
     # Otherwise Catalyst copies the call into every filter on its result.
     return F.arrow_udf(run, struct).asNondeterministic()(F.struct(*inputs))

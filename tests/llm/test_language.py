@@ -26,9 +26,8 @@ def babble(random: Random, letters: str, words: int) -> str:
 def test_held_out_sample_documents_are_recognised_and_their_labels_never_read(spark, sample_dir, tmp_path):
     truth = {row["doc_id"]: row["lang"] for row in sample_records(sample_dir)}
     docs = queries.read_corpus_table(spark, str(sample_dir), "documents").withColumn("held_out", queries.is_held_out())
-    docs.selectExpr(
-        "doc_id", "text", "if(held_out, 'spoiled', lang) AS lang"
-    ).write.parquet(f"{tmp_path}/documents.parquet")
+    spoiled = docs.selectExpr("doc_id", "text", "if(held_out, 'spoiled', lang) AS lang")
+    spoiled.write.parquet(f"{tmp_path}/documents.parquet")
     rows = records(queries.document_languages(spark, str(tmp_path)))
     assert len(rows) == len(truth)
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1) for row in rows)

@@ -38,15 +38,13 @@ def test_held_out_sample_documents_are_ranked_and_calibrated_and_their_labels_ne
     truth = {row["doc_id"]: row["quality"] for row in sample_records(sample, "labels")}
     (tmp_path / "documents.parquet").symlink_to(sample / "documents.parquet")
     labels = queries.read_corpus_table(spark, str(sample), "labels").withColumn("held_out", queries.is_held_out())
-    labels.selectExpr(
-        "doc_id", "if(held_out, 1 - quality, quality) AS quality"
-    ).write.parquet(f"{tmp_path}/labels.parquet")
+    spoiled = labels.selectExpr("doc_id", "if(held_out, 1 - quality, quality) AS quality")
+    spoiled.write.parquet(f"{tmp_path}/labels.parquet")
     rows = records(queries.quality_scores(spark, str(tmp_path)))
     assert len(rows) == 10_000
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5) for row in rows)
-    scores, labels = np.array(
-        [(row["score"], truth[row["doc_id"]]) for row in rows if row["held_out"] and row["doc_id"] in truth]
-    ).T
+    tested = [row for row in rows if row["held_out"] and row["doc_id"] in truth]
+    scores, labels = np.array([(row["score"], truth[row["doc_id"]]) for row in tested]).T
     assert np.mean((scores >= 0.5) == labels) >= 0.98
     assert np.mean(scores[labels == 1][:, None] > scores[labels == 0]) >= 0.98
     assert scores.mean() == pytest.approx(labels.mean(), abs=0.01)

@@ -133,9 +133,8 @@ def test_a_commit_whose_moves_were_interrupted_is_read_whole_and_completed_by_th
 
 def test_a_run_that_finishes_no_store_still_counts(spark, tmp_path):
     data_dir = write_tables(tmp_path, {"order_docs": [order()], "stores": [listed("north"), listed("south")]})
-    assert dict(
-        rows_of(resume_store_exports(spark, data_dir).select("store", "finished_in_run"))
-    ) == {"north": 2, "south": 2}
+    figures = dict(rows_of(resume_store_exports(spark, data_dir).select("store", "finished_in_run")))
+    assert figures == {"north": 2, "south": 2}
 
 
 def test_a_stopped_export_shows_nothing_half_written_and_resumes_where_it_stopped(spark, tmp_path, monkeypatch):

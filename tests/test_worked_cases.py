@@ -36,9 +36,8 @@ def test_a_week_that_straddles_two_quarters_is_divided_by_local_date(spark):
 
 def test_an_empty_week_counts_as_zero_in_the_trend_and_gives_no_growth_rate(spark):
     trend = trends.sales_trend(orders_of(spark, [in_week(0), in_week(2, current_total_price="30")]), SUMMER)
-    assert rows_of(
-        trend.orderBy("week").select("weekly_change", "weekly_growth", "moving_average", "running_sales")
-    )[:4] == [
+    figures = rows_of(trend.orderBy("week").select("weekly_change", "weekly_growth", "moving_average", "running_sales"))
+    assert figures[:4] == [
         (None, None, None, 10),
         (-10, -1, None, 10),
         (30, None, None, 40),
@@ -49,9 +48,8 @@ def test_an_empty_week_counts_as_zero_in_the_trend_and_gives_no_growth_rate(spar
 def test_tied_stores_share_a_rank_and_a_skipped_week_gives_no_previous_one(spark):
     documents = [in_week(0), in_week(1, store="south"), in_week(2), in_week(2, store="south")]
     last = trends.store_ranking(orders_of(spark, documents)).where(f"week = '{monday(2)}'")
-    assert shown(
-        last, "store", "sales_rank", "sales_share", "previous_rank"
-    ) == [("north", 1, 0.5, None), ("south", 1, 0.5, 1)]
+    figures = shown(last, "store", "sales_rank", "sales_share", "previous_rank")
+    assert figures == [("north", 1, 0.5, None), ("south", 1, 0.5, 1)]
 
 
 def test_monday_morning_in_paris_is_sunday_evening_in_los_angeles(spark):
@@ -107,9 +105,8 @@ def test_a_share_that_halves_when_the_price_doubles_is_an_elasticity_of_minus_on
 
 def test_best_sellers_break_ties_by_code_and_classes_go_by_the_share_before(spark):
     lines = lines_of(spark, [in_week(0, line("A", 16, 5), line("C", 1, 10), line("B", 1, 10), line("", 1, 99))])
-    assert shown(
-        products.top_skus(lines, count=2), "sales_rank", "sku", "sales_share"
-    ) == [(1, "A", 0.8), (2, "B", 0.1)]
+    figures = shown(products.top_skus(lines, count=2), "sales_rank", "sku", "sales_share")
+    assert figures == [(1, "A", 0.8), (2, "B", 0.1)]
     assert shown(products.abc_classes(lines), "sku", "abc_class") == [("A", "A"), ("B", "B"), ("C", "B")]
 
 
@@ -126,9 +123,8 @@ def test_a_variant_cannot_come_back_more_often_than_it_sold(spark):
 def test_a_stock_out_needs_three_empty_weeks_and_a_return_and_a_quarter_without_lines_is_null(spark):
     lines = lines_of(spark, [in_week(0, line(quantity=8)), in_week(4, line(quantity=8)), in_week(7, line())])
     assert shown(products.sales_gaps(lines), "first_week", "last_week", "missed_units") == [(monday(1), monday(3), 3)]
-    assert shown(
-        products.quarter_matrix(lines), "q1_2025", "q2_2025", "q3_2025", "total_net_quantity"
-    ) == [(None, 16, 1, 17)]
+    figures = shown(products.quarter_matrix(lines), "q1_2025", "q2_2025", "q3_2025", "total_net_quantity")
+    assert figures == [(None, 16, 1, 17)]
 
 
 @pytest.fixture
@@ -158,9 +154,8 @@ def test_the_latest_labels_are_current_and_a_missing_code_is_never_taken_from_th
 
 
 def test_an_order_with_two_codes_of_one_article_counts_once(renamed_lines):
-    assert shown(
-        catalogue.identity_groups(renamed_lines), "sku", "group_sku", "group_size"
-    ) == [("A", "A", 2), ("B", "A", 2)]
+    figures = shown(catalogue.identity_groups(renamed_lines), "sku", "group_sku", "group_size")
+    assert figures == [("A", "A", 2), ("B", "A", 2)]
     last = catalogue.unified_weekly_detail(renamed_lines).where(f"week = '{monday(3)}' AND group_sku = 'A'")
     assert shown(last, "latest_title", "order_count", "net_quantity") == [("Shirt", 1, 2)]
 
@@ -188,15 +183,15 @@ def test_a_month_end_knows_only_what_had_arrived_and_a_late_message_revives_noth
 
 
 def test_an_edit_shows_as_line_changes_and_a_late_message_as_overtaken(story):
-    assert shown(
+    figures = shown(
         feed.line_changes(story), "line_item_id", "update_id", "change_kind", "old_quantity", "new_quantity"
-    ) == [
+    )
+    assert figures == [
         (1, 3, "quantity_changed", 1, 2),
         (2, 3, "added", None, 1),
     ]
-    assert shown(
-        feed.lateness_profile(story), "messages", "surplus_copies", "over_two_days", "overtaken"
-    ) == [(4, 1, 1, 1)]
+    figures = shown(feed.lateness_profile(story), "messages", "surplus_copies", "over_two_days", "overtaken")
+    assert figures == [(4, 1, 1, 1)]
 
 
 @pytest.mark.parametrize(

@@ -60,11 +60,13 @@ def with_findings(
     """Add to each document the columns ``derive(found)``, which are given by name or as one struct.
 
     ``findings`` has at most one row per ``key``, by default the ``document_key``. ``found`` is that row as a
-    struct, or null. Texts are shuffled only if they are used afterwards and the findings are too many to broadcast.
+    struct, or null. Texts are shuffled only if they are used afterwards.
     """
     key_name, found = unused_name(docs, "_key"), unused_name(docs, "_found")
     packed = findings.select(F.col("key").alias(key_name), F.struct(*findings.drop("key").columns).alias(found))
-    joined = docs.withColumn(key_name, document_key() if key is None else key).join(packed, key_name, "left")
+    keyed = docs.withColumn(key_name, document_key() if key is None else key)
+    # Findings grow with the corpus, and take many times their stored size in memory, so they are never broadcast.
+    joined = keyed.join(packed.hint("merge"), key_name, "left")
     derived = derive(F.col(found))
     extended = joined.withColumns(derived) if isinstance(derived, dict) else with_fields(joined, derived)
     return extended.drop(key_name, found)

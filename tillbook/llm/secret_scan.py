@@ -197,4 +197,5 @@ def _linked(parts: DataFrame, reach: int) -> DataFrame:
         " AND (own.role = 'secret') <> (other.role = 'secret')"
         f" AND own.start <= other.end + {reach} AND other.start <= own.end + {reach}"
     )
-    return weak.join(others, complements, "left_semi").drop("cell").distinct()
+    # Spark's size estimates ignore how the grid multiplies rows, and would have it broadcast them.
+    return weak.join(others.hint("merge"), complements, "left_semi").drop("cell").distinct()

@@ -12,12 +12,14 @@ No pair is lost and nothing is capped.
 
 from __future__ import annotations
 
+from functools import partial
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.common.frames import keep_where, union_all
-from tillbook.common.scratch import materialize
+from tillbook.common.scratch import materialize, materialize_alone
 from tillbook.functions.columns import named, sums
 
 MAX_EDITS = 2
@@ -53,7 +55,7 @@ def close_titles(titles: DataFrame, bucket_size: int = 64) -> DataFrame:
     open_rows = titles.selectExpr("store", "0L AS bucket", "title", "title AS rest", roles)
     settled = []
     while True:
-        level = materialize(_in_shared_buckets(materialize(_cut(open_rows)), bucket_size))
+        level = materialize_alone(titles.sparkSession, partial(_in_shared_buckets, _cut(open_rows), bucket_size))
         settled.append(level.where("NOT is_crowded"))
         crowded = level.where("is_crowded")
         if crowded.isEmpty():
@@ -111,6 +113,7 @@ def _cut(rows: DataFrame) -> DataFrame:
 
 def _in_shared_buckets(rows: DataFrame, bucket_size: int) -> DataFrame:
     """Keep the buckets that can yield a pair, and mark those that are worth splitting again."""
+    rows = materialize(rows)
     is_crowded = f"least(shorter, longer) > {bucket_size} AND shortest >= {_PIECES}"
     shared = (
         rows.groupBy(*_BUCKET)

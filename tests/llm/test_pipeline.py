@@ -70,3 +70,10 @@ def test_stages_keep_the_columns_of_odd_and_empty_tables(spark, tmp_path, rows,
     assert (len(found), {row["doc_id"]: row["text"] for row in found}) == (len(left), left)
     assert all(row["n_removed"] == -1 and row["n_chars"] == (row["text"] and len(row["text"])) for row in found)
     assert {piece["doc_id"] for piece in records(pack(spark, docs, folder))} == left.keys()
+
+
+def test_the_command_line_writes_padded_sequences(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    corpus_pipeline.main(["--input", data_folder(spark, tmp_path, [(1, "a b")]), "--output", f"{tmp_path}/sequences"])
+    [sequence] = records(spark.read.parquet(f"{tmp_path}/sequences"))
+    assert (sequence["n_tokens"], len(sequence["ids"])) == (3, 4 * 1024)

@@ -38,6 +38,17 @@ def test_money(spark, setting, ansi):
     assert set(evaluate(spark, values.money("text"), unreadable).values()) == {0}
 
 
+def test_a_compact_money_set_reads_like_any_other_spelling_of_it(spark):
+    shop = '"shop_money":{"amount":"4.90","currency_code":"EUR"}'
+    shown = '"presentment_money":{"amount":"5.30","currency_code":"USD"}'
+    compact = f"{{{shop},{shown}}}"
+    readable = [compact, f"{{{shop}}}", f"{{{shown},{shop}}}", compact.replace(":", ": "), f"{compact}\n"]
+    readable += [compact.replace('"4.90"', "4.90"), compact.replace("4.90", r"\u0034.90")]
+    unreadable = [None, "", f"{{{shown}}}", compact[:-1], f"{compact} junk", f"{compact},{{}}", f"[{compact}]"]
+    expected = dict.fromkeys(readable, "4.90") | dict.fromkeys(unreadable)
+    assert evaluate(spark, values.shop_money("text"), expected) == expected
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_quantity(spark, setting, ansi):
     setting("spark.sql.ansi.enabled", ansi)

@@ -16,6 +16,8 @@ _EXPONENT = r"[eE][+-]?\d++"
 _DATE = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d++)?"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
+_COMPACT_MONEY = r'\{"amount":"([\d.]++)","currency_code":"[A-Z]{3}"\}'
+_COMPACT_MONEY_SET = rf'^\{{"shop_money":{_COMPACT_MONEY}(?:,"presentment_money":{_COMPACT_MONEY})?\}}\z'
 
 
 def _is(text: str, pattern: str) -> str:
@@ -68,11 +70,15 @@ def _seal(text: str) -> str:
 
 
 def shop_money(money_set: str) -> str:
-    """The text of the amount in the store's currency within a JSON money set; null if it holds none."""
+    """The text of the amount in the store's currency within a JSON money set; null if it holds none.
+
+    The compact form that stores usually send is matched as a whole, so only other texts need the JSON parser.
+    """
+    compact = f"nullif(regexp_extract({money_set}, r'{_COMPACT_MONEY_SET}', 1), '')"
     schema = "ARRAY<STRUCT<shop_money STRUCT<amount STRING>, _seal STRING>>"
     parsed = f"from_json({sealed_json(money_set)}, '{schema}', map('allowSingleQuotes', 'false'))"
     amount = f"if({is_sealed('entries', money_set)}, entries[0].shop_money.amount, NULL)"
-    return f"transform(array({parsed}), entries -> {amount})[0]"
+    return f"coalesce({compact}, transform(array({parsed}), entries -> {amount})[0])"
 
 
 def quantity(text: str) -> str:

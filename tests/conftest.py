@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tillbook.common import scratch
 from tillbook.session import apply_defaults
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -57,3 +59,29 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def split_joins(spark, setting, monkeypatch):
+    """Runs a result, and gives the key lists of the joins that Spark split, in it and in every table written before."""
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "2k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.shuffle.partitions", 4)
+    found, write_table = [], scratch.write_table
+
+    def run(rows):
+        rows.toArrow()
+        final_plan = rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+        found.extend(re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Join\(skew=true\) \[(.*?)\]", final_plan))
+        return found
+
+    def run_and_write(rows, path):
+        if "Join" in rows._jdf.queryExecution().optimizedPlan().toString():
+            run(rows)
+        return write_table(rows, path)
+
+    monkeypatch.setattr(scratch, "write_table", run_and_write)
+    return run

@@ -2,44 +2,15 @@
 
 from __future__ import annotations
 
-import re
-
 import pytest
 
 from tests.building import line, lines_of, message, order, table
-from tests.comparing import plan_of
 from tillbook.common import scratch
 from tillbook.models import communities, recommendations
 from tillbook.operators import baskets, catalogue, feed, titles
 from tillbook.streaming.alerts import UnpaidOrders
 
 
-@pytest.fixture
-def split_joins(spark, setting, monkeypatch):
-    """Runs a result, and gives the key lists of the joins that Spark split, in it and in every table written before."""
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "2k")
-    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
-    setting("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
-    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    setting("spark.sql.shuffle.partitions", 4)
-    found, write_table = [], scratch.write_table
-
-    def run(rows):
-        rows.toArrow()
-        final_plan = plan_of(rows).partition("== Initial Plan ==")[0]
-        found.extend(re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Join\(skew=true\) \[(.*?)\]", final_plan))
-        return found
-
-    def run_and_write(rows, path):
-        if "Join" in rows._jdf.queryExecution().optimizedPlan().toString():
-            run(rows)
-        return write_table(rows, path)
-
-    monkeypatch.setattr(scratch, "write_table", run_and_write)
-    return run
-
-
 @pytest.fixture
 def items(spark):
     """The best seller is bought twice with each of 3,000 other SKUs."""

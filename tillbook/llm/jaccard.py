@@ -115,13 +115,13 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _links(originals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows that each count some ``links`` of a text to documents with other words, and name a ``root`` in its class."""
     members = materialize(_bucket_members(originals, similarity))
-    candidates = materialize(
+    # Written down, so that Spark can split the join where one row is repeated very often.
+    housed = materialize(
         originals.join(_homes(members), "key")
-        .join(texts.select("key", "text"), "key")
         .withColumn("places", F.ceil(F.col("shingles") / _SHINGLES_PER_PLACE))
-        .select("key", "home", "copies", "places", "signature", "text")
-        .dropDuplicates(["key"])
+        .select("key", "home", "copies", "places", "signature")
     )
+    candidates = materialize(texts.select("key", "text").join(housed.hint("merge"), "key").dropDuplicates(["key"]))
     placed = materialize(_placed(candidates, similarity))
     visitors = _visits(members, placed).join(candidates.select("key", "signature"), "key")
     pruning = minhash.Pruning.at(similarity.threshold, similarity.tolerance)

@@ -120,7 +120,8 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def measured(rows: pa.RecordBatch) -> Fields:
         return {"doc_id": rows["doc_id"], "statistics": list(text_statistics(rows["text"]))}
 
-    known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    # Written down, so that Spark can split the join where very many texts share an id.
+    known = materialize(labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label")))
     return (
         map_slices(docs.select("doc_id", "text"), measured, "doc_id long, statistics array<double>")
         .distinct()

@@ -97,13 +97,15 @@ def _seeded_block_pairs(texts: DataFrame, winnowing: _Winnowing) -> DataFrame:
 
 def _excerpts(texts: DataFrame, pairs: DataFrame, winnowing: _Winnowing) -> DataFrame:
     """The text of every block that ``pairs`` names on either side, once."""
-    wanted = (
+    # Written down, so that Spark can split the join where one row is repeated very often.
+    wanted = materialize(
         pairs.select("key", "block")
         .union(pairs.select("source", "source_block"))
         .groupBy("key")
         .agg(F.collect_set("block").alias("blocks"))
     )
-    return map_slices(texts.join(wanted, "key"), winnowing.excerpts, "key binary, block int, excerpt binary").distinct()
+    with_blocks = texts.join(wanted.hint("merge"), "key")
+    return map_slices(with_blocks, winnowing.excerpts, "key binary, block int, excerpt binary").distinct()
 
 
 def _later_occurrences(windows: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import permutations
 from random import Random
 
 import numpy as np
@@ -12,6 +13,7 @@ import pytest
 
 from tests.building import after, line, lines_of, order, orders_of, payment, table
 from tests.comparing import assert_same_rows, rows_of
+from tillbook.common.frames import small_table
 from tillbook.common.scratch import materialize
 from tillbook.models import communities, forecasts, recommendations, refund_reasons, refund_risk, segments
 from tillbook.operators.baskets import basket_items
@@ -125,6 +127,48 @@ def test_two_overlapping_baskets_with_a_billion_joint_pairs_are_never_expanded(s
     assert rows_of(suggested.selectExpr("count(*)", in_both)) == [(5 * 55_000, 5 * 55_000)]
 
 
+def suggestions_for(spark, stores, count=5):
+    items = [(store, key, sku) for store, sold in stores.items() for key, skus in enumerate(sold) for sku in skus]
+    suggested = recommendations.suggest(small_table(spark, items, "store STRING, order_id BIGINT, sku STRING"), count)
+    return sorted(rows_of(suggested))
+
+
+def suggestions_from_every_pair(store, sold, count):
+    orders = Counter(sku for skus in sold for sku in skus)
+    joint = Counter(pair for skus in sold for pair in permutations(skus, 2))
+    priors = {sku: 20 * number / orders.total() for sku, number in orders.items()}
+    for sku in orders:
+        shared = {other: joint[sku, other] for other in orders if other != sku}
+        ranked = sorted((-(number * (number >= 2) + priors[other]), other) for other, number in shared.items())
+        yield from ((store, sku, rank, other) for rank, (_, other) in enumerate(ranked[:count], 1))
+
+
+def test_niche_skus_bought_together_among_better_sellers_suggest_each_other(spark):
+    shelves = [[f"{shelf}{number}" for number in range(16)] for shelf in "abc"]
+    sold = [["lamp", "bulb", *shelf] for shelf in shelves] + shelves * 4
+    assert {("north", "lamp", 1, "bulb"), ("north", "bulb", 1, "lamp")} <= set(suggestions_for(spark, {"north": sold}))
+
+
+@pytest.mark.parametrize("count", [1, 5])
+def test_suggestions_equal_those_from_counting_every_pair(spark, count):
+    random, stores = Random(8), {}
+    for store in map(str, range(60)):
+        skus = [*map(str, range(random.choice([3, 6, 20, 60, 150])))]
+        sizes = random.choices([1, 2, 4, 5, 16, 17, 40, 100], k=random.choice([3, 8, 40]))
+        sold = [random.sample(skus, min(size, len(skus))) for size in sizes]
+        stores[store] = sold + random.choices(sold, k=random.randrange(5))
+    expected = (row for store, sold in stores.items() for row in suggestions_from_every_pair(store, sold, count))
+    assert suggestions_for(spark, stores, count) == sorted(expected)
+
+
+def test_the_overlap_of_two_huge_baskets_is_found_behind_their_own_best_sellers(spark):
+    purchases = ("'north' AS store", "id DIV 50000 AS order_id", "string(id % 50000 + id DIV 50000 * 5000) AS sku")
+    singles = ("'north' AS store", "id + 2 AS order_id", "string(id % 20 + id DIV 60 * 50000) AS sku")
+    items = spark.range(100_000).selectExpr(*purchases).union(spark.range(120).selectExpr(*singles))
+    suggested = recommendations.suggest(items).where("int(sku) BETWEEN 5000 AND 49999")
+    assert suggested.where("int(suggested_sku) BETWEEN 5000 AND 49999").count() == 5 * 45_000
+
+
 def test_segments_are_compact_and_do_not_depend_on_row_order(spark, data_root, tmp_path, caplog):
     caplog.set_level("INFO", "tillbook")
     orders = inputs.orders(spark, str(data_root / "sf0.01"))

@@ -1,15 +1,18 @@
 """The SKUs to suggest beside each SKU of a store.
 
-No basket is expanded into its pairs. Each basket nominates its best sellers to all of its members, each SKU keeps a
-shortlist of the companions nominated most often, and the joint purchases of those are then counted exactly, in all
-baskets of any size. The work is the number of items times the length of a shortlist.
+The lists are those that counting every pair would give, but a pair is counted only if it could enter one. Each basket
+nominates its best sellers to all of its members, and the companions nominated most often make a first list. Any other
+companion is then counted too, unless an upper bound shows that it cannot beat that list's last suggestion.
+
+The work grows with the number of items, except where many large baskets overlap in many different ways. There it can
+reach the number of their pairs.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.common.frames import top_per_group, union_all
@@ -17,12 +20,17 @@ from tillbook.common.scratch import materialize
 from tillbook.functions import dates
 from tillbook.functions.columns import named
 from tillbook.models.outcome import Scored
-from tillbook.operators.baskets import BASKET, SKU, basket_lines, distinct_baskets, sku_counts
+from tillbook.operators.baskets import BASKET, SKU, basket_lines, distinct_baskets, meet_in_basket, sku_counts
 
 # Store-wide popularity weighs as much as this many purchases made together with the SKU.
 _PRIOR_PURCHASES = 20
+# Divides the work between the two passes, and has no effect on the result.
 _SHORTLISTED_PER_SUGGESTION = 3
 
+_COMPANION = ["suggested_sku", "store"]
+_PAIR = [*SKU, "suggested_sku", "orders"]
+_SUGGESTION = ["store", "sku", "suggestion_rank", "suggested_sku"]
+
 
 def _best_sellers_beside(counts: DataFrame, count: int) -> DataFrame:
     """Each SKU with its store's best sellers, one more than ``count`` in case it is among them."""
@@ -31,46 +39,136 @@ def _best_sellers_beside(counts: DataFrame, count: int) -> DataFrame:
     return counts.join(materialize(shortlists), "store").selectExpr(*SKU, "inline(best)").where("sku <> suggested_sku")
 
 
-def _companions(joint: DataFrame, counts: DataFrame, size: int) -> DataFrame:
-    """For each SKU, those of its ``size`` likeliest companions that share two or more baskets with it."""
-    popular_first = [F.desc("orders"), "suggested_sku"]
-    pair = [*SKU, "suggested_sku", "orders"]
-    members = joint.withColumnRenamed("sku", "suggested_sku").select(*BASKET, "suggested_sku")
-    rated = members.join(counts.withColumnRenamed("sku", "suggested_sku"), ["suggested_sku", "store"])
-    nominees = materialize(top_per_group(rated, BASKET, popular_first, size + 1, "place"))
-    votes = joint.join(nominees, BASKET).where("sku <> suggested_sku").groupBy(*pair).agg(*named(votes="sum(copies)"))
-    shortlists = materialize(top_per_group(votes, SKU, [F.desc("votes"), *popular_first], size, "place"))
+def _merit(pair_orders: str) -> str:
+    return f"{pair_orders} + {_PRIOR_PURCHASES} * orders / purchases"
+
+
+def _could_enter(most: str) -> str:
+    """Whether a companion with at ``most`` so many joint purchases could beat the last suggestion of a list."""
+    most = f"least({most}, orders)"
+    return f"{most} >= 2 AND ({_merit(most)} > last_merit OR {_merit(most)} = last_merit AND suggested_sku < last_sku)"
+
+
+def _most_popular(companions: DataFrame, keys: list[str], count: int) -> DataFrame:
+    return top_per_group(companions, keys, [F.desc("orders"), "suggested_sku"], count, "place").drop("place")
+
+
+def _nominations(joint: DataFrame, counts: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """Each basket's ``count`` best sellers, and the members that it passes over."""
+    members = joint.selectExpr(*BASKET, "basket_size", "sku AS suggested_sku")
+    rated = members.join(counts.withColumnRenamed("sku", "suggested_sku"), _COMPANION)
+    nominees = materialize(_most_popular(rated.drop("basket_size"), BASKET, count))
+    passed_over = rated.where(f"basket_size > {count}").join(nominees, [*BASKET, "suggested_sku"], "left_anti")
+    return nominees, materialize(passed_over.drop("basket_size"))
+
+
+def _counted(pairs: DataFrame, joint: DataFrame, counts: DataFrame) -> DataFrame:
+    """The ``pairs`` that share two or more baskets, with the exact ``pair_orders`` from the rarer SKU's baskets."""
+    sides = named(
+        pair=f"struct({', '.join(_PAIR)})",
+        sku="if(own_orders <= orders, sku, suggested_sku)",
+        other="if(own_orders <= orders, suggested_sku, sku)",
+    )
+    probes = materialize(pairs.join(counts.withColumnRenamed("orders", "own_orders"), SKU).select("store", *sides))
     return (
-        joint.join(shortlists, SKU)
-        .join(members, [*BASKET, "suggested_sku"], "left_semi")
-        .groupBy(*pair)
+        joint.join(probes, SKU)
+        .join(joint.selectExpr(*BASKET, "sku AS other"), [*BASKET, "other"], "left_semi")
+        .groupBy("pair")
         .agg(*named(pair_orders="sum(copies)"))
         .where("pair_orders >= 2")
+        .select("pair.*", "pair_orders")
     )
 
 
+def _rivals(passed_over: DataFrame, count: int) -> DataFrame:
+    """Of the SKUs that the very same baskets pass over, the ``count`` most popular and one more.
+
+    Beside any SKU, ``count`` of these beat each of the others, unless that one has votes from further baskets.
+    Sets of baskets are compared by their size and a 128-bit digest.
+    """
+    baskets = {"baskets": "count(*)", **{f"digest_{seed}": f"bit_xor(xxhash64({seed}, order_id))" for seed in (1, 2)}}
+    profiles = passed_over.groupBy(*_COMPANION, "orders").agg(*named(**baskets))
+    leaders = _most_popular(profiles, ["store", *baskets], count + 1)
+    return materialize(passed_over.join(leaders, _COMPANION, "left_semi"))
+
+
+def _unvoted_contenders(large: DataFrame, rivals: DataFrame, lasts: DataFrame) -> DataFrame:
+    """The pairs that could enter a list through ``large`` baskets alone, without a single vote.
+
+    A SKU skips its largest baskets for as long as their best rival could not enter even by being in all of them,
+    and searches the others. Baskets are ordered by the binary magnitude of their size, which keeps the window small.
+    """
+    rests = materialize(
+        rivals.groupBy(*BASKET)
+        .agg(*named(basket_size="count(*)", best="min(struct(-orders, suggested_sku, orders))"))
+        .withColumn("magnitude", F.floor(F.log2("basket_size")))
+    )
+    visits = large.drop("basket_size").join(rests, BASKET)
+    of_sku = Window.partitionBy(*SKU)
+    so_far = of_sku.orderBy(F.desc("magnitude"))
+    searched = materialize(
+        visits.groupBy(*SKU, "magnitude")
+        .agg(*named(copies="sum(copies)", best="min(best)"))
+        .withColumns({"most": F.sum("copies").over(so_far), "best": F.min("best").over(so_far)})
+        .select("*", "best.suggested_sku", "best.orders")
+        .join(lasts, SKU)
+        .withColumn("is_open", F.expr(_could_enter("most")))
+        .withColumn("skipped", F.sum(F.expr("if(is_open, 0, copies)")).over(of_sku))
+        .where("is_open")
+        .select(*lasts.columns, "magnitude", "skipped")
+    )
+    return (
+        meet_in_basket(visits.join(searched, [*SKU, "magnitude"]), rivals.join(rests, BASKET), "suggested_sku")
+        .where("sku <> suggested_sku")
+        .groupBy(*_PAIR, "skipped", "purchases", "last_merit", "last_sku")
+        .agg(*named(met="sum(copies)"))
+        .where(_could_enter("met + skipped"))
+        .select(*_PAIR)
+    )
+
+
+def _voted_contenders(large: DataFrame, votes: DataFrame, lasts: DataFrame) -> DataFrame:
+    """The pairs with votes that could enter a list if each of the SKU's ``large`` baskets added to them."""
+    limits = materialize(lasts.join(large.groupBy(*SKU).agg(*named(unseen="sum(copies)")), SKU, "left"))
+    return votes.join(limits, SKU).where(_could_enter("votes + coalesce(unseen, 0)")).select(*_PAIR)
+
+
 def _ranked(candidates: DataFrame, merit: str, count: int) -> DataFrame:
     best_first = [F.expr(merit).desc(), "suggested_sku"]
-    ranked = top_per_group(candidates, ["store", "sku"], best_first, count, "suggestion_rank")
-    return ranked.select("store", "sku", "suggestion_rank", "suggested_sku")
+    return top_per_group(candidates, ["store", "sku"], best_first, count, "suggestion_rank")
 
 
 def suggest_best_sellers(items: DataFrame, count: int = 5) -> DataFrame:
     """The baseline: the store's best sellers, whatever the SKU."""
-    return _ranked(_best_sellers_beside(sku_counts(items), count), "orders", count)
+    return _ranked(_best_sellers_beside(sku_counts(items), count), "orders", count).select(*_SUGGESTION)
 
 
 def suggest(items: DataFrame, count: int = 5) -> DataFrame:
-    """Rank companions by joint purchases plus a prior from popularity, which also fills the lists of rare SKUs."""
-    counts = materialize(sku_counts(items))
-    companions = _companions(distinct_baskets(items), counts, _SHORTLISTED_PER_SUGGESTION * count)
-    candidates = (
-        union_all([companions, _best_sellers_beside(counts, count).selectExpr("*", "0L AS pair_orders")])
-        .groupBy(*SKU, "suggested_sku", "orders")
-        .agg(*named(pair_orders="max(pair_orders)"))
-        .join(materialize(counts.groupBy("store").agg(*named(purchases="sum(orders)"))), "store")
+    """Rank companions by joint purchases plus a prior from popularity, which also fills the lists of rare SKUs.
+
+    A single joint purchase is taken for chance, and counts as none.
+    """
+    counts, joint, size = materialize(sku_counts(items)), distinct_baskets(items), _SHORTLISTED_PER_SUGGESTION * count
+    stores = materialize(counts.groupBy("store").agg(*named(purchases="sum(orders)")))
+
+    def improved(lists: DataFrame, pairs: DataFrame) -> DataFrame:
+        known = union_all([lists.select(*_PAIR, "pair_orders"), _counted(pairs, joint, counts)])
+        candidates = known.groupBy(*_PAIR).agg(*named(pair_orders="max(pair_orders)")).join(stores, "store")
+        return _ranked(candidates, _merit("pair_orders"), count)
+
+    nominees, passed_over = _nominations(joint, counts, size + 1)
+    votes = materialize(
+        joint.join(nominees, BASKET).where("sku <> suggested_sku").groupBy(*_PAIR).agg(*named(votes="sum(copies)"))
+    )
+    shortlists = top_per_group(votes, SKU, [F.desc("votes"), F.desc("orders"), "suggested_sku"], size, "place")
+    first = materialize(improved(_best_sellers_beside(counts, count).selectExpr("*", "0L AS pair_orders"), shortlists))
+    lasts = first.where(f"suggestion_rank = {count}").select(
+        *SKU, "purchases", *named(last_merit=_merit("pair_orders"), last_sku="suggested_sku")
     )
-    return _ranked(candidates, f"pair_orders + {_PRIOR_PURCHASES} * orders / purchases", count)
+    large, rivals = joint.where(f"basket_size > {size + 1}"), _rivals(passed_over, count)
+    contenders = union_all([_voted_contenders(large, votes, lasts), _unvoted_contenders(large, rivals, lasts)])
+    uncounted = contenders.distinct().join(first.where("pair_orders > 0"), _PAIR, "left_anti")
+    return improved(first, uncounted).select(*_SUGGESTION)
 
 
 def count_hits(suggestions: DataFrame, items: DataFrame) -> int:

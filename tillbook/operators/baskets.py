@@ -79,7 +79,7 @@ def _homes(joint: DataFrame) -> DataFrame:
     )
 
 
-def _meet_in_basket(visitors: DataFrame, members: DataFrame, member: str) -> DataFrame:
+def meet_in_basket(visitors: DataFrame, members: DataFrame, member: str) -> DataFrame:
     """Join on the basket, with a large basket's ``members`` divided into tiles that every visitor calls on."""
     tiles = f"(basket_size DIV {_TILE_SIZE} + 1)"
     return visitors.selectExpr("*", f"explode(sequence(0L, {tiles} - 1)) AS tile").join(
@@ -97,7 +97,7 @@ def repeated_pairs(items: DataFrame) -> DataFrame:
     away = joint.join(materialize(_homes(joint)), SKU).where("order_id <> home.order_id")
     left, right = (away.withColumnsRenamed({"sku": f"sku_{side}", "home": f"home_{side}"}) for side in "ab")
     return (
-        _meet_in_basket(left, right.drop("copies"), "sku_b")
+        meet_in_basket(left, right.drop("copies"), "sku_b")
         .where("sku_a < sku_b")
         .select("*", *named(home_id="least(home_a, home_b).order_id", is_a_home="home_a < home_b"))
         .groupBy("store", "sku_a", "sku_b", "home_id", "is_a_home")
@@ -201,7 +201,7 @@ def neighbour_counts(joint: DataFrame, skus: DataFrame) -> DataFrame:
     )
     home_masks = masks.selectExpr("store", "order_id AS home_id", "word", "mask AS home_mask")
     beyond_home = (
-        _meet_in_basket(away, masks, "word")
+        meet_in_basket(away, masks, "word")
         .groupBy("store", "number", "home_id", "word")
         .agg(*named(mask="bit_or(mask)"))
         .join(home_masks, ["store", "home_id", "word"], "left")

@@ -105,6 +105,16 @@ def test_lines_go_only_on_the_host_where_many_different_texts_have_them(spark, s
             assert (row["text"], row["n_boilerplate_lines"], row["kept"]) == (text, 0, True)
 
 
+def test_a_footer_goes_on_a_huge_host_although_its_share_is_tiny(spark):
+    body = "translate(string(id), '0123456789', 'abcdefghij')"
+    last_line = "CASE WHEN id < 101 THEN 'all rights reserved' WHEN id < 201 THEN 'thank you' END"
+    docs = spark.range(120_000).selectExpr(
+        "id AS doc_id", "'huge' AS source", f"concat_ws(char(10), {body}, {last_line}) AS text"
+    )
+    cut = records(apply_quality_rules(docs).where("n_boilerplate_lines > 0").select("doc_id", "n_boilerplate_words"))
+    assert {row["doc_id"]: row["n_boilerplate_words"] for row in cut} == dict.fromkeys(range(101), 3)
+
+
 def test_an_empty_table_keeps_its_columns(spark):
     result = apply_quality_rules(hosted(spark, []))
     assert (result.columns[:3], result.columns[-1], result.count()) == (["doc_id", "source", "text"], "kept", 0)

@@ -24,8 +24,9 @@ class Limits:
 
     A text fails by itself with fewer than ``min_words`` words, or with more than ``max_repeat_percent`` of them in
     runs of ``repeat_window`` words that it holds twice. A line is boilerplate if it is in more than
-    ``max_line_documents`` documents of a host, and also in more than ``max_line_share`` of them. A document that
-    loses lines is depleted if fewer than ``min_words_left`` or ``min_percent_left`` of its words remain.
+    ``max_line_documents`` documents of a host, and also in more than ``max_line_share`` of them or in more than
+    ``line_documents_ceiling``, however large the host is. A document that loses lines is depleted if fewer than
+    ``min_words_left`` or ``min_percent_left`` of its words remain.
     """
 
     min_words: int = 20
@@ -35,6 +36,7 @@ class Limits:
     max_line_share: float = 0.001
     min_words_left: int = 10
     min_percent_left: int = 30
+    line_documents_ceiling: int = 100
 
 
 def with_text_measures(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -142,12 +144,13 @@ def _boilerplate(lines: DataFrame, limits: Limits) -> DataFrame:
     """
     lines = materialize(lines)
     hosts = materialize(lines.groupBy("host").agg(F.count_distinct("content").alias("host_documents")))
+    allowed = F.least(limits.max_line_share * F.col("host_documents"), F.lit(limits.line_documents_ceiling))
     frequent = materialize(
         lines.groupBy("line", "host")
         .agg(F.count_distinct("content").alias("documents"))
         .where(F.col("documents") > limits.max_line_documents)
         .join(hosts, "host")
-        .where(F.col("documents") > limits.max_line_share * F.col("host_documents"))
+        .where(F.col("documents") > allowed)
         .select("line", "host")
     )
     return (

@@ -84,6 +84,27 @@ def test_containment_in_a_whole_corpus(spark):
     assert with_containment_in(corpus(spark, []), corpus_sketch(corpus(spark, []))).count() == 0
 
 
+def test_a_short_quotation_is_found_in_the_text_and_never_denied_by_its_sketch(spark):
+    rows = [(start < 400, " ".join(BOOK[start : start + 12]), " ".join(BOOK[:400])) for start in range(0, 800, 20)]
+    part, whole = (Sketcher().sketch(F.col(name)) for name in ("part", "whole"))
+    shares = {"by_text": containment(part, whole, F.col("whole")), "by_sketch": containment(part, whole)}
+    found = records(small_table(spark, rows, "quoted BOOLEAN, part STRING, whole STRING").withColumns(shares))
+    assert all(row["by_text"] == row["quoted"] for row in found)
+    assert {row["by_sketch"] for row in found if row["quoted"]} == {1, None}
+
+
+def test_short_quotations_are_found_in_a_corpus_and_never_denied_by_its_sketch(spark):
+    library = corpus(spark, [(0, " ".join(BOOK[:400]))])
+    docs = corpus(spark, [(start, " ".join(BOOK[start : start + 12])) for start in range(0, 800, 20)])
+
+    def shares(**options):
+        found = with_containment_in(docs, corpus_sketch(library), **options)
+        return [row["containment"] for row in records(found.orderBy("doc_id"))]
+
+    assert set(shares()[:20]) == {1, None}
+    assert shares(texts=library) == [1] * 20 + [0] * 20
+
+
 def test_sketching_is_one_pass_in_the_jvm_that_splits_each_text_once(spark, sample_dir):
     plan = plan_of(with_sketches(read_corpus_table(spark, str(sample_dir), "documents")))
     assert plan.count("regexp_extract_all") == 1

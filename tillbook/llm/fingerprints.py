@@ -3,6 +3,7 @@
 A sketch keeps every shingle whose hash falls in the lowest ``fraction`` of all hashes. Unlike a sketch of fixed
 size, it grows with its text, and whether a shingle is kept does not depend on the text around it. So the sketch of
 a quotation lies inside the sketch of the book, and the union of two sketches is the sketch of both texts.
+A text too short to have such a hash gets a stand-in, which is looked up in the other text itself.
 """
 
 from __future__ import annotations
@@ -38,15 +39,19 @@ class Sketcher:
         A text with fewer words than a shingle is one shingle. If no hash is under the threshold, the least one
         stands in, so that short texts can still be told apart. A null, empty or blank text has an empty sketch.
         """
+        return let(self.hashes(text), self._kept)
 
-        def hashes(words: Column) -> Column:
+    def hashes(self, text: Column) -> Column:
+        """The hash of every shingle of a text, kept or not."""
+
+        def of_words(words: Column) -> Column:
             starts = F.sequence(F.lit(1), F.greatest(F.size(words) - self.shingle_words + 1, F.lit(1)))
             every = F.transform(
                 starts, lambda at: F.shiftrightunsigned(F.xxhash64(F.slice(words, at, self.shingle_words)), 1)
             )
             return F.when(F.size(words) > 0, every).otherwise(F.array())
 
-        return let(let(words_of(text), hashes), self._kept)
+        return let(words_of(text), of_words)
 
     def merge(self, first: Column, second: Column) -> Column:
         """The sketch of the shingles of two texts together, from their sketches."""
@@ -59,13 +64,22 @@ class Sketcher:
         return let(F.greatest(F.lit(self.largest_hash), F.array_min(hashes)), up_to)
 
 
-def containment(part: Column, whole: Column) -> Column:
-    """The estimated share of one text's shingles that another has too, from their sketches.
+def containment(part: Column, whole: Column, text: Column | None = None, sketcher: Sketcher = Sketcher()) -> Column:
+    """The estimated share of one text's shingles that another has too, from the sketches that ``sketcher`` made.
+
+    An ordinary sketch never holds a stand-in, so a stand-in is looked up among all shingles of ``text``, the text of
+    ``whole``. A quotation of at least one shingle is then always fully contained. Without ``text``, the share of a
+    stand-in in an ordinary sketch is null, for unknown, and two stand-ins tell only whether they are the same. By
+    default, 34% of the texts of 12 words have a stand-in, 12% at 20 words and 0.2% at 50.
 
     An empty sketch counts as contained in another empty one, and in nothing else.
     """
     share = F.try_divide(F.array_size(F.array_intersect(part, whole)), F.array_size(part))
-    return F.coalesce(share, (F.array_size(whole) == 0).cast("double"))
+    share = F.coalesce(share, (F.array_size(whole) == 0).cast("double"))
+    stands_in = F.get(part, 0) > sketcher.largest_hash
+    if text is None:
+        return F.when(stands_in & (F.get(whole, 0) <= sketcher.largest_hash), None).otherwise(share)
+    return F.when(stands_in, F.arrays_overlap(part, sketcher.hashes(text)).cast("double")).otherwise(share)
 
 
 def resemblance(first: Column, second: Column) -> Column:
@@ -84,15 +98,26 @@ def corpus_sketch(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> DataFrame
     return docs.select(F.explode(sketcher.sketch(whole_text())).alias("hash")).distinct()
 
 
-def with_containment_in(docs: DataFrame, corpus: DataFrame, sketcher: Sketcher = Sketcher()) -> DataFrame:
-    """Add ``containment``: the estimated share of each text's shingles in a ``corpus_sketch``; 0 without words."""
+def with_containment_in(
+    docs: DataFrame, corpus: DataFrame, sketcher: Sketcher = Sketcher(), texts: DataFrame | None = None
+) -> DataFrame:
+    """Add ``containment``: the estimated share of each text's shingles in a ``corpus_sketch``; 0 without words.
+
+    A stand-in that the sketch lacks is looked up among all shingles of ``texts``, the documents of the corpus.
+    Without them its share is null, for unknown.
+    """
+    stands_in = F.col("hash") > sketcher.largest_hash
+    keyed = docs.select(document_key().alias("key"), "text")
+    sought, known = keyed.select("key", F.explode(sketcher.sketch(whole_text())).alias("hash")), corpus.select("hash")
+    if texts is None:
+        missing = F.when(~stands_in, 0.0)
+    else:
+        sought, missing = materialize(sought), F.lit(0.0)
+        every = texts.select(F.explode(sketcher.hashes(whole_text())).alias("hash"))
+        known = known.union(every.join(sought.where(stands_in), "hash", "left_semi"))
     # Written down, so that Spark can split the join where one hash is very common.
-    known = materialize(corpus.select("hash").distinct()).withColumn("known", F.lit(1.0))
-    shares = (
-        docs.select(document_key().alias("key"), "text")
-        .select("key", F.explode(sketcher.sketch(whole_text())).alias("hash"))
-        .join(known, "hash", "left")
-        .groupBy("key")
-        .agg(F.avg(F.coalesce("known", F.lit(0.0))).alias("share"))
+    known = materialize(known.distinct()).withColumn("known", F.lit(1.0))
+    shares = sought.join(known, "hash", "left").groupBy("key").agg(F.avg(F.coalesce("known", missing)).alias("share"))
+    return with_findings(
+        docs, materialize(shares), lambda found: {"containment": F.when(found.isNull(), 0.0).otherwise(found["share"])}
     )
-    return with_findings(docs, materialize(shares), lambda found: {"containment": F.ifnull(found["share"], F.lit(0.0))})

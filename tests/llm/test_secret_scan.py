@@ -36,6 +36,16 @@ def strong_spans(text: str | None) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda span: span[1])
 
 
+def strong_matches(text: str | None) -> list[tuple[str, int, int]]:
+    matches = [
+        (kind, *match.span())
+        for kind, pattern, least in STRONG
+        for match in re.finditer(pattern, text or "")
+        if len(match[1]) >= least
+    ]
+    return sorted(matches, key=lambda span: span[1])
+
+
 def all_spans(text: str | None, reach: int) -> list[tuple[str, int, int]]:
     """Every candidate against every other."""
     breaks = [match.start() for match in re.finditer(r"\n(?=[ \t\r]*[\n\[])", text or "")]
@@ -103,15 +113,26 @@ def test_the_sample_documents_give_the_spans_of_a_plain_search(spark, sample_dir
     rows = records(result)
     assert len(rows) == len(texts) and sum(row["n_assign"] for row in rows) > 10
     for row in rows:
-        spans = strong_spans(texts[row["doc_id"]])
+        spans = strong_matches(texts[row["doc_id"]])
+        weak = [span for span in all_spans(texts[row["doc_id"]], 300) if span[0] not in ("assign", "access", "hex")]
         assert [row[f"n_{kind}"] for kind, _, _ in STRONG] == [
             sum(span[0] == kind for span in spans) for kind, _, _ in STRONG
         ]
         assert row["base_sha256"] == sha256(",".join("{}:{}:{}".format(*span) for span in spans))
-        assert row["spans"] == ",".join("{}:{}:{}".format(*span) for span in all_spans(texts[row["doc_id"]], 300))
+        listed = sorted(spans + weak, key=lambda span: span[1])
+        assert row["spans"] == ",".join("{}:{}:{}".format(*span) for span in listed)
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(result))
 
 
+def test_an_assignment_is_listed_from_its_name_and_only_its_value_is_masked(spark, tmp_path):
+    docs = corpus(spark, [(1, '😀 Token = "0123456789abcdef" user=ann')])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = records(queries.secret_findings(spark, str(tmp_path)))
+    assert row["base_sha256"] == sha256("assign:2:27,hex:11:27")
+    assert row["spans"] == "assign:2:27,hex:11:27,account:34:37"
+    assert records(redact_secrets(docs, mask="█"))[0]["text"] == '😀 Token = "█" user=█'
+
+
 def test_jumbled_odd_and_repeated_rows_agree_with_brute_force(spark):
     rows = [(number % 300 or None, text) for number, text in enumerate(jumbled_texts())] * 2
     found = records_keeping_clashes(find_secrets(with_clashing_columns(corpus(spark, rows)), reach=25))

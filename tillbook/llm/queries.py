@@ -17,7 +17,7 @@ from tillbook.llm.language import fit_language_filters, with_language
 from tillbook.llm.packing import pack_documents
 from tillbook.llm.quality_model import QualityModel, fit_quality_model, with_quality_scores
 from tillbook.llm.quality_rules import apply_quality_rules
-from tillbook.llm.secret_scan import STRONG_DETECTORS, find_secrets
+from tillbook.llm.secret_scan import DETECTORS, STRONG_DETECTORS, find_secrets
 from tillbook.llm.substrings import remove_repeats
 from tillbook.llm.urls import Rule, judge_urls
 from tillbook.session import apply_defaults
@@ -65,10 +65,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds credentials: the strong findings by kind, and all spans with the linked weak ones."""
+    """Where each document holds credentials: the strong findings by kind, and all spans with the linked weak ones.
+
+    The span of a strong finding is its whole match, so that of an assignment begins at its name.
+    """
+    kinds = F.lit([detector.kind for detector in DETECTORS])
+
+    def placed(span: Column) -> Column:
+        start = F.when(span.weak, span.start).otherwise(span.match_start)
+        label = F.concat_ws(":", span.kind, start, span.end)
+        return F.struct(start.alias("start"), F.array_position(kinds, span.kind).alias("rank"), label.alias("label"))
 
     def listing(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+        return F.array_join(F.sort_array(F.transform(spans, placed))["label"], ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")

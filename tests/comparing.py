@@ -24,6 +24,25 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def work_done(rows: DataFrame) -> Counter:
+    """Runs ``rows``, and gives the ``joined_rows`` and the uncompressed ``shuffled_bytes`` of its plan."""
+    rows.toArrow()
+    work, waiting = Counter(), [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        name, children = node.nodeName(), node.children()
+        waiting += [children.apply(place) for place in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif name == "Exchange":
+            work["shuffled_bytes"] += node.metrics().apply("dataSize").value()
+        elif "Join" in name:
+            work["joined_rows"] += node.metrics().apply("numOutputRows").value()
+    return work
+
+
 def _plain(table: pa.Table) -> pa.Table:
     """Instants as zone-less UTC, and every column nullable."""
     types = (pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type for field in table.schema)

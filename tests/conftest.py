@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -85,3 +86,18 @@ def split_joins(spark, setting, monkeypatch):
 
     monkeypatch.setattr(scratch, "write_table", run_and_write)
     return run
+
+
+@pytest.fixture
+def total_work(monkeypatch):
+    """Runs a result, and gives the ``work_done`` in it and in every table written before."""
+    from tests.comparing import work_done
+
+    work, write_table = Counter(), scratch.write_table
+
+    def run_and_write(rows, path):
+        work.update(work_done(rows))
+        return write_table(rows, path)
+
+    monkeypatch.setattr(scratch, "write_table", run_and_write)
+    return lambda rows: work + work_done(rows)

@@ -75,6 +75,17 @@ def test_odd_long_and_repeated_rows_with_a_passage_in_every_third_document(spark
     assert_like_brute_force(found, texts, 20)
 
 
+def test_a_common_passage_whose_anchors_first_occur_elsewhere_is_not_joined_window_by_window(spark, total_work):
+    random, copies = Random(4), 200
+    passage = prose(random, 119)
+    scraps = [prose(random, 1) + passage[start : start + 19] + prose(random, 1) for start in range(101)]
+    texts = dict(enumerate(map(" ".join, scraps + [passage] * copies)))
+    result = remove_repeats(corpus(spark, texts.items()))
+    windows = copies * (len(passage) - 19)
+    assert 0 < total_work(result)["joined_rows"] < windows
+    assert_like_brute_force(records(result), texts, 20)
+
+
 def test_spacing_stays_repeats_are_maximal_and_odd_ids_have_an_order(spark):
     rows = [(None, "a b c z"), (5, "x\ta b c d e\n\ny  a b c"), (-(2**63), "a b c d e"), (9, "p q r 1"), (9, "p q r 2")]
     found = records(remove_repeats(corpus(spark, rows), min_words=3))

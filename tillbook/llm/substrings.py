@@ -65,8 +65,7 @@ def _repeats(texts: DataFrame, winnowing: _Winnowing) -> DataFrame:
     matches = materialize(
         map_slices(facing, winnowing.extend, "key binary, start int, end int, anchor long, content long")
     )
-    spans = matches.where("content IS NULL").unionByName(_later_occurrences(matches.where("content IS NOT NULL")))
-    return spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return _repeated_spans(matches, winnowing.window)
 
 
 def _seeded_block_pairs(texts: DataFrame, winnowing: _Winnowing) -> DataFrame:
@@ -108,15 +107,30 @@ def _excerpts(texts: DataFrame, pairs: DataFrame, winnowing: _Winnowing) -> Data
     return map_slices(with_blocks, winnowing.excerpts, "key binary, block int, excerpt binary").distinct()
 
 
-def _later_occurrences(windows: DataFrame) -> DataFrame:
-    """The windows whose content also stands earlier among ``windows``."""
-    place = F.struct("key", "start")
-    firsts = materialize(
-        windows.groupBy("anchor", "content")
-        .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-        .where("occurrences > 1")
+def _repeated_spans(matches: DataFrame, window: int) -> DataFrame:
+    """Each document's grown repeats, and its open windows less those that are the first with their content.
+
+    Only the first of each content reports back to its document, so the copies of a window are never brought together.
+    """
+    firsts = (
+        matches.where("content IS NOT NULL")
+        .groupBy("content", "anchor")
+        .agg(F.min(F.struct("key", "start")).alias("place"))
+        .selectExpr("place.key", "place.start AS first")
+    )
+    found = matches.selectExpr(
+        "key", "if(content IS NULL, struct(start, end), NULL) AS grown", "if(content IS NULL, NULL, start) AS open"
+    )
+    later = F.transform(
+        F.array_except(F.collect_list("open"), F.collect_list("first")),
+        lambda start: F.struct(start.alias("start"), (start + window).alias("end")),
+    )
+    return (
+        found.unionByName(firsts, allowMissingColumns=True)
+        .groupBy("key")
+        .agg(F.concat(F.collect_list("grown"), later).alias("spans"))
+        .where("size(spans) > 0")
     )
-    return windows.join(firsts, ["content", "anchor"]).where(place > F.col("first")).select(*windows.columns)
 
 
 @dataclass(frozen=True)

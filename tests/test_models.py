@@ -161,6 +161,27 @@ def test_suggestions_equal_those_from_counting_every_pair(spark, count):
     assert suggestions_for(spark, stores, count) == sorted(expected)
 
 
+@pytest.mark.parametrize(("count", "small_up_to"), [(1, 2), (5, 16)])
+def test_purchases_in_small_and_in_large_baskets_add_up(spark, count, small_up_to):
+    random, stores = Random(9), {}
+    for store in map(str, range(40)):
+        skus = [*map(str, range(random.choice([6, 20, 60, 150])))]
+        sizes = random.choices([1, 2, 2, 2, 4, 5, 16, 17, 40, 100], k=random.choice([3, 8, 40]))
+        sold = [random.sample(skus, min(size, len(skus))) for size in sizes]
+        stores[store] = sold + random.choices(sold, k=random.randrange(5))
+    rows = [(store, key, sku) for store, sold in stores.items() for key, skus in enumerate(sold) for sku in skus]
+    items = small_table(spark, rows, "store STRING, order_id BIGINT, sku STRING")
+    expected = (row for store, sold in stores.items() for row in suggestions_from_every_pair(store, sold, count))
+    assert sorted(rows_of(recommendations.suggest(items, count, small_up_to))) == sorted(expected)
+
+
+def test_small_baskets_are_not_searched_again_for_every_candidate(spark, total_work):
+    random = Random(10)
+    rows = [("north", key, str(sku)) for key in range(3000) for sku in random.sample(range(40), 4)]
+    suggested = recommendations.suggest(small_table(spark, rows, "store STRING, order_id BIGINT, sku STRING"))
+    assert 0 < total_work(suggested)["joined_rows"] < 3 * len(rows)
+
+
 def test_the_overlap_of_two_huge_baskets_is_found_behind_their_own_best_sellers(spark):
     purchases = ("'north' AS store", "id DIV 50000 AS order_id", "string(id % 50000 + id DIV 50000 * 5000) AS sku")
     singles = ("'north' AS store", "id + 2 AS order_id", "string(id % 20 + id DIV 60 * 50000) AS sku")

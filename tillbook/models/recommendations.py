@@ -1,8 +1,9 @@
 """The SKUs to suggest beside each SKU of a store.
 
-The lists are those that counting every pair would give, but a pair is counted only if it could enter one. Each basket
-nominates its best sellers to all of its members, and the companions nominated most often make a first list. Any other
-companion is then counted too, unless an upper bound shows that it cannot beat that list's last suggestion.
+The lists are those that counting every pair would give. The pairs of small baskets are all counted, once. In large
+baskets a pair is counted only if it could enter a list. Each of them nominates its best sellers to all of its members,
+and the companions nominated most often make a first list. Any other companion is then counted too, unless an upper
+bound shows that it cannot beat that list's last suggestion.
 
 The work grows with the number of items, except where many large baskets overlap in many different ways. There it can
 reach the number of their pairs.
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tillbook.common.frames import top_per_group, union_all
 from tillbook.common.scratch import materialize
 from tillbook.functions import dates
-from tillbook.functions.columns import named
+from tillbook.functions.columns import named, sums
 from tillbook.models.outcome import Scored
 from tillbook.operators.baskets import BASKET, SKU, basket_lines, distinct_baskets, meet_in_basket, sku_counts
 
@@ -53,26 +54,60 @@ def _most_popular(companions: DataFrame, keys: list[str], count: int) -> DataFra
     return top_per_group(companions, keys, [F.desc("orders"), "suggested_sku"], count, "place").drop("place")
 
 
-def _nominations(joint: DataFrame, counts: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+def _small_basket_pairs(small: DataFrame, large: DataFrame, counts: DataFrame) -> DataFrame:
+    """How many ``small`` baskets each pair is ``sure`` to share, for the pairs that can have two joint purchases.
+
+    A pair ``is_open`` if both of its SKUs are also in ``large`` baskets. The count of any other is complete.
+    """
+    in_large = large.selectExpr(*SKU, "true AS in_large").distinct()
+    repeated = materialize(counts.where("orders > 1").select(*SKU).join(in_large, SKU, "left").fillna(False))
+    pairs = (
+        small.join(repeated, SKU)
+        .groupBy(*BASKET, "copies")
+        .agg(*named(members="sort_array(collect_list(struct(sku, in_large)))"))
+        .selectExpr("store", "copies", "members", "posexplode(members) AS (place, one)")
+        .selectExpr("store", "copies", "one", "explode(slice(members, 1, place)) AS other")
+        .groupBy(*named(sku_a="one.sku", sku_b="other.sku"), "store")
+        .agg(*named(sure="sum(copies)", is_open="bool_or(one.in_large AND other.in_large)"))
+        .where("sure >= 2 OR is_open")
+        .selectExpr("store", "sure", "is_open", "stack(2, sku_a, sku_b, sku_b, sku_a) AS (sku, suggested_sku)")
+    )
+    return materialize(pairs.join(counts.withColumnRenamed("sku", "suggested_sku"), _COMPANION))
+
+
+def _nominations(large: DataFrame, counts: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
     """Each basket's ``count`` best sellers, and the members that it passes over."""
-    members = joint.selectExpr(*BASKET, "basket_size", "sku AS suggested_sku")
+    members = large.selectExpr(*BASKET, "sku AS suggested_sku")
     rated = members.join(counts.withColumnRenamed("sku", "suggested_sku"), _COMPANION)
-    nominees = materialize(_most_popular(rated.drop("basket_size"), BASKET, count))
-    passed_over = rated.where(f"basket_size > {count}").join(nominees, [*BASKET, "suggested_sku"], "left_anti")
-    return nominees, materialize(passed_over.drop("basket_size"))
+    nominees = materialize(_most_popular(rated, BASKET, count))
+    return nominees, materialize(rated.join(nominees, [*BASKET, "suggested_sku"], "left_anti"))
 
 
-def _counted(pairs: DataFrame, joint: DataFrame, counts: DataFrame) -> DataFrame:
-    """The ``pairs`` that share two or more baskets, with the exact ``pair_orders`` from the rarer SKU's baskets."""
+def _votes(open_pairs: DataFrame, large: DataFrame, nominees: DataFrame) -> DataFrame:
+    """Each pair's ``votes``: its ``sure`` joint purchases, and those in ``large`` baskets that nominate it."""
+    nominated = large.join(nominees, BASKET).where("sku <> suggested_sku")
+    ballots = [
+        open_pairs.selectExpr(*_PAIR, "sure", "sure AS votes"),
+        nominated.selectExpr(*_PAIR, "0L AS sure", "copies AS votes"),
+    ]
+    return materialize(union_all(ballots).groupBy(*_PAIR).agg(*sums("sure", "votes")))
+
+
+def _counted(pairs: DataFrame, large: DataFrame, counts: DataFrame) -> DataFrame:
+    """The ``pairs`` that share two or more baskets, with the exact ``pair_orders``.
+
+    These are the ``sure`` ones, and those found among the rarer SKU's ``large`` baskets.
+    """
     sides = named(
         pair=f"struct({', '.join(_PAIR)})",
+        sure="coalesce(sure, 0)",
         sku="if(own_orders <= orders, sku, suggested_sku)",
         other="if(own_orders <= orders, suggested_sku, sku)",
     )
     probes = materialize(pairs.join(counts.withColumnRenamed("orders", "own_orders"), SKU).select("store", *sides))
+    found = large.join(probes, SKU).join(large.selectExpr(*BASKET, "sku AS other"), [*BASKET, "other"], "left_semi")
     return (
-        joint.join(probes, SKU)
-        .join(joint.selectExpr(*BASKET, "sku AS other"), [*BASKET, "other"], "left_semi")
+        union_all([found.select("pair", "copies"), probes.selectExpr("pair", "sure AS copies")])
         .groupBy("pair")
         .agg(*named(pair_orders="sum(copies)"))
         .where("pair_orders >= 2")
@@ -143,32 +178,35 @@ def suggest_best_sellers(items: DataFrame, count: int = 5) -> DataFrame:
     return _ranked(_best_sellers_beside(sku_counts(items), count), "orders", count).select(*_SUGGESTION)
 
 
-def suggest(items: DataFrame, count: int = 5) -> DataFrame:
+def suggest(items: DataFrame, count: int = 5, small_up_to: int = 256) -> DataFrame:
     """Rank companions by joint purchases plus a prior from popularity, which also fills the lists of rare SKUs.
 
-    A single joint purchase is taken for chance, and counts as none.
+    A single joint purchase is taken for chance, and counts as none. ``small_up_to`` is the size up to which a basket
+    is expanded into all of its pairs. It changes the cost and never the result.
     """
     counts, joint, size = materialize(sku_counts(items)), distinct_baskets(items), _SHORTLISTED_PER_SUGGESTION * count
     stores = materialize(counts.groupBy("store").agg(*named(purchases="sum(orders)")))
+    small, large = joint.where(f"basket_size <= {small_up_to}"), joint.where(f"basket_size > {small_up_to}")
 
     def improved(lists: DataFrame, pairs: DataFrame) -> DataFrame:
-        known = union_all([lists.select(*_PAIR, "pair_orders"), _counted(pairs, joint, counts)])
+        known = union_all([lists.select(*_PAIR, "pair_orders"), _counted(pairs, large, counts)])
         candidates = known.groupBy(*_PAIR).agg(*named(pair_orders="max(pair_orders)")).join(stores, "store")
         return _ranked(candidates, _merit("pair_orders"), count)
 
-    nominees, passed_over = _nominations(joint, counts, size + 1)
-    votes = materialize(
-        joint.join(nominees, BASKET).where("sku <> suggested_sku").groupBy(*_PAIR).agg(*named(votes="sum(copies)"))
-    )
+    seen = _small_basket_pairs(small, large, counts)
+    nominees, passed_over = _nominations(large, counts, size + 1)
+    votes = _votes(seen.where("is_open"), large, nominees)
     shortlists = top_per_group(votes, SKU, [F.desc("votes"), F.desc("orders"), "suggested_sku"], size, "place")
-    first = materialize(improved(_best_sellers_beside(counts, count).selectExpr("*", "0L AS pair_orders"), shortlists))
+    fillers = _best_sellers_beside(counts, count).selectExpr("*", "0L AS pair_orders")
+    complete = seen.where("NOT is_open").selectExpr(*_PAIR, "sure AS pair_orders")
+    first = materialize(improved(union_all([fillers, complete]), shortlists))
     lasts = first.where(f"suggestion_rank = {count}").select(
         *SKU, "purchases", *named(last_merit=_merit("pair_orders"), last_sku="suggested_sku")
     )
-    large, rivals = joint.where(f"basket_size > {size + 1}"), _rivals(passed_over, count)
+    rivals = _rivals(passed_over, count)
     contenders = union_all([_voted_contenders(large, votes, lasts), _unvoted_contenders(large, rivals, lasts)])
     uncounted = contenders.distinct().join(first.where("pair_orders > 0"), _PAIR, "left_anti")
-    return improved(first, uncounted).select(*_SUGGESTION)
+    return improved(first, uncounted.join(votes, _PAIR, "left")).select(*_SUGGESTION)
 
 
 def count_hits(suggestions: DataFrame, items: DataFrame) -> int:
@@ -181,8 +219,9 @@ def count_hits(suggestions: DataFrame, items: DataFrame) -> int:
 def backtest(lines: DataFrame, train_before: datetime, count: int = 5) -> Scored:
     """Learn from the baskets first created before a local time, and count hits on the later ones."""
     dated = materialize(basket_lines(lines).groupBy(*BASKET, "sku").agg(*named(local_ts="min(local_ts)")))
-    earlier = dated.where(f"local_ts < {dates.wall_clock(train_before)}").select(*BASKET)
-    training, held_out = (materialize(dated.drop("local_ts").join(earlier, BASKET, how)) for how in ("semi", "anti"))
+    earlier = dated.where(f"local_ts < {dates.wall_clock(train_before)}").selectExpr(*BASKET, "true AS trains")
+    split = materialize(dated.drop("local_ts").join(materialize(earlier.distinct()), BASKET, "left"))
+    training, held_out = (split.where(side).drop("trains") for side in ("trains", "trains IS NULL"))
     suggestions = materialize(suggest(training, count))
     metrics = {
         "hits": count_hits(suggestions, held_out),

@@ -33,6 +33,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with, which for a stored table is that of its files. No job is run."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
     """A few local rows as a table. Passed as Arrow, they become part of the plan and need no Python worker."""
     fields = StructType.fromDDL(schema)

@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.common.actions import side_by_side
-from tillbook.common.frames import cached, union_all
+from tillbook.common.frames import cached, estimated_bytes, union_all
 from tillbook.common.scratch import materialize, scratch_scope
 from tillbook.operators.downloads import pull_completeness
+from tillbook.operators.lines import order_lines
+from tillbook.operators.orders import reported_orders
 from tillbook.operators.quality import invalid_documents
-from tillbook.operators.reports import build_reports, reconcile
+from tillbook.operators.reports import REPORT_ORDER, build_reports, ranged_sku_detail, reconcile
 from tillbook.period import DEFAULT_PERIOD, Period
+from tillbook.session import settings
 from tillbook.sinks.report_folder import ReportFolder
 from tillbook.sources.pages import PageContent, page_content, pages_of, unpack_pages
 
@@ -30,6 +33,10 @@ logger = logging.getLogger(__name__)
 # For each store that has faults, how often each cause occurs.
 Faults = Mapping[str, Mapping[str, int]]
 
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+# A task sorts its audit rows by store, where they take some ten times the stored size of their documents.
+_SPLIT_BYTES = 32 * 2**20
+
 
 @dataclass(frozen=True)
 class Export:
@@ -133,11 +140,16 @@ def _publish(documents: DataFrame, folder: ReportFolder, export: Export, faults:
     if unfinished:
         run = folder.begin_run()
         publish = partial(folder.publish, run=run, labels=export.output_names, export=export.identity, failed=failed)
+        splits = {_SPLIT_SETTING: folder.spark.conf.get(_SPLIT_SETTING, None) or str(_SPLIT_BYTES)}
         for wave in export.waves(pending):
-            reports = build_reports(documents.where(F.col("store").isin(wave)), export.period)
+            reports = _reports_to_write(documents.where(F.col("store").isin(wave)), export.period)
             # Only aggregates are cached. Each report reads its own few columns of the documents, which
             # costs less than keeping all of them on the executors.
-            with cached(reports["weekly_summary"]) as summary, cached(reports["sku_weekly_detail"]) as detail:
+            with (
+                settings(folder.spark, splits),
+                cached(reports["weekly_summary"]) as summary,
+                cached(reports["sku_weekly_detail"]) as detail,
+            ):
                 reports["reconciliation"] = reconcile(summary, detail)
                 publish(reports, wave, left_out={store: left_out[store] for store in wave if store in left_out})
         if not pending:
@@ -145,6 +157,18 @@ def _publish(documents: DataFrame, folder: ReportFolder, export: Export, faults:
     return Outcome(pending, sorted(set(export.stores) - set(unfinished)), failed, left_out)
 
 
+def _reports_to_write(documents: DataFrame, period: Period) -> dict[str, DataFrame]:
+    """The five reports, dealt over tasks as they are to be written.
+
+    Audit rows are written by the task that reads their documents, one file per store. Only documents too few to
+    fill one split have them gathered by store first, since each task would write mere slivers.
+    """
+    reports = build_reports(documents, period)
+    if estimated_bytes(documents) < _SPLIT_BYTES:
+        return reports | {name: reports[name].hint("rebalance", "store") for name in reports.keys() - REPORT_ORDER}
+    return reports | {"sku_weekly_detail": ranged_sku_detail(order_lines(reported_orders(documents, period)))}
+
+
 def _causes(documents: DataFrame) -> DataFrame:
     return invalid_documents(documents).selectExpr("store", "reason AS cause")
 

@@ -190,6 +190,14 @@ def in_report_order(rows: DataFrame, report: str, store: str = "store") -> DataF
     return rows.orderBy(store, *_order_of(report))
 
 
+def ranged_sku_detail(lines: DataFrame) -> DataFrame:
+    """The SKU detail from one shuffle, which deals the lines in report order and so also serves ``in_report_order``.
+
+    In return, the lines behind one row of the detail, a SKU's week in one store, are counted by one task.
+    """
+    return sku_weekly_detail(lines.repartitionByRange("store", *_order_of("sku_weekly_detail")))
+
+
 def number_weeks(weeks: DataFrame) -> DataFrame:
     """Add ``sort_position`` to a summary or reconciliation, where the calendar bounds a store's rows."""
     position = F.row_number().over(Window.partitionBy("store").orderBy(*_order_of("weekly_summary")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.common.frames import join_null_safe, union_all
 from tillbook.common.scratch import materialize
+from tillbook.common.sieve import mark_listed
 from tillbook.functions.columns import named
 from tillbook.operators.orders import ORDER_KEY
 from tillbook.operators.reports import CONTROL_COLUMNS, SKU_WEEK_KEY, WEEK_KEY
@@ -28,41 +29,75 @@ def differing_rows(report: str, earlier: DataFrame, later: DataFrame) -> DataFra
     """All rows of the keys whose rows differ, whole, with their ``edition``. Only keys and digests are compared."""
     keys = ROW_KEYS[report]
     both = union_all(rows.selectExpr("*", f"'{name}' AS edition") for name, rows in zip(_EDITIONS, (earlier, later)))
+    suspects = materialize(_suspects(report, both))
     changed = (
-        both.groupBy(*keys, *named(digest=f"unhex(sha2(to_json(struct({', '.join(_compared(report))})), 256))"))
+        suspects.groupBy(*keys, *named(digest=f"unhex(sha2({_as_text(report)}, 256))"))
         .agg(*named(surplus=_SURPLUS))
         .where("surplus <> 0")
     )
-    return join_null_safe(both, materialize(changed.select(*keys).distinct()), keys, "left_semi")
+    return join_null_safe(suspects, materialize(changed.select(*keys).distinct()), keys, "left_semi")
 
 
 def describe_changes(report: str, rows: DataFrame) -> DataFrame:
     """One row per key of ``differing_rows``: how it changed and in which columns. Keys of other reports are null."""
     keys, net_sales = ROW_KEYS[report], CONTROL_COLUMNS[report][1]
-    values = ", ".join(f"'{column}', string({column})" for column in _compared(report))
-    columns = (
-        rows.selectExpr(*keys, "edition", f"explode(map({values})) AS (name, value)")
-        .groupBy(*keys, "name", "value")
-        .agg(*named(surplus=_SURPLUS))
-        .where("surplus <> 0")
-        .groupBy(*keys)
-        .agg(*named(names="array_join(sort_array(collect_set(name)), ',')"))
-    )
     figures = {f"{edition}_rows": f"count_if(edition = '{edition}')" for edition in _EDITIONS} | {
         f"{edition}_net_sales": f"CAST(sum({net_sales}) FILTER (WHERE edition = '{edition}') AS DECIMAL(38,6))"
         for edition in _EDITIONS
     }
-    return join_null_safe(rows.groupBy(*keys).agg(*named(**figures)), columns, keys, "left").select(
+    columns = sorted(_compared(report))
+    values = [column for column in columns if column not in keys]
+    whole = {edition: f"min(struct({', '.join(values)})) FILTER (WHERE edition = '{edition}')" for edition in _EDITIONS}
+    unequal = ", ".join(f"if(earlier.{column} <=> later.{column}, NULL, '{column}')" for column in values)
+    # With more rows on one side, the values of every column differ.
+    evident = f"""CASE
+        WHEN earlier_rows <> later_rows THEN '{",".join(columns)}'
+        WHEN earlier_rows = 1 THEN concat_ws(',', {unequal})
+    END"""
+    totals = rows.groupBy(*keys).agg(*named(**figures, **whole)).select(*keys, *figures, *named(evident=evident))
+    return join_null_safe(totals, _changes_of_repeated_keys(report, rows), keys, "left").select(
         "store",
         *named(report=f"'{report}'"),
         *named(**{key: key if key in keys else f"CAST(NULL AS {REPORTS['line_audit'][key]})" for key in _ALL_KEYS}),
         *named(
             change_kind="CASE WHEN earlier_rows = 0 THEN 'added' WHEN later_rows = 0 THEN 'removed' ELSE 'changed' END",
-            changed_columns="if(least(earlier_rows, later_rows) > 0, coalesce(names, ''), NULL)",
+            changed_columns="if(least(earlier_rows, later_rows) > 0, coalesce(evident, names, ''), NULL)",
         ),
         *figures,
     )
 
 
+def _suspects(report: str, both: DataFrame) -> DataFrame:
+    """The rows of the keys whose 64-bit row hashes do not cancel out between the editions, and a few others.
+
+    An order's lines lie together, so they are summed as one before the shuffle.
+    """
+    key_hash = f"xxhash64({', '.join(key for key in ROW_KEYS[report] if key != 'line_item_id')})"
+    balance = f"sum(CAST(xxhash64({_as_text(report)}) AS DECIMAL(19,0)) * if(edition = 'later', 1, -1))"
+    uneven = both.groupBy(*named(key_hash=key_hash)).agg(*named(balance=balance)).where("balance <> 0")
+    return mark_listed(both, key_hash, uneven).where("maybe_listed").drop("maybe_listed")
+
+
+def _changes_of_repeated_keys(report: str, rows: DataFrame) -> DataFrame:
+    """The ``names`` of the columns whose values differ as multisets, at least for the keys with four or more rows."""
+    keys = ROW_KEYS[report]
+    key_hash = f"xxhash64({', '.join(keys)})"
+    values = ", ".join(f"'{column}', string({column})" for column in _compared(report))
+    return (
+        mark_listed(rows, key_hash, rows.groupBy(*named(key_hash=key_hash)).count().where("count >= 4"))
+        .where("maybe_listed")
+        .selectExpr(*keys, "edition", f"explode(map({values})) AS (name, value)")
+        .groupBy(*keys, "name", "value")
+        .agg(*named(surplus=_SURPLUS))
+        .where("surplus <> 0")
+        .groupBy(*keys)
+        .agg(*named(names="array_join(sort_array(collect_set(name)), ',')"))
+    )
+
+
+def _as_text(report: str) -> str:
+    return f"to_json(struct({', '.join(_compared(report))}))"
+
+
 def _compared(report: str) -> list[str]:
     return [column for column in REPORTS[report] if column != "explanation"]

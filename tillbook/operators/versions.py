@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.common.frames import first_per_group, union_all
+from tillbook.common.sieve import mark_listed
 from tillbook.functions.columns import named
 from tillbook.operators.orders import ORDER_KEY, is_reported, order_facts, reported_orders
 from tillbook.operators.reports import WEEK_KEY
@@ -32,9 +33,15 @@ def feed_versions(updates: DataFrame) -> DataFrame:
 
 
 def current_documents(documents: DataFrame, updates: DataFrame) -> DataFrame:
-    """The newest whole document of every order that has not been deleted, in one pass over all versions."""
-    versions = union_all([download_versions(documents), feed_versions(updates)])
-    return first_per_group(versions, ["store", "id"], [F.desc("version")]).where("NOT is_deleted").drop("is_deleted")
+    """The newest whole document of every order that has not been deleted.
+
+    Most orders have a single version. Their keys tell which, so that their documents need no shuffle.
+    """
+    versions, key_hash = union_all([download_versions(documents), feed_versions(updates)]), "xxhash64(store, id)"
+    marked = mark_listed(versions, key_hash, versions.groupBy(*named(key_hash=key_hash)).count().where("count > 1"))
+    winners = first_per_group(marked.where("maybe_listed"), ["store", "id"], [F.desc("version")])
+    newest = union_all([marked.where("NOT maybe_listed"), winners])
+    return newest.where("NOT is_deleted").drop("is_deleted", "maybe_listed")
 
 
 def version_facts(versions: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:

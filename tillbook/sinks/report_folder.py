@@ -31,7 +31,7 @@ from tillbook.sinks.commits import Commit, Commits
 from tillbook.sinks.store_tables import FOLDER_KEY
 
 FORMAT_OPTIONS = {
-    "parquet": {},
+    "parquet": {"compression": "zstd"},
     # CSV as spreadsheets read it: doubled quotes and no trimming. Null is nothing, empty text is "".
     "csv": {
         "header": "true",
@@ -126,11 +126,7 @@ class ReportFolder:
         """Write one report of an unpublished commit. A store without rows gets a file with the columns only."""
         keyed = rows.selectExpr(*REPORTS[report], f"store AS {FOLDER_KEY}")
         dataset = f"{draft}/{report}"
-        # Either way a large store is split over tasks, and no task writes a sliver of every store.
-        if report in REPORT_ORDER:
-            arranged = in_report_order(keyed, report, FOLDER_KEY)
-        else:
-            arranged = keyed.hint("rebalance", FOLDER_KEY)
+        arranged = in_report_order(keyed, report, FOLDER_KEY) if report in REPORT_ORDER else keyed
         self._writer(arranged).partitionBy(FOLDER_KEY).save(dataset)
         written = self._store_folders(dataset)
         empty_file = self._empty_file(report) if places.keys() - written.keys() else None
